@@ -1,0 +1,42 @@
+"""Bringing aggregates into the shape a report promises."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.functions.columns import ColumnOrName, as_column, named
+from orderlens.operators.joins import stack
+
+
+def fill_domain(results: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
+    """Exactly one row per label, with its `position` from 1, and nulls where `results` has no row for it."""
+    entries = (F.struct(F.lit(label).alias(key), F.lit(n).alias("position")) for n, label in enumerate(labels, 1))
+    domain = results.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    return domain.join(results, key, "left")
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """The rows and one more that is all null, so that subtotals of no rows still have a grand total."""
+    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+
+
+def pivot_table(
+    table: DataFrame,
+    rows: Sequence[str],
+    column: str,
+    values: Sequence[str | int],
+    amount: ColumnOrName,
+    aggregate: Callable[[Column], Column] = F.sum,
+) -> DataFrame:
+    """Cross-tabulate an amount: one column per listed value of `column`, then `other` and `Total`.
+
+    `other` takes the unlisted values and null. Rows with a null among the `rows` keys are left out. The
+    values are given rather than discovered, which keeps this to one pass and one shuffle.
+    """
+    heading, amount = F.col(column), as_column(amount)
+    cells = {str(value): F.when(heading == value, amount) for value in values}
+    cells["other"] = F.when(heading.isNull() | ~heading.isin(*values), amount)
+    cells["Total"] = amount
+    aggregates = named({name: aggregate(cell) for name, cell in cells.items()})
+    return table.dropna(subset=list(rows)).groupBy(*rows).agg(*aggregates)

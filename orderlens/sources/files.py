@@ -1,0 +1,70 @@
+"""Small files beside the tables, on whichever file system Spark is configured for."""
+
+import json
+from contextlib import closing
+from typing import Any
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def is_complete(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a Spark write to the folder ran to its end."""
+    return exists(spark, f"{table_dir}/{SUCCESS_MARKER}")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder does not exist."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode("utf-8"))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 text file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+
+
+def write_record(spark: SparkSession, path: str, record: dict[str, Any] | None) -> None:
+    """Save a job's note to its next run. `None` withdraws the note."""
+    write_text(spark, path, json.dumps(record))
+
+
+def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The note saved by `write_record`; `None` if it is absent, withdrawn or only half written."""
+    if not exists(spark, path):
+        return None
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return None

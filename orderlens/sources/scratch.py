@@ -1,0 +1,68 @@
+"""Intermediate results, kept where they outlive any executor: in the folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlens.sources.files import locate
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a session on a single machine may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="orderlens-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and continue from a reliable copy, for results that are read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def save_table(rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write the rows as Parquet, replacing the table, and return them as read from there."""
+    rows.write.mode("overwrite").parquet(table_dir)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table_dir)
+
+
+@dataclass
+class Workspace:
+    """A new folder for the temporary tables of one run. It is the only thing the library ever removes."""
+
+    spark: SparkSession
+    purpose: str
+    path: str = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.path = new_folder(self.spark, self.purpose)
+
+    def save(self, rows: DataFrame, name: str) -> DataFrame:
+        """Like `checkpoint`, but the planner knows the copy's true size and reads only the columns it needs."""
+        return save_table(rows, f"{self.path}/{name}")
+
+    def discard(self) -> None:
+        """Remove the folder with all that was saved in it."""
+        file_system, location = locate(self.spark, self.path)
+        file_system.delete(location, True)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
