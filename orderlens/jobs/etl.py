@@ -69,6 +69,13 @@ class EtlReport:
         return "\n".join(lines)
 
 
+def open_fact_sources(spark: SparkSession, source_dir: str) -> Tables:
+    """The eight sources of the fact, as CSV or Parquet. Fails if one is missing or lacks a column in use."""
+    sources = open_sources(spark, source_dir, FACT_SOURCES)
+    require_columns(sources, USED_COLUMNS)
+    return {name: with_declared_columns(name, table) for name, table in sources.items()}
+
+
 def _unobtainable_columns(sources: Tables) -> list[str]:
     present = {column for table in sources.values() for column in table.columns}
     lost = {column for needed in DEPENDENT_COLUMNS.keys() - present for column in DEPENDENT_COLUMNS[needed]}
@@ -115,5 +122,5 @@ def run_csv_etl(
 
     shapes = {name: (n_rows, len(sources[name].columns)) for name, (_, n_rows) in loaded.items()}
     report = EtlReport(shapes, dict(sorted(stages)), skipped)
-    logger.info("Wrote the order fact to %s\n%s", output_dir, report.describe())
+    logger.info("Wrote the order fact to %s.", output_dir)
     return report

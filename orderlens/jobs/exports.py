@@ -10,7 +10,7 @@ from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_dimension, date_s
 from orderlens.plans.dashboard import sample_extract
 from orderlens.plans.source_checks import with_broken_time_rules
 from orderlens.sources.csv_files import read_csv, write_csv
-from orderlens.sources.scratch import save_table
+from orderlens.sources.scratch import checkpoint, save_table
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
@@ -25,8 +25,10 @@ def export_calendar(spark: SparkSession, folder: str, first_day: date = FIRST_DA
 
 
 def export_sample(fact: DataFrame, folder: str) -> DataFrame:
-    """Write the weighted sample of orders as CSV, for a desktop dashboard."""
-    return export_csv(sample_extract(fact), folder)
+    """Write the weighted sample of orders as CSV, for a desktop dashboard, and return it."""
+    sample = checkpoint(sample_extract(fact))
+    write_csv(sample, folder)
+    return sample
 
 
 def quarantine_orders(orders: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

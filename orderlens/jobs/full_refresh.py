@@ -3,22 +3,21 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.jobs.etl import USED_COLUMNS
+from orderlens.jobs.etl import open_fact_sources
 from orderlens.jobs.insight_report import run_insight_report
 from orderlens.jobs.quality_report import run_quality_report
 from orderlens.jobs.reporting import FIGURES_TABLE
 from orderlens.operators.joins import stack
 from orderlens.plans.calendar import date_dimension, date_spine
 from orderlens.plans.fact import FACT_SOURCES, order_fact
-from orderlens.sources.catalog import open_sources, require_columns, with_declared_columns
-from orderlens.sources.fact_store import PARTITION, write_fact
+from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.files import is_complete, list_names, read_record, write_record, write_text
 from orderlens.sources.scratch import save_table
+from orderlens.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -41,9 +40,10 @@ class FullRefresh:
 
     def __init__(self, spark: SparkSession, source_dir: str, output_dir: str) -> None:
         self._spark, self._source_dir, self._output_dir = spark, source_dir, output_dir
+        self._sources: Tables = {}
         fact_dir = f"{output_dir}/{FACT_STEP}"
         self._steps = (
-            _Step(FACT_STEP, self._build_fact),
+            _Step(FACT_STEP, lambda to: write_fact(order_fact(self._sources), to)),
             _Step("quality_report", lambda to: run_quality_report(spark, fact_dir, to), FIGURES_TABLE, reads_fact=True),
             _Step("insight_report", lambda to: run_insight_report(spark, fact_dir, to), FIGURES_TABLE, reads_fact=True),
             _Step("date_dimension", lambda to: save_table(date_dimension(date_spine(spark)), to)),
@@ -52,12 +52,13 @@ class FullRefresh:
     def run(self, last_step: str | None = None) -> None:
         """Do every step that is not finished, up to `last_step` if given. A failure ends the run at once.
 
-        A step is finished if it was recorded after its output was complete, and that output still is.
+        A step is finished if it was recorded after its output was complete, and that output still is. The
+        sources and their columns are checked before anything is written.
         """
         if last_step not in (None, *STEP_NAMES):
             raise ValueError(f"There is no step {last_step!r}; the steps are {', '.join(STEP_NAMES)}.")
         if not self._finished_in(self._steps[0]):
-            require_columns(self._sources, USED_COLUMNS)
+            self._sources = open_fact_sources(self._spark, self._source_dir)
         attempt = self._begin_attempt()
         for step in self._steps:
             if earlier := self._finished_in(step):
@@ -78,17 +79,10 @@ class FullRefresh:
         if not attempt:
             unknown = [F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("int").alias("n_columns")]
             return self._spark.range(1, numPartitions=1).select(*identity, *unknown)
-        output = self._spark.read.parquet(self._table_dir(step)).drop(PARTITION)
+        table_dir = self._table_dir(step)
+        output = read_fact(self._spark, table_dir) if step.name == FACT_STEP else self._spark.read.parquet(table_dir)
         return output.agg(*identity, F.count("*").alias("n_rows"), F.lit(len(output.columns)).alias("n_columns"))
 
-    @cached_property
-    def _sources(self) -> dict[str, DataFrame]:
-        return open_sources(self._spark, self._source_dir, FACT_SOURCES)
-
-    def _build_fact(self, fact_dir: str) -> None:
-        tables = {name: with_declared_columns(name, table) for name, table in self._sources.items()}
-        write_fact(order_fact(tables), fact_dir)
-
     def _do(self, step: _Step, attempt: int) -> None:
         outdated = [later for later in self._steps if later.reads_fact and step.name == FACT_STEP]
         for unfinished in (step, *outdated):

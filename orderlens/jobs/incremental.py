@@ -2,22 +2,15 @@
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.plans.fact import order_fact
 from orderlens.plans.orders import ORDER_COLUMNS, current_orders, latest_versions, sales, with_measures
-from orderlens.sources.fact_store import (
-    PARTITION,
-    UNKNOWN_MONTH,
-    finish_pending_change,
-    read_months,
-    replace_months,
-    stored_month,
-)
+from orderlens.sources.fact_store import PARTITION, UNKNOWN_MONTH, open_for_change, replace_months, stored_month
 from orderlens.sources.files import exists
 from orderlens.sources.scratch import Workspace
-from orderlens.sources.tables import SourceError, Tables, replacing
+from orderlens.sources.tables import Tables, replacing
 
 _MONTH = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_MONTH}")
 
@@ -38,12 +31,6 @@ def _fact_of(tables: Tables, orders: DataFrame) -> DataFrame:
     return order_fact(replacing(tables, market_orders=orders, **relevant))
 
 
-def _open_for_change(spark: SparkSession, fact_dir: str) -> None:
-    if not exists(spark, fact_dir):
-        raise SourceError(f"There is no order fact at {fact_dir}. Build it first.")
-    finish_pending_change(spark, fact_dir)
-
-
 def _not_outdated(versions: DataFrame, versions_dir: str) -> DataFrame:
     """The versions that are at least as new as any merged before."""
     spark = versions.sparkSession
@@ -64,13 +51,13 @@ def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str
     completed by running it again.
     """
     spark = updates.sparkSession
-    _open_for_change(spark, fact_dir)
+    stored = open_for_change(spark, fact_dir)
     versions_dir = f"{fact_dir}/{_MERGED_VERSIONS}"
     with Workspace(spark, "merge") as workspace:
         winners = workspace.save(_not_outdated(latest_versions(updates), versions_dir), "winners")
         winners.select("order_id", *_VERSION).write.mode("append").parquet(versions_dir)
 
-        stored, updated_ids = read_months(spark, fact_dir), winners.select("order_id")
+        updated_ids = winners.select("order_id")
         losing = stored.join(updated_ids, "order_id", "left_semi").select(PARTITION)
         gaining = with_measures(sales(winners)).select(stored_month())
         months = sorted(month for (month,) in losing.union(gaining).distinct().collect())
@@ -89,7 +76,7 @@ def reload_month(tables: Tables, updates: DataFrame, fact_dir: str, month: str)
     if not _MONTH.fullmatch(month):
         raise ValueError(f"The month to reload is written yyyy-MM or {UNKNOWN_MONTH}, not {month!r}.")
     spark = updates.sparkSession
-    _open_for_change(spark, fact_dir)
+    open_for_change(spark, fact_dir)
     orders = with_measures(current_orders(tables["market_orders"], updates))
     with Workspace(spark, "reload") as workspace:
         bought = workspace.save(orders.where(stored_month() == month).select(*ORDER_COLUMNS), "orders")

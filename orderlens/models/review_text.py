@@ -38,6 +38,11 @@ def _labels() -> Column:
     return F.lit(list(SATISFACTION_LABELS))
 
 
+def _caseless(texts: DataFrame) -> DataFrame:
+    """The tokenizer lowers the case. Raising it first also unites letters with two small forms, like ß and ss."""
+    return texts.withColumn("capitals", F.upper("text"))
+
+
 def train_text_model(comments: DataFrame, model_dir: str, cutoff: date = TRAINING_CUTOFF) -> None:
     """Fit the model to the labelled `commented_reviews` written before the cutoff, and save it."""
     labelled = comments.where(F.col("created_at") < F.lit(cutoff)).dropna(subset="Satisfaction_Label")
@@ -46,16 +51,16 @@ def train_text_model(comments: DataFrame, model_dir: str, cutoff: date = TRAININ
     names = comments.sparkSession.range(1, numPartitions=1).select(F.posexplode(_labels()).alias("label", "text"))
     training = examples.unionByName(names)
     stages = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True),
+        RegexTokenizer(inputCol="capitals", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True),
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(),
     ]
-    Pipeline(stages=stages).fit(training).write().overwrite().save(model_dir)
+    Pipeline(stages=stages).fit(_caseless(training)).write().overwrite().save(model_dir)
 
 
 def classify_comments(comments: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's `predicted_label` for each `text`. A text without words gets the commonest label."""
-    scored = PipelineModel.load(model_dir).transform(comments)
+    scored = PipelineModel.load(model_dir).transform(_caseless(comments))
     return scored.select(*comments.columns, F.get(_labels(), F.col("prediction").cast("int")).alias("predicted_label"))
 
 

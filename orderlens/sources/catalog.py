@@ -24,7 +24,8 @@ def reading(name: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        raise SourceError(f"Source {name} cannot be read.") from error
+        reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+        raise SourceError(f"Source {name} cannot be read: {reason}") from error
 
 
 def _find(spark: SparkSession, folder: str, name: str, file_name: str | None) -> str:

@@ -1,9 +1,10 @@
 """CSV as other tools write and read it: UTF-8, a header, quotes where needed, inner quotes doubled."""
 
-import re
+import csv
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.sources.schemas import Schema
 
@@ -21,20 +22,44 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# The name that Spark makes up for a column without a heading.
-_UNNAMED_COLUMN = re.compile(r"_c\d+")
 
-
-def _typed(text: Column, data_type: str) -> Column:
+def _typed(heading: str, data_type: str) -> Column:
     """The field's value; null if it is missing, or is not a finite value of the type."""
-    present = F.when(~text.isin("", *MISSING_WORDS), text)
+    text = F.col(f"`{heading}`")
     if data_type == "double":
         number = text.try_cast("double")
         return F.when(F.abs(number) < float("inf"), number)
     if data_type in ("int", "bigint"):
         # Tools without nullable integers write 3 as 3.0.
         return F.coalesce(text.try_cast(data_type), text.try_cast("double").try_cast(data_type))
-    return present.try_cast(data_type)
+    return F.when(~text.isin("", *MISSING_WORDS), text).try_cast(data_type)
+
+
+def _read_fields(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
+    """All fields as text. The line ending is taken from the header, or Spark would rewrite those inside fields."""
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        return spark.range(0).select()
+    headings = next(csv.reader([first_line.value]))
+    reader = spark.read.schema(StructType([StructField(heading, StringType()) for heading in headings]))
+    if line_breaks:
+        reader = reader.options(multiLine=True, lineSep="\r\n" if first_line.value.endswith("\r") else "\n")
+    return reader.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
+
+
+def _inferred_schema(fields: DataFrame) -> Schema:
+    """For each column, the narrowest of bigint, double and string that holds all of its values."""
+
+    def narrowest(heading: str) -> Column:
+        n_values = F.count(_typed(heading, "string"))
+        return (
+            F.when(n_values == 0, "string")
+            .when(F.count(F.col(f"`{heading}`").try_cast("bigint")) == n_values, "bigint")
+            .when(F.count(_typed(heading, "double")) == n_values, "double")
+            .otherwise("string")
+        )
+
+    return dict(zip(fields.columns, fields.agg(*map(narrowest, fields.columns)).first())) if fields.columns else {}
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, line_breaks: bool = True) -> DataFrame:
@@ -47,14 +72,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, line_
     A file whose fields may hold `line_breaks` can only be read from its start, by one task. Export large
     tables in parts, or turn this off for sources that have none so that Spark can split the file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=line_breaks, mode="FAILFAST")
-    header = reader.csv(path).schema
-    schema = schema or dict(spark.read.options(**_DIALECT, multiLine=line_breaks, inferSchema=True).csv(path).dtypes)
-    trust_first_header = any(_UNNAMED_COLUMN.fullmatch(name) for name in header.names)
-    fields = reader.schema(header).option("enforceSchema", trust_first_header).csv(path)
-    return fields.select(
-        *(_typed(F.col(f"`{name}`"), data_type).alias(name) for name, data_type in schema.items() if name in header.names)
-    )
+    fields = _read_fields(spark, path, line_breaks)
+    types = schema or _inferred_schema(fields)
+    return fields.select(*(_typed(name, types[name]).alias(name) for name in types if name in fields.columns))
 
 
 def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
@@ -64,4 +84,4 @@ def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> No
     """
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], f"\N{BYTE ORDER MARK}{rows.columns[0]}")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder)

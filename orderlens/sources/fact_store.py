@@ -38,33 +38,38 @@ def write_fact(fact: DataFrame, fact_dir: str) -> None:
     _by_month(fact).mode("overwrite").option("partitionOverwriteMode", "static").parquet(fact_dir)
 
 
-def read_months(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """The 31 stored columns and the `PARTITION` column; a filter on that reads only the months it selects."""
+def _read_months(spark: SparkSession, fact_dir: str) -> DataFrame:
     return spark.read.schema(ddl({**FACT_SCHEMA, PARTITION: "string"})).parquet(fact_dir)
 
 
-def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """The fact as stored here or exported as CSV, with whichever columns it has."""
+def _data_entries(spark: SparkSession, fact_dir: str) -> list[str]:
+    """The names of the fact's files or month folders; none if it was stored without rows."""
     names = list_names(spark, fact_dir)
     data = [name for name in names if not name.startswith(("_", "."))]
     if not data and SUCCESS_MARKER not in names:
         raise SourceError(f"There is no order fact at {fact_dir}. Build it first.")
+    return data
+
+
+def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """The fact as stored here or exported as CSV, with whichever columns it has."""
+    data = _data_entries(spark, fact_dir)
     if read_record(spark, f"{fact_dir}/{_PENDING_RECORD}"):
         raise SourceError(f"A change to the order fact at {fact_dir} is unfinished. Run that job again.")
     if not data:
-        return read_months(spark, fact_dir).drop(PARTITION)
+        return _read_months(spark, fact_dir).drop(PARTITION)
     with reading(fact_dir):
         if any(".csv" in name for name in data):
             return read_csv(spark, fact_dir, FACT_SCHEMA)
         return spark.read.parquet(fact_dir).drop(PARTITION)
 
 
-def finish_pending_change(spark: SparkSession, fact_dir: str) -> None:
+def _finish_pending_change(spark: SparkSession, fact_dir: str) -> None:
     """Copy staged months into the table if a change is pending. Doing it twice does no harm."""
     pending = read_record(spark, f"{fact_dir}/{_PENDING_RECORD}")
     if not pending:
         return
-    staged = read_months(spark, pending["staged"])
+    staged = _read_months(spark, pending["staged"])
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(fact_dir)
     emptied = {f"{PARTITION}={month}" for month in pending["months"]} - set(list_names(spark, pending["staged"]))
     for partition in sorted(emptied):
@@ -72,16 +77,24 @@ def finish_pending_change(spark: SparkSession, fact_dir: str) -> None:
     write_record(spark, f"{fact_dir}/{_PENDING_RECORD}", None)
 
 
+def open_for_change(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """Complete any change that a stopped job left pending, and return the fact with its `PARTITION` column."""
+    if not all(name.startswith(f"{PARTITION}=") for name in _data_entries(spark, fact_dir)):
+        raise SourceError(f"The order fact at {fact_dir} is not stored by month, so it can only be rebuilt.")
+    _finish_pending_change(spark, fact_dir)
+    return _read_months(spark, fact_dir)
+
+
 def replace_months(rows: DataFrame, fact_dir: str, months: Collection[str]) -> None:
     """Make the rows the whole content of these months, and leave the files of all other months alone.
 
     The rows may derive from the table itself. They are staged in full and the change is recorded before
-    the table is touched, so a stopped job has either changed nothing or can be completed by
-    `finish_pending_change`, which a job must call before it reads the table.
+    the table is touched, so a stopped job has either changed nothing or is completed by the next
+    `open_for_change`.
     """
     spark = rows.sparkSession
     staging = Workspace(spark, "fact-change")
     _by_month(rows).parquet(staging.path)
     write_record(spark, f"{fact_dir}/{_PENDING_RECORD}", {"staged": staging.path, "months": sorted(months)})
-    finish_pending_change(spark, fact_dir)
+    _finish_pending_change(spark, fact_dir)
     staging.discard()

@@ -21,6 +21,11 @@ def _with_includes(name: str) -> str:
     return re.sub(r"\$(\w+)", lambda include: _with_includes(include[1]), _statements()[name])
 
 
+def with_shared_steps(statement: str) -> str:
+    """The statement made self-contained, by putting the shared steps before it."""
+    return f"{_with_includes('shared_steps')}SELECT * FROM (\n{statement})"
+
+
 def has_sql_equivalent(query_name: str) -> bool:
     """Whether SQL can state the query's result. It cannot for estimates, samples and most models."""
     return query_name in _statements()
@@ -28,4 +33,4 @@ def has_sql_equivalent(query_name: str) -> bool:
 
 def sql_equivalent(query_name: str) -> str:
     """One self-contained statement that returns the same rows as the query."""
-    return f"{_with_includes('shared_steps')}SELECT * FROM (\n{_with_includes(query_name)})"
+    return with_shared_steps(_with_includes(query_name))

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.schemas import TABLE_SCHEMAS, Schema
+from orderlens.sql_equivalents import with_shared_steps
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -97,3 +98,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns = [(name, ARROW_TYPES[kind]) for name, kind in actual.dtypes]
     assert columns == [(field.name, field.type) for field in expected.schema], f"{columns} instead of {expected.schema}"
     assert_rows(actual, rows_of(expected))
+
+
+def select(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may read the shared steps of the SQL equivalents, such as `fact`."""
+    return rows_of(run_sql(with_shared_steps(statement), data_dir))
