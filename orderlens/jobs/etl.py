@@ -64,7 +64,7 @@ class EtlReport:
 
     def describe(self) -> str:
         """The report as lines of text."""
-        lines = [f"{name:<26}{rows:>16,} rows, {columns} columns" for name, (rows, columns) in self.source_shapes.items()]
+        lines = [f"{name:<26}{rows:>16,} rows, {width} columns" for name, (rows, width) in self.source_shapes.items()]
         lines += [f"{stage:<26}{rows:>16,} rows" for stage, rows in self.stage_counts.items()]
         return "\n".join(lines)
 

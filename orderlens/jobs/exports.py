@@ -19,9 +19,9 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     return read_csv(rows.sparkSession, folder, dict(rows.dtypes))
 
 
-def export_calendar(spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+def export_calendar(spark: SparkSession, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> None:
     """Write the date dimension as CSV, for use as the time axis of a BI tool."""
-    return export_csv(date_dimension(date_spine(spark, first_day, last_day)), folder)
+    write_csv(date_dimension(date_spine(spark, first_day, last_day)), folder)
 
 
 def export_sample(fact: DataFrame, folder: str) -> DataFrame:

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import named
 from orderlens.jobs.etl import open_fact_sources
 from orderlens.jobs.insight_report import run_insight_report
 from orderlens.jobs.quality_report import run_quality_report
 from orderlens.jobs.reporting import FIGURES_TABLE
+from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
 from orderlens.plans.calendar import date_dimension, date_spine
-from orderlens.plans.fact import FACT_SOURCES, order_fact
+from orderlens.plans.fact import order_fact
 from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.files import is_complete, list_names, read_record, write_record, write_text
 from orderlens.sources.scratch import save_table
@@ -75,13 +77,13 @@ class FullRefresh:
 
     def _status_of(self, number: int, step: _Step) -> DataFrame:
         attempt = self._finished_in(step)
-        identity = [F.lit(number).alias("step_no"), F.lit(step.name).alias("step"), F.lit(attempt).cast("int").alias("attempt")]
+        progress = named({"step_no": F.lit(number), "step": F.lit(step.name), "attempt": F.lit(attempt).cast("int")})
         if not attempt:
-            unknown = [F.lit(None).cast("long").alias("n_rows"), F.lit(None).cast("int").alias("n_columns")]
-            return self._spark.range(1, numPartitions=1).select(*identity, *unknown)
+            no_shape = {"n_rows": F.lit(None).cast("long"), "n_columns": F.lit(None).cast("int")}
+            return constants(self._spark, *progress, *named(no_shape))
         table_dir = self._table_dir(step)
         output = read_fact(self._spark, table_dir) if step.name == FACT_STEP else self._spark.read.parquet(table_dir)
-        return output.agg(*identity, F.count("*").alias("n_rows"), F.lit(len(output.columns)).alias("n_columns"))
+        return output.agg(*progress, *named({"n_rows": F.count("*"), "n_columns": F.lit(len(output.columns))}))
 
     def _do(self, step: _Step, attempt: int) -> None:
         outdated = [later for later in self._steps if later.reads_fact and step.name == FACT_STEP]

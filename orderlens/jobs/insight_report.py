@@ -12,10 +12,18 @@ from orderlens.sources.schemas import CATEGORY
 REPORT = Report("Business insights from the order fact", "insight", ("item",))
 
 
-def _section(analysis: Callable[..., DataFrame], title: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> Section:
+def _section(analysis: Callable, title: str, key: Sequence[str] = (), listed_by: Sequence[str] = ()) -> Section:
     """A row's `item` is its key, with a colon between the parts; a result of one row is the item "all"."""
     item = f"concat_ws(':', {', '.join(key)})" if key else "'all'"
-    return Section(analysis.__name__, title, analysis, analysis.columns, dict.fromkeys(order, True), {"item": item}, key)
+    return Section(
+        analysis.__name__,
+        title,
+        analysis,
+        needs=analysis.columns,
+        order=dict.fromkeys(listed_by, True),
+        labels={"item": item},
+        key=key,
+    )
 
 
 SECTIONS = (

@@ -1,7 +1,7 @@
 """The audit job: how complete and how plausible is the stored order fact?"""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +15,10 @@ logger = logging.getLogger(__name__)
 REPORT = Report("Data quality of the order fact", "section", ("column_name", "item"))
 
 
-def _profile(
-    profile: Callable[..., DataFrame], title: str, available: Sequence[str], order: Mapping[str, bool], item: str
-) -> Section:
-    """A section that profiles those of its columns that are available, and is skipped only if none is."""
-    present = [name for name in profile.columns if name in available]
-    labels = {"column_name": "column_name", "item": item}
-    return Section(profile.__name__, title, partial(profile, columns=present), present or profile.columns, order, labels)
-
-
 def _sections(available: Sequence[str]) -> list[Section]:
+    """The two profiles cover those of their columns that are available, and are skipped only if none is."""
+    categorical = [name for name in audit.CATEGORICAL_COLUMNS if name in available] or audit.CATEGORICAL_COLUMNS
+    numeric = [name for name in audit.NUMERIC_COLUMNS if name in available] or audit.NUMERIC_COLUMNS
     return [
         Section("anomaly_summary", "Shape, outliers and duplicates", audit.anomaly_summary),
         Section(
@@ -34,8 +28,22 @@ def _sections(available: Sequence[str]) -> list[Section]:
             order={"n_null": False, "column_name": True},
             labels={"column_name": "column_name", "item": "severity"},
         ),
-        _profile(audit.category_profile, "Value counts", available, {"column_name": True, "n": False, "value": True}, "value"),
-        _profile(audit.numeric_profile, "Numeric summaries", available, {"column_name": True}, "null"),
+        Section(
+            "category_profile",
+            "Value counts",
+            partial(audit.category_profile, columns=categorical),
+            needs=categorical,
+            order={"column_name": True, "n": False, "value": True},
+            labels={"column_name": "column_name", "item": "value"},
+        ),
+        Section(
+            "numeric_profile",
+            "Numeric summaries",
+            partial(audit.numeric_profile, columns=numeric),
+            needs=numeric,
+            order={"column_name": True},
+            labels={"column_name": "column_name"},
+        ),
     ]
 
 

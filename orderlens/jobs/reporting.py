@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
 from orderlens.parallel import map_concurrently
 from orderlens.sources.files import write_text
@@ -86,7 +87,8 @@ def _figures(report: Report, section: Section, table: DataFrame) -> DataFrame:
 
 
 def _no_figures(spark: SparkSession, report: Report) -> DataFrame:
-    texts = (F.lit(None).cast("string").alias(name) for name in (report.section_column, *report.label_columns, "metric"))
+    names = (report.section_column, *report.label_columns, "metric")
+    texts = (F.lit(None).cast("string").alias(name) for name in names)
     return spark.range(0).select(*texts, F.lit(None).cast("double").alias("figure"))
 
 
@@ -103,7 +105,7 @@ def write_report(report: Report, sections: Sequence[Section], fact: DataFrame, r
         if absent:
             notice = f"Skipped {section.name}: the fact has no {', '.join(absent)}."
             logger.warning(notice)
-            save_table(spark.range(1, numPartitions=1).select(F.lit(notice).alias("notice")), table_dir)
+            save_table(constants(spark, F.lit(notice).alias("notice")), table_dir)
             return [], notice
         table = save_table(section.analysis(fact), table_dir)
         listed = table.orderBy(list(section.order), ascending=list(section.order.values())) if section.order else table

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from orderlens.models import TRAINING_CUTOFF
-from orderlens.operators.reshaping import with_blank_row
+from orderlens.operators.grouping import with_blank_row
 from orderlens.parallel import run_concurrently
 from orderlens.plans.fact import distinct_order_fact
 from orderlens.sources.files import read_record, write_record

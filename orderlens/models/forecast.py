@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import total
+from orderlens.operators.grouping import by_known
 from orderlens.plans.calendar import FIRST_DAY
 from orderlens.plans.fact import reads
-from orderlens.plans.insights import by_known
 
 FORECAST_START = date(2018, 9, 1)
 HORIZON_DAYS = 28

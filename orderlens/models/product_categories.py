@@ -8,6 +8,7 @@ taken out of its sellers' ranges.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import named
 from orderlens.operators.joins import lookup
 from orderlens.sources.scratch import checkpoint
 from orderlens.sources.tables import Tables
@@ -61,7 +62,7 @@ def _fold_models(products: DataFrame) -> DataFrame:
     sums = {"n": F.count("*")}
     for name in MEASURES:
         sums |= {f"{name}_n": F.count(name), f"{name}_sum": F.sum(name), f"{name}_squares": F.sum(F.col(name) ** 2)}
-    per_fold = products.dropna(subset=LABEL).groupBy("fold", LABEL).agg(*(value.alias(name) for name, value in sums.items()))
+    per_fold = products.dropna(subset=LABEL).groupBy("fold", LABEL).agg(*named(sums))
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS - 1)), F.col("fold"))
     learned = (
         per_fold.withColumn("fold", F.explode(other_folds))
@@ -70,7 +71,8 @@ def _fold_models(products: DataFrame) -> DataFrame:
     )
     share = F.col("n") / F.sum("n").over(Window.partitionBy("fold"))
     category = F.struct(LABEL, share.alias("share"), *(_distribution(name).alias(name) for name in MEASURES))
-    return learned.withColumn("category", category).groupBy("fold").agg(F.collect_list("category").alias("categories"))
+    by_name = F.sort_array(F.collect_list("category"))
+    return learned.withColumn("category", category).groupBy("fold").agg(by_name.alias("categories"))
 
 
 def _seller_votes(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -95,14 +97,14 @@ def _seller_votes(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _surprise(category: Column) -> Column:
-    """How unlikely the product is to be of the category, as a negative log, paired with the category's name."""
+    """How unlikely the product is to be of the category, as a negative logarithm."""
     votes = F.coalesce(F.try_element_at("votes", category[LABEL]), F.lit(0))
-    surprise = -F.log(votes + category["share"])
+    surprise, misfit = -F.log(votes + category["share"]), F.lit(1.0)
     for name in MEASURES:
-        distance = (F.col(name) - category[name]["centre"]) ** 2 / category[name]["variance"]
-        misfit = category[name]["log_width"] + (TAIL_DEGREES + 1) / 2 * F.log1p(distance / TAIL_DEGREES)
-        surprise += F.coalesce(misfit, F.lit(0.0))
-    return F.struct(surprise.alias("surprise"), category[LABEL].alias(LABEL))
+        offset = F.col(name) - category[name]["centre"]
+        surprise += F.when(offset.isNotNull(), category[name]["log_width"]).otherwise(0.0)
+        misfit *= F.coalesce(1 + offset * offset / (category[name]["variance"] * TAIL_DEGREES), F.lit(1.0))
+    return surprise + (TAIL_DEGREES + 1) / 2 * F.log(misfit)
 
 
 def _last_resort(products: DataFrame) -> Column:
@@ -116,7 +118,14 @@ def suggest_categories(tables: Tables) -> DataFrame:
     """Each product with its category, if any, and the `predicted_category`, which is null only if none has one."""
     products = checkpoint(_measured_products(tables))
     evidence = products.join(_seller_votes(tables["order_items"], products), "product_id", "left")
-    # There are exactly as many models as folds.
-    scored = evidence.join(F.broadcast(_fold_models(products)), "fold", "left")
-    best = F.array_min(F.transform("categories", _surprise))[LABEL]
-    return scored.select("product_id", LABEL, F.coalesce(best, _last_resort(products)).alias("predicted_category"))
+    # There are only as many models as folds.
+    models = F.broadcast(checkpoint(_fold_models(products)))
+    # Choosing by position keeps the scoring in one compiled loop, which passes on a single row per product.
+    choices = (
+        evidence.join(models, "fold", "left")
+        .select(*evidence.columns, F.posexplode_outer("categories").alias("position", "category"))
+        .groupBy("product_id", LABEL, "fold")
+        .agg(F.min_by("position", _surprise(F.col("category"))).alias("position"))
+    )
+    predicted = F.coalesce(F.get("categories", "position")[LABEL], _last_resort(products))
+    return choices.join(models, "fold", "left").select("product_id", LABEL, predicted.alias("predicted_category"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rules import SATISFACTION_LABELS, satisfaction_label
 from orderlens.functions.times import parse_time
 from orderlens.models import TRAINING_CUTOFF
+from orderlens.operators.grouping import constants
 
 VOCABULARY_SIZE = 2**18
 
@@ -48,7 +49,7 @@ def train_text_model(comments: DataFrame, model_dir: str, cutoff: date = TRAININ
     labelled = comments.where(F.col("created_at") < F.lit(cutoff)).dropna(subset="Satisfaction_Label")
     examples = labelled.select("text", (F.array_position(_labels(), F.col("Satisfaction_Label")) - 1).alias("label"))
     # Each label's name serves as an example of it, which keeps the classes numbered even if the reviews lack one.
-    names = comments.sparkSession.range(1, numPartitions=1).select(F.posexplode(_labels()).alias("label", "text"))
+    names = constants(comments.sparkSession, F.posexplode(_labels()).alias("label", "text"))
     training = examples.unionByName(names)
     stages = [
         RegexTokenizer(inputCol="capitals", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True),

@@ -1,78 +1,97 @@
-"""Sigma clipping: removing each group's outliers again and again until none is left."""
+"""Sigma clipping: removing each group's outliers again and again until none is left.
 
+What remains of a group is always an interval of values. A Spark job sums up the interval in cells, fine
+near its ends and coarse in its middle, and a pass then only drops whole cells. So one job carries a group
+through many passes, up to the first whose bound falls between two values of the same cell.
+"""
+
+import sys
 from itertools import count
+from math import isqrt
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import named
-from orderlens.functions.exact import nearest_whole
 from orderlens.functions.measures import WIDE_INTEGER
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import lookup, stack
 from orderlens.sources.scratch import Workspace, checkpoint
 
-# How many passes run as one plan before the groups are saved and checked for an end.
-_PASSES_PER_JOB = 4
-
-
-def _moments() -> dict[str, Column]:
-    weighted = F.col("value") * F.col("weight")
-    return {
-        "n_kept": F.sum("weight"),
-        "sum": F.sum(weighted),
-        "sum_of_squares": F.sum(weighted.cast(WIDE_INTEGER) * F.col("value")),
-        "min": F.min("value"),
-        "max": F.max("value"),
-    }
-
-
-def _with_bounds(groups: DataFrame, sigmas: int) -> DataFrame:
-    """Add `low` and `high`, the smallest and largest whole number that survive the next pass.
-
-    Floating point finds each bound to within one. Whole numbers then settle it, so that a value exactly
-    `sigmas` deviations from the mean stays.
-    """
-    n, total = F.col("n_kept"), F.col("sum").cast(WIDE_INTEGER)
-    reach_squared = sigmas**2 * (n * F.col("sum_of_squares") - total * total)
-
-    def bound(direction: int) -> Column:
-        nearest = nearest_whole((F.col("sum") + direction * F.sqrt(reach_squared)) / n)
-        distance = nearest.cast(WIDE_INTEGER) * n - total
-        return F.when(distance * distance > reach_squared, nearest - direction).otherwise(nearest)
-
-    return groups.withColumns({"low": F.greatest("min", bound(-1)), "high": F.least("max", bound(1))})
-
-
-def _has_outliers() -> Column:
-    return (F.col("low") > F.col("min")) | (F.col("high") < F.col("max"))
-
-
-def _clip_once(counts: DataFrame, groups: DataFrame, sigmas: int) -> DataFrame:
-    n_passes = F.col("n_passes") + _has_outliers().cast("int")
-    bounds = groups.select("group", "n_rows", n_passes.alias("n_passes"), "low", "high")
-    kept = lookup(counts, bounds, "group", "inner").where(F.col("value").between(F.col("low"), F.col("high")))
-    return _with_bounds(kept.groupBy("group", "n_rows", "n_passes").agg(*named(_moments())), sigmas)
-
-
-def sigma_clip(rows: DataFrame, group: str, value: Column, sigmas: int = 3) -> DataFrame:
+# A cell is as wide as its distance from the nearer end divided by this. Even over the whole range of a long
+# that makes fewer than 80,000 cells per group, however many rows the group has.
+RESOLUTION = 1024
+
+_STATE_COLUMNS = ("n_rows", "n_passes", "n_kept", "sum", "low", "high")
+
+# Sends `_advance` along with its tasks, so that the executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _cells(counts: DataFrame, intervals: DataFrame, resolution: int) -> DataFrame:
+    """The `n`, `sum`, sum of `squares`, `min` and `max` of each cell of each group's interval."""
+    value, weight = F.col("value"), F.col("weight")
+    above_low, below_high = value - F.col("low"), F.col("high") - value
+    depth = F.floor(F.log1p(F.least(above_low, below_high) / resolution) * resolution)
+    return (
+        lookup(counts, intervals, "group", "inner")
+        .where((above_low >= 0) & (below_high >= 0))
+        .groupBy("group", "n_rows", "n_passes", (above_low < below_high).alias("lower_half"), depth.alias("depth"))
+        .agg(
+            F.sum(weight).alias("n"),
+            F.sum(weight * value).alias("sum"),
+            F.sum((weight * value).cast(WIDE_INTEGER) * value).alias("squares"),
+            F.min(value).alias("min"),
+            F.max(value).alias("max"),
+        )
+    )
+
+
+def _advance(group_cells: pa.Table, sigmas: int) -> pa.Table:
+    """Clip one group as far as its cells allow. Whole numbers keep a value that lies exactly on a bound."""
+    cells = sorted(group_cells.to_pylist(), key=lambda cell: cell["min"])
+    n_rows, n_passes = cells[0]["n_rows"], cells[0]["n_passes"]
+    while True:
+        n, total, squares = (sum(int(cell[moment]) for cell in cells) for moment in ("n", "sum", "squares"))
+        reach = isqrt(sigmas**2 * (n * squares - total**2))
+        low, high = -((reach - total) // n), (total + reach) // n
+        settled = low <= cells[0]["min"] and cells[-1]["max"] <= high
+        if settled:
+            break
+        n_passes += 1
+        cells = [cell for cell in cells if low <= cell["max"] and cell["min"] <= high]
+        if cells[0]["min"] < low or high < cells[-1]["max"]:
+            break
+    state = (n_rows, n_passes, n, total, max(low, cells[0]["min"]), min(high, cells[-1]["max"]))
+    columns = {name: [number] for name, number in zip(_STATE_COLUMNS, state)}
+    return pa.table({"group": group_cells["group"][:1], **columns, "settled": [settled]})
+
+
+def sigma_clip(rows: DataFrame, group: str, value: Column, sigmas: int = 3, resolution: int = RESOLUTION) -> DataFrame:
     """Clip the whole numbers `value` within each non-null group, for as many passes as it takes.
 
     A pass removes all values strictly more than `sigmas` population deviations from the mean of those that
     remain. Returns the group with `n_rows` at the start, `n_passes` that removed something, and `n_kept`,
-    `sum`, `min` and `max` of what is left.
-
-    The rows are read once, into counts per value. What remains of a group is always an interval, so the
-    state of a pass is one row per group.
+    `sum`, `min` and `max` of what is left. The rows are read once, and the result is exact at any `resolution`.
     """
-    values = rows.select(F.col(group).alias("group"), value.alias("value")).dropna()
+    values = rows.select(F.col(group).alias("group"), value.cast("long").alias("value")).dropna()
+    numbers = ", ".join(f"{name} long" for name in _STATE_COLUMNS)
+    state_schema = f"group {dict(values.dtypes)['group']}, {numbers}, settled boolean"
+
     with Workspace(rows.sparkSession, "clipping") as workspace:
         counts = workspace.save(values.groupBy("group", "value").agg(F.count("*").alias("weight")), "counts")
-        start = {"n_rows": F.sum("weight"), "n_passes": F.lit(0), **_moments()}
-        groups = _with_bounds(counts.groupBy("group").agg(*named(start)), sigmas)
+        unsettled = counts.groupBy("group").agg(
+            F.sum("weight").alias("n_rows"),
+            F.lit(0).alias("n_passes"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        settled = []
         for job in count():
-            for _ in range(_PASSES_PER_JOB):
-                groups = _clip_once(counts, groups, sigmas)
-            groups = workspace.save(groups, f"groups-{job}")
-            if groups.where(_has_outliers()).isEmpty():
+            cells = _cells(counts, unsettled, resolution).groupBy("group")
+            states = workspace.save(cells.applyInArrow(lambda table: _advance(table, sigmas), state_schema), str(job))
+            settled.append(states.where("settled").drop("settled"))
+            unsettled = states.where("not settled")
+            if unsettled.isEmpty():
                 break
-        return checkpoint(groups.select(F.col("group").alias(group), "n_rows", "n_passes", "n_kept", "sum", "min", "max"))
+        return checkpoint(stack(settled).withColumnsRenamed({"group": group, "low": "min", "high": "max"}))

@@ -1,24 +1,42 @@
-"""Bringing aggregates into the shape a report promises."""
+"""Grouping rows, and bringing the groups into the shape that a report promises."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import ColumnOrName, as_column, named
 from orderlens.operators.joins import stack
 
 
+def known(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of the columns is null. Unlike `dropna`, this filter reaches a Parquet scan."""
+    return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
+
+
+def by_known(rows: DataFrame, *keys: str) -> GroupedData:
+    """The rows whose keys are all known, grouped by them."""
+    return known(rows, *keys).groupBy(*keys)
+
+
+def constants(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constant expressions selected from a single row."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def fill_domain(results: DataFrame, key: str, labels: Sequence[str]) -> DataFrame:
     """Exactly one row per label, with its `position` from 1, and nulls where `results` has no row for it."""
     entries = (F.struct(F.lit(label).alias(key), F.lit(n).alias("position")) for n, label in enumerate(labels, 1))
-    domain = results.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
-    return domain.join(results, key, "left")
+    domain = constants(results.sparkSession, F.inline(F.array(*entries)))
+    # Plain equality would push a null check down to the scan, where the key would be computed a second time.
+    return domain.join(results, domain[key].eqNullSafe(results[key]), "left").drop(results[key])
 
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """The rows and one more that is all null, so that subtotals of no rows still have a grand total."""
-    return stack([rows, rows.sparkSession.range(1, numPartitions=1).select()])
+    return stack([rows, constants(rows.sparkSession)])
 
 
 def pivot_table(
@@ -39,4 +57,4 @@ def pivot_table(
     cells["other"] = F.when(heading.isNull() | ~heading.isin(*values), amount)
     cells["Total"] = amount
     aggregates = named({name: aggregate(cell) for name, cell in cells.items()})
-    return table.dropna(subset=list(rows)).groupBy(*rows).agg(*aggregates)
+    return by_known(table, *rows).agg(*aggregates)

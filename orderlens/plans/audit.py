@@ -12,10 +12,10 @@ from orderlens.functions.columns import named
 from orderlens.functions.exact import cents, money, nearest_whole, percent, whole_quotient
 from orderlens.functions.rules import SLOW_SHIP_DAYS
 from orderlens.functions.times import month_label
+from orderlens.operators.grouping import fill_domain
 from orderlens.operators.joins import side_by_side
 from orderlens.operators.quantiles import count_above_quantile, histogram, quantile
 from orderlens.operators.ranking import previous_step
-from orderlens.operators.reshaping import fill_domain
 from orderlens.plans.fact import purchase_month, reads
 from orderlens.sources.schemas import FACT_COLUMNS
 
@@ -66,7 +66,8 @@ def monthly_null_drift(fact: DataFrame, flag_pct: float = NULL_FLAG_PCT) -> Data
 def category_profile(table: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """The count and share of every value of some categorical columns, null included."""
     texts = table.select(*(F.col(name).cast("string") for name in columns))
-    counts = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    values = texts.unpivot([], None, "column_name", "value")
+    counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     return counts.withColumn("pct", percent("n", F.sum("n").over(Window.partitionBy("column_name")), digits=1))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.exact import percent
 from orderlens.functions.times import month_label
+from orderlens.operators.grouping import by_known
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
-from orderlens.plans.insights import by_known
 
 
 @reads("customer_unique_id", *PURCHASE_MONTH_COLUMNS)

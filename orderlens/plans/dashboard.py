@@ -11,11 +11,10 @@ from orderlens.functions.columns import named
 from orderlens.functions.exact import cents, money, percent, ratio
 from orderlens.functions.measures import total
 from orderlens.functions.times import is_weekend, month_label
-from orderlens.operators.reshaping import pivot_table, with_blank_row
+from orderlens.operators.grouping import pivot_table, with_blank_row
 from orderlens.operators.sampling import stratified_sample
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
-from orderlens.plans.insights import by_purchase_month
+from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, per_purchase_month, purchase_month, reads
 from orderlens.sources.schemas import CATEGORY
 
 SLICERS = ("Purchase_Year", "customer_state", "payment_type", "Delivery_Speed_Bucket")
@@ -126,7 +125,7 @@ def sliced_orders_per_state(fact: DataFrame, slicers: Sequence[str] = SLICERS) -
 @reads(*PURCHASE_MONTH_COLUMNS, "Total_Revenue")
 def revenue_trend(fact: DataFrame) -> DataFrame:
     """The revenue of each purchase month that has an order, and its running total."""
-    months = by_purchase_month(fact).agg(total(cents("Total_Revenue")).alias("cents"))
+    months = per_purchase_month(fact, total(cents("Total_Revenue")).alias("cents"))
     return months.select(
         month_label("month").alias("Period"),
         money("cents").alias("Total_Revenue"),

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import total
 from orderlens.functions.times import month_label
+from orderlens.operators.grouping import by_known, with_blank_row
 from orderlens.operators.joins import lookup
-from orderlens.operators.reshaping import with_blank_row
 from orderlens.plans.audit import REVENUE_OUTLIER_QUANTILE
 from orderlens.plans.dashboard import ALL
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
-from orderlens.plans.insights import by_known
 from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.scratch import checkpoint
 

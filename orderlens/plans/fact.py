@@ -46,6 +46,15 @@ def purchase_month() -> Column:
     return month_index(*PURCHASE_MONTH_COLUMNS)
 
 
+def per_purchase_month(fact: DataFrame, *aggregates: Column) -> DataFrame:
+    """The aggregates of each `month` in which something was bought.
+
+    The undated rows are dropped as a group. Filtering them first would parse every purchase time again.
+    """
+    months = fact.groupBy(purchase_month().alias("month")).agg(F.count("Purchase_Year").alias("_dated"), *aggregates)
+    return months.where(F.col("_dated") > 0).drop("_dated")
+
+
 def _untranslated_products(tables: Tables) -> DataFrame:
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
     return tables["products"].select(

@@ -4,30 +4,20 @@ Orders whose group is unknown are left out, no minimum group size applies, and a
 name. Whether a figure is rounded before or after ranking decides which rows make a list, so each says which.
 """
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exact import basis_points, cents, money, nearest_whole, percent
 from orderlens.functions.measures import late_pct, mean, on_time_pct, pearson, total_money, whole_mean
 from orderlens.functions.rules import SPEED_BUCKETS, lateness_label
 from orderlens.functions.times import month_label
+from orderlens.operators.grouping import by_known, fill_domain
 from orderlens.operators.joins import stack
 from orderlens.operators.ranking import top_k, with_rank
-from orderlens.operators.reshaping import fill_domain
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
+from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, per_purchase_month, reads
 from orderlens.sources.schemas import CATEGORY
 
 
-def by_known(fact: DataFrame, *keys: str) -> GroupedData:
-    """The rows whose keys are all known, grouped by them."""
-    return fact.dropna(subset=list(keys)).groupBy(*keys)
-
-
-def by_purchase_month(fact: DataFrame) -> GroupedData:
-    """The rows with a purchase time, grouped by its `month` index."""
-    return by_known(fact.withColumn("month", purchase_month()), "month")
-
-
 @reads("customer_state", "review_score")
 def top_states(fact: DataFrame, k: int = 5) -> DataFrame:
     """The customer states with the most orders, and how satisfied they are."""
@@ -106,7 +96,7 @@ def payment_breakdown(fact: DataFrame) -> DataFrame:
 @reads(*PURCHASE_MONTH_COLUMNS)
 def monthly_orders(fact: DataFrame) -> DataFrame:
     """The orders of each purchase month that has any, with the busiest marked; the earliest wins a tie."""
-    months = by_purchase_month(fact).agg(F.count("*").alias("Order_Count"))
+    months = per_purchase_month(fact, F.count("*").alias("Order_Count"))
     return with_rank(months, F.desc("Order_Count"), "month").select(
         month_label("month").alias("Period"), "Order_Count", (F.col("rank") == 1).cast("int").alias("Is_Peak")
     )

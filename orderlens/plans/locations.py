@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.grouping import known
 from orderlens.operators.quantiles import histogram, quantile
 
 PREFIX = "zip_code_prefix"
@@ -14,7 +15,7 @@ _BLOCK_DEGREES = 1e-4
 def _points(geolocation: DataFrame) -> DataFrame:
     """The distinct rows that can be placed. Copies would pull a median towards themselves."""
     columns = (F.col(f"geolocation_{name}").alias(name) for name in (PREFIX, "lat", "lng", "city", "state"))
-    return geolocation.select(*columns).dropna(subset=[PREFIX, "lat", "lng"]).distinct()
+    return known(geolocation.select(*columns), PREFIX, "lat", "lng").distinct()
 
 
 def zip_prefix_coordinates(geolocation: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from orderlens.functions.geo import great_circle_km
 from orderlens.functions.measures import late_pct, mean, share_where
 from orderlens.functions.rules import is_negative
 from orderlens.functions.times import month_label
+from orderlens.operators.grouping import by_known
 from orderlens.operators.joins import lookup
 from orderlens.operators.quantiles import histogram, quantile
 from orderlens.operators.ranking import previous_step
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, order_fact, reads
-from orderlens.plans.insights import by_known, by_purchase_month
+from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, order_fact, per_purchase_month, reads
 from orderlens.plans.locations import zip_prefix_coordinates
 from orderlens.sources.tables import Tables
 
@@ -26,7 +26,7 @@ UNKNOWN_BAND = -1
 @reads(*PURCHASE_MONTH_COLUMNS, "Is_Late")
 def growth_vs_lateness(fact: DataFrame) -> DataFrame:
     """Each month's orders and late rate, and how both changed since the calendar month before."""
-    months = by_purchase_month(fact).agg(F.count("*").alias("Order_Count"), late_pct().alias("Late_Rate_Pct"))
+    months = per_purchase_month(fact, F.count("*").alias("Order_Count"), late_pct().alias("Late_Rate_Pct"))
     orders_before = previous_step("Order_Count", "month")
     return months.select(
         month_label("month").alias("Period"),

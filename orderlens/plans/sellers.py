@@ -8,10 +8,10 @@ from orderlens.functions.measures import late_pct, mean, total
 from orderlens.functions.rules import line_revenue_cents
 from orderlens.functions.times import parse_time
 from orderlens.operators.components import connected_components
+from orderlens.operators.grouping import by_known
 from orderlens.operators.joins import lookup
 from orderlens.operators.ranking import running_sums, with_range_blocks
 from orderlens.plans.fact import reads, sold_lines
-from orderlens.plans.insights import by_known
 from orderlens.sources.tables import Tables
 
 

@@ -13,7 +13,8 @@ WITH per_key(source, n, variants) AS (
     UNION ALL
     SELECT 'products', count(*), count(DISTINCT t) FROM products t GROUP BY product_id
     UNION ALL
-    SELECT 'category_translation', count(*), count(DISTINCT t) FROM category_translation t GROUP BY product_category_name
+    SELECT 'category_translation', count(*), count(DISTINCT t)
+    FROM category_translation t GROUP BY product_category_name
     UNION ALL
     SELECT 'geolocation', count(*), count(DISTINCT t) FROM geolocation t GROUP BY geolocation_zip_code_prefix
 )

@@ -36,7 +36,8 @@ WITH links(from_table, to_table, n_rows, n_keys, orphans) AS (
     FROM order_items
     UNION ALL
     SELECT 'products', 'category_translation', count(*), count(product_category_name),
-           list(product_category_name) FILTER (product_category_name NOT IN (SELECT product_category_name FROM category_translation))
+           list(product_category_name)
+               FILTER (product_category_name NOT IN (SELECT product_category_name FROM category_translation))
     FROM products
 )
 SELECT from_table, to_table, n_rows, n_rows - n_keys AS n_null_keys, coalesce(len(orphans), 0) AS n_orphan_rows,

@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join hashes instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The analyses share many stages, whose compiled code would not stay in the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop the checkpoint of an iteration once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.

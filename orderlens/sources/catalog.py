@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlens.parallel import map_concurrently
 from orderlens.sources.csv_files import read_csv
 from orderlens.sources.files import exists
-from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS
+from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schema
 from orderlens.sources.tables import SourceError, Tables
 
 # How a source's file or folder may end, in the order tried. All but the first are CSV.
@@ -36,6 +36,11 @@ def _find(spark: SparkSession, folder: str, name: str, file_name: str | None) ->
     raise SourceError(f"Source {name} is missing: {folder} holds no {' or '.join(candidates)}.")
 
 
+def _read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.select(*(F.col(name).cast(schema[name]) for name in schema if name in stored.columns))
+
+
 def open_sources(
     spark: SparkSession,
     folder: str,
@@ -52,8 +57,7 @@ def open_sources(
         path, schema = _find(spark, folder, name, (file_names or {}).get(name)), TABLE_SCHEMAS[name]
         with reading(name):
             if path.endswith(".parquet"):
-                stored = spark.read.parquet(path)
-                table = stored.select(*(F.col(column).cast(schema[column]) for column in schema if column in stored.columns))
+                table = _read_parquet(spark, path, schema)
             else:
                 table = read_csv(spark, path, schema, line_breaks)
         if not table.columns:

@@ -130,8 +130,9 @@ class MergedTable(LiveTable):
         spark, parts = self.feed.sparkSession, []
         for name in reversed(list_names(spark, self._data_dir)):
             batch_id, _, kind = name.partition("-")
-            if kind in (_SNAPSHOT, _CHANGES) and int(batch_id) < before and is_complete(spark, f"{self._data_dir}/{name}"):
-                parts.append(f"{self._data_dir}/{name}")
+            folder = f"{self._data_dir}/{name}"
+            if kind in (_SNAPSHOT, _CHANGES) and int(batch_id) < before and is_complete(spark, folder):
+                parts.append(folder)
                 if kind == _SNAPSHOT:
                     break
         return parts

@@ -63,3 +63,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_marketplace(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on ordinary, on awkward and on empty tables."""
+    return request.getfixturevalue(request.param)

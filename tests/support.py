@@ -40,7 +40,9 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]]) -
 
 def marketplace(spark: SparkSession, **rows: Rows) -> dict[str, DataFrame]:
     """All tables, holding the given rows or none."""
-    return {name: spark.createDataFrame(arrow_table(schema, rows.get(name, []))) for name, schema in TABLE_SCHEMAS.items()}
+    return {
+        name: spark.createDataFrame(arrow_table(schema, rows.get(name, []))) for name, schema in TABLE_SCHEMAS.items()
+    }
 
 
 def write_marketplace(folder: Path, **rows: Rows) -> str:

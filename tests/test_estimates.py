@@ -12,11 +12,6 @@ from orderlens.sources.schemas import CATEGORY
 from tests.support import select
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def assert_near_quantile(estimate, values, q):
     n = len(values)
     assert estimate in values
@@ -44,17 +39,20 @@ def test_estimated_percentiles_hold_when_many_sketches_are_merged(spark):
 
 
 def test_category_thresholds_and_the_exact_counts_above_them(spark, data_dir):
-    revenues = dict(select(f"SELECT {CATEGORY}, list(Total_Revenue) FROM fact WHERE {CATEGORY} NOTNULL GROUP BY 1", data_dir))
+    per_category = f"SELECT {CATEGORY}, list(Total_Revenue) FROM fact WHERE {CATEGORY} NOTNULL GROUP BY 1"
+    revenues = dict(select(per_category, data_dir))
     rows = queries.approx_category_outliers(spark, data_dir).collect()
     assert sorted(row[CATEGORY] for row in rows) == sorted(revenues)
     for category, n_orders, threshold, n_outliers in rows:
         assert_near_quantile(threshold, revenues[category], 0.99)
-        assert (n_orders, n_outliers) == (len(revenues[category]), sum(value > threshold for value in revenues[category]))
+        assert n_orders == len(revenues[category])
+        assert n_outliers == sum(value > threshold for value in revenues[category])
 
 
 def test_estimated_buyers(spark, data_dir):
     exact = select(
-        """SELECT coalesce(customer_state, '(all)'), coalesce(Period, '(all)'), count(*), count(DISTINCT customer_unique_id)
+        """SELECT coalesce(customer_state, '(all)'), coalesce(Period, '(all)'),
+                  count(*), count(DISTINCT customer_unique_id)
            FROM fact WHERE customer_state NOTNULL AND Period NOTNULL AND customer_unique_id NOTNULL
            GROUP BY CUBE (customer_state, Period)""",
         data_dir,

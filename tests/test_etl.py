@@ -53,18 +53,22 @@ def test_columns_that_the_sources_cannot_give_are_skipped_with_a_warning(spark,
     report = run_csv_etl(spark, source_dir, str(tmp_path / "fact"))
     assert report.skipped_columns == ["product_volume_cm3", "customer_city"]
     assert "skipped: product_volume_cm3, customer_city" in caplog.text
-    assert read_fact(spark, str(tmp_path / "fact")).columns == [c for c in FACT_COLUMNS if c not in report.skipped_columns]
+    remaining = [column for column in FACT_COLUMNS if column not in report.skipped_columns]
+    assert read_fact(spark, str(tmp_path / "fact")).columns == remaining
 
 
 def test_every_fact_column_that_a_source_column_affects_is_listed_as_its_dependent(awkward_dir):
     def fact_columns(prefix: str = "") -> dict[str, list]:
-        return run_sql(f"{prefix} SELECT * FROM ({sql_equivalent('order_fact')}) ORDER BY order_id", awkward_dir).to_pydict()
+        statement = f"{prefix} SELECT * FROM ({sql_equivalent('order_fact')}) ORDER BY order_id"
+        return run_sql(statement, awkward_dir).to_pydict()
 
     whole = fact_columns()
     for source, schema in SOURCE_SCHEMAS.items():
         for column in schema.keys() - set(ESSENTIAL_COLUMNS):
-            blanked = fact_columns(f"WITH {source} AS (SELECT * REPLACE (nullif({column}, {column}) AS {column}) FROM {source})")
-            assert {name for name in whole if whole[name] != blanked[name]} == set(DEPENDENT_COLUMNS.get(column, ())), column
+            without_column = f"SELECT * REPLACE (nullif({column}, {column}) AS {column}) FROM {source}"
+            blanked = fact_columns(f"WITH {source} AS ({without_column})")
+            affected = {name for name in whole if whole[name] != blanked[name]}
+            assert affected == set(DEPENDENT_COLUMNS.get(column, ())), column
 
 
 @pytest.mark.parametrize(

@@ -100,7 +100,8 @@ def test_the_category_falls_back_only_for_listed_products(spark):
 
 
 def test_a_narrow_fact_needs_only_the_tables_behind_its_columns(spark):
-    tables = marketplace(spark, market_orders=[{"order_id": "a"}] * 2, order_reviews=[{"order_id": "a", "review_score": 4}])
+    review = {"order_id": "a", "review_score": 4}
+    tables = marketplace(spark, market_orders=[{"order_id": "a"}] * 2, order_reviews=[review])
     two_tables = {name: tables[name] for name in ("market_orders", "order_reviews")}
     assert_rows(order_fact(two_tables, ["review_score"]), [(4,), (4,)])
     assert_rows(distinct_order_fact(two_tables, ["review_score", "copies"]), [(4, 2)])
@@ -121,7 +122,8 @@ def test_stage_counts_show_where_a_repeated_lookup_key_multiplies_rows(spark):
 def test_null_severity_follows_the_rounded_share(spark):
     nulls = {"none": 0, "rounds_to_zero": 1, "rounds_to_five": 1001, "above_five": 1002}
     table = spark.range(20_000).selectExpr(*(f"if(id < {n}, null, '') as {name}" for name, n in nulls.items()))
-    assert_rows(audit.null_profile(table), zip(nulls, nulls.values(), [0.0, 0.0, 5.0, 5.01], ["ok", "ok", "warn", "flag"]))
+    shares, severities = [0.0, 0.0, 5.0, 5.01], ["ok", "ok", "warn", "flag"]
+    assert_rows(audit.null_profile(table), zip(nulls, nulls.values(), shares, severities))
 
 
 def test_anomaly_summary_interpolates_and_leaves_out_checks_it_cannot_do(spark):
@@ -138,7 +140,7 @@ def test_anomaly_summary_interpolates_and_leaves_out_checks_it_cannot_do(spark):
 
 
 def test_late_rates_are_rounded_before_ranking_and_freight_after(spark):
-    late = spark.range(60_002).selectExpr(f"if(id < 30002, 'a', 'b') as {CATEGORY}", "int(id % 30002 < 3000) as Is_Late")
+    late = spark.range(60_002).selectExpr(f"if(id < 30002, 'a', 'b') {CATEGORY}", "int(id % 30002 < 3000) Is_Late")
     assert insights.late_rate_by_category(late, k=1).first()[CATEGORY] == "a"
 
     ratios = [("a", 0.1), ("b", 0.1), ("b", 0.1), ("b", 0.1001), ("c", None)]

@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 from fractions import Fraction
+from itertools import combinations, product
 
 import pytest
 from hypothesis import given, settings
@@ -27,6 +28,26 @@ def test_only_real_times_in_the_export_layout_parse(spark):
     assert parsed == [datetime(2016, 2, 29, 23, 59, 59)] + [None] * (len(BAD_TIMES) + 1)
 
 
+def test_damaged_times_parse_exactly_when_python_reads_them_back_the_same(spark):
+    def strictly(text):
+        try:
+            time = datetime.fromisoformat(text)
+        except ValueError:
+            return None
+        return time if len(text) == 19 and str(time) == text else None
+
+    # Made up for the test: a valid time with up to two characters replaced, in every position.
+    valid, marks = "2016-02-29 13:59:59", ["", *"03 -+:.TZ\t\N{ARABIC-INDIC DIGIT ONE}"]
+    texts = sorted(
+        {
+            valid[:i] + first + valid[i + 1 : j] + second + valid[j + 1 :]
+            for i, j in combinations(range(len(valid) + 1), 2)
+            for first, second in product(marks, repeat=2)
+        }
+    )
+    assert evaluate_each(spark, times.parse_time("t"), "t string", texts) == list(map(strictly, texts))
+
+
 def test_elapsed_days_are_floored_and_ignore_daylight_saving(spark):
     spans = {
         ("2018-01-01 23:00:00", "2018-01-02 01:00:00"): 0,

@@ -20,21 +20,20 @@ SINCE_CUTOFF = "purchased_at >= '2018-06-01'"
 BEFORE_CUTOFF = "purchased_at < '2018-06-01' AND delivered_at < '2018-06-01'"
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
+def complete_rows(statement, data_dir):
+    return [row for row in select(statement, data_dir) if None not in row]
 
 
 def test_review_score_coefficients(spark, data_dir):
     terms = ["intercept", "Is_Late", "Total_Delivery_Days", "Freight_Ratio", "Total_Items"]
-    rows = [row for row in select(f"SELECT 1, {', '.join(terms[1:])}, review_score FROM fact", data_dir) if None not in row]
+    rows = complete_rows(f"SELECT 1, {', '.join(terms[1:])}, review_score FROM fact", data_dir)
     matrix = np.array(rows, dtype=float)
     coefficients = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1])[0].tolist() if rows else [None] * 5
     assert_rows(queries.review_score_drivers(spark, data_dir), zip(terms, coefficients, [len(rows)] * 5))
 
 
 def test_seller_and_state_effects(spark, data_dir):
-    rows = [row for row in select("SELECT seller_id, customer_state, Total_Delivery_Days FROM fact", data_dir) if None not in row]
+    rows = complete_rows("SELECT seller_id, customer_state, Total_Delivery_Days FROM fact", data_dir)
     result = queries.seller_delay_effects(spark, data_dir)
     assert result.dtypes == [("kind", "string"), ("id", "string"), ("n_orders", "bigint"), ("adjusted_days", "double")]
     expected = ridge_effects(rows, ("seller", "state"), penalty=10) if rows else {}
@@ -43,7 +42,7 @@ def test_seller_and_state_effects(spark, data_dir):
 
 def test_clipped_revenue(spark, data_dir):
     expected = []
-    for category, cents in select(f"SELECT {CATEGORY}, list(revenue_cents) FROM fact WHERE {CATEGORY} NOTNULL GROUP BY 1", data_dir):
+    for category, cents in complete_rows(f"SELECT {CATEGORY}, list(revenue_cents) FROM fact GROUP BY 1", data_dir):
         kept, passes = clip(cents)
         expected.append((category, len(cents), len(kept), passes, sum(kept) / len(kept) / 100, max(kept) / 100))
     assert_rows(queries.clipped_revenue_baseline(spark, data_dir), expected)
@@ -58,7 +57,8 @@ def test_late_orders_get_higher_probabilities_than_punctual_ones(spark, data_dir
     if data_dir == sample_dir:
         late, punctual = (np.array([row.late_probability for row in rows if row.Is_Late == flag]) for flag in (1, 0))
         assert (late[:, None] > punctual).mean() > 0.75
-        assert np.concatenate([late, punctual]).mean() == pytest.approx(len(late) / (len(late) + len(punctual)), abs=0.04)
+        known = np.concatenate([late, punctual])
+        assert known.mean() == pytest.approx(len(late) / len(known), abs=0.04)
 
 
 def test_delivery_estimates_beat_the_training_median(spark, sample_dir):
@@ -90,8 +90,9 @@ def test_an_absent_delivery_model_is_an_error(spark, tmp_path):
 
 def test_review_texts_are_labelled_better_than_by_the_commonest_label(spark, data_dir, sample_dir):
     result = queries.review_text_satisfaction(spark, data_dir)
-    commented = "(SELECT DISTINCT * FROM dated_reviews WHERE review_comment_message NOTNULL AND created_at >= '2018-06-01')"
-    assert_rows(result.drop("predicted_label"), select(f"SELECT review_id, order_id, Satisfaction_Label FROM {commented}", data_dir))
+    commented = """SELECT review_id, order_id, Satisfaction_Label FROM (SELECT DISTINCT * FROM dated_reviews)
+                   WHERE review_comment_message NOTNULL AND created_at >= '2018-06-01'"""
+    assert_rows(result.drop("predicted_label"), select(commented, data_dir))
     rows = result.collect()
     assert {row.predicted_label for row in rows} <= {"Negative", "Neutral", "Positive"}
     if data_dir == sample_dir:
@@ -103,8 +104,9 @@ def test_review_texts_are_labelled_better_than_by_the_commonest_label(spark, dat
 def test_the_text_model_reads_whole_texts_in_any_case_even_if_a_label_was_never_seen(spark, tmp_path):
     # The reviews are made up for the test.
     examples = [(1, "péssimo straße")] * 5 + [(5, "ótimo")] * 9
+    dated = {"review_creation_date": "2018-01-01 00:00:00"}
     reviews = [
-        {"review_id": str(n), "review_score": score, "review_comment_message": text, "review_creation_date": "2018-01-01 00:00:00"}
+        {"review_id": str(n), "review_score": score, "review_comment_message": text, **dated}
         for n, (score, text) in enumerate(examples)
     ]
     comments = review_text.commented_reviews(marketplace(spark, order_reviews=reviews)["order_reviews"])
@@ -143,9 +145,9 @@ def test_the_forecast_depends_on_the_history_alone(spark, tiny_dir):
 
 
 def test_seller_segments_are_stable_and_tight(spark, data_dir, sample_dir):
-    profiles = "SELECT seller_id, count(*), avg(Is_Late), avg(Total_Delivery_Days), avg(review_score) FROM fact GROUP BY 1"
+    profile = "seller_id, count(*), avg(Is_Late), avg(Total_Delivery_Days), avg(review_score)"
     result = queries.seller_segments(spark, data_dir)
-    assert_rows(result.drop("segment"), [row for row in select(profiles, data_dir) if None not in row])
+    assert_rows(result.drop("segment"), complete_rows(f"SELECT {profile} FROM fact GROUP BY 1", data_dir))
     rows = result.collect()
     if not rows:
         return

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from orderlens.operators.clipping import sigma_clip
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import repeated_pairs
+from orderlens.operators.grouping import fill_domain, pivot_table
 from orderlens.operators.quantiles import count_above_quantile, histogram, quantile
 from orderlens.operators.ranking import running_sums, top_k, with_range_blocks
 from orderlens.operators.regression import fit_lines, least_squares, two_way_effects
-from orderlens.operators.reshaping import fill_domain, pivot_table
 from orderlens.operators.sampling import stratified_sample
 from tests.brute_force import clip, ridge_effects
 from tests.support import assert_rows, frame, rows_of
@@ -74,8 +74,8 @@ def test_fill_domain_adds_absent_labels_and_drops_unlisted_ones(spark):
 
 
 def test_pivot_table_puts_unlisted_and_null_values_under_other(spark):
-    rows = frame(spark, "row string, year int, n int", [("a", 2017, 1), ("a", None, 2), ("a", 1999, 4), (None, 2017, 8)])
-    table = pivot_table(rows, ["row"], "year", [2017, 2018], "n")
+    rows = [("a", 2017, 1), ("a", None, 2), ("a", 1999, 4), (None, 2017, 8)]
+    table = pivot_table(frame(spark, "row string, year int, n int", rows), ["row"], "year", [2017, 2018], "n")
     assert table.columns == ["row", "2017", "2018", "other", "Total"]
     assert_rows(table, [("a", 1, None, 6, 7)])
 
@@ -89,7 +89,8 @@ def test_a_stratified_sample_has_exact_sizes_and_ignores_row_order(spark):
 
     table = frame(spark, "stratum string, id string", rows)
     sample = draw(table)
-    assert Counter((stratum, weight) for stratum, _, weight in sample) == {("hot", 10): 300, (None, 2.5): 20, ("small", 1): 3}
+    drawn = Counter((stratum, weight) for stratum, _, weight in sample)
+    assert drawn == {("hot", 10): 300, (None, 2.5): 20, ("small", 1): 3}
     assert draw(frame(spark, "stratum string, id string", rows[::-1]).repartition(5)) == sample
     assert draw(table, seed=1) != sample
 
@@ -126,7 +127,8 @@ def test_a_basket_of_everything_counts_without_its_billions_of_pairs_being_liste
     assert_rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "n_baskets").count(), [(1, 2, 100_000)])
 
 
-def test_sigma_clip_equals_clipping_lists(spark, rng):
+@pytest.mark.parametrize("resolution", [2, 1024])
+def test_sigma_clip_equals_clipping_lists_however_coarse_its_cells(spark, rng, resolution):
     groups = {
         "heavy tail": [int(rng.lognormvariate(8, 1.3)) for _ in range(900)],
         "both tails": [rng.randint(-50, 50) for _ in range(200)] + [-9000, 700, 700, 10**11],
@@ -141,7 +143,8 @@ def test_sigma_clip_equals_clipping_lists(spark, rng):
     for name, values in groups.items():
         kept, passes = clip(values)
         expected.append((name, len(values), passes, len(kept), sum(kept), min(kept), max(kept)))
-    assert_rows(sigma_clip(frame(spark, "name string, x bigint", rows), "name", F.col("x")), expected)
+    table = frame(spark, "name string, x bigint", rows)
+    assert_rows(sigma_clip(table, "name", F.col("x"), resolution=resolution), expected)
 
 
 def test_least_squares_is_exact_and_recognises_collinear_features(spark, rng):
@@ -162,7 +165,8 @@ def test_fit_lines_stays_accurate_on_a_perfect_fit_far_from_the_origin(spark):
 
 
 def test_two_way_effects_equal_a_dense_ridge_solution(spark, rng):
-    rows = [(rng.choice(["hot", f"u{rng.randrange(25)}"]), rng.choice("aaabcdA"), rng.randint(-3, 60)) for _ in range(900)]
+    units = ["hot"] * 25 + [f"u{number}" for number in range(25)]
+    rows = [(rng.choice(units), rng.choice("aaabcdA"), rng.randint(-3, 60)) for _ in range(900)]
     rows += [("apart", 'an "island"', 200)] * 3
     result = two_way_effects(frame(spark, "unit string, level string, y int", rows), "y", "unit", "level", 10.0)
     expected = ridge_effects(rows, ("unit", "level"), penalty=10.0)

@@ -38,7 +38,8 @@ def test_an_unnamed_index_column_is_ignored(spark, tmp_path):
 
 def test_missing_words_are_null_whether_quoted_or_not_and_nothing_is_trimmed(spark, tmp_path):
     missing = ["", '""', *MISSING_WORDS, *(f'"{word}"' for word in MISSING_WORDS)]
-    path = csv_file(tmp_path, "a,b,c\n" + "".join(f"{word},{word},{word}\n" for word in missing) + " NA,inf,x\n ,1.5,3\n")
+    lines = ["a,b,c", *(f"{word},{word},{word}" for word in missing), " NA,inf,x", " ,1.5,3"]
+    path = csv_file(tmp_path, "\n".join(lines))
     table = read_csv(spark, path, {"a": "string", "b": "double", "c": "bigint"})
     assert_rows(table, [(None, None, None)] * len(missing) + [(" NA", None, None), (" ", 1.5, 3)])
 

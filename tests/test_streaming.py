@@ -113,9 +113,8 @@ def test_complaints_wait_for_their_order_and_both_ends_of_the_period_count(spark
         ("twice", "2018-01-25 00:00:00"),
         ("twice", "2018-01-26 00:00:00"),
     ]
-    review_inbox.deliver(
-        [{"order_id": "a", "review_id": name, "review_score": 2, "review_creation_date": time} for name, time in written]
-    )
+    complaint = {"order_id": "a", "review_score": 2}
+    review_inbox.deliver([{**complaint, "review_id": name, "review_creation_date": time} for name, time in written])
     assert live.catch_up().count() == 0
 
     late_order = {
