@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.skew import salted_join
 from orderlens.plans.fact import order_fact
 from orderlens.plans.orders import ORDER_COLUMNS, current_orders, latest_versions, sales, with_measures
 from orderlens.sources.fact_store import PARTITION, UNKNOWN_MONTH, open_for_change, replace_months, stored_month
@@ -27,7 +28,8 @@ def _fact_of(tables: Tables, orders: DataFrame) -> DataFrame:
         "order_payments": "order_id",
         "market_customers": "customer_id",
     }
-    relevant = {name: tables[name].join(orders.select(key), key, "left_semi") for name, key in keys.items()}
+    ids = orders.select("order_id", "customer_id").distinct()
+    relevant = {name: salted_join(tables[name], ids.select(key), key, "left_semi") for name, key in keys.items()}
     return order_fact(replacing(tables, market_orders=orders, **relevant))
 
 
@@ -58,11 +60,11 @@ def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str
         winners.select("order_id", *_VERSION).write.mode("append").parquet(versions_dir)
 
         updated_ids = winners.select("order_id")
-        losing = stored.join(updated_ids, "order_id", "left_semi").select(PARTITION)
+        losing = salted_join(stored, updated_ids, "order_id", "left_semi").select(PARTITION)
         gaining = with_measures(sales(winners)).select(stored_month())
         months = sorted(month for (month,) in losing.union(gaining).distinct().collect())
         if months:
-            kept = stored.where(F.col(PARTITION).isin(months)).join(updated_ids, "order_id", "left_anti")
+            kept = salted_join(stored.where(F.col(PARTITION).isin(months)), updated_ids, "order_id", "left_anti")
             fresh = _fact_of(tables, winners.select(*ORDER_COLUMNS))
             replace_months(kept.drop(PARTITION).unionByName(fresh), fact_dir, months)
     return months

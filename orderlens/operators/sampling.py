@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.ranking import running_sums
 
 _HASH_BITS = 64
-_BLOCK_BITS = 16
+_BLOCK_BITS = 13
 
 
 def stratified_sample(
@@ -17,7 +17,7 @@ def stratified_sample(
     """Draw exactly `sample_size(N)` of the N rows of each stratum, and add the `weight` that scales them up.
 
     The rows drawn are those whose unique `identifier` has the smallest hash, so the sample depends on
-    neither row order nor partitioning. The hash range is cut into 65,536 blocks, which spreads a dominant
+    neither row order nor partitioning. The hash range is cut into 8,192 blocks, which spreads a dominant
     stratum over the cluster, and blocks beyond the quota are never sorted. Null is a stratum too.
     """
     drawn = rows.withColumns({"_draw": F.xxhash64(identifier, F.lit(seed)), "_n": F.lit(1)})

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import total
 from orderlens.functions.times import month_label
 from orderlens.operators.grouping import by_known, with_blank_row
-from orderlens.operators.joins import lookup
 from orderlens.plans.audit import REVENUE_OUTLIER_QUANTILE
 from orderlens.plans.dashboard import ALL
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import checkpoint
+from orderlens.sources.scratch import measured
 
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000
@@ -47,13 +46,13 @@ def approx_numeric_quantiles(
 def approx_category_outliers(fact: DataFrame, q: float = REVENUE_OUTLIER_QUANTILE) -> DataFrame:
     """An estimated revenue threshold for each category, and the exact number of orders above it.
 
-    A sketch depends on the order in which its parts are merged. The thresholds are checkpointed so that a
-    retried task compares with the same ones as all the others.
+    A sketch depends on the order in which its parts are merged. The thresholds are saved so that a retried
+    task compares with the same ones as all the others.
     """
     threshold = F.percentile_approx("Total_Revenue", q, QUANTILE_ACCURACY).alias("threshold")
-    thresholds = checkpoint(by_known(fact, CATEGORY).agg(threshold))
+    thresholds = measured(by_known(fact, CATEGORY).agg(threshold))
     return (
-        lookup(fact, thresholds, CATEGORY, "inner")
+        fact.join(thresholds, CATEGORY)
         .groupBy(CATEGORY)
         .agg(
             F.count("*").alias("n_orders"),

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
+from orderlens.functions.measures import total
 from orderlens.functions.times import month_index
-from orderlens.operators.joins import lookup, stack
+from orderlens.operators.joins import stack
+from orderlens.operators.skew import hot_keys, repeat_rows, salted_join
 from orderlens.plans.orders import sales, with_measures
 from orderlens.plans.summaries import LINES, PAYMENTS, REVIEWS, summarise
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS, SOURCE_SCHEMAS
@@ -112,12 +114,14 @@ _DIMENSIONS = (
 
 
 def _build_stages(
-    tables: Tables, orders: DataFrame, columns: Sequence[str], merge_copies: bool = False
+    tables: Tables, orders: DataFrame, columns: Sequence[str], merge_copies: bool
 ) -> dict[str, DataFrame]:
     """Every intermediate result on the way from the orders to `columns`, which is the stage "final".
 
+    With `merge_copies`, equal rows of an order travel as one that counts them in the column `copies`.
+
     No join carries a broadcast hint, because every dimension grows with the business. Spark broadcasts the
-    ones it measures as small, and splits the hot partitions of the others.
+    ones it measures as small, and for the others splits the partition of a hot customer, product or seller.
     """
     wanted = set(columns)
     dimensions = [dimension for dimension in _DIMENSIONS if wanted.intersection(dimension.columns)]
@@ -131,7 +135,7 @@ def _build_stages(
     stages = {"orders": rows}
     if summaries:
         stages["summaries"] = summarise(tables, summaries)
-        stages["with_summaries"] = rows = lookup(rows, stages["summaries"], "order_id")
+        stages["with_summaries"] = rows = rows.join(stages["summaries"], "order_id", "left")
     for dimension in dimensions:
         stages[dimension.stage] = rows = dimension.attach(tables, rows)
     stages["final"] = rows.select(*columns)
@@ -139,8 +143,15 @@ def _build_stages(
 
 
 def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of `order_fact` for any rows of orders, whatever their status."""
-    return _build_stages(tables, orders, columns)["final"]
+    """The columns of `order_fact` for any rows of orders, whatever their status.
+
+    If some order was sent so often that its copies would swamp a task, each order is looked up only once
+    and the copies are restored afterwards.
+    """
+    if not hot_keys(orders, "order_id"):
+        return _build_stages(tables, orders, columns, merge_copies=False)["final"]
+    merged = _build_stages(tables, orders, list(dict.fromkeys([*columns, "order_id", "copies"])), merge_copies=True)
+    return repeat_rows(merged["final"], "copies", "order_id").select(*columns)
 
 
 def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -163,12 +174,15 @@ def distinct_order_fact(tables: Tables, columns: Sequence[str]) -> DataFrame:
 def sold_lines(tables: Tables, order_columns: Sequence[str] = ()) -> DataFrame:
     """The lines of all sales, each once, with their order's `copies` and some of its fact columns."""
     orders = distinct_order_fact(tables, ["order_id", "copies", *order_columns])
-    return lookup(tables["order_items"], orders, "order_id", "inner")
+    return salted_join(tables["order_items"], orders, "order_id", "inner")
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return total("copies") if "copies" in rows.columns else F.count("*")
 
 
-def _stage_counts(rows: DataFrame, counted: Mapping[str, str]) -> DataFrame:
-    counts = rows.agg(*named({stage: F.count(column) for stage, column in counted.items()}))
-    return counts.unpivot([], list(counted), "stage", "n_rows")
+def _stage_counts(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    return rows.agg(*named(counts)).unpivot([], list(counts), "stage", "n_rows")
 
 
 def stage_row_counts(tables: Tables) -> DataFrame:
@@ -178,11 +192,13 @@ def stage_row_counts(tables: Tables) -> DataFrame:
     payments are counted at the first point of the build where all that is listed before them is attached.
     The counts are aggregates, not observed metrics, which would count a recomputed task twice.
     """
-    built = _build_stages(tables, sales(tables["market_orders"]), FACT_COLUMNS)
+    orders = sales(tables["market_orders"])
+    merged = bool(hot_keys(orders, "order_id"))
+    built = _build_stages(tables, orders, [*FACT_COLUMNS, "copies"] if merged else FACT_COLUMNS, merged)
     summarised = {
-        "04_items_grouped": LINES.marker,
-        "07_reviews_deduped": REVIEWS.marker,
-        "09_payments_processed": PAYMENTS.marker,
+        "04_items_grouped": F.count(LINES.marker),
+        "07_reviews_deduped": F.count(REVIEWS.marker),
+        "09_payments_processed": F.count(PAYMENTS.marker),
     }
     whole_stages = [
         (tables["market_orders"], ["01_orders_raw"]),
@@ -196,5 +212,5 @@ def stage_row_counts(tables: Tables) -> DataFrame:
         (built["with_products"], ["13_after_products_join"]),
         (built["final"], ["14_after_sellers_join", "15_after_payments_join", "16_tbl_analytics_final"]),
     ]
-    counts = [_stage_counts(rows, dict.fromkeys(stages, "*")) for rows, stages in whole_stages]
+    counts = [_stage_counts(rows, dict.fromkeys(stages, _row_count(rows))) for rows, stages in whole_stages]
     return stack([*counts, _stage_counts(built["summaries"], summarised)])

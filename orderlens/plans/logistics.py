@@ -11,12 +11,12 @@ from orderlens.functions.measures import late_pct, mean, share_where
 from orderlens.functions.rules import is_negative
 from orderlens.functions.times import month_label
 from orderlens.operators.grouping import by_known
-from orderlens.operators.joins import lookup
 from orderlens.operators.quantiles import histogram, quantile
 from orderlens.operators.ranking import previous_step
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, order_fact, per_purchase_month, reads
 from orderlens.plans.locations import zip_prefix_coordinates
+from orderlens.sources.scratch import measured
 from orderlens.sources.tables import Tables
 
 # The band of an order whose seller or customer cannot be located.
@@ -105,9 +105,9 @@ def shipping_distance_profile(tables: Tables, band_km: int = 250) -> DataFrame:
     """Delivery days and late rate by the distance between the seller's and the customer's zip prefix."""
     prefixes = {"seller": "seller_zip_code_prefix", "customer": "customer_zip_code_prefix"}
     orders = order_fact(tables, [*prefixes.values(), "Total_Delivery_Days", "Is_Late"])
-    places = zip_prefix_coordinates(tables["geolocation"]).select("zip_code_prefix", "lat", "lng")
+    places = measured(zip_prefix_coordinates(tables["geolocation"]).select("zip_code_prefix", "lat", "lng"))
     for end, prefix in prefixes.items():
-        orders = lookup(orders, places.toDF(prefix, f"{end}_lat", f"{end}_lng"), prefix)
+        orders = orders.join(places.toDF(prefix, f"{end}_lat", f"{end}_lng"), prefix, "left")
 
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     band = F.coalesce((F.floor(distance / band_km) * band_km).cast("int"), F.lit(UNKNOWN_BAND))

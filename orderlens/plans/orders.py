@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.rules import is_late, is_removed, speed_bucket
 from orderlens.functions.times import elapsed_days, month_name, parse_time
-from orderlens.operators.joins import lookup
+from orderlens.operators.skew import salted_join
 from orderlens.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
 
 ORDER_COLUMNS = tuple(SOURCE_SCHEMAS["market_orders"])
@@ -72,4 +72,4 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every updated order, and the exported rows of all others."""
     versions = latest_versions(updates).select(*ORDER_COLUMNS)
-    return lookup(orders, versions, "order_id", "left_anti").unionByName(versions)
+    return salted_join(orders, versions, "order_id", "left_anti").unionByName(versions)

@@ -7,6 +7,7 @@ call the functions that these hand on to.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.plans import (
     audit,
@@ -24,6 +25,7 @@ from orderlens.plans import (
     source_checks,
     summaries,
 )
+from orderlens.sources.schemas import FACT_COLUMNS
 from orderlens.sources.scratch import checkpoint
 from orderlens.sources.tables import ParquetTables
 
@@ -108,7 +110,8 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's shape, revenue outliers, odd approvals, late orders and duplicate ids."""
-    return audit.anomaly_summary(order_fact(spark, data_dir))
+    # Only the four columns that are checked get built, but the shape is that of the whole fact.
+    return analyse(audit.anomaly_summary, spark, data_dir).withColumn("n_columns", F.lit(len(FACT_COLUMNS)))
 
 
 def revenue_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 One job at a time may write to it.
 """
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import month_index, month_label
+from orderlens.operators.skew import shuffle_partitions
 from orderlens.sources.catalog import reading
 from orderlens.sources.csv_files import read_csv
 from orderlens.sources.files import SUCCESS_MARKER, list_names, read_record, write_record
@@ -20,6 +22,7 @@ PARTITION = "purchase_month"
 UNKNOWN_MONTH = "unknown"
 
 _PENDING_RECORD = "_pending.json"
+_PARTITIONS_PER_SALT = 8
 
 
 def stored_month() -> Column:
@@ -28,9 +31,13 @@ def stored_month() -> Column:
 
 
 def _by_month(fact: DataFrame) -> DataFrameWriter:
-    # Rebalancing gathers a small month into one file and cuts a large one into many.
-    balanced = fact.withColumn(PARTITION, stored_month()).hint("rebalance", PARTITION)
-    return balanced.write.partitionBy(PARTITION)
+    """Rebalancing gathers a small month into few files and cuts a large one into many.
+
+    It goes by compressed size, so the salt is there to divide a month that consists largely of copies.
+    """
+    n_salts = math.ceil(shuffle_partitions(fact.sparkSession) / _PARTITIONS_PER_SALT)
+    salted = fact.withColumns({PARTITION: stored_month(), "_salt": F.spark_partition_id() % n_salts})
+    return salted.hint("rebalance", PARTITION, "_salt").drop("_salt").write.partitionBy(PARTITION)
 
 
 def write_fact(fact: DataFrame, fact_dir: str) -> None:

@@ -41,6 +41,11 @@ def save_table(rows: DataFrame, table_dir: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(table_dir)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a table, whose true size tells the planner whether a join can broadcast it."""
+    return save_table(rows, new_folder(rows.sparkSession, "measured"))
+
+
 @dataclass
 class Workspace:
     """A new folder for the temporary tables of one run. It is the only thing the library ever removes."""
@@ -53,7 +58,7 @@ class Workspace:
         self.path = new_folder(self.spark, self.purpose)
 
     def save(self, rows: DataFrame, name: str) -> DataFrame:
-        """Like `checkpoint`, but the planner knows the copy's true size and reads only the columns it needs."""
+        """Compute the rows once into a table of this workspace, and continue from that."""
         return save_table(rows, f"{self.path}/{name}")
 
     def discard(self) -> None:

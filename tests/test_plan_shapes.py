@@ -3,22 +3,10 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.cli import named_queries
-from orderlens.plans import audit, queries, sellers
-from orderlens.plans.fact import order_fact
-from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.tables import ParquetTables, replacing
-
-# Scales the thresholds of adaptive execution down to the tables, on which nothing may then be broadcast.
-AS_IF_HUGE = {
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-}
+from orderlens.plans import audit, queries
+from orderlens.sources.tables import ParquetTables
 
 ANALYSES = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
 
@@ -38,17 +26,6 @@ def columns_read(result):
     return {column.split("#")[0] for scan in scans for column in scan.split(",")}
 
 
-def keys_of_split_joins(result):
-    return set(re.findall(r"Join\(skew=true\) \[(\w+)#", executed_plan(result)))
-
-
-def with_hot_row(table, condition):
-    """The table with one of its rows repeated until the copies outnumber all others many times over."""
-    row = table.where(condition).first()
-    copies = table.sparkSession.range(0, 200_000, numPartitions=8)
-    return table.union(copies.select(*(F.lit(value).cast(kind) for value, (_, kind) in zip(row, table.dtypes))))
-
-
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_analysis_needs_python_a_cross_join_or_a_forced_broadcast(spark, empty_dir, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
@@ -85,19 +62,3 @@ def test_the_null_audit_is_one_pass_however_many_columns_there_are(spark, tiny_d
 )
 def test_each_table_is_scanned_once_even_where_a_result_is_used_twice(spark, tiny_dir, name, n_tables):
     assert executed_plan(named_queries()[name](spark, tiny_dir)).count("FileScan") == n_tables
-
-
-def test_every_join_of_the_fact_splits_the_copies_of_a_hot_order(spark, tiny_dir, configure):
-    tables = ParquetTables(spark, tiny_dir)
-    complete = order_fact(tables, ["order_id", "customer_state", CATEGORY, "seller_state"]).dropna().first()
-    orders = with_hot_row(tables["market_orders"], F.col("order_id") == complete.order_id)
-    configure(AS_IF_HUGE)
-    profile = audit.null_profile(order_fact(replacing(tables, market_orders=orders)))
-    assert keys_of_split_joins(profile) >= {"order_id", "customer_id", "product_id", "seller_id"}
-
-
-def test_the_lines_of_a_hot_order_are_split_even_if_they_are_grouped_by_it_next(spark, tiny_dir, configure):
-    tables = ParquetTables(spark, tiny_dir)
-    items = with_hot_row(tables["order_items"], F.col("seller_id").isNotNull())
-    configure(AS_IF_HUGE)
-    assert keys_of_split_joins(sellers.seller_scorecard(replacing(tables, order_items=items))) == {"order_id"}
