@@ -129,7 +129,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     inputs = [read_feed(spark, parquet_path(args.data_dir, name), name) for name in feed_names]
     if build is live_orders.category_revenue:
         inputs.append(ParquetTables(spark, args.data_dir))
-    build(*inputs, args.output_dir).start(args.interval).awaitTermination()
+    build(*inputs, args.output_dir).start(args.interval, args.state_partitions).awaitTermination()
 
 
 def _train_delivery(spark: SparkSession, args: Namespace) -> None:
@@ -208,6 +208,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("data_dir")
     stream.add_argument("output_dir")
     stream.add_argument("--interval", help='keep running with a batch this often, such as "1 minute"')
+    stream.add_argument("--state-partitions", type=int, help="divides the stream's state; fixed by the first start")
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")

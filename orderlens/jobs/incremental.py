@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.skew import salted_join
-from orderlens.plans.fact import order_fact
-from orderlens.plans.orders import ORDER_COLUMNS, current_orders, latest_versions, sales, with_measures
+from orderlens.plans.orders import ORDER_COLUMNS, sales, with_measures
+from orderlens.plans.updates import current_orders, fact_of_few, latest_versions
 from orderlens.sources.fact_store import PARTITION, UNKNOWN_MONTH, open_for_change, replace_months, stored_month
 from orderlens.sources.files import exists
 from orderlens.sources.scratch import Workspace
-from orderlens.sources.tables import Tables, replacing
+from orderlens.sources.tables import Tables
 
 _MONTH = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_MONTH}")
 
@@ -20,19 +20,6 @@ _MERGED_VERSIONS = "_merged/versions"
 _VERSION = ("updated_at", "update_id")
 
 
-def _fact_of(tables: Tables, orders: DataFrame) -> DataFrame:
-    """The fact rows of some orders. The large sources are cut down to those orders before they are reduced."""
-    keys = {
-        "order_items": "order_id",
-        "order_reviews": "order_id",
-        "order_payments": "order_id",
-        "market_customers": "customer_id",
-    }
-    ids = orders.select("order_id", "customer_id").distinct()
-    relevant = {name: salted_join(tables[name], ids.select(key), key, "left_semi") for name, key in keys.items()}
-    return order_fact(replacing(tables, market_orders=orders, **relevant))
-
-
 def _not_outdated(versions: DataFrame, versions_dir: str) -> DataFrame:
     """The versions that are at least as new as any merged before."""
     spark = versions.sparkSession
@@ -65,7 +52,7 @@ def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str
         months = sorted(month for (month,) in losing.union(gaining).distinct().collect())
         if months:
             kept = salted_join(stored.where(F.col(PARTITION).isin(months)), updated_ids, "order_id", "left_anti")
-            fresh = _fact_of(tables, winners.select(*ORDER_COLUMNS))
+            fresh = fact_of_few(tables, winners.select(*ORDER_COLUMNS))
             replace_months(kept.drop(PARTITION).unionByName(fresh), fact_dir, months)
     return months
 
@@ -82,4 +69,4 @@ def reload_month(tables: Tables, updates: DataFrame, fact_dir: str, month: str)
     orders = with_measures(current_orders(tables["market_orders"], updates))
     with Workspace(spark, "reload") as workspace:
         bought = workspace.save(orders.where(stored_month() == month).select(*ORDER_COLUMNS), "orders")
-        replace_months(_fact_of(tables, bought), fact_dir, [month])
+        replace_months(fact_of_few(tables, bought), fact_dir, [month])

@@ -82,7 +82,7 @@ def clipped_revenue_baseline(fact: DataFrame, sigmas: int = 3) -> DataFrame:
         CATEGORY,
         F.col("n_rows").alias("n_orders"),
         "n_kept",
-        F.col("n_passes").alias("n_rounds"),
+        F.col("n_passes").cast("int").alias("n_rounds"),
         money(F.col("sum") / F.col("n_kept")).alias("mean_revenue"),
         money("max").alias("max_revenue"),
     )

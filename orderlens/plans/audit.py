@@ -131,3 +131,19 @@ def anomaly_summary(
         separate_passes.append(fact.select("order_id").distinct().agg(F.count("*").alias("n_ids")))
         figures.append((F.col("n_rows") - F.col("n_ids")).alias("n_duplicate_ids"))
     return side_by_side([fact.agg(*named(counts)), *separate_passes]).select(*figures)
+
+
+@reads("order_id", "Days_To_Ship", "Is_Late")
+def anomalous_orders(fact: DataFrame, slow_ship_days: int = SLOW_SHIP_DAYS) -> DataFrame:
+    """The orders behind the counts of `anomaly_summary`: one row per order and `anomaly`, with the rows it adds.
+
+    Revenue outliers have their own list in `revenue_outlier_orders`.
+    """
+    anomalies = {
+        "slow_ship": F.count_if(F.col("Days_To_Ship") > slow_ship_days),
+        "negative_ship": F.count_if(F.col("Days_To_Ship") < 0),
+        "late": F.count_if(F.col("Is_Late") == 1),
+        "duplicate_id": F.count("*") - 1,
+    }
+    per_order = fact.groupBy("order_id").agg(*named(anomalies))
+    return per_order.unpivot("order_id", list(anomalies), "anomaly", "n_rows").where(F.col("n_rows") > 0)

@@ -1,11 +1,12 @@
-"""Buyers across their orders. A buyer is a `customer_unique_id`; `customer_id` changes with every order."""
+"""How buyers pay and come back. A buyer is a `customer_unique_id`; `customer_id` changes with every order."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.exact import percent
-from orderlens.functions.times import month_label
-from orderlens.operators.grouping import by_known
+from orderlens.functions.exact import cents, money, percent
+from orderlens.functions.measures import share_where, whole_mean
+from orderlens.functions.times import month_label, month_of
+from orderlens.operators.grouping import by_known, known
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
 
 
@@ -31,3 +32,35 @@ def buyer_cohort_retention(fact: DataFrame) -> DataFrame:
         cohort_size.alias("cohort_size"),
         percent("n_buyers", cohort_size).alias("retention_pct"),
     )
+
+
+@reads("payment_type", "payment_installments", "Total_Revenue")
+def installment_profile(fact: DataFrame) -> DataFrame:
+    """Orders and mean order value by payment type and installments, to show whether credit is what lifts baskets."""
+    plans = by_known(fact, "payment_type", "payment_installments").agg(
+        F.count("*").alias("n_orders"), money(whole_mean(cents("Total_Revenue"))).alias("avg_revenue")
+    )
+    of_the_type = F.sum("n_orders").over(Window.partitionBy("payment_type"))
+    return plans.withColumn("share_of_type_pct", percent("n_orders", of_the_type))
+
+
+@reads("customer_unique_id", "purchased_at", "order_id", "Is_Late")
+def repeat_rate_by_first_delivery(fact: DataFrame) -> DataFrame:
+    """How many of each month's new buyers ordered again, by whether their first order came late.
+
+    That shows what lateness costs beyond a bad review. Orders placed in the same second are one purchase,
+    and the smallest id among them is the first.
+    """
+    buyers = by_known(known(fact, "purchased_at"), "customer_unique_id").agg(
+        F.min(F.struct("purchased_at", "order_id", "Is_Late")).alias("first"), F.max("purchased_at").alias("last_at")
+    )
+    returned = F.col("last_at") > F.col("purchased_at")
+    return (
+        buyers.select("first.*", "last_at")
+        .groupBy(month_label(month_of("purchased_at")).alias("cohort"), "Is_Late")
+        .agg(
+            F.count("*").alias("n_buyers"),
+            F.count_if(returned).alias("n_returned"),
+            share_where(returned).alias("repeat_pct"),
+        )
+    )

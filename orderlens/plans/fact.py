@@ -114,11 +114,13 @@ _DIMENSIONS = (
 
 
 def _build_stages(
-    tables: Tables, orders: DataFrame, columns: Sequence[str], merge_copies: bool
+    tables: Tables, orders: DataFrame, columns: Sequence[str], distinct: bool = False
 ) -> dict[str, DataFrame]:
     """Every intermediate result on the way from the orders to `columns`, which is the stage "final".
 
-    With `merge_copies`, equal rows of an order travel as one that counts them in the column `copies`.
+    If some order was sent so often that its copies would swamp a task, equal rows go through the joins as
+    one that counts them in the column `copies`, and are restored at the end. With `distinct`, they always
+    travel as one and stay so.
 
     No join carries a broadcast hint, because every dimension grows with the business. Spark broadcasts the
     ones it measures as small, and for the others splits the partition of a hot customer, product or seller.
@@ -129,6 +131,7 @@ def _build_stages(
     summaries = [summary for summary in (LINES, REVIEWS, PAYMENTS) if wanted.intersection(summary.columns)]
 
     rows = with_measures(orders)
+    merge_copies = distinct or ((summaries or dimensions) and hot_keys(orders, "order_id"))
     if merge_copies:
         own_columns = [name for name in rows.columns if name == "order_id" or name in wanted]
         rows = rows.groupBy(*own_columns).agg(F.count("*").alias("copies"))
@@ -138,20 +141,15 @@ def _build_stages(
         stages["with_summaries"] = rows = rows.join(stages["summaries"], "order_id", "left")
     for dimension in dimensions:
         stages[dimension.stage] = rows = dimension.attach(tables, rows)
+    if merge_copies and not distinct:
+        rows = repeat_rows(rows, "copies", "order_id")
     stages["final"] = rows.select(*columns)
     return stages
 
 
 def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of `order_fact` for any rows of orders, whatever their status.
-
-    If some order was sent so often that its copies would swamp a task, each order is looked up only once
-    and the copies are restored afterwards.
-    """
-    if not hot_keys(orders, "order_id"):
-        return _build_stages(tables, orders, columns, merge_copies=False)["final"]
-    merged = _build_stages(tables, orders, list(dict.fromkeys([*columns, "order_id", "copies"])), merge_copies=True)
-    return repeat_rows(merged["final"], "copies", "order_id").select(*columns)
+    """The columns of `order_fact` for any rows of orders, whatever their status."""
+    return _build_stages(tables, orders, columns)["final"]
 
 
 def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -168,7 +166,7 @@ def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFra
 
 def distinct_order_fact(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """Like `order_fact`, with one row per `order_id`. The column `copies` says how many rows that stands for."""
-    return _build_stages(tables, sales(tables["market_orders"]), columns, merge_copies=True)["final"]
+    return _build_stages(tables, sales(tables["market_orders"]), columns, distinct=True)["final"]
 
 
 def sold_lines(tables: Tables, order_columns: Sequence[str] = ()) -> DataFrame:
@@ -192,9 +190,7 @@ def stage_row_counts(tables: Tables) -> DataFrame:
     payments are counted at the first point of the build where all that is listed before them is attached.
     The counts are aggregates, not observed metrics, which would count a recomputed task twice.
     """
-    orders = sales(tables["market_orders"])
-    merged = bool(hot_keys(orders, "order_id"))
-    built = _build_stages(tables, orders, [*FACT_COLUMNS, "copies"] if merged else FACT_COLUMNS, merged)
+    built = _build_stages(tables, sales(tables["market_orders"]), FACT_COLUMNS)
     summarised = {
         "04_items_grouped": F.count(LINES.marker),
         "07_reviews_deduped": F.count(REVIEWS.marker),

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import named
 from orderlens.functions.exact import percent, ratio
 from orderlens.functions.geo import great_circle_km
 from orderlens.functions.measures import late_pct, mean, share_where
 from orderlens.functions.rules import is_negative
-from orderlens.functions.times import month_label
-from orderlens.operators.grouping import by_known
+from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds, month_label, month_of
+from orderlens.operators.grouping import by_known, known
 from orderlens.operators.quantiles import histogram, quantile
 from orderlens.operators.ranking import previous_step
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
@@ -101,6 +102,54 @@ def review_by_delay_days(fact: DataFrame) -> DataFrame:
     )
 
 
+@reads("customer_state", "Is_Late", "review_score")
+def state_satisfaction_gap(fact: DataFrame) -> DataFrame:
+    """How far each state's mean review lies from the platform's, and how much of that its late deliveries explain.
+
+    `lateness_gap` is what the gap would be if the state's punctual and late orders scored as they do everywhere.
+    """
+    cells = by_known(known(fact, "review_score"), "customer_state", "Is_Late").agg(
+        F.count("*").alias("n"), F.sum("review_score").alias("points")
+    )
+
+    def points_at_mean_of(*peers: str) -> Column:
+        window = Window.partitionBy(*peers)
+        return F.col("n") * (F.sum("points").over(window) / F.sum("n").over(window))
+
+    actual, by_lateness, platform = (F.sum(points) / F.sum("n") for points in ("points", "by_lateness", "platform"))
+    return (
+        cells.withColumns({"by_lateness": points_at_mean_of("Is_Late"), "platform": points_at_mean_of()})
+        .groupBy("customer_state")
+        .agg(
+            F.sum("n").alias("n_orders"),
+            actual.alias("avg_review"),
+            (actual - platform).alias("gap"),
+            (by_lateness - platform).alias("lateness_gap"),
+            (actual - by_lateness).alias("other_gap"),
+        )
+    )
+
+
+@reads("purchased_at", "approved_at", "handed_over_at", "delivered_at", "Is_Late")
+def delivery_stage_breakdown(fact: DataFrame) -> DataFrame:
+    """The mean days that punctual and late orders of each month spent on approval, with the seller and in transit.
+
+    The fact's own measures stop at the hand-over, so they cannot tell whether sellers or carriers lose the
+    time. Only orders whose four times are known and in sequence count, so that the stages add up.
+    """
+    stages = {
+        "approval_days": elapsed_seconds("purchased_at", "approved_at"),
+        "seller_days": elapsed_seconds("approved_at", "handed_over_at"),
+        "carrier_days": elapsed_seconds("handed_over_at", "delivered_at"),
+    }
+    spans = fact.select(month_of("purchased_at").alias("month"), "Is_Late", *named(stages))
+    for stage in stages:
+        spans = spans.where(F.col(stage) >= 0)
+    means = named({stage: F.avg(stage) / SECONDS_PER_DAY for stage in stages})
+    months = by_known(spans, "month", "Is_Late").agg(F.count("*").alias("n_orders"), *means)
+    return months.select(month_label("month").alias("Period"), "Is_Late", "n_orders", *stages)
+
+
 def shipping_distance_profile(tables: Tables, band_km: int = 250) -> DataFrame:
     """Delivery days and late rate by the distance between the seller's and the customer's zip prefix."""
     prefixes = {"seller": "seller_zip_code_prefix", "customer": "customer_zip_code_prefix"}

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.rules import is_late, is_removed, speed_bucket
 from orderlens.functions.times import elapsed_days, month_name, parse_time
-from orderlens.operators.skew import salted_join
 from orderlens.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
 
 ORDER_COLUMNS = tuple(SOURCE_SCHEMAS["market_orders"])
@@ -60,16 +59,3 @@ def with_measures(orders: DataFrame) -> DataFrame:
 def order_kpis(orders: DataFrame) -> DataFrame:
     """The calendar fields and delivery measures of every sale, repeated rows included. Needs no shuffle."""
     return with_measures(sales(orders)).select(*KPI_COLUMNS)
-
-
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """Each order's newest row in a feed of updates: by `updated_at`, then by `update_id`."""
-    version = F.struct(*(name for name in updates.columns if name != "order_id"))
-    newest = F.max_by(version, F.struct("updated_at", "update_id"))
-    return updates.groupBy("order_id").agg(newest.alias("version")).select("order_id", "version.*")
-
-
-def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
-    """The newest version of every updated order, and the exported rows of all others."""
-    versions = latest_versions(updates).select(*ORDER_COLUMNS)
-    return salted_join(orders, versions, "order_id", "left_anti").unionByName(versions)

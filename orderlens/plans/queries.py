@@ -24,6 +24,7 @@ from orderlens.plans import (
     sellers,
     source_checks,
     summaries,
+    updates,
 )
 from orderlens.sources.schemas import FACT_COLUMNS
 from orderlens.sources.scratch import checkpoint
@@ -88,6 +89,12 @@ def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar.date_dimension(calendar.trading_days(ParquetTables(spark, data_dir)["market_orders"]))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders the pending updates move from each status to each other."""
+    tables = ParquetTables(spark, data_dir)
+    return updates.order_status_transitions(tables["market_orders"], tables["order_updates"])
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every column of the fact, with its severity."""
     return analyse(audit.null_profile, spark, data_dir)
@@ -119,6 +126,11 @@ def revenue_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.revenue_outlier_orders(checkpoint(fact_for(audit.revenue_outlier_orders, spark, data_dir)))
 
 
+def anomalous_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders with slow or impossible approvals, late deliveries or duplicate ids."""
+    return analyse(audit.anomalous_orders, spark, data_dir)
+
+
 def source_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys and exact copies in each of the nine sources."""
     return source_checks.source_duplicate_keys(ParquetTables(spark, data_dir))
@@ -284,6 +296,11 @@ def delivery_lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse(logistics.delivery_lane_performance, spark, data_dir)
 
 
+def delivery_stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where punctual and late orders spend their time: in approval, with the seller or with the carrier."""
+    return analyse(logistics.delivery_stage_breakdown, spark, data_dir)
+
+
 def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The undelivered and the overdue orders at the end of every day."""
     return analyse(logistics.daily_open_backlog, spark, data_dir)
@@ -294,6 +311,11 @@ def review_by_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse(logistics.review_by_delay_days, spark, data_dir)
 
 
+def state_satisfaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each state's gap in review scores its late deliveries explain."""
+    return analyse(logistics.state_satisfaction_gap, spark, data_dir)
+
+
 def shipping_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery time and lateness by the distance between seller and customer."""
     return logistics.shipping_distance_profile(ParquetTables(spark, data_dir))
@@ -309,6 +331,16 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse(buyers.buyer_cohort_retention, spark, data_dir)
 
 
+def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new buyers order again after a punctual and after a late first delivery."""
+    return analyse(buyers.repeat_rate_by_first_delivery, spark, data_dir)
+
+
+def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and mean order value by payment type and number of installments."""
+    return analyse(buyers.installment_profile, spark, data_dir)
+
+
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail percentiles of revenue, delivery days and days to approval."""
     return analyse(estimates.approx_numeric_quantiles, spark, data_dir)

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,27 @@ _STATE_SETTINGS = {
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
+_starting = Lock()
+
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the user has not chosen. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Apply the settings for as long as it takes to start a query, which copies them. The user's own win."""
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def _no_rows_like(feed: DataFrame) -> DataFrame:
@@ -50,16 +60,20 @@ class LiveTable(ABC):
     feed: DataFrame
     folder: str
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Continue from where the last run stopped: at every `interval`, or else through what has arrived."""
+    def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Continue from where the last run stopped: at every `interval`, or else through what has arrived.
+
+        The first start fixes into how many partitions the stream's state is divided, by default as many as
+        a shuffle. Each costs a commit per batch, so choose them by how large the feed will become.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _state_on_disk(self.feed.sparkSession):
+        with _state_settings(self.feed.sparkSession, state_partitions):
             return writer.start()
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Take in all that has arrived, stop, and return the table."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
         return self.read()
 
     @abstractmethod

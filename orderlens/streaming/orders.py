@@ -9,7 +9,8 @@ from orderlens.functions.measures import total, total_money
 from orderlens.functions.rules import SLOW_SHIP_DAYS, is_removed, line_revenue_cents
 from orderlens.functions.times import month_label
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, sold_lines, with_product
-from orderlens.plans.orders import latest_versions, order_kpis, with_measures
+from orderlens.plans.orders import order_kpis, with_measures
+from orderlens.plans.updates import latest_versions
 from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import Tables, replacing
 from orderlens.streaming.feeds import thin_out_copies

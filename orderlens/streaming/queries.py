@@ -16,10 +16,16 @@ def _feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_feed(spark, parquet_path(data_dir, table), table)
 
 
+def _state_partitions(spark: SparkSession, data_dir: str, *tables: str) -> int:
+    """As many as it takes to read the largest of the feeds, so that the state is divided in step with the data."""
+    return max(1, *(ParquetTables(spark, data_dir)[name].rdd.getNumPartitions() for name in tables))
+
+
 def stream_order_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale exactly once, with its delivery measures."""
     feed = _feed(spark, data_dir, "market_orders")
-    return orders.order_intake(feed, new_folder(spark, "order-intake")).catch_up()
+    intake = orders.order_intake(feed, new_folder(spark, "order-intake"))
+    return intake.catch_up(_state_partitions(spark, data_dir, "market_orders"))
 
 
 def stream_daily_order_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,4 +55,5 @@ def stream_satisfaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_order_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each negative review of a late delivery."""
     feeds = _feed(spark, data_dir, "market_orders"), _feed(spark, data_dir, "order_reviews")
-    return reviews.late_order_complaints(*feeds, new_folder(spark, "late-order-complaints")).catch_up()
+    alerts = reviews.late_order_complaints(*feeds, new_folder(spark, "late-order-complaints"))
+    return alerts.catch_up(_state_partitions(spark, data_dir, "market_orders", "order_reviews"))

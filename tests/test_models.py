@@ -45,7 +45,9 @@ def test_clipped_revenue(spark, data_dir):
     for category, cents in complete_rows(f"SELECT {CATEGORY}, list(revenue_cents) FROM fact GROUP BY 1", data_dir):
         kept, passes = clip(cents)
         expected.append((category, len(cents), len(kept), passes, sum(kept) / len(kept) / 100, max(kept) / 100))
-    assert_rows(queries.clipped_revenue_baseline(spark, data_dir), expected)
+    result = queries.clipped_revenue_baseline(spark, data_dir)
+    assert [kind for _, kind in result.dtypes] == ["string", "bigint", "bigint", "int", "double", "double"]
+    assert_rows(result, expected)
 
 
 def test_late_orders_get_higher_probabilities_than_punctual_ones(spark, data_dir, sample_dir):

@@ -127,10 +127,12 @@ def test_complaints_wait_for_their_order_and_both_ends_of_the_period_count(spark
     assert_rows(live.catch_up(), [("a", name, -2) for name in ("first moment", "last moment", "twice")])
 
 
-def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, "market_orders")
+def test_state_is_kept_on_disk_in_the_partitions_asked_for_without_changing_the_session(spark, tmp_path):
+    inbox, settings = Inbox(spark, tmp_path, "market_orders"), spark.conf.getAll
     inbox.deliver([{"order_id": "a"}])
-    query = orders.order_intake(inbox.feed, str(tmp_path / "live")).start()
+    query = orders.order_intake(inbox.feed, str(tmp_path / "live")).start(state_partitions=3)
     query.awaitTermination()
-    assert all("rocksdbSstFileSize" in operator.customMetrics for operator in query.lastProgress.stateOperators)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    operators = query.lastProgress.stateOperators
+    assert [operator.numShufflePartitions for operator in operators] == [3, 3]
+    assert all("rocksdbSstFileSize" in operator.customMetrics for operator in operators)
+    assert spark.conf.getAll == settings
