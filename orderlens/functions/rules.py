@@ -1,5 +1,6 @@
 """The marketplace's business rules for a single order, line or review."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -41,12 +42,14 @@ def lateness_label(late: ColumnOrName) -> Column:
 
 
 def speed_bucket(days: ColumnOrName, limits: Sequence[int] = SPEED_LIMITS) -> Column:
-    """The speed bucket of a delivery that took so many days; null if that is unknown."""
-    days = as_column(days)
-    bucket = F.when(days > limits[-1], SPEED_BUCKETS[-1])
-    for label, limit in zip(SPEED_BUCKETS[:-1], limits, strict=True):
-        bucket = bucket.when(days <= limit, label)
-    return bucket
+    """The speed bucket of a delivery that took so many whole days; null if that is unknown.
+
+    A lookup by day mentions `days` once, so a filter on the bucket does not compute it for every limit.
+    """
+    first, last = limits[0], limits[-1] + 1
+    labels = [SPEED_BUCKETS[bisect_left(limits, day)] for day in range(first, last + 1)]
+    offset = F.width_bucket(days, F.lit(first + 1), F.lit(last), last - first - 1)
+    return F.get(F.lit(labels), offset.cast("int"))
 
 
 def is_negative(score: ColumnOrName) -> Column:

@@ -7,29 +7,25 @@ from orderlens.functions.columns import ColumnOrName, as_column
 
 SECONDS_PER_DAY = 86_400
 
-# The only layout in which the exports write a time.
-TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
-
 # English names of the months, and of the days from Monday on.
 MONTH_NAMES = "January February March April May June July August September October November December"
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 
 
 def parse_time(name: str) -> Column:
-    """A text column as a time without a zone; null unless it is a real date and time in the `TIME_LAYOUT`.
+    """A text column as a time without a zone; null unless it is a real one written yyyy-MM-dd HH:mm:ss.
 
-    The cast checks the digits and the calendar, but takes other layouts too. Comparing the length, the
-    separators and the last digit rules those out in a third of the time that a regular expression needs.
+    The cast checks digits and calendar, but also takes short fields, fractions, zones and padding. None of
+    those leaves the year's dash, the space and the closing seconds all in place. Looking at these three is
+    several times faster than a regular expression, which would cost more than all the rest of a scan.
     """
-    raw, length = f"binary(`{name}`)", len(TIME_LAYOUT)
-    separators = {position: mark for position, mark in enumerate(TIME_LAYOUT, 1) if not mark.isalpha()}
-    checks = [
-        f"length({raw}) = {length}",
-        *(f"substr({raw}, {position}, 1) = binary('{mark}')" for position, mark in separators.items()),
-        f"substr({raw}, {length}, 1) >= binary('0')",
-        f"substr({raw}, {length}, 1) <= binary('9')",
-    ]
-    return F.when(F.expr(" AND ".join(checks)), F.col(name).try_cast("timestamp_ntz"))
+    raw = f"binary(`{name}`)"
+    endings = ", ".join(f"':{second:02d}'" for second in range(60))
+    in_layout = F.expr(
+        f"substr({raw}, 5, 1) = binary('-') AND substr({raw}, 11, 1) = binary(' ') "
+        f"AND string(substr({raw}, 17)) IN ({endings})"
+    )
+    return F.when(in_layout, F.col(name).try_cast("timestamp_ntz"))
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

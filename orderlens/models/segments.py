@@ -15,6 +15,9 @@ from orderlens.sources.scratch import checkpoint
 STARTS = 4
 MAX_ITERATIONS = 200
 
+# A start has settled once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.005
+
 
 @reads("seller_id", "Is_Late", "Total_Delivery_Days", "review_score")
 def seller_segments(fact: DataFrame, k: int = 5) -> DataFrame:
@@ -39,7 +42,7 @@ def seller_segments(fact: DataFrame, k: int = 5) -> DataFrame:
     points = sellers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="segment").fit(points)
+        return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment").fit(points)
 
     best = min(map_concurrently(fact.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -5,7 +5,7 @@ Shares here are of all rows. The insights divide by the rows that have a value,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
@@ -16,7 +16,7 @@ from orderlens.operators.grouping import fill_domain
 from orderlens.operators.joins import side_by_side
 from orderlens.operators.quantiles import count_above_quantile, histogram, quantile
 from orderlens.operators.ranking import previous_step
-from orderlens.plans.fact import purchase_month, reads
+from orderlens.plans.fact import per_purchase_month, reads
 from orderlens.sources.schemas import FACT_COLUMNS
 
 # The audit's thresholds, and the columns it profiles.
@@ -29,14 +29,17 @@ NUMERIC_COLUMNS = ("Total_Revenue", "Total_Delivery_Days", "Days_To_Ship", "revi
 _BLOCK_CENTS = 10_000
 
 
-def _null_counts(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """`n_rows`, `n_null` and `null_pct` of each `column_name` other than the keys, all from one pass."""
-    columns = [name for name in table.columns if name not in keys]
-    filled = table.groupBy(*keys).agg(F.count("*").alias("n_rows"), *(F.count(name).alias(name) for name in columns))
+def _fill_counts(table: DataFrame) -> list[Column]:
+    """Aggregates to `n_rows` and to a map `filled` from each column's name to its non-null values."""
+    counts = F.array(*map(F.count, table.columns))
+    return [F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(table.columns), counts).alias("filled")]
+
+
+def _null_shares(fill_counts: DataFrame) -> DataFrame:
+    """A row for each `column_name`, with its `n_null` and `null_pct`."""
     n_null = F.col("n_rows") - F.col("n_filled")
-    return filled.unpivot([*keys, "n_rows"], columns, "column_name", "n_filled").withColumns(
-        {"n_null": n_null, "null_pct": percent(n_null, "n_rows", digits=2)}
-    )
+    per_column = fill_counts.select("*", F.explode("filled").alias("column_name", "n_filled"))
+    return per_column.withColumns({"n_null": n_null, "null_pct": percent(n_null, "n_rows", digits=2)})
 
 
 @reads(*FACT_COLUMNS)
@@ -44,14 +47,14 @@ def null_profile(table: DataFrame, flag_pct: float = NULL_FLAG_PCT) -> DataFrame
     """The nulls of every column. By its rounded share a column is ok at 0, flagged above `flag_pct`, else warn."""
     share = F.col("null_pct")
     severity = F.when(share > flag_pct, "flag").when(share > 0, "warn").otherwise("ok")
-    return _null_counts(table).select("column_name", "n_null", "null_pct", severity.alias("severity"))
+    shares = _null_shares(table.agg(*_fill_counts(table)))
+    return shares.select("column_name", "n_null", "null_pct", severity.alias("severity"))
 
 
 @reads(*FACT_COLUMNS)
 def monthly_null_drift(fact: DataFrame, flag_pct: float = NULL_FLAG_PCT) -> DataFrame:
     """The nulls of every column in each purchase month and the month before, to show when a feed broke."""
-    dated = fact.withColumn("month", purchase_month()).dropna(subset="month")
-    return _null_counts(dated, ["month"]).select(
+    return _null_shares(per_purchase_month(fact, *_fill_counts(fact))).select(
         month_label("month").alias("Period"),
         "column_name",
         "n_rows",

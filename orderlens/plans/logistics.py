@@ -1,6 +1,8 @@
 """Where and when deliveries fall behind, and what that costs in reviews."""
 
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,11 +145,10 @@ def delivery_stage_breakdown(fact: DataFrame) -> DataFrame:
         "carrier_days": elapsed_seconds("handed_over_at", "delivered_at"),
     }
     spans = fact.select(month_of("purchased_at").alias("month"), "Is_Late", *named(stages))
-    for stage in stages:
-        spans = spans.where(F.col(stage) >= 0)
-    means = named({stage: F.avg(stage) / SECONDS_PER_DAY for stage in stages})
-    months = by_known(spans, "month", "Is_Late").agg(F.count("*").alias("n_orders"), *means)
-    return months.select(month_label("month").alias("Period"), "Is_Late", "n_orders", *stages)
+    counts = reduce(and_, (F.col(stage) >= 0 for stage in stages), F.col("Is_Late").isNotNull())
+    means = named({stage: F.avg(F.when(counts, F.col(stage))) / SECONDS_PER_DAY for stage in stages})
+    months = spans.groupBy("month", "Is_Late").agg(F.count_if(counts).alias("n_orders"), *means)
+    return months.where("n_orders > 0").select(month_label("month").alias("Period"), "Is_Late", "n_orders", *stages)
 
 
 def shipping_distance_profile(tables: Tables, band_km: int = 250) -> DataFrame:

@@ -100,8 +100,9 @@ def with_broken_time_rules(orders: DataFrame) -> DataFrame:
         "carrier_before_approval": F.col("handed_over_at") < F.col("approved_at"),
         "delivered_before_carrier": F.col("delivered_at") < F.col("handed_over_at"),
     }
-    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
-    return with_times(orders).select(*orders.columns, broken.alias("rules"))
+    broken = F.array_remove(F.array(*(F.when(fails, name).otherwise("") for name, fails in rules.items())), "")
+    # Passing through a generator keeps a later filter on the rules from parsing each time anew for every rule.
+    return with_times(orders).select(*orders.columns, F.explode(F.array(broken)).alias("rules"))
 
 
 def payment_reconciliation(tables: Tables, tolerance_cents: int = 1) -> DataFrame:

@@ -16,6 +16,10 @@ BAD_TIMES = (
     "2018-04-11 10:00:60",
     "2018-04-11",
     "2018-4-1 1:02:03",
+    "2018-04-11 1:2:3:00",
+    "2018-04-11 1:2:3+01",
+    "20180-4-11 10:00:00",
+    "    -20180 10:00:00",
     "2018-04-11T10:00:00",
     "2018-04-11 10:00:00.5",
     " 2018-04-11 10:00:00",

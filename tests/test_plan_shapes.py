@@ -8,6 +8,9 @@ from orderlens.cli import named_queries
 from orderlens.plans import audit, queries
 from orderlens.sources.tables import ParquetTables
 
+# HotSpot only ever interprets a longer method, which makes a stage several times slower.
+JIT_LIMIT_BYTES = 8000
+
 ANALYSES = [name for name, query in named_queries().items() if query.__module__ == queries.__name__]
 
 
@@ -62,3 +65,11 @@ def test_the_null_audit_is_one_pass_however_many_columns_there_are(spark, tiny_d
 )
 def test_each_table_is_scanned_once_even_where_a_result_is_used_twice(spark, tiny_dir, name, n_tables):
     assert executed_plan(named_queries()[name](spark, tiny_dir)).count("FileScan") == n_tables
+
+
+@pytest.mark.parametrize("name", ["order_fact", "slice_fact", "monthly_null_drift", "delivery_stage_breakdown"])
+def test_the_widest_stages_stay_small_enough_for_the_jvm_to_compile(spark, tiny_dir, name):
+    result = named_queries()[name](spark, tiny_dir)
+    result.collect()
+    code = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < JIT_LIMIT_BYTES
