@@ -218,13 +218,13 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit code: 1 if an input is missing or unreadable."""
+    """Run a command and return the exit code: 1 if an input is unusable or an output folder is taken."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderlens").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or create_session(), args)
-    except SourceError as error:
+    except (SourceError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,6 +10,7 @@ from orderlens.parallel import map_concurrently, run_concurrently
 from orderlens.plans.fact import FACT_SOURCES, order_fact, stage_row_counts
 from orderlens.sources.catalog import open_sources, reading, require_columns, with_declared_columns
 from orderlens.sources.csv_files import write_csv
+from orderlens.sources.files import check_replaceable
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS
 from orderlens.sources.scratch import Workspace
 from orderlens.sources.tables import Tables
@@ -97,6 +98,7 @@ def run_csv_etl(
     Parsing text is the costly part, so each export is parsed once into a temporary Parquet copy of the
     columns in use. The build and its counts then read that, in as many tasks as it deserves.
     """
+    check_replaceable(spark, output_dir)
     sources = open_sources(spark, source_dir, file_names=file_names, line_breaks=line_breaks)
     require_columns(sources, ESSENTIAL_COLUMNS)
     skipped = _unobtainable_columns(sources)

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from orderlens.models import TRAINING_CUTOFF
+from orderlens.models.storage import latest_version, new_version
 from orderlens.operators.grouping import with_blank_row
 from orderlens.parallel import run_concurrently
 from orderlens.plans.fact import distinct_order_fact
 from orderlens.sources.files import read_record, write_record
 from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.scratch import save_table
-from orderlens.sources.tables import SourceError, Tables
+from orderlens.sources.tables import Tables
 
 KNOWN_AT_PURCHASE = (
     "purchased_at",
@@ -110,15 +111,15 @@ def train_delivery_model(histories: DataFrame, model_dir: str, cutoff: date = TR
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
     routes = Pipeline(stages=[encoder, regression]).fit(training)
 
-    write_record(spark, f"{model_dir}/noise.json", None)
-    paces, _ = run_concurrently(
-        spark,
-        lambda: save_table(_seller_paces(routes.transform(training)), f"{model_dir}/seller_paces"),
-        lambda: routes.write().overwrite().save(f"{model_dir}/routes"),
-    )
-    (squared_error,) = paces.agg(F.sum("squared_error")).first()
-    spread = math.sqrt((squared_error + PRIOR_SPREAD**2) / (n_orders + 1))
-    write_record(spark, f"{model_dir}/noise.json", {"spread": spread, "late_share": late_share or 0.0})
+    with new_version(spark, model_dir) as folder:
+        paces, _ = run_concurrently(
+            spark,
+            lambda: save_table(_seller_paces(routes.transform(training)), f"{folder}/seller_paces"),
+            lambda: routes.save(f"{folder}/routes"),
+        )
+        (squared_error,) = paces.agg(F.sum("squared_error")).first()
+        spread = math.sqrt((squared_error + PRIOR_SPREAD**2) / (n_orders + 1))
+        write_record(spark, f"{folder}/noise.json", {"spread": spread, "late_share": late_share or 0.0})
 
 
 @dataclass(frozen=True)
@@ -132,12 +133,10 @@ class DeliveryModel:
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "DeliveryModel":
-        """Read what `train_delivery_model` saved."""
-        noise = read_record(spark, f"{model_dir}/noise.json")
-        if not noise:
-            raise SourceError(f"There is no finished delivery model at {model_dir}.")
-        paces = spark.read.schema("seller_id string, pace double").parquet(f"{model_dir}/seller_paces")
-        return cls(PipelineModel.load(f"{model_dir}/routes"), paces, **noise)
+        """Read what `train_delivery_model` saved last."""
+        folder = latest_version(spark, model_dir)
+        paces = spark.read.schema("seller_id string, pace double").parquet(f"{folder}/seller_paces")
+        return cls(PipelineModel.load(f"{folder}/routes"), paces, **read_record(spark, f"{folder}/noise.json"))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days` and `late_probability`, never null, from the `KNOWN_AT_PURCHASE` columns alone."""

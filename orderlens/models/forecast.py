@@ -25,45 +25,40 @@ SHARE_HALF_LIFE_DAYS = 120
 # Added to both sides of a ratio of counts, so that a handful of orders cannot make it extreme.
 PRIOR_ORDERS = 50
 
+# A day counts for at most this many times the busier of its neighbours. More is a burst of resent rows.
+SPIKE_FACTOR = 4
 
-@reads("customer_state", "purchased_at")
-def state_order_forecast(
-    fact: DataFrame, start: date = FORECAST_START, days: int = HORIZON_DAYS, history_start: date = FIRST_DAY
-) -> DataFrame:
-    """Forecast and actual orders on each of `days` from `start`, for every state with an earlier order.
 
-    Most states have too few orders to show a trend or a weekly rhythm of their own. So the whole platform is
-    forecast, as its recent level times damped growth times a weekday factor, and each state gets its recent
-    share of that. Only orders before `start` inform the forecast.
-    """
-    last_day = start + timedelta(days=days - 1)
+def _daily_orders(fact: DataFrame, first_day: date, last_day: date, age: Column) -> DataFrame:
+    """Each state's orders `n` per day, and as `demand` the same without spikes, for the past days only."""
     dated = fact.withColumn("day", F.col("purchased_at").cast("date"))
-    daily = by_known(dated.where(F.col("day").between(F.lit(history_start), F.lit(last_day))), "customer_state", "day")
+    in_range = dated.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    daily = by_known(in_range, "customer_state", "day").agg(F.count("*").alias("n"))
+    days = Window.partitionBy("customer_state").orderBy("day")
+    past = F.when(age > 0, F.col("n"))
+    neighbours = F.greatest(F.lag(past).over(days), F.lead(past).over(days), F.lit(1))
+    return daily.withColumn("demand", F.when(age > 0, F.least("n", SPIKE_FACTOR * neighbours)))
 
-    age = F.datediff(F.lit(start), "day")
 
-    def orders_where(condition: Column) -> Column:
-        return total(F.when(condition, F.col("n")))
-
-    states = (
-        daily.agg(F.count("*").alias("n"))
-        .groupBy("customer_state")
-        .agg(
-            orders_where(age > 0).alias("history"),
-            orders_where(age.between(1, LEVEL_DAYS)).alias("recent"),
-            orders_where(age.between(LEVEL_DAYS + 1, 2 * LEVEL_DAYS)).alias("earlier"),
-            total(F.when(age > 0, F.col("n") * 0.5 ** (age / SHARE_HALF_LIFE_DAYS))).alias("faded"),
-            *(orders_where((age > 0) & (F.weekday("day") == number)).alias(f"weekday_{number}") for number in range(7)),
-            F.map_from_entries(F.collect_list(F.when(age <= 0, F.struct("day", "n")))).alias("actuals"),
-        )
-        .where(F.col("history") > 0)
-    )
+def _outlooks(daily: DataFrame, age: Column) -> DataFrame:
+    """One row per state with a history: its `level`, the platform's `growth` and weekly `rhythm`, and `actuals`."""
+
+    def demand_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col("demand")))
 
     def platform(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy())
 
+    states = daily.groupBy("customer_state").agg(
+        total("demand").alias("history"),
+        demand_where(age <= LEVEL_DAYS).alias("recent"),
+        demand_where(age.between(LEVEL_DAYS + 1, 2 * LEVEL_DAYS)).alias("earlier"),
+        total(F.col("demand") * 0.5 ** (age / SHARE_HALF_LIFE_DAYS)).alias("faded"),
+        *(demand_where(F.weekday("day") == number).alias(f"weekday_{number}") for number in range(7)),
+        F.map_from_entries(F.collect_list(F.when(age <= 0, F.struct("day", "n")))).alias("actuals"),
+    )
     average_weekday = platform("history") / 7 + PRIOR_ORDERS
-    outlook = states.select(
+    return states.where(F.col("history") > 0).select(
         "customer_state",
         "actuals",
         (platform("recent") / LEVEL_DAYS * F.col("faded") / platform("faded")).alias("level"),
@@ -71,9 +66,24 @@ def state_order_forecast(
         F.array(*((platform(f"weekday_{n}") + PRIOR_ORDERS) / average_weekday for n in range(7))).alias("rhythm"),
     )
 
+
+@reads("customer_state", "purchased_at")
+def state_order_forecast(
+    fact: DataFrame, start: date = FORECAST_START, days: int = HORIZON_DAYS, history_start: date = FIRST_DAY
+) -> DataFrame:
+    """Forecast and actual orders on each of `days` from `start`, for every state with an earlier order.
+
+    Most states have too few orders to show a trend or a weekly rhythm of their own. So the whole platform is
+    forecast, as its recent level times damped growth times a weekday factor, and each state gets its recent
+    share of that. Only orders before `start` inform the forecast.
+    """
+    last_day = start + timedelta(days=days - 1)
+    age = F.datediff(F.lit(start), "day")
+    outlooks = _outlooks(_daily_orders(fact, history_start, last_day, age), age)
+
     periods_since_level = (LEVEL_DAYS / 2 - age) / LEVEL_DAYS
     growth = F.col("growth") ** (GROWTH_DAMPING * periods_since_level)
-    return outlook.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last_day)))).select(
+    return outlooks.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(last_day)))).select(
         "customer_state",
         "day",
         F.coalesce(F.try_element_at("actuals", "day"), F.lit(0)).alias("actual_orders"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
 from orderlens.operators.joins import lookup
-from orderlens.sources.scratch import checkpoint
+from orderlens.sources.scratch import measured
 from orderlens.sources.tables import Tables
 
 LABEL = "product_category_name"
@@ -26,7 +26,7 @@ TAIL_DEGREES = 6
 _MIN_VARIANCE = 1e-4
 
 
-def _measured_products(tables: Tables) -> DataFrame:
+def _log_measures(tables: Tables) -> DataFrame:
     """Each product's category, fold, and the logarithms of its measures and its typical price."""
     prices = tables["order_items"].groupBy("product_id").agg(F.exp(F.avg(F.log("price"))).alias("price"))
     return (
@@ -116,10 +116,9 @@ def _last_resort(products: DataFrame) -> Column:
 
 def suggest_categories(tables: Tables) -> DataFrame:
     """Each product with its category, if any, and the `predicted_category`, which is null only if none has one."""
-    products = checkpoint(_measured_products(tables))
+    products = measured(_log_measures(tables))
     evidence = products.join(_seller_votes(tables["order_items"], products), "product_id", "left")
-    # There are only as many models as folds.
-    models = F.broadcast(checkpoint(_fold_models(products)))
+    models = measured(_fold_models(products))
     # Choosing by position keeps the scoring in one compiled loop, which passes on a single row per product.
     choices = (
         evidence.join(models, "fold", "left")

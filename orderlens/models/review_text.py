@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rules import SATISFACTION_LABELS, satisfaction_label
 from orderlens.functions.times import parse_time
 from orderlens.models import TRAINING_CUTOFF
+from orderlens.models.storage import latest_version, new_version
 from orderlens.operators.grouping import constants
 
 VOCABULARY_SIZE = 2**18
@@ -56,12 +57,13 @@ def train_text_model(comments: DataFrame, model_dir: str, cutoff: date = TRAININ
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         NaiveBayes(),
     ]
-    Pipeline(stages=stages).fit(_caseless(training)).write().overwrite().save(model_dir)
+    with new_version(comments.sparkSession, model_dir) as folder:
+        Pipeline(stages=stages).fit(_caseless(training)).save(folder)
 
 
 def classify_comments(comments: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's `predicted_label` for each `text`. A text without words gets the commonest label."""
-    scored = PipelineModel.load(model_dir).transform(_caseless(comments))
+    scored = PipelineModel.load(latest_version(comments.sparkSession, model_dir)).transform(_caseless(comments))
     return scored.select(*comments.columns, F.get(_labels(), F.col("prediction").cast("int")).alias("predicted_label"))
 
 

@@ -1,0 +1,29 @@
+"""Saved models. Each training adds a numbered version to the model's folder and replaces nothing."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from orderlens.sources.files import SUCCESS_MARKER, is_complete, list_names, write_text
+from orderlens.sources.tables import SourceError
+
+
+def _versions(spark: SparkSession, model_dir: str) -> list[int]:
+    return sorted(int(name) for name in list_names(spark, model_dir) if name.isdecimal())
+
+
+@contextmanager
+def new_version(spark: SparkSession, model_dir: str) -> Iterator[str]:
+    """The folder to save a model in. It becomes the latest version only if the block ends without an error."""
+    folder = f"{model_dir}/{max(_versions(spark, model_dir), default=0) + 1}"
+    yield folder
+    write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
+
+
+def latest_version(spark: SparkSession, model_dir: str) -> str:
+    """The folder of the newest model that was saved in full."""
+    for number in reversed(_versions(spark, model_dir)):
+        if is_complete(spark, f"{model_dir}/{number}"):
+            return f"{model_dir}/{number}"
+    raise SourceError(f"There is no finished model at {model_dir}. Train it first.")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.sources.files import check_replaceable
 from orderlens.sources.schemas import Schema
 
 # Besides an empty field, these exact words mean that a value is missing.
@@ -18,6 +19,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -82,6 +84,7 @@ def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> No
 
     Spreadsheet programs need the `byte_order_mark` to recognise UTF-8.
     """
+    check_replaceable(rows.sparkSession, folder)
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], f"\N{BYTE ORDER MARK}{rows.columns[0]}")
     rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder)

@@ -13,7 +13,7 @@ from orderlens.functions.times import month_index, month_label
 from orderlens.operators.skew import shuffle_partitions
 from orderlens.sources.catalog import reading
 from orderlens.sources.csv_files import read_csv
-from orderlens.sources.files import SUCCESS_MARKER, list_names, read_record, write_record
+from orderlens.sources.files import SUCCESS_MARKER, check_replaceable, list_names, read_record, write_record
 from orderlens.sources.schemas import FACT_SCHEMA, ddl
 from orderlens.sources.scratch import Workspace
 from orderlens.sources.tables import SourceError
@@ -42,6 +42,7 @@ def _by_month(fact: DataFrame) -> DataFrameWriter:
 
 def write_fact(fact: DataFrame, fact_dir: str) -> None:
     """Store the fact, replacing all that was stored before."""
+    check_replaceable(fact.sparkSession, fact_dir)
     _by_month(fact).mode("overwrite").option("partitionOverwriteMode", "static").parquet(fact_dir)
 
 

@@ -1,6 +1,7 @@
 """Small files beside the tables, on whichever file system Spark is configured for."""
 
 import json
+import re
 from contextlib import closing
 from typing import Any
 
@@ -9,6 +10,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What a table's folder consists of: parts, partitions, bookkeeping, checksums and the remains of a failed write.
+_TABLE_ENTRY = re.compile(r"part-.*|\w+=.*|_.*|\..*\.crc|\.spark-staging-.*")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
@@ -41,6 +45,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def check_replaceable(spark: SparkSession, table_dir: str) -> None:
+    """Fail if overwriting the folder would destroy anything but an earlier table, such as a job's own sources."""
+    foreign = [name for name in list_names(spark, table_dir) if not _TABLE_ENTRY.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{table_dir} holds {foreign[0]}, which is not part of a table. Choose another folder.")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a UTF-8 text file."""
     file_system, location = locate(spark, path)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.files import locate
+from orderlens.sources.files import check_replaceable, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def save_table(rows: DataFrame, table_dir: str) -> DataFrame:
     """Write the rows as Parquet, replacing the table, and return them as read from there."""
+    check_replaceable(rows.sparkSession, table_dir)
     rows.write.mode("overwrite").parquet(table_dir)
     return rows.sparkSession.read.schema(rows.schema).parquet(table_dir)
 

@@ -33,3 +33,8 @@ def thin_out_copies(feed: DataFrame, keys: Sequence[str], spread: int = COPY_SPR
     """
     salted = feed.withColumn("_salt", F.spark_partition_id() % spread)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
+
+
+def first_arrivals(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly one row per key, however often and however much later it is sent again."""
+    return thin_out_copies(feed, keys).dropDuplicates(list(keys))

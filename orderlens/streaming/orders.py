@@ -13,14 +13,13 @@ from orderlens.plans.orders import order_kpis, with_measures
 from orderlens.plans.updates import latest_versions
 from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import Tables, replacing
-from orderlens.streaming.feeds import thin_out_copies
+from orderlens.streaming.feeds import first_arrivals
 from orderlens.streaming.live_tables import AppendedTable, MergedTable
 
 
 def order_intake(orders: DataFrame, folder: str) -> AppendedTable:
     """Every sale once with its delivery measures, however much later a copy of it is sent."""
-    first_arrivals = thin_out_copies(order_kpis(orders), ["order_id"]).dropDuplicates(["order_id"])
-    return AppendedTable(first_arrivals, folder)
+    return AppendedTable(first_arrivals(order_kpis(orders), ["order_id"]), folder)
 
 
 def order_state(updates: DataFrame, folder: str) -> MergedTable:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.rules import is_negative, satisfaction_label
 from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds, month_label, month_of, parse_time
 from orderlens.plans.orders import sales, with_measures
-from orderlens.streaming.feeds import thin_out_copies
+from orderlens.streaming.feeds import first_arrivals, thin_out_copies
 from orderlens.streaming.live_tables import AppendedTable, MergedTable
 
 # A review counts as an answer to a purchase for this many days.
@@ -39,22 +39,23 @@ def satisfaction_mix(latest: DataFrame) -> DataFrame:
 
 
 def late_order_complaints(
-    orders: DataFrame, reviews: DataFrame, folder: str, within_days: int = COMPLAINT_DAYS
+    orders: DataFrame, reviews: DataFrame, folder: str, within_days: int = COMPLAINT_DAYS, lanes: int = COMPLAINT_LANES
 ) -> AppendedTable:
     """One alert for each negative review of a late order that was written soon enough after the purchase.
 
     Either side may come first, and arbitrarily late, so the join has no watermark. Its state stays small
-    because only late orders and negative reviews enter it, narrowed and with their copies thinned out. Each
-    review waits in one of several lanes and each order in all of them, which divides a much-reviewed order.
+    because only late orders and negative reviews enter it, narrowed and rid of their copies. Each
+    review waits in one of several `lanes` and each order in all of them, which divides a much-reviewed order.
+    Their number must stay the same for the life of the table.
     """
     late = with_measures(sales(orders)).where(F.col("Is_Late") == 1)
-    late = thin_out_copies(late.select("order_id", "purchased_at", "Days_Early_Or_Late"), ["order_id"])
-    late = late.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(COMPLAINT_LANES - 1))))
+    late = first_arrivals(late.select("order_id", "purchased_at", "Days_Early_Or_Late"), ["order_id"])
+    late = late.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
     created_at = parse_time("review_creation_date").alias("created_at")
     complaints = reviews.where(is_negative("review_score")).select("order_id", "review_id", created_at).dropna()
     complaints = thin_out_copies(complaints, complaints.columns)
-    complaints = complaints.withColumn("lane", F.pmod(F.hash("review_id", "created_at"), F.lit(COMPLAINT_LANES)))
+    complaints = complaints.withColumn("lane", F.pmod(F.hash("review_id", "created_at"), F.lit(lanes)))
 
     in_time = elapsed_seconds("purchased_at", "created_at").between(0, within_days * SECONDS_PER_DAY)
     matches = late.join(complaints, ["order_id", "lane"]).where(in_time)

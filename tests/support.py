@@ -35,7 +35,7 @@ def arrow_table(schema: Schema, rows: Rows) -> pa.Table:
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A DataFrame from tuples, with columns written like "name string, n int"."""
     schema = dict(column.split() for column in columns.split(","))
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(schema, row, strict=True)) for row in rows]))
+    return spark.createDataFrame(arrow_table(schema, [dict(zip(schema, row, strict=True)) for row in rows]), columns)
 
 
 def marketplace(spark: SparkSession, **rows: Rows) -> dict[str, DataFrame]:

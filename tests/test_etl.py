@@ -94,6 +94,13 @@ def test_a_source_that_was_cut_off_is_named_and_the_last_output_stays(spark, tmp
     assert last_output.exists()
 
 
+def test_the_job_refuses_to_write_over_its_own_sources(spark, tmp_path):
+    source_dir = write_exports(tmp_path / "exports")
+    with pytest.raises(FileExistsError, match="category_translation.csv"):
+        run_csv_etl(spark, source_dir, source_dir)
+    assert len(list(Path(source_dir).iterdir())) == len(SOURCE_SCHEMAS)
+
+
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Py4JJavaError):

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.models import delivery, forecast, product_categories, queries, review_text, segments
+from orderlens.models import delivery, forecast, product_categories, queries, review_text, segments, storage
 from orderlens.plans.fact import order_fact
 from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.scratch import checkpoint
@@ -85,9 +86,16 @@ def test_nothing_that_happens_after_the_cutoff_informs_a_delivery_prediction(spa
     assert_rows(predictions(blinded, tmp_path / "blinded"), rows_of(predictions(histories, tmp_path / "seeing")))
 
 
-def test_an_absent_delivery_model_is_an_error(spark, tmp_path):
-    with pytest.raises(SourceError, match="no finished delivery model"):
+def test_the_latest_model_is_the_newest_that_was_saved_in_full(spark, tmp_path):
+    with pytest.raises(SourceError, match="no finished model"):
         delivery.DeliveryModel.load(spark, str(tmp_path))
+    for _ in range(10):
+        with storage.new_version(spark, str(tmp_path)) as finished:
+            Path(finished).mkdir()
+    with pytest.raises(InterruptedError), storage.new_version(spark, str(tmp_path)) as unfinished:
+        Path(unfinished).mkdir()
+        raise InterruptedError
+    assert storage.latest_version(spark, str(tmp_path)) == finished
 
 
 def test_review_texts_are_labelled_better_than_by_the_commonest_label(spark, data_dir, sample_dir):
@@ -146,6 +154,14 @@ def test_the_forecast_depends_on_the_history_alone(spark, tiny_dir):
     assert_rows(blind.drop("actual_orders"), rows_of(forecast.state_order_forecast(fact).drop("actual_orders")))
 
 
+def test_a_burst_of_resent_rows_hardly_moves_the_forecast(spark):
+    steady = [("XA", datetime(2018, 8, 31) - timedelta(days=age)) for age in range(364)] * 10
+    burst = [("XA", datetime(2018, 8, 20))] * 2000
+    fact = frame(spark, "customer_state string, purchased_at timestamp_ntz", steady + burst)
+    result = forecast.state_order_forecast(fact)
+    assert [row.forecast_orders for row in result.collect()] == pytest.approx([10] * 28, rel=0.15)
+
+
 def test_seller_segments_are_stable_and_tight(spark, data_dir, sample_dir):
     profile = "seller_id, count(*), avg(Is_Late), avg(Total_Delivery_Days), avg(review_score)"
     result = queries.seller_segments(spark, data_dir)

@@ -6,7 +6,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from orderlens.jobs.exports import export_csv
 from orderlens.sources.catalog import open_sources, reading
 from orderlens.sources.csv_files import MISSING_WORDS, read_csv, write_csv
 from orderlens.sources.files import read_record, write_record
@@ -17,6 +20,7 @@ from tests.support import assert_rows, frame
 
 SCHEMA = {"id": "int", "text": "string"}
 TEXTS = [text for text in ODD_TEXTS if text not in ("", *MISSING_WORDS)] + ["x" * 100_000]
+ANY_TEXT = st.text(st.sampled_from('",\r\n\\ #\0a\N{BYTE ORDER MARK}')) | st.text()
 
 
 def csv_file(folder: Path, content: str, name: str = "table.csv") -> str:
@@ -67,6 +71,14 @@ def test_another_tool_reads_what_is_written(spark, tmp_path):
     assert found == dict(enumerate([*TEXTS, ""]))
 
 
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT), min_size=60))
+def test_any_text_survives_a_round_trip(spark, tmp_path_factory, rows):
+    table, folder = frame(spark, "first string, last string", rows), str(tmp_path_factory.mktemp("csv"))
+    expected = [[None if text in ("", *MISSING_WORDS) else text for text in row] for row in rows]
+    assert_rows(export_csv(table, folder), expected)
+
+
 @pytest.mark.parametrize("second_part", ["text,id\nb,2\n", "id,text\n2,b,surplus\n", "id,text\n2\n"])
 def test_a_part_that_does_not_fit_the_header_fails_instead_of_misreading(spark, tmp_path, second_part):
     csv_file(tmp_path, "id,text\n1,the longer and so the first part\n", "a.csv")
