@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.errors import SourceError
 from orderlens.jobs import exports, incremental
 from orderlens.jobs import queries as job_queries
 from orderlens.jobs.dashboard_refresh import refresh_dashboard
@@ -25,9 +26,9 @@ from orderlens.plans.source_checks import source_catalog
 from orderlens.session import create_session
 from orderlens.sources.catalog import open_sources
 from orderlens.sources.fact_store import read_fact
-from orderlens.sources.files import read_text
-from orderlens.sources.scratch import checkpoint, save_table
-from orderlens.sources.tables import ParquetTables, SourceError, parquet_path
+from orderlens.sources.tables import ParquetTables, parquet_path
+from orderlens.storage.files import read_text
+from orderlens.storage.scratch import checkpoint, save_table
 from orderlens.streaming import orders as live_orders
 from orderlens.streaming import queries as streaming_queries
 from orderlens.streaming import reviews as live_reviews

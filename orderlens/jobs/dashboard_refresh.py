@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.parallel import map_concurrently
 from orderlens.plans import dashboard
 from orderlens.sources.fact_store import read_fact
-from orderlens.sources.scratch import save_table
+from orderlens.storage.scratch import save_table
 
 TABLES = {
     "cards": dashboard.sliced_cards,

@@ -10,10 +10,10 @@ from orderlens.parallel import map_concurrently, run_concurrently
 from orderlens.plans.fact import FACT_SOURCES, order_fact, stage_row_counts
 from orderlens.sources.catalog import open_sources, reading, require_columns, with_declared_columns
 from orderlens.sources.csv_files import write_csv
-from orderlens.sources.files import check_replaceable
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS
-from orderlens.sources.scratch import Workspace
 from orderlens.sources.tables import Tables
+from orderlens.storage.files import check_replaceable
+from orderlens.storage.scratch import Workspace
 
 logger = logging.getLogger(__name__)
 

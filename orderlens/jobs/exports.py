@@ -10,7 +10,7 @@ from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_dimension, date_s
 from orderlens.plans.dashboard import sample_extract
 from orderlens.plans.source_checks import with_broken_time_rules
 from orderlens.sources.csv_files import read_csv, write_csv
-from orderlens.sources.scratch import checkpoint, save_table
+from orderlens.storage.scratch import checkpoint, save_table
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:

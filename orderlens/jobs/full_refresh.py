@@ -17,9 +17,9 @@ from orderlens.operators.joins import stack
 from orderlens.plans.calendar import date_dimension, date_spine
 from orderlens.plans.fact import order_fact
 from orderlens.sources.fact_store import read_fact, write_fact
-from orderlens.sources.files import is_complete, list_names, read_record, write_record, write_text
-from orderlens.sources.scratch import save_table
 from orderlens.sources.tables import Tables
+from orderlens.storage.files import is_complete, list_names, read_record, write_record, write_text
+from orderlens.storage.scratch import save_table
 
 logger = logging.getLogger(__name__)
 

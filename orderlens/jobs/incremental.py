@@ -9,9 +9,9 @@ from orderlens.operators.skew import salted_join
 from orderlens.plans.orders import ORDER_COLUMNS, sales, with_measures
 from orderlens.plans.updates import current_orders, fact_of_few, latest_versions
 from orderlens.sources.fact_store import PARTITION, UNKNOWN_MONTH, open_for_change, replace_months, stored_month
-from orderlens.sources.files import exists
-from orderlens.sources.scratch import Workspace
 from orderlens.sources.tables import Tables
+from orderlens.storage.files import exists
+from orderlens.storage.scratch import Workspace
 
 _MONTH = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_MONTH}")
 

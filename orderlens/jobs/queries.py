@@ -17,8 +17,8 @@ from orderlens.plans.dashboard import sample_extract
 from orderlens.plans.fact import order_fact, purchase_month
 from orderlens.plans.queries import fact_for
 from orderlens.sources.fact_store import read_fact, write_fact
-from orderlens.sources.scratch import new_folder
 from orderlens.sources.tables import ParquetTables
+from orderlens.storage.scratch import new_folder
 
 
 def _store_fact(spark: SparkSession, data_dir: str) -> str:

@@ -11,8 +11,8 @@ from pyspark.sql.types import NumericType
 from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
 from orderlens.parallel import map_concurrently
-from orderlens.sources.files import write_text
-from orderlens.sources.scratch import save_table
+from orderlens.storage.files import write_text
+from orderlens.storage.scratch import save_table
 
 logger = logging.getLogger(__name__)
 

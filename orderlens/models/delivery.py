@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds
 from orderlens.models import TRAINING_CUTOFF
-from orderlens.models.storage import latest_version, new_version
 from orderlens.operators.grouping import with_blank_row
 from orderlens.parallel import run_concurrently
 from orderlens.plans.fact import distinct_order_fact
-from orderlens.sources.files import read_record, write_record
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import save_table
 from orderlens.sources.tables import Tables
+from orderlens.storage.files import read_record, write_record
+from orderlens.storage.scratch import save_table
+from orderlens.storage.versions import latest_version, new_version
 
 KNOWN_AT_PURCHASE = (
     "purchased_at",

@@ -9,8 +9,8 @@ from orderlens.operators.clipping import sigma_clip
 from orderlens.operators.regression import fit_lines, least_squares, two_way_effects
 from orderlens.plans.fact import reads, with_product
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import checkpoint
 from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import checkpoint
 
 GRAMS_PER_KG = 1000
 

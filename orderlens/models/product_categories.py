@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
 from orderlens.operators.joins import lookup
-from orderlens.sources.scratch import measured
 from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import measured
 
 LABEL = "product_category_name"
 MEASURES = ("product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm", "price")

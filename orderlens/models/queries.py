@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.models import delivery, explanations, forecast, product_categories, review_text, segments
 from orderlens.plans.queries import analyse
-from orderlens.sources.scratch import checkpoint, new_folder
 from orderlens.sources.tables import ParquetTables
+from orderlens.storage.scratch import checkpoint, new_folder
 
 
-def _delivery_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _delivery_predictions(spark: SparkSession, data_dir: str, outcome: str, prediction: str) -> DataFrame:
+    """Train on the earlier orders whose outcome is known; the outcome and the prediction of all later ones."""
     histories = checkpoint(delivery.order_histories(ParquetTables(spark, data_dir)))
     model_dir = new_folder(spark, "delivery-model")
-    delivery.train_delivery_model(histories, model_dir)
-    return delivery.DeliveryModel.load(spark, model_dir).predict(delivery.bought_since(histories))
+    delivery.train_delivery_model(histories.dropna(subset=outcome), model_dir)
+    predicted = delivery.DeliveryModel.load(spark, model_dir).predict(delivery.bought_since(histories))
+    return predicted.select("order_id", outcome, prediction)
 
 
 def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, as of its purchase, that each order since the training cutoff arrives late."""
-    return _delivery_predictions(spark, data_dir).select("order_id", "Is_Late", "late_probability")
+    return _delivery_predictions(spark, data_dir, "Is_Late", "late_probability")
 
 
 def delivery_days_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery days to expect, as of its purchase, for each order since the training cutoff."""
-    return _delivery_predictions(spark, data_dir).select("order_id", "Total_Delivery_Days", "predicted_days")
+    return _delivery_predictions(spark, data_dir, "Total_Delivery_Days", "predicted_days")
 
 
 def review_text_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.rules import SATISFACTION_LABELS, satisfaction_label
 from orderlens.functions.times import parse_time
 from orderlens.models import TRAINING_CUTOFF
-from orderlens.models.storage import latest_version, new_version
 from orderlens.operators.grouping import constants
+from orderlens.storage.versions import latest_version, new_version
 
 VOCABULARY_SIZE = 2**18
 

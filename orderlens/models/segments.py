@@ -9,7 +9,7 @@ from orderlens.functions.measures import mean
 from orderlens.operators.grouping import by_known
 from orderlens.parallel import map_concurrently
 from orderlens.plans.fact import reads
-from orderlens.sources.scratch import checkpoint
+from orderlens.storage.scratch import checkpoint
 
 # K-means can settle on a poor division, so it starts several times and the tightest result is kept.
 STARTS = 4

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import WIDE_INTEGER
 from orderlens.operators.joins import lookup, stack
-from orderlens.sources.scratch import Workspace, checkpoint
+from orderlens.storage.scratch import Workspace, checkpoint
 
 # A cell is as wide as its distance from the nearer end divided by this. Even over the whole range of a long
 # that makes fewer than 80,000 cells per group, however many rows the group has.

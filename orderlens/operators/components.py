@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.sources.scratch import Workspace, checkpoint
+from orderlens.storage.scratch import Workspace, checkpoint
 
 
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.sources.scratch import checkpoint
+from orderlens.storage.scratch import checkpoint
 
 # A large basket is matched in slices of about this many items, each of which can go to another task.
 SLICE_SIZE = 256

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import ColumnOrName, as_column
-from orderlens.sources.scratch import checkpoint
+from orderlens.storage.scratch import checkpoint
 
 
 def with_rank(few_rows: DataFrame, *order_by: ColumnOrName) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import WIDE_INTEGER
 from orderlens.operators.joins import lookup
-from orderlens.sources.scratch import checkpoint
+from orderlens.storage.scratch import checkpoint
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from orderlens.operators.joins import lookup, stack
 from orderlens.operators.ranking import top_k_per_group
 from orderlens.plans.fact import describe_orders, order_fact, reads, sold_lines, with_product
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import checkpoint
 from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import checkpoint
 
 
 @reads(CATEGORY, "Total_Revenue", "review_score", "Is_Late")

@@ -13,7 +13,7 @@ from orderlens.plans.audit import REVENUE_OUTLIER_QUANTILE
 from orderlens.plans.dashboard import ALL
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import measured
+from orderlens.storage.scratch import measured
 
 # An estimated quantile is off by at most one ten-thousandth of the rows.
 QUANTILE_ACCURACY = 10_000

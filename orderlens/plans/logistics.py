@@ -19,8 +19,8 @@ from orderlens.operators.ranking import previous_step
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, order_fact, per_purchase_month, reads
 from orderlens.plans.locations import zip_prefix_coordinates
-from orderlens.sources.scratch import measured
 from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import measured
 
 # The band of an order whose seller or customer cannot be located.
 UNKNOWN_BAND = -1

@@ -27,8 +27,8 @@ from orderlens.plans import (
     updates,
 )
 from orderlens.sources.schemas import FACT_COLUMNS
-from orderlens.sources.scratch import checkpoint
 from orderlens.sources.tables import ParquetTables
+from orderlens.storage.scratch import checkpoint
 
 # The dashboard's opening view: this year's slow deliveries to the two largest states, paid by card or voucher.
 DEFAULT_SELECTION = {

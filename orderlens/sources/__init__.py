@@ -1 +1 @@
-"""Reading and writing: declared schemas, Parquet and CSV tables, the stored fact and scratch space."""
+"""Reading and writing the marketplace's tables: declared schemas, Parquet, CSV and the stored fact."""

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.errors import SourceError
 from orderlens.parallel import map_concurrently
 from orderlens.sources.csv_files import read_csv
-from orderlens.sources.files import exists
 from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schema
-from orderlens.sources.tables import SourceError, Tables
+from orderlens.sources.tables import Tables
+from orderlens.storage.files import exists
 
 # How a source's file or folder may end, in the order tried. All but the first are CSV.
 _SUFFIXES = (".parquet", ".csv", ".csv.gz", "")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from orderlens.sources.files import check_replaceable
 from orderlens.sources.schemas import Schema
+from orderlens.storage.files import check_replaceable
 
 # Besides an empty field, these exact words mean that a value is missing.
 MISSING_WORDS = (

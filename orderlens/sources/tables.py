@@ -11,10 +11,6 @@ from orderlens.sources.schemas import TABLE_SCHEMAS, ddl
 Tables = Mapping[str, DataFrame]
 
 
-class SourceError(Exception):
-    """An input is missing, cannot be read or lacks a column that the job needs."""
-
-
 def parquet_path(folder: str, name: str) -> str:
     """Where a table lies in a folder of Parquet tables: one file, or a folder of parts."""
     return f"{folder}/{name}.parquet"

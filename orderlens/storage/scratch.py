@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.files import check_replaceable, locate
+from orderlens.storage.files import check_replaceable, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from orderlens.sources.files import SUCCESS_MARKER, is_complete, list_names, write_text
-from orderlens.sources.tables import SourceError
+from orderlens.errors import SourceError
+from orderlens.storage.files import SUCCESS_MARKER, is_complete, list_names, write_text
 
 
 def _versions(spark: SparkSession, model_dir: str) -> list[int]:

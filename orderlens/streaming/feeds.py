@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.sources.files import is_file
 from orderlens.sources.schemas import TABLE_SCHEMAS, ddl
+from orderlens.storage.files import is_file
 
 # Bounds the work that a failure can undo, also when a long backlog is caught up.
 MAX_FILES_PER_BATCH = 1000

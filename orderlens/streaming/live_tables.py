@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderlens.sources.files import exists, is_complete, list_names
+from orderlens.storage.files import exists, is_complete, list_names
 
 # No row is ever too late here, so state is never dropped. It belongs on disk, not on the executors' heap.
 _STATE_SETTINGS = {
@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"

@@ -6,8 +6,8 @@ and returned once it has caught up.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.scratch import new_folder
 from orderlens.sources.tables import ParquetTables, parquet_path
+from orderlens.storage.scratch import new_folder
 from orderlens.streaming import orders, reviews
 from orderlens.streaming.feeds import read_feed
 

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from orderlens.errors import SourceError
 from orderlens.jobs.etl import DEPENDENT_COLUMNS, ESSENTIAL_COLUMNS, run_csv_etl
 from orderlens.sources.csv_files import MISSING_WORDS
 from orderlens.sources.fact_store import read_fact
 from orderlens.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
-from orderlens.sources.tables import SourceError
 from orderlens.sql_equivalents import sql_equivalent
 from tests.awkward import awkward_marketplace
 from tests.support import assert_matches_sql, rows_of, run_sql, write_marketplace

@@ -5,12 +5,12 @@ from datetime import datetime
 
 import pytest
 
+from orderlens.errors import SourceError
 from orderlens.jobs.incremental import merge_updates, reload_month
 from orderlens.plans.fact import order_fact
 from orderlens.sources import fact_store
 from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.schemas import TABLE_SCHEMAS
-from orderlens.sources.tables import SourceError
 from tests.support import arrow_table, assert_rows, marketplace
 
 

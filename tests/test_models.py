@@ -3,17 +3,16 @@
 import math
 from collections import Counter
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.models import delivery, forecast, product_categories, queries, review_text, segments, storage
+from orderlens.models import delivery, forecast, product_categories, queries, review_text, segments
 from orderlens.plans.fact import order_fact
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.scratch import checkpoint
-from orderlens.sources.tables import ParquetTables, SourceError, replacing
+from orderlens.sources.tables import ParquetTables, replacing
+from orderlens.storage.scratch import checkpoint
 from tests.brute_force import clip, ridge_effects
 from tests.support import assert_rows, frame, marketplace, rows_of, select
 
@@ -86,18 +85,6 @@ def test_nothing_that_happens_after_the_cutoff_informs_a_delivery_prediction(spa
     assert_rows(predictions(blinded, tmp_path / "blinded"), rows_of(predictions(histories, tmp_path / "seeing")))
 
 
-def test_the_latest_model_is_the_newest_that_was_saved_in_full(spark, tmp_path):
-    with pytest.raises(SourceError, match="no finished model"):
-        delivery.DeliveryModel.load(spark, str(tmp_path))
-    for _ in range(10):
-        with storage.new_version(spark, str(tmp_path)) as finished:
-            Path(finished).mkdir()
-    with pytest.raises(InterruptedError), storage.new_version(spark, str(tmp_path)) as unfinished:
-        Path(unfinished).mkdir()
-        raise InterruptedError
-    assert storage.latest_version(spark, str(tmp_path)) == finished
-
-
 def test_review_texts_are_labelled_better_than_by_the_commonest_label(spark, data_dir, sample_dir):
     result = queries.review_text_satisfaction(spark, data_dir)
     commented = """SELECT review_id, order_id, Satisfaction_Label FROM (SELECT DISTINCT * FROM dated_reviews)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.errors import SourceError
 from orderlens.jobs import full_refresh
 from orderlens.jobs.dashboard_refresh import refresh_dashboard
 from orderlens.jobs.exports import quarantine_orders
@@ -18,7 +19,7 @@ from orderlens.plans.fact import order_fact
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.tables import ParquetTables, SourceError
+from orderlens.sources.tables import ParquetTables
 from tests.support import assert_rows, frame, rows_of
 
 

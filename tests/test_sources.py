@@ -1,20 +1,17 @@
-"""CSV files, finding sources, and scratch space. The damaged files here are made up for the tests."""
+"""CSV files and finding sources. The damaged files here are made up for the tests."""
 
 import csv
 import gzip
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderlens.errors import SourceError
 from orderlens.jobs.exports import export_csv
 from orderlens.sources.catalog import open_sources, reading
 from orderlens.sources.csv_files import MISSING_WORDS, read_csv, write_csv
-from orderlens.sources.files import read_record, write_record
-from orderlens.sources.scratch import Workspace, checkpoint, shared_folder
-from orderlens.sources.tables import SourceError
 from tests.awkward import ODD_TEXTS
 from tests.support import assert_rows, frame
 
@@ -100,29 +97,3 @@ def test_a_source_without_any_of_its_columns_is_unreadable(spark, tmp_path, cont
     csv_file(tmp_path, content, "sellers.csv")
     with pytest.raises(SourceError, match="Source sellers cannot be read"):
         open_sources(spark, str(tmp_path), ["sellers"])
-
-
-def test_a_half_written_or_withdrawn_record_reads_as_none(spark, tmp_path):
-    path = str(tmp_path / "record.json")
-    assert read_record(spark, path) is None
-    write_record(spark, path, {"months": ["2018-09"]})
-    assert read_record(spark, path) == {"months": ["2018-09"]}
-    write_record(spark, path, None)
-    assert read_record(spark, path) is None
-    assert read_record(spark, csv_file(tmp_path, '{"months": ["20', "cut.json")) is None
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    kept = checkpoint(spark.range(3))
-    with Workspace(spark, "test") as workspace:
-        assert workspace.save(kept, "rows").count() == 3
-        assert Path(workspace.path).parent == shared
-    assert not Path(workspace.path).exists()
-    assert any(shared.glob("*/rdd-*")) and kept.count() == 3
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
