@@ -194,7 +194,7 @@ def _parser() -> ArgumentParser:
     add("sample", _sample, "fact_dir", "output_dir")
     add("quarantine", _quarantine, "source_dir", "output_dir")
     add("merge", _merge, "source_dir", "fact_dir")
-    add("reload-month", _reload_month, "source_dir", "fact_dir", "month")
+    add("reload-month", _reload_month, "source_dir", "fact_dir").add_argument("month", type=incremental.valid_month)
 
     for command in (
         add("train-delivery", _train_delivery, "source_dir", "model_dir"),

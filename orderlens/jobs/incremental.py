@@ -57,13 +57,19 @@ def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str
     return months
 
 
+def valid_month(month: str) -> str:
+    """The text itself if it can name a stored month; a `ValueError` otherwise."""
+    if not _MONTH.fullmatch(month):
+        raise ValueError(f"A month is written yyyy-MM or {UNKNOWN_MONTH}, not {month!r}.")
+    return month
+
+
 def reload_month(tables: Tables, updates: DataFrame, fact_dir: str, month: str) -> None:
     """Replace one stored month (yyyy-MM) with the current version of every order bought in it.
 
     The files of all other months stay as they are, even where they hold an order that was updated.
     """
-    if not _MONTH.fullmatch(month):
-        raise ValueError(f"The month to reload is written yyyy-MM or {UNKNOWN_MONTH}, not {month!r}.")
+    valid_month(month)
     spark = updates.sparkSession
     open_for_change(spark, fact_dir)
     orders = with_measures(current_orders(tables["market_orders"], updates))

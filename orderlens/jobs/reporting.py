@@ -22,6 +22,8 @@ SUMMARY_FILE = "summary.txt"
 # The summary is for people. A longer section is cut short there, and is whole in its table.
 SUMMARY_ROWS = 200
 
+_MAX_DECIMALS = 4
+
 
 @dataclass(frozen=True)
 class Section:
@@ -50,24 +52,33 @@ class Report:
     label_columns: Sequence[str]
 
 
-def _cell(value: object) -> str:
+def _cell(value: object, decimals: int) -> str:
     if value is None:
         return "(null)"
     if isinstance(value, float):
-        return f"{value:,.2f}" if value == round(value, 2) else f"{value:,.4f}"
+        return f"{value:,.{decimals}f}"
     if isinstance(value, int):
         return f"{value:,}"
     text = str(value)
     return text if text and text == text.strip() and text.isprintable() else repr(text)
 
 
+def _cells(column: Sequence[object]) -> list[str]:
+    """A column's values as text, with as many decimals as any of them has."""
+    floats = [value for value in column if isinstance(value, float)]
+    exact = (n for n in range(_MAX_DECIMALS) if all(value == round(value, n) for value in floats))
+    decimals = next(exact, _MAX_DECIMALS)
+    return [_cell(value, decimals) for value in column]
+
+
 def render_table(table: DataFrame, max_rows: int = SUMMARY_ROWS) -> str:
     """The first rows of a table as aligned text. A single row is turned on its side."""
     rows = table.limit(max_rows + 1).collect()
+    shown = list(zip(*map(_cells, zip(*rows[:max_rows]))))
     if len(rows) == 1:
-        lines, numeric = [[name, _cell(value)] for name, value in zip(table.columns, rows[0])], [False, True]
+        lines, numeric = list(zip(table.columns, shown[0])), [False, True]
     else:
-        lines = [table.columns, *([_cell(value) for value in row] for row in rows[:max_rows])]
+        lines = [table.columns, *shown]
         numeric = [isinstance(column.dataType, NumericType) for column in table.schema]
     formats = [f"{'>' if right else '<'}{max(map(len, cells))}" for right, cells in zip(numeric, zip(*lines))]
     text = ["  ".join(map(format, line, formats)).rstrip() for line in lines]

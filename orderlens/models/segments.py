@@ -42,7 +42,9 @@ def seller_segments(fact: DataFrame, k: int = 5) -> DataFrame:
     points = sellers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment").fit(points)
+        # The block solver fails where it finds fewer than k distinct centres.
+        kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="segment")
+        return kmeans.fit(points)
 
     best = min(map_concurrently(fact.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -1,30 +1,36 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for.
+
+Results depend on none of them, so every job also runs in a session made elsewhere.
+"""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these, so every job also runs in a session made elsewhere.
-DEFAULT_SETTINGS = {
+# These take effect only when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins rely on adaptive execution to cut the partition of a hot key into several tasks.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A join hashes instead of sorting wherever every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The analyses share many stages, whose compiled code would not stay in the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets Spark drop the checkpoint of an iteration once nothing refers to it any more.
+    # Lets Spark drop a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster's configuration or `spark-submit` says otherwise.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Splits the partition of a hot key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join hashes instead of sorting wherever every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def create_session(app_name: str = "orderlens", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` add to the defaults and win over them."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. `settings` add to the library's own and win over them."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, default in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark

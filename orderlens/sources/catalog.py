@@ -1,14 +1,11 @@
 """Finding the sources in an export folder and checking them before a job starts."""
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.errors import SourceError
+from orderlens.errors import SourceError, reading
 from orderlens.parallel import map_concurrently
 from orderlens.sources.csv_files import read_csv
 from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schema
@@ -19,16 +16,6 @@ from orderlens.storage.files import exists
 _SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 
 
-@contextmanager
-def reading(name: str) -> Iterator[None]:
-    """Report a failure of Spark as a `SourceError` that names the source."""
-    try:
-        yield
-    except (PySparkException, Py4JJavaError) as error:
-        reason = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-        raise SourceError(f"Source {name} cannot be read: {reason}") from error
-
-
 def _find(spark: SparkSession, folder: str, name: str, file_name: str | None) -> str:
     candidates = [file_name] if file_name else [name + suffix for suffix in _SUFFIXES]
     for candidate in candidates:

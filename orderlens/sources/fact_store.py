@@ -9,10 +9,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.errors import SourceError
+from orderlens.errors import SourceError, reading
 from orderlens.functions.times import month_index, month_label
 from orderlens.operators.skew import shuffle_partitions
-from orderlens.sources.catalog import reading
 from orderlens.sources.csv_files import read_csv
 from orderlens.sources.schemas import FACT_SCHEMA, ddl
 from orderlens.storage.files import SUCCESS_MARKER, check_replaceable, list_names, read_record, write_record

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.errors import reading
 from orderlens.sources.schemas import TABLE_SCHEMAS, ddl
 
 # Any mapping of table name to DataFrame will do, so the tables can also come from a catalog or a test.
@@ -27,7 +28,8 @@ class ParquetTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             reader = self._spark.read.schema(ddl(TABLE_SCHEMAS[name]))
-            self._opened[name] = reader.parquet(parquet_path(self._folder, name))
+            with reading(name):
+                self._opened[name] = reader.parquet(parquet_path(self._folder, name))
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -122,11 +122,10 @@ class MergedTable(LiveTable):
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
-        nothing = self.merge(self.prepare(_no_rows_like(self.feed)))
         parts = self._current_parts()
         if not parts:
-            return nothing
-        rows = self.feed.sparkSession.read.schema(nothing.schema).parquet(*parts)
+            return self.merge(self.prepare(_no_rows_like(self.feed)))
+        rows = self.feed.sparkSession.read.parquet(*parts)
         return rows if len(parts) == 1 else self.merge(rows)
 
     def _writer(self) -> DataStreamWriter:
@@ -137,7 +136,7 @@ class MergedTable(LiveTable):
         earlier = self._current_parts(before=batch_id)
         kind = _CHANGES if 0 < len(earlier) < self.snapshot_every else _SNAPSHOT
         if earlier and kind == _SNAPSHOT:
-            rows = rows.unionByName(batch.sparkSession.read.schema(self.merge(rows).schema).parquet(*earlier))
+            rows = rows.unionByName(batch.sparkSession.read.parquet(*earlier))
         self.merge(rows).write.mode("overwrite").parquet(f"{self._data_dir}/{batch_id:012d}-{kind}")
 
     def _current_parts(self, before: float = float("inf")) -> list[str]:

@@ -1,5 +1,7 @@
 """Live tables of the order, update and line feeds."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from orderlens.functions.exact import money
 from orderlens.functions.measures import total, total_money
 from orderlens.functions.rules import SLOW_SHIP_DAYS, is_removed, line_revenue_cents
 from orderlens.functions.times import month_label
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, sold_lines, with_product
+from orderlens.operators.skew import salted_join
+from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, distinct_order_fact, purchase_month, with_product
 from orderlens.plans.orders import order_kpis, with_measures
 from orderlens.plans.updates import latest_versions
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.tables import Tables, replacing
+from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import measured
 from orderlens.streaming.feeds import first_arrivals
 from orderlens.streaming.live_tables import AppendedTable, MergedTable
 
@@ -56,12 +60,18 @@ def daily_order_health(orders: DataFrame, folder: str) -> MergedTable:
 def category_revenue(items: DataFrame, tables: Tables, folder: str) -> MergedTable:
     """Lines and revenue per purchase month and category, with orders and products looked up in `tables`.
 
-    The lookups run as a batch job on each batch of lines, where adaptive execution can split a hot key.
+    The orders are reduced to their months once per run, not once per batch. The lookups are a batch job on
+    each batch of lines, since the join of a stream could not split a hot order.
     """
 
+    @cache
+    def order_months() -> DataFrame:
+        orders = distinct_order_fact(tables, ["order_id", *PURCHASE_MONTH_COLUMNS])
+        return measured(orders.select("order_id", purchase_month().alias("month")))
+
     def credit(batch: DataFrame) -> DataFrame:
-        lines = sold_lines(replacing(tables, order_items=batch), PURCHASE_MONTH_COLUMNS)
-        products = lines.groupBy(purchase_month().alias("month"), "product_id").agg(
+        lines = salted_join(batch, order_months(), "order_id", "inner")
+        products = lines.groupBy("month", "product_id").agg(
             F.count("*").alias("n_lines"), money(F.sum(line_revenue_cents())).alias("revenue")
         )
         credited = with_product(tables, products).withColumn("Period", month_label("month"))

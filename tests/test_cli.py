@@ -74,3 +74,5 @@ def test_a_query_is_shown_or_saved(spark, run, tiny_dir, tmp_path):
 def test_a_missing_input_gives_a_message_and_exit_code_1(spark, tmp_path, capsys):
     assert main(["etl", str(tmp_path), str(tmp_path / "fact")]) == 1
     assert "Source market_orders is missing" in capsys.readouterr().err
+    assert main(["query", "top_states", str(tmp_path)]) == 1
+    assert "Source market_orders cannot be read" in capsys.readouterr().err

@@ -167,9 +167,9 @@ def test_seller_segments_are_stable_and_tight(spark, data_dir, sample_dir):
         assert ((points - centres[own]) ** 2).sum() <= (points**2).sum() / 2
 
 
-@pytest.mark.parametrize(("days", "n_segments"), [([5], 1), ([5, 5, 5], 1), ([5, 5, 9], 2)])
+@pytest.mark.parametrize(("days", "n_segments"), [([5], 1), ([5, 5, 5], 1), ([5, 5, 9], 2), ([2, 3], 2)])
 def test_fewer_kinds_of_seller_than_segments(spark, days, n_segments):
-    rows = [(f"s{number}", 0, value, 4) for number, value in enumerate(days)]
+    rows = [(f"s{number}", value % 2, value, value % 4) for number, value in enumerate(days)]
     fact = frame(spark, "seller_id string, Is_Late int, Total_Delivery_Days bigint, review_score int", rows)
     found = [row.segment for row in segments.seller_segments(fact).collect()]
     assert (len(found), len(set(found))) == (len(days), n_segments)

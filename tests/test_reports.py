@@ -70,11 +70,11 @@ def test_insights_are_saved_in_ranked_order_and_a_later_run_leaves_nothing_stale
 
 
 def test_a_long_table_is_rendered_in_part_and_says_so(spark):
-    table = frame(spark, "name string, x double", [("padded ", 1234.5), (None, 1 / 3), ("unseen", 0.0)])
-    assert render_table(table, max_rows=2).splitlines() == [
-        "name              x",
-        "'padded '  1,234.50",
-        "(null)       0.3333",
+    rows = [("padded ", 1234.5, 0.5), (None, 7.0, 1 / 3), ("unseen", 0.25, 0.0)]
+    assert render_table(frame(spark, "name string, x double, y double", rows), max_rows=2).splitlines() == [
+        "name             x       y",
+        "'padded '  1,234.5  0.5000",
+        "(null)         7.0  0.3333",
         "(and more rows)",
     ]
 

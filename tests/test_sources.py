@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.errors import SourceError
+from orderlens.errors import SourceError, reading
 from orderlens.jobs.exports import export_csv
-from orderlens.sources.catalog import open_sources, reading
+from orderlens.sources.catalog import open_sources
 from orderlens.sources.csv_files import MISSING_WORDS, read_csv, write_csv
 from tests.awkward import ODD_TEXTS
 from tests.support import assert_rows, frame
