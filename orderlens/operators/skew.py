@@ -8,6 +8,8 @@ partition and end up in one task. Wherever copies can meet a join, they are divi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.grouping import known
+
 # No key with fewer rows than this is hot, and there are never more hot keys than this.
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
@@ -24,7 +26,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_keys(table: DataFrame, key: str) -> list:
-    """The values of the key that have more rows than one of the table's partitions holds on average.
+    """The values of the key, null included, with more rows than one of the table's partitions holds on average.
 
     This reads the one column into a sketch of fixed size, so pass a stored table and not the result of a
     join. A table that a single task reads anyway is not looked at.
@@ -36,21 +38,23 @@ def hot_keys(table: DataFrame, key: str) -> list:
     sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(5 * MAX_HOT_KEYS))
     n_rows, frequent = keys.agg(F.count("*"), sketch).first()
     limit = max(MIN_HOT_ROWS, n_rows * min(1 / n_partitions, ALWAYS_HOT_SHARE))
-    return [value for value, count in frequent if value is not None and count > limit]
+    return [value for value, count in frequent if count > limit]
 
 
-def salted_join(table: DataFrame, other: DataFrame, key: str, how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which the stored table's hot keys are spread over all tasks.
+def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str, origin: DataFrame | None = None) -> DataFrame:
+    """An inner, left, semi or anti join in which the rows of a hot key are spread over all tasks.
 
-    A hot row is salted with the partition it was read in, which a retried task repeats, and its partner
-    is sent along with every salt. Without hot keys this is a plain join.
+    A hot row is salted with the partition it is in, which a retried task repeats, and its partner is sent
+    along with every salt. Without hot keys this is a plain join. If the rows are costly to compute, name
+    as `origin` the stored table that their keys come from.
     """
-    hot = hot_keys(table, key)
+    hot = hot_keys(rows if origin is None else origin, key)
     if not hot:
-        return table.join(other, key, how)
-    n_salts = F.when(F.col(key).isin(hot), shuffle_partitions(table.sparkSession)).otherwise(1)
-    salted = table.withColumn("_salt", F.spark_partition_id() % n_salts)
-    replicated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return rows.join(other, key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
+    replicated = known(other, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 

@@ -91,7 +91,8 @@ def with_product(tables: Tables, rows: DataFrame) -> DataFrame:
 
 
 def _with_customer(tables: Tables, rows: DataFrame) -> DataFrame:
-    return rows.join(tables["market_customers"], "customer_id", "left")
+    """Some analyses send nothing but the key into this join, which turns a hot customer's orders into copies."""
+    return salted_join(rows, tables["market_customers"], "customer_id", "left", origin=tables["market_orders"])
 
 
 def _with_seller(tables: Tables, rows: DataFrame) -> DataFrame:
@@ -123,7 +124,7 @@ def _build_stages(
     travel as one and stay so.
 
     No join carries a broadcast hint, because every dimension grows with the business. Spark broadcasts the
-    ones it measures as small, and for the others splits the partition of a hot customer, product or seller.
+    ones it measures as small, and for the others splits the partition of a hot product or seller.
     """
     wanted = set(columns)
     dimensions = [dimension for dimension in _DIMENSIONS if wanted.intersection(dimension.columns)]

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import lookup, stack
 from orderlens.operators.skew import hot_keys, repeat_rows, salted_join
 from orderlens.plans.fact import order_fact, sold_lines, stage_row_counts, with_product
 from orderlens.sources.fact_store import write_fact
 from orderlens.sources.tables import ParquetTables
 from orderlens.sql_equivalents import sql_equivalent
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, marketplace, rows_of
 
 COPIES = 40_000
 
@@ -80,6 +80,16 @@ def test_the_copies_of_a_line_are_spread_over_the_tasks(tables):
     assert largest_share(sold_lines(tables)) < 0.3
 
 
+@pytest.mark.parametrize(("customer", "state"), [("regular", "XA"), (None, None)])
+def test_the_orders_of_a_hot_or_missing_customer_are_spread_over_the_tasks(spark, customer, state):
+    tables = marketplace(spark, market_customers=[{"customer_id": "regular", "customer_state": "XA"}])
+    ids = F.col("id").cast("string").alias("order_id"), F.lit(customer).cast("string").alias("customer_id")
+    tables["market_orders"] = stack([tables["market_orders"], spark.range(0, COPIES, numPartitions=16).select(*ids)])
+    fact = order_fact(tables, ["customer_state"])
+    assert_rows(fact.groupBy("customer_state").count(), [(state, COPIES)])
+    assert largest_share(fact) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("partner", ["o000", "o001"])
 def test_a_salted_join_equals_a_plain_one(spark, tables, how, partner):
