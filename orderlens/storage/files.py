@@ -20,6 +20,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, which means the same to a reader that lacks Spark's settings."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
@@ -52,11 +58,16 @@ def check_replaceable(spark: SparkSession, table_dir: str) -> None:
         raise FileExistsError(f"{table_dir} holds {foreign[0]}, which is not part of a table. Choose another folder.")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a UTF-8 text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a UTF-8 text file."""
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
