@@ -1,0 +1,77 @@
+"""Blocked Bloom filters, built and probed with DataFrame functions alone.
+
+A key is a 64-bit hash. Its upper bits choose one 64-bit word of the filter and its lower bits choose four bits
+of that word, so a filter is a table of its non-zero words and a probe is one lookup.
+"""
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.storage.scratch import checkpoint
+
+# A filter is broadcast, so it has at most this many words. More keys only raise its rate of false alarms.
+MAX_WORDS = 2**20
+
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+_HASH_BITS_PER_BIT = 6
+
+
+def _word(key: Column, n_words: int) -> Column:
+    return F.shiftrightunsigned(key, _BITS_PER_KEY * _HASH_BITS_PER_BIT) % n_words
+
+
+def _mask(key: Column) -> Column:
+    places = (F.shiftright(key, bit * _HASH_BITS_PER_BIT).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY))
+    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+
+def _insert(word: Column, entry: Column) -> Column:
+    """A word's bits that were `seen`, and seen `again`, after one more entry."""
+    again = F.when(entry["count"] > 1, entry["mask"]).otherwise(word["seen"].bitwiseAND(entry["mask"]))
+    return F.struct(word["seen"].bitwiseOR(entry["mask"]).alias("seen"), word["again"].bitwiseOR(again).alias("again"))
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A set of keys that never denies a member, but may claim a few others."""
+
+    words: DataFrame
+    n_words: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
+        """The filter of all keys of the rows."""
+        words = rows.groupBy(_word(key, max_words).alias("_word")).agg(F.bit_or(_mask(key)).alias("_bits"))
+        return cls(checkpoint(words), max_words)
+
+    @classmethod
+    def of_repeats(cls, rows: DataFrame, key: Column, max_words: int = MAX_WORDS) -> "BloomFilter":
+        """The filter of the keys that occur more than once.
+
+        All keys go into a filter that grows with the rows and stays distributed, and that notes which bits are
+        set a second time. Only those bits are kept, folded onto `max_words`. Equal keys are merged before the
+        shuffle, so a word receives a handful of entries however often a key repeats.
+        """
+        needed = rows.count() // _KEYS_PER_WORD + 1
+        n_words = min(needed, max_words)
+        n_unfolded = n_words * -(-needed // n_words)
+        keys = rows.select(key.alias("key"))
+        entries = keys.groupBy(_word(F.col("key"), n_unfolded).alias("word"), _mask(F.col("key")).alias("mask")).count()
+        blank = F.struct(F.lit(0).cast("long").alias("seen"), F.lit(0).cast("long").alias("again"))
+        again = F.aggregate(F.collect_list(F.struct("mask", "count")), blank, _insert)["again"]
+        repeated = entries.groupBy("word").agg(again.alias("again")).where(F.col("again") != 0)
+        folded = repeated.groupBy((F.col("word") % n_words).alias("_word")).agg(F.bit_or("again").alias("_bits"))
+        return cls(checkpoint(folded), n_words)
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the filter, and those whose key is not. Neither is shuffled."""
+        hashed = F.col("_key")
+        probed = rows.withColumn("_key", key).join(
+            F.broadcast(self.words), _word(hashed, self.n_words) == F.col("_word"), "left"
+        )
+        found = F.col("_bits").bitwiseAND(_mask(hashed)).eqNullSafe(_mask(hashed))
+        return probed.where(found).select(*rows.columns), probed.where(~found).select(*rows.columns)
