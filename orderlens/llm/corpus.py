@@ -1,12 +1,13 @@
 """What the operators share about documents: their text, their identity, and fetching a few without moving all."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.errors import reading
 from orderlens.functions.columns import ColumnOrName
 from orderlens.llm.bloom import BloomFilter
 from orderlens.sources.tables import parquet_path
+from orderlens.storage.scratch import checkpoint
 
 # A document is identified by its id and a hash of its text, so that a missing or reused id confuses no join.
 # The key is never null, and sorts like the id with missing ids last.
@@ -54,7 +55,35 @@ def with_notes(keyed_docs: DataFrame, notes: DataFrame) -> DataFrame:
     return mentioned.join(notes, KEY, "left").unionByName(others, allowMissingColumns=True)
 
 
-def with_texts(notes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of a stored table, each with the `text` of the document whose key it holds."""
-    mentioned, _ = split_by_mention(keyed(docs, whole_text()), notes)
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose key is not among the unwanted ones."""
+    keys = checkpoint(unwanted.select(*KEY).distinct())
+    mentioned, others = split_by_mention(keyed(docs, whole_row()), keys)
+    return others.union(mentioned.join(keys, KEY, "left_anti")).select("row.*")
+
+
+def fetch(notes: DataFrame, keyed_docs: DataFrame) -> DataFrame:
+    """The rows of a stored table, each with the columns of the one document whose key it holds."""
+    mentioned, _ = split_by_mention(keyed_docs, notes)
     return notes.join(mentioned.dropDuplicates(KEY), KEY)
+
+
+def merged_spans(ranges: DataFrame) -> DataFrame:
+    """For each key, its ranges from `start` to just before `end` as sorted `spans` that neither overlap nor touch."""
+    in_order = Window.partitionBy(*KEY).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.groupBy(*KEY, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("after_gap", F.col("start") > reached)
+        .withColumn("span", F.count_if("after_gap").over(in_order))
+        .groupBy(*KEY, "span")
+        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("bounds"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list("bounds")).alias("spans"))
+    )
+
+
+def covered(spans: str) -> Column:
+    """The total length of an array of spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])

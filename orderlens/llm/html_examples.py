@@ -1,6 +1,6 @@
 """A small table of made-up pages whose main text is known, to train the block classifier when there is no other.
 
-The pages follow four common layouts, from semantic markup to none, and are filled with text of varying length.
+The pages follow five common layouts, from semantic markup to none, and are filled with text of varying length.
 """
 
 import random
@@ -18,6 +18,7 @@ _LAYOUTS = (
     [<div>{prose}</div>]<article>{article}[<div class="ad">{prose}</div>][<footer>{line}</footer>]</article>
     [<div>{prose}</div>][<section id="comments"><h3>{line}</h3><p>{prose}</p><p>{prose}</p></section>]
     [<aside><p>{prose}</p>{links}</aside>][<footer>{prose}</footer>]""",
+    """[{links}]<article>{article}</article>[{links}]""",
     """[<div role="banner">{line}</div>][<div>{links}</div>][<p>{prose}</p>]<main>[{links}]{article}
     [<form><p>{prose}</p></form>]</main>[<div><h3>{line}</h3><p>{prose}</p></div>][<footer>{links}</footer>]""",
     """[<div id="header">{line}</div>][<div class="menu">{links}</div>]<div id="content">[<div>{line}</div>]

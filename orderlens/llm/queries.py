@@ -1,22 +1,32 @@
 """Each operator applied with its production settings to the whole tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.corpus import read_table
+from orderlens.llm.corpus import covered, read_table
+from orderlens.llm.decontamination import flag_contaminated
 from orderlens.llm.exact_dedup import exact_duplicate_groups
 from orderlens.llm.html_examples import example_pages
 from orderlens.llm.html_extraction import extract_main_text, label_blocks, train_block_tree
+from orderlens.llm.jaccard_join import near_duplicate_classes
 from orderlens.llm.licences import scan_licences, summarise_findings
+from orderlens.llm.line_dedup import dedup_lines
 from orderlens.llm.packing import cut_pieces, pack_pieces
+from orderlens.llm.substring_dedup import remove_repeated_substrings
 from orderlens.llm.token_files import token_manifest, write_token_files
 from orderlens.llm.tokenizing import Vocabulary
+from orderlens.llm.toxicity import THRESHOLD, Lexicon, score_toxicity, train_lexicon
 from orderlens.storage.scratch import Workspace
 
 # The ids that end a document in a packed sequence and in the token files.
 SEQUENCE_END_ID = 0
 FILE_END_ID = 1
 
+# What `exact_dedup` returns, in DuckDB's SQL.
+EXACT_DEDUP_SQL = (files(__package__) / "sql" / "exact_dedup.sql").read_text("utf-8")
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
@@ -29,6 +39,18 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with whether it contains benchmark items, how many, and the most similar one."""
+    flagged = flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    closest = F.get("leaks", 0).alias("closest")
+    return flagged.select("*", closest).select("doc_id", "contaminated", F.size("leaks").alias("n_items"), "closest.*")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the later copies of repeated lines, and how many lines and runs of them it lost."""
+    return dedup_lines(_documents(spark, data_dir)).withColumn("n_runs", F.size("spans").cast("long")).drop("spans")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with the checksum of its ids and its place in a training sequence."""
     pieces = cut_pieces(_documents(spark, data_dir), Vocabulary.load(), SEQUENCE_END_ID)
@@ -42,11 +64,48 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return token_manifest(spark, workspace.path)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates and its number of links."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the one that stays."""
     return exact_duplicate_groups(_documents(spark, data_dir))
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def corpus_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
+    """The toxicity lexicon fitted to the folder's labels, a fixed third of which is held out to measure it."""
+    return train_lexicon(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict, and whether its label was held out of the training."""
+    docs = _documents(spark, data_dir)
+    return score_toxicity(docs, corpus_lexicon(docs, data_dir)).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how much of it is repeated elsewhere, and the hash of what remains."""
+    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        covered("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences that it names."""
     return summarise_findings(scan_licences(_documents(spark, data_dir)))

@@ -83,6 +83,7 @@ def token_manifest(spark: SparkSession, folder: str) -> DataFrame:
         return batch["doc_id"], batch["shard"], batch["position"], np.diff(offsets), checksums
 
     schema = "doc_id long, shard int, position long, n_tokens long, ids_crc32 long"
-    digests = checkpoint(map_batches(read_token_files(spark, folder), digest, schema))
+    stored = read_token_files(spark, folder).withColumn("n_bytes", 4 * F.size("token_ids").cast("long"))
+    digests = checkpoint(map_batches(stored, digest, schema))
     start = (F.col("n_tokens_through") - F.col("n_tokens")).alias("start")
     return running_sums(digests, ["n_tokens"], ["position"], "shard").select("doc_id", start, "n_tokens", "ids_crc32")

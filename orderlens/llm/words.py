@@ -123,3 +123,9 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each maximal run of true values starts, and where it has ended."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
     return edges[0::2], edges[1::2]
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, but by sorting, which is many times faster for values that are mostly distinct."""
+    ordered = np.sort(values)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])

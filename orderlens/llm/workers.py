@@ -41,18 +41,20 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batch cut between rows, wherever its texts pass another multiple of `batch_bytes`."""
-    cuts = []
-    if "text" in batch.schema.names:
-        steps = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // batch_bytes
-        cuts = np.flatnonzero(np.diff(steps)) + 1
+    """The batch cut between rows, wherever their sizes pass another multiple of `batch_bytes`."""
+    sizes = batch["n_bytes"] if "n_bytes" in batch.schema.names else pc.binary_length(batch["text"])
+    steps = np.cumsum(sizes.to_numpy(), dtype=np.int64) // batch_bytes
+    cuts = np.flatnonzero(np.diff(steps)) + 1
     return (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if start < end)
 
 
 def map_batches(
     rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Apply a step to every non-empty batch of rows. It returns the columns of `schema`, or none for no rows."""
+    """Apply a step to every non-empty batch of rows. It returns the columns of `schema`, or none for no rows.
+
+    The size of a row is its `n_bytes` if it has that column, and the length of its `text` otherwise.
+    """
     prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
