@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
@@ -58,16 +59,17 @@ def check_replaceable(spark: SparkSession, table_dir: str) -> None:
         raise FileExistsError(f"{table_dir} holds {foreign[0]}, which is not part of a table. Choose another folder.")
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create or replace a small file."""
+def write_bytes(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Create or replace a file, piece by piece."""
     file_system, location = locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(content)
+        for piece in pieces:
+            stream.write(piece)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a UTF-8 text file."""
-    write_bytes(spark, path, text.encode("utf-8"))
+    write_bytes(spark, path, [text.encode("utf-8")])
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,9 +1,9 @@
 """Intermediate results, kept where they outlive any executor: in the folder named by `spark.checkpoint.dir`."""
 
-import tempfile
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.storage.files import check_replaceable, locate
@@ -12,13 +12,16 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a session on a single machine may leave it unset."""
+    """The session's shared folder. Only a session on a single machine may leave it unset.
+
+    That one uses the folder which Spark keeps for the application and removes when it stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="orderlens-")
+        folder = SparkFiles.getRootDirectory()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -29,6 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared one, which is removed when the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a reliable copy, for results that are read more than once."""
     shared_folder(rows.sparkSession)
@@ -44,12 +56,12 @@ def save_table(rows: DataFrame, table_dir: str) -> DataFrame:
 
 def measured(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a table, whose true size tells the planner whether a join can broadcast it."""
-    return save_table(rows, new_folder(rows.sparkSession, "measured"))
+    return save_table(rows, session_folder(rows.sparkSession, "measured"))
 
 
 @dataclass
 class Workspace:
-    """A new folder for the temporary tables of one run. It is the only thing the library ever removes."""
+    """A new folder for the temporary tables of one run. The library removes no folder that it did not make."""
 
     spark: SparkSession
     purpose: str
