@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 import orderlens
 from orderlens.storage.files import full_uri, write_bytes
-from orderlens.storage.scratch import new_folder
+from orderlens.storage.scratch import session_folder
 
 # Texts are worked on in batches of about this size, which bounds a worker's memory and suits the CPU's cache.
 BATCH_BYTES = 2**20
@@ -35,8 +35,8 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
+    path = f"{session_folder(spark, 'code')}/{_ARCHIVE}"
+    write_bytes(spark, path, [content.getvalue()])
     spark.sparkContext.addPyFile(full_uri(spark, path))
 
 
