@@ -27,7 +27,7 @@ SLOW_SHIP_DAYS = 30
 
 def is_removed(status: ColumnOrName) -> Column:
     """Whether the status is exactly canceled or unavailable. Any other spelling, and null, is a sale."""
-    return F.coalesce(as_column(status).isin(CANCELED, UNAVAILABLE), F.lit(False))
+    return as_column(status).isNotNull() & as_column(status).isin(CANCELED, UNAVAILABLE)
 
 
 def is_late(delivered_at: ColumnOrName, promised_at: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _MORE_THAN_ANY_PARTITION_COUNT = 2**31 - 1
 
 
-def _hide_partitioning(rows: DataFrame) -> DataFrame:
+def hide_partitioning(rows: DataFrame) -> DataFrame:
     """The same rows in the same partitions, without the planner knowing by which key they are divided."""
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
@@ -21,9 +21,11 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
     straight from a shuffle and nothing after it counts on a key staying together. A plain join would reuse
     the aggregate's partitions and leave the hot key in one task, so the partitioning is hidden on the way in
     and out. Spark still broadcasts the aggregate instead when it measures small enough.
+
+    The rows of a key must differ, as they do if they hold an id. If they may be copies, use `skew.spread_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return _hide_partitioning(rows.join(_hide_partitioning(summary), keys, how))
+    return hide_partitioning(rows.join(hide_partitioning(summary), keys, how))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -38,6 +38,20 @@ def with_range_blocks(rows: DataFrame, name: str, *order_by: ColumnOrName) -> Da
     return checkpoint(rows.repartitionByRange(*order_by).withColumn(name, F.spark_partition_id()))
 
 
+def with_neighbour(
+    rows: DataFrame, name: str, value: Column, order_by: Sequence[str], block: str, step: int
+) -> DataFrame:
+    """Add the non-null `value` of the row before (`step` -1) or after (1), for the rows of `with_range_blocks`.
+
+    Each block is sorted by itself, and only its edge row is handed to the next.
+    """
+    at_edge = (F.min_by if step > 0 else F.max_by)(value, F.struct(*order_by)).alias("_edge")
+    next_edge = F.lead("_edge", step).over(Window.orderBy(block))
+    beyond = rows.groupBy(block).agg(at_edge).select(block, next_edge.alias(name))
+    within = F.lead(value, step).over(Window.partitionBy(block).orderBy(*order_by))
+    return rows.join(beyond, block).withColumn(name, F.coalesce(within, name))
+
+
 def running_sums(
     rows: DataFrame,
     amounts: Sequence[str],

@@ -1,23 +1,23 @@
-"""Dividing hot keys by their number of rows.
+"""Joins that stay balanced however many rows share a key.
 
-Adaptive execution splits a partition that is large in compressed bytes, which is enough where the rows of
-a hot key differ. Exact copies compress to almost nothing, so a third of all rows can pass for an ordinary
-partition and end up in one task. Wherever copies can meet a join, they are divided here instead.
+Adaptive execution splits a partition that is large in compressed bytes. But the rows of a hot key are often copies,
+or nearly so where an analysis reads few columns, and compress to almost nothing. A third of all rows can then pass
+for an ordinary partition and end up in one task. So each row carries some ballast that cannot be compressed, which
+makes a partition's size follow its number of rows. That takes no statistics and no extra pass, and covers any
+number of hot keys, null among them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.grouping import known
-
-# No key with fewer rows than this is hot, and there are never more hot keys than this.
-MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 2_000
+from orderlens.operators.joins import hide_partitioning
 
-# A key with this share of the rows is hot even if the table has few partitions.
-ALWAYS_HOT_SHARE = 0.05
+BALLAST = ("_ballast_1", "_ballast_2")
 
-_COPIES_PER_PIECE = 1024
+# Up to this many distinct ids are sent to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,49 +25,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(table: DataFrame, key: str) -> list:
-    """The values of the key, null included, with more rows than one of the table's partitions holds on average.
+def with_ballast(rows: DataFrame) -> DataFrame:
+    """Add the `BALLAST`. Its values decide neither where a row goes nor what it matches, so a retry may change them.
 
-    This reads the one column into a sketch of fixed size, so pass a stored table and not the result of a
-    join. A table that a single task reads anyway is not looked at.
+    Filters are not pushed below it. Ahead of several joins, add it once to the stored table.
     """
-    keys = table.select(key)
-    n_partitions = keys.rdd.getNumPartitions()
-    if n_partitions <= 1:
-        return []
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(MAX_HOT_KEYS), F.lit(5 * MAX_HOT_KEYS))
-    n_rows, frequent = keys.agg(F.count("*"), sketch).first()
-    limit = max(MIN_HOT_ROWS, n_rows * min(1 / n_partitions, ALWAYS_HOT_SHARE))
-    return [value for value, count in frequent if count > limit]
-
-
-def salted_join(rows: DataFrame, other: DataFrame, key: str, how: str, origin: DataFrame | None = None) -> DataFrame:
-    """An inner, left, semi or anti join in which the rows of a hot key are spread over all tasks.
-
-    A hot row is salted with the partition it is in, which a retried task repeats, and its partner is sent
-    along with every salt. Without hot keys this is a plain join. If the rows are costly to compute, name
-    as `origin` the stored table that their keys come from.
+    return rows.withColumns({name: F.xxhash64(F.lit(name), F.monotonically_increasing_id()) for name in BALLAST})
+
+
+def spread_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """An inner, left, semi or anti join in which the `rows` of a hot or null key are divided among many tasks.
+
+    Spark still broadcasts `other` instead when it measures small enough.
     """
-    hot = hot_keys(rows if origin is None else origin, key)
-    if not hot:
-        return rows.join(other, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    n_salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
-    replicated = known(other, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
-
-
-def repeat_rows(rows: DataFrame, count: str, key: str) -> DataFrame:
-    """Each row as often as its `count` says. A large count is cut into pieces that are expanded in parallel."""
-    pieces = F.explode(F.sequence(F.lit(0), F.col(count) - 1, F.col("_size")))
-    # About as many pieces as copies in each, so that neither list outgrows a task's memory.
-    size = F.greatest(F.lit(_COPIES_PER_PIECE), F.ceil(F.sqrt(count)))
-    in_piece = F.least(F.col(count) - F.col("_first"), "_size").cast("int")
-    return (
-        rows.withColumn("_size", size)
-        .withColumn("_first", pieces)
-        .repartition(key, "_first")
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_piece)))
-        .drop(count, "_size", "_first", "_copy")
-    )
+    if BALLAST[0] not in rows.columns:
+        return spread_join(with_ballast(rows), other, on, how).drop(*BALLAST)
+    partners = {key: f"_partner_{key}" for key in ([on] if isinstance(on, str) else on)}
+    # This is always true. It only keeps the optimizer from dropping the ballast before the shuffle.
+    carried = F.greatest(*BALLAST, F.xxhash64(*partners.values())) >= F.col(BALLAST[0])
+    matches = [*(F.col(key) == F.col(partner) for key, partner in partners.items()), carried]
+    joined = hide_partitioning(rows).join(hide_partitioning(other.withColumnsRenamed(partners)), matches, how)
+    return hide_partitioning(joined.drop(*partners.values()))
+
+
+def restrict(tables: Sequence[DataFrame], keys: DataFrame) -> list[DataFrame]:
+    """The rows of each table whose key is among some stored, distinct ones. Few keys cost the tables no shuffle."""
+    (key,) = keys.columns
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return [table.join(F.broadcast(keys), key, "left_semi") for table in tables]
+    return [spread_join(table, keys, key, "left_semi") for table in tables]

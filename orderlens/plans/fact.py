@@ -1,21 +1,22 @@
 """The order fact: one wide row per sale, which every report reads."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
 from orderlens.functions.measures import total
 from orderlens.functions.times import month_index
 from orderlens.operators.joins import stack
-from orderlens.operators.skew import hot_keys, repeat_rows, salted_join
+from orderlens.operators.skew import spread_join, with_ballast
 from orderlens.plans.orders import sales, with_measures
 from orderlens.plans.summaries import LINES, PAYMENTS, REVIEWS, summarise
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS, SOURCE_SCHEMAS
-from orderlens.sources.tables import Tables
+from orderlens.sources.tables import Tables, replacing
 
 # The category of a product that has none.
 UNCATEGORIZED = "uncategorized"
@@ -26,6 +27,13 @@ CUSTOMER_COLUMNS = ("customer_state", "customer_city", "customer_unique_id", "cu
 PRODUCT_COLUMNS = (CATEGORY, "product_weight_g", "product_volume_cm3")
 SELLER_COLUMNS = ("seller_state", "seller_city", "seller_zip_code_prefix")
 
+# The tables in which an order is looked up, in turn: by which key, and for which columns.
+_LOOKUPS = {
+    "market_customers": ("customer_id", CUSTOMER_COLUMNS),
+    "products": ("product_id", (*PRODUCT_COLUMNS, "original_category")),
+    "sellers": ("seller_id", SELLER_COLUMNS),
+}
+
 Analysis = TypeVar("Analysis", bound=Callable[..., DataFrame])
 
 
@@ -57,28 +65,20 @@ def per_purchase_month(fact: DataFrame, *aggregates: Column) -> DataFrame:
     return months.where(F.col("_dated") > 0).drop("_dated")
 
 
-def _untranslated_products(tables: Tables) -> DataFrame:
+def _product_measures(products: DataFrame) -> DataFrame:
     volume = F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")
-    return tables["products"].select(
-        "product_id",
-        "product_category_name",
-        F.coalesce("product_category_name", F.lit(UNCATEGORIZED)).alias("untranslated_category"),
-        "product_weight_g",
-        volume.alias("product_volume_cm3"),
-    )
+    original = F.coalesce("product_category_name", F.lit(UNCATEGORIZED))
+    return products.withColumns({"original_category": original, "product_volume_cm3": volume})
 
 
 def _translated(tables: Tables, rows: DataFrame) -> DataFrame:
-    return (
-        rows.join(tables["category_translation"], "product_category_name", "left")
-        .withColumn(CATEGORY, F.coalesce(CATEGORY, "untranslated_category"))
-        .drop("product_category_name", "untranslated_category")
-    )
+    named_in_english = spread_join(rows, tables["category_translation"], "product_category_name")
+    return named_in_english.withColumn(CATEGORY, F.coalesce(CATEGORY, "original_category"))
 
 
 def product_dimension(tables: Tables) -> DataFrame:
     """Each product's weight, volume and category: the English name, else the original, else uncategorized."""
-    return _translated(tables, _untranslated_products(tables)).select("product_id", *PRODUCT_COLUMNS)
+    return _translated(tables, _product_measures(tables["products"])).select("product_id", *PRODUCT_COLUMNS)
 
 
 def with_product(tables: Tables, rows: DataFrame) -> DataFrame:
@@ -87,70 +87,32 @@ def with_product(tables: Tables, rows: DataFrame) -> DataFrame:
     The rows meet the two stored tables one after the other. The planner knows the size of those, whereas it
     would take their join for huge and shuffle the rows even where a broadcast would do.
     """
-    return _translated(tables, rows.join(_untranslated_products(tables), "product_id", "left"))
-
-
-def _with_customer(tables: Tables, rows: DataFrame) -> DataFrame:
-    """Some analyses send nothing but the key into this join, which turns a hot customer's orders into copies."""
-    return salted_join(rows, tables["market_customers"], "customer_id", "left", origin=tables["market_orders"])
-
-
-def _with_seller(tables: Tables, rows: DataFrame) -> DataFrame:
-    return rows.join(tables["sellers"], "seller_id", "left")
-
-
-@dataclass(frozen=True)
-class _Dimension:
-    stage: str
-    key: str
-    columns: tuple[str, ...]
-    attach: Callable[[Tables, DataFrame], DataFrame]
+    described = _translated(tables, spread_join(rows, _product_measures(tables["products"]), "product_id"))
+    return described.select(*rows.columns, *PRODUCT_COLUMNS)
 
 
-_DIMENSIONS = (
-    _Dimension("with_customers", "customer_id", CUSTOMER_COLUMNS, _with_customer),
-    _Dimension("with_products", "product_id", PRODUCT_COLUMNS, with_product),
-    _Dimension("with_sellers", "seller_id", SELLER_COLUMNS, _with_seller),
-)
+def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str], distinct: bool = False) -> DataFrame:
+    """The columns of `order_fact` for any rows of orders, whatever their status.
 
-
-def _build_stages(
-    tables: Tables, orders: DataFrame, columns: Sequence[str], distinct: bool = False
-) -> dict[str, DataFrame]:
-    """Every intermediate result on the way from the orders to `columns`, which is the stage "final".
-
-    If some order was sent so often that its copies would swamp a task, equal rows go through the joins as
-    one that counts them in the column `copies`, and are restored at the end. With `distinct`, they always
-    travel as one and stay so.
+    With `distinct`, equal rows go through the joins as one that counts them in the column `copies`.
 
     No join carries a broadcast hint, because every dimension grows with the business. Spark broadcasts the
-    ones it measures as small, and for the others splits the partition of a hot product or seller.
+    ones it measures as small. For the others, the rows of a hot or missing key are spread over many tasks.
     """
     wanted = set(columns)
-    dimensions = [dimension for dimension in _DIMENSIONS if wanted.intersection(dimension.columns)]
-    wanted.update(dimension.key for dimension in dimensions)
+    lookups = {source: key for source, (key, given) in _LOOKUPS.items() if wanted.intersection(given)}
+    wanted.update(lookups.values())
     summaries = [summary for summary in (LINES, REVIEWS, PAYMENTS) if wanted.intersection(summary.columns)]
 
-    rows = with_measures(orders)
-    merge_copies = distinct or ((summaries or dimensions) and hot_keys(orders, "order_id"))
-    if merge_copies:
+    rows = with_measures(with_ballast(orders))
+    if distinct:
         own_columns = [name for name in rows.columns if name == "order_id" or name in wanted]
-        rows = rows.groupBy(*own_columns).agg(F.count("*").alias("copies"))
-    stages = {"orders": rows}
+        rows = with_ballast(rows.groupBy(*own_columns).agg(F.count("*").alias("copies")))
     if summaries:
-        stages["summaries"] = summarise(tables, summaries)
-        stages["with_summaries"] = rows = rows.join(stages["summaries"], "order_id", "left")
-    for dimension in dimensions:
-        stages[dimension.stage] = rows = dimension.attach(tables, rows)
-    if merge_copies and not distinct:
-        rows = repeat_rows(rows, "copies", "order_id")
-    stages["final"] = rows.select(*columns)
-    return stages
-
-
-def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of `order_fact` for any rows of orders, whatever their status."""
-    return _build_stages(tables, orders, columns)["final"]
+        rows = spread_join(rows, summarise(tables, summaries), "order_id")
+    for source, key in lookups.items():
+        rows = spread_join(rows, _product_measures(tables[source]) if source == "products" else tables[source], key)
+    return (_translated(tables, rows) if CATEGORY in wanted else rows).select(*columns)
 
 
 def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -160,54 +122,74 @@ def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFra
     nulls in their place. Its whole revenue goes to the category and the seller of its first line.
 
     Only the tables behind `columns` are read. Besides the 31 stored columns, one can ask for the parsed
-    `ORDER_TIMES`, `product_id`, `customer_unique_id` and the two zip prefixes.
+    `ORDER_TIMES`, `product_id`, `original_category`, `customer_unique_id` and the two zip prefixes.
     """
     return describe_orders(tables, sales(tables["market_orders"]), columns)
 
 
 def distinct_order_fact(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """Like `order_fact`, with one row per `order_id`. The column `copies` says how many rows that stands for."""
-    return _build_stages(tables, sales(tables["market_orders"]), columns, distinct=True)["final"]
+    return describe_orders(tables, sales(tables["market_orders"]), columns, distinct=True)
 
 
 def sold_lines(tables: Tables, order_columns: Sequence[str] = ()) -> DataFrame:
     """The lines of all sales, each once, with their order's `copies` and some of its fact columns."""
     orders = distinct_order_fact(tables, ["order_id", "copies", *order_columns])
-    return salted_join(tables["order_items"], orders, "order_id", "inner")
+    return spread_join(tables["order_items"], orders, "order_id", "inner")
 
 
-def _row_count(rows: DataFrame) -> Column:
-    return total("copies") if "copies" in rows.columns else F.count("*")
+def _repeats(key: str) -> Column:
+    return F.row_number().over(Window.partitionBy(key).orderBy(key)) > 1
 
 
-def _stage_counts(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    return rows.agg(*named(counts)).unpivot([], list(counts), "stage", "n_rows")
+def traced_fact(tables: Tables) -> DataFrame:
+    """The order fact with a mark per lookup, true on the rows that exist only because its key is repeated."""
+    keys = {**{source: key for source, (key, _) in _LOOKUPS.items()}, "category_translation": "product_category_name"}
+    marked = {source: tables[source].withColumn(f"extra_{source}", _repeats(key)) for source, key in keys.items()}
+    return order_fact(replacing(tables, **marked), [*FACT_COLUMNS, *(f"extra_{source}" for source in keys)])
 
 
-def stage_row_counts(tables: Tables) -> DataFrame:
-    """The rows at sixteen stages of the fact build, which show where rows are lost or multiplied.
+def join_stage_counts() -> dict[str, Column]:
+    """Aggregates of `traced_fact` to the rows after each stage of its joins: those that no later lookup added.
 
-    Lines, reviews and payments arrive in one join that cannot multiply rows, so the stages for reviews and
-    payments are counted at the first point of the build where all that is listed before them is attached.
-    The counts are aggregates, not observed metrics, which would count a recomputed task twice.
+    Lines, reviews and payments are reduced to one row per order, so attaching them cannot change the count.
     """
-    built = _build_stages(tables, sales(tables["market_orders"]), FACT_COLUMNS)
+
+    def rows_before(*sources: str) -> Column:
+        return F.count("*") - F.count_if(reduce(or_, (F.col(f"extra_{source}") for source in sources)))
+
+    before_products = ("products", "category_translation", "sellers")
+    before_customers = ("market_customers", *before_products)
+    return {
+        **dict.fromkeys(("02_orders_filtered", "10_after_items_join"), rows_before(*before_customers)),
+        **dict.fromkeys(("11_after_customers_join", "12_after_reviews_join"), rows_before(*before_products)),
+        "13_after_products_join": rows_before("sellers"),
+        **dict.fromkeys(("14_after_sellers_join", "15_after_payments_join", "16_tbl_analytics_final"), F.count("*")),
+    }
+
+
+def _stage_counts(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    return rows.agg(*named(counts)).unpivot([], list(counts), "stage", "n_rows")
+
+
+def source_stage_counts(tables: Tables) -> DataFrame:
+    """The rows at the eight stages ahead of the joins."""
     summarised = {
-        "04_items_grouped": F.count(LINES.marker),
-        "07_reviews_deduped": F.count(REVIEWS.marker),
-        "09_payments_processed": F.count(PAYMENTS.marker),
+        "03_items_raw": total(LINES.row_count),
+        "04_items_grouped": F.count(LINES.row_count),
+        "06_reviews_raw": total(REVIEWS.row_count),
+        "07_reviews_deduped": F.count(REVIEWS.row_count),
+        "08_payments_raw": total(PAYMENTS.row_count),
+        "09_payments_processed": F.count(PAYMENTS.row_count),
     }
-    whole_stages = [
-        (tables["market_orders"], ["01_orders_raw"]),
-        (built["orders"], ["02_orders_filtered"]),
-        (tables["order_items"], ["03_items_raw"]),
-        (tables["products"], ["05_products_raw"]),
-        (tables["order_reviews"], ["06_reviews_raw"]),
-        (tables["order_payments"], ["08_payments_raw"]),
-        (built["with_summaries"], ["10_after_items_join"]),
-        (built["with_customers"], ["11_after_customers_join", "12_after_reviews_join"]),
-        (built["with_products"], ["13_after_products_join"]),
-        (built["final"], ["14_after_sellers_join", "15_after_payments_join", "16_tbl_analytics_final"]),
+    counts = [
+        _stage_counts(tables["market_orders"], {"01_orders_raw": F.count("*")}),
+        _stage_counts(tables["products"], {"05_products_raw": F.count("*")}),
+        _stage_counts(summarise(tables, (LINES, REVIEWS, PAYMENTS)), summarised),
     ]
-    counts = [_stage_counts(rows, dict.fromkeys(stages, _row_count(rows))) for rows, stages in whole_stages]
-    return stack([*counts, _stage_counts(built["summaries"], summarised)])
+    return stack(counts)
+
+
+def stage_row_counts(tables: Tables) -> DataFrame:
+    """The rows at sixteen stages of one build of the fact, which show where rows are lost or multiplied."""
+    return source_stage_counts(tables).union(_stage_counts(traced_fact(tables), join_stage_counts()))

@@ -16,6 +16,7 @@ from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds, month_la
 from orderlens.operators.grouping import by_known, known
 from orderlens.operators.quantiles import histogram, quantile
 from orderlens.operators.ranking import previous_step
+from orderlens.operators.skew import spread_join
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_spine
 from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, order_fact, per_purchase_month, reads
 from orderlens.plans.locations import zip_prefix_coordinates
@@ -157,7 +158,7 @@ def shipping_distance_profile(tables: Tables, band_km: int = 250) -> DataFrame:
     orders = order_fact(tables, [*prefixes.values(), "Total_Delivery_Days", "Is_Late"])
     places = measured(zip_prefix_coordinates(tables["geolocation"]).select("zip_code_prefix", "lat", "lng"))
     for end, prefix in prefixes.items():
-        orders = orders.join(places.toDF(prefix, f"{end}_lat", f"{end}_lng"), prefix, "left")
+        orders = spread_join(orders, places.toDF(prefix, f"{end}_lat", f"{end}_lng"), prefix)
 
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     band = F.coalesce((F.floor(distance / band_km) * band_km).cast("int"), F.lit(UNKNOWN_BAND))

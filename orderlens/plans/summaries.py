@@ -33,9 +33,9 @@ class Summary:
     aggregates: Callable[[], dict[str, Column]]
 
     @property
-    def marker(self) -> str:
-        """The column that is true for orders with a row in the source, and null for the others."""
-        return f"in_{self.source}"
+    def row_count(self) -> str:
+        """The column that counts an order's rows in the source, and is null if it has none."""
+        return f"n_{self.source}"
 
 
 def _line_contributions() -> dict[str, Column]:
@@ -113,12 +113,12 @@ PAYMENTS = Summary(
 
 
 def summarise(tables: Tables, summaries: Iterable[Summary]) -> DataFrame:
-    """One row per `order_id` in any of the sources, with the columns and the marker of each summary."""
+    """One row per `order_id` in any of the sources, with the columns and the row count of each summary."""
     contributions, aggregates = [], {}
     for summary in summaries:
-        columns = {**summary.contributions(), summary.marker: F.lit(True)}
+        columns = {**summary.contributions(), summary.row_count: F.lit(1)}
         contributions.append(tables[summary.source].select("order_id", *named(columns)))
-        aggregates |= {**summary.aggregates(), summary.marker: F.max(summary.marker)}
+        aggregates |= {**summary.aggregates(), summary.row_count: F.sum(summary.row_count)}
     return stack(contributions).groupBy("order_id").agg(*named(aggregates))
 
 

@@ -3,42 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.skew import salted_join
+from orderlens.operators.joins import stack
+from orderlens.operators.ranking import running_sums, with_neighbour, with_range_blocks
+from orderlens.operators.skew import restrict, spread_join
 from orderlens.plans.fact import order_fact
 from orderlens.plans.orders import ORDER_COLUMNS
 from orderlens.sources.tables import Tables, replacing
+from orderlens.storage.scratch import checkpoint
 
-# The sources that grow with the orders, and the column by which an order finds its rows in each.
+# The sources that grow with the orders, under the column by which an order finds its rows there.
 _PER_ORDER_SOURCES = {
-    "order_items": "order_id",
-    "order_reviews": "order_id",
-    "order_payments": "order_id",
-    "market_customers": "customer_id",
+    "order_id": ("order_items", "order_reviews", "order_payments"),
+    "customer_id": ("market_customers",),
 }
 
 
-def latest_versions(updates: DataFrame) -> DataFrame:
-    """Each order's newest row in a feed of updates: by `updated_at`, then by `update_id`."""
+def latest_versions(updates: DataFrame, *tie_breakers: str) -> DataFrame:
+    """Each order's newest row in a feed of updates: by `updated_at`, then by `update_id`, then by any others given."""
     version = F.struct(*(name for name in updates.columns if name != "order_id"))
-    newest = F.max_by(version, F.struct("updated_at", "update_id"))
+    newest = F.max_by(version, F.struct("updated_at", "update_id", *tie_breakers))
     return updates.groupBy("order_id").agg(newest.alias("version")).select("order_id", "version.*")
 
 
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every updated order, and the exported rows of all others."""
     versions = latest_versions(updates).select(*ORDER_COLUMNS)
-    return salted_join(orders, versions, "order_id", "left_anti").unionByName(versions)
+    return spread_join(orders, versions.select("order_id"), "order_id", "left_anti").unionByName(versions)
 
 
 def fact_of_few(tables: Tables, orders: DataFrame) -> DataFrame:
     """The fact rows of some stored orders. The large sources are cut down to those before they are reduced."""
-    keys = orders.select("order_id", "customer_id").distinct()
-    relevant = {
-        name: salted_join(tables[name], keys.select(key), key, "left_semi") for name, key in _PER_ORDER_SOURCES.items()
-    }
+    relevant = {}
+    for key, names in _PER_ORDER_SOURCES.items():
+        relevant.update(zip(names, restrict([tables[name] for name in names], orders.select(key).distinct())))
     return order_fact(replacing(tables, market_orders=orders, **relevant))
 
 
+def version_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state that an order has been in, numbered from 1, with the period from `valid_from` up to `valid_to`.
+
+    The exported row holds from the beginning and the last state has no end; both are null. Of the updates of one
+    moment only the last counts, and one that changes nothing starts no new state. The rows are sorted in blocks of
+    equal size, so an order with very many versions spans several tasks.
+    """
+    state = F.struct(*ORDER_COLUMNS)
+    moments = stack([orders, updates]).groupBy("order_id", F.col("updated_at").alias("valid_from"))
+    in_order = ("order_id", "valid_from")
+    versions = with_range_blocks(moments.agg(F.max_by(state, F.struct("update_id")).alias("state")), "block", *in_order)
+    compared = with_neighbour(versions, "before", F.col("state"), in_order, "block", step=-1)
+    changes = checkpoint(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
+
+    bounded = with_neighbour(changes, "after", F.struct(*in_order), in_order, "block", step=1)
+    numbered = running_sums(bounded.withColumn("one", F.lit(1)), ["one"], ["valid_from"], "block", ["order_id"])
+    valid_to = F.when(F.col("after.order_id") == F.col("order_id"), F.col("after.valid_from"))
+    return numbered.select(
+        "order_id",
+        F.col("one_through").cast("int").alias("version_no"),
+        "valid_from",
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+        *(f"state.{name}" for name in ORDER_COLUMNS if name != "order_id"),
+    )
+
+
 def order_status_transitions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """How many orders the updates move from each exported status to each newest one, to review before a merge.
 

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Splits the partition of a hot key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Copies compress far better than other rows, so a partition of twice the usual size may hold many times the rows.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A join hashes instead of sorting wherever every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.sources.schemas import TABLE_SCHEMAS, Schema
+from orderlens.sources.schemas import TABLE_SCHEMAS, Schema, ddl
 from orderlens.sql_equivalents import with_shared_steps
 
 ARROW_TYPES = {
@@ -41,7 +41,8 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[object]]) -
 def marketplace(spark: SparkSession, **rows: Rows) -> dict[str, DataFrame]:
     """All tables, holding the given rows or none."""
     return {
-        name: spark.createDataFrame(arrow_table(schema, rows.get(name, []))) for name, schema in TABLE_SCHEMAS.items()
+        name: spark.createDataFrame(arrow_table(schema, rows.get(name, [])), ddl(schema))
+        for name, schema in TABLE_SCHEMAS.items()
     }
 
 
@@ -56,9 +57,8 @@ def write_marketplace(folder: Path, **rows: Rows) -> str:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, over views of the folder's tables."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

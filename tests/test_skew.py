@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.operators import skew
 from orderlens.operators.joins import lookup, stack
-from orderlens.operators.skew import hot_keys, repeat_rows, salted_join
+from orderlens.operators.skew import restrict, spread_join
 from orderlens.plans.fact import order_fact, sold_lines, stage_row_counts, with_product
 from orderlens.sources.fact_store import write_fact
+from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import ParquetTables
 from orderlens.sql_equivalents import sql_equivalent
 from tests.support import assert_matches_sql, assert_rows, frame, marketplace, rows_of
@@ -25,6 +27,7 @@ def as_if_huge(configure):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         }
@@ -57,12 +60,6 @@ def largest_share(rows, part=None):
     return max(sizes) / sum(sizes)
 
 
-def test_only_a_key_with_very_many_rows_is_hot(tables):
-    assert hot_keys(tables["market_orders"], "order_id") == ["o000"]
-    assert hot_keys(tables["market_orders"].where("order_id != 'o000'"), "order_id") == []
-    assert hot_keys(tables["market_orders"].where("order_id = 'nobody'"), "order_id") == []
-
-
 def test_the_copies_of_an_order_are_all_kept_and_spread_over_the_tasks(tables, copies_dir):
     fact = order_fact(tables)
     counted = f"SELECT *, count(*) AS count FROM ({sql_equivalent('order_fact')}) GROUP BY ALL"
@@ -92,15 +89,40 @@ def test_the_orders_of_a_hot_or_missing_customer_are_spread_over_the_tasks(spark
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("partner", ["o000", "o001"])
-def test_a_salted_join_equals_a_plain_one(spark, tables, how, partner):
+def test_a_spread_join_equals_a_plain_one(spark, tables, how, partner):
     items, other = tables["order_items"], frame(spark, "order_id string, n int", [(partner, 1), (partner, 2)])
-    salted, plain = salted_join(items, other, "order_id", how), items.join(other, "order_id", how)
-    assert_rows(salted.groupBy(salted.columns).count(), rows_of(plain.groupBy(plain.columns).count()))
-
-
-def test_rows_are_repeated_exactly_at_the_edges_of_a_piece(spark):
-    counts = [(f"key{count}", count) for count in (1, 2, 1023, 1024, 1025, 2048, 3_000_001)]
-    assert_rows(repeat_rows(frame(spark, "key string, n bigint", counts), "n", "key").groupBy("key").count(), counts)
+    spread, plain = spread_join(items, other, "order_id", how), items.join(other, "order_id", how)
+    assert_rows(spread.groupBy(spread.columns).count(), rows_of(plain.groupBy(plain.columns).count()))
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(3, True), (2, False)])
+def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    (kept,) = restrict([spark.range(10)], spark.range(8, 11))
+    assert_rows(kept, [(8,), (9,)])
+    assert ("Broadcast" in kept._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
+def hot_marketplace(spark, hot):
+    """Made-up sales of one line each, a third of which have the `hot` product, seller, customer and zip prefix."""
+    numbers = spark.range(0, 90_000, numPartitions=16)
+    own_id = F.md5(F.col("id").cast("string"))
+    key, members = F.when(F.col("id") % 3 == 0, F.lit(hot)).otherwise(own_id), numbers.where("id % 3 > 0 or id = 0")
+    rows = {
+        "market_orders": numbers.select(own_id, key).toDF("order_id", "customer_id"),
+        "order_items": numbers.select(own_id, key, key).toDF("order_id", "product_id", "seller_id"),
+        "products": members.select(key, F.lit("tea")).toDF("product_id", "product_category_name"),
+        "sellers": members.select(key, key).toDF("seller_id", "seller_zip_code_prefix"),
+        "market_customers": members.select(key, key).toDF("customer_id", "customer_zip_code_prefix"),
+    }
+    tables = marketplace(spark, category_translation=[{"product_category_name": "tea"}])
+    return tables | {name: stack([tables[name], table]) for name, table in rows.items()}
+
+
+@pytest.mark.parametrize("hot", ["hot", None])
+@pytest.mark.parametrize("column", ["product_weight_g", CATEGORY, "seller_state", "customer_zip_code_prefix"])
+def test_no_task_gets_a_tenth_of_the_rows_when_a_third_share_a_key_and_nothing_else_is_read(spark, column, hot):
+    assert largest_share(order_fact(hot_marketplace(spark, hot), [column])) <= 0.1
 
 
 def keys_of_split_joins(result):
