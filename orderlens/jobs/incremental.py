@@ -1,60 +1,138 @@
-"""Keeping the stored order fact current without rebuilding it."""
+"""Keeping the stored order fact current without rebuilding it.
+
+Beside its rows, the fact keeps a ledger per source of what has been merged into it: the newest version of each
+updated order, and the reviews, payments and corrected lines that came after the load. Every change works from the
+loaded tables plus those ledgers, and publishes its rows and its ledger together. So changes may follow each other in
+any order, and one that is stopped takes full effect or none.
+"""
 
 import re
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.skew import salted_join
+from orderlens.operators.grouping import constants
+from orderlens.operators.joins import stack
+from orderlens.operators.skew import restrict, spread_join
 from orderlens.plans.orders import ORDER_COLUMNS, sales, with_measures
 from orderlens.plans.updates import current_orders, fact_of_few, latest_versions
-from orderlens.sources.fact_store import PARTITION, UNKNOWN_MONTH, open_for_change, replace_months, stored_month
-from orderlens.sources.tables import Tables
-from orderlens.storage.files import exists
+from orderlens.sources.fact_store import (
+    PARTITION,
+    UNKNOWN_MONTH,
+    open_for_change,
+    publish,
+    read_fact,
+    read_ledger,
+    stored_month,
+)
+from orderlens.sources.schemas import FACT_COLUMNS, TABLE_SCHEMAS
+from orderlens.sources.tables import Tables, replacing
 from orderlens.storage.scratch import Workspace
 
+# The sources of which rows can arrive late. Reviews and payments add to an order's; lines replace them all.
+LATE_SOURCES = ("order_reviews", "order_payments", "order_items")
+
 _MONTH = re.compile(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNKNOWN_MONTH}")
 
-# Where the fact keeps the versions merged so far. Spark's readers pass over a name with an underscore.
-_MERGED_VERSIONS = "_merged/versions"
-_VERSION = ("updated_at", "update_id")
+# A row of a source's ledger says which merge brought it. One more ledger lists the merges themselves.
+_VERSIONS, _MERGES = "order_updates", "merges"
+_LEDGER_SCHEMAS = {
+    **{name: {**TABLE_SCHEMAS[name], "merge_no": "int"} for name in (_VERSIONS, *LATE_SOURCES)},
+    _MERGES: {"merge_no": "int", "delivery": "string"},
+}
+
+
+def _ledger(spark: SparkSession, fact_dir: str, name: str) -> DataFrame:
+    return read_ledger(spark, fact_dir, name, _LEDGER_SCHEMAS[name])
+
+
+def _as_received(tables: Tables, fact_dir: str) -> Tables:
+    """The loaded tables with the late rows that have been merged."""
+    spark = tables["market_orders"].sparkSession
+    late = {name: _ledger(spark, fact_dir, name).drop("merge_no") for name in LATE_SOURCES}
+    corrected = late["order_items"].select("order_id").distinct()
+    standing = replacing(tables, order_items=spread_join(tables["order_items"], corrected, "order_id", "left_anti"))
+    return replacing(tables, **{name: standing[name].unionByName(rows) for name, rows in late.items()})
 
 
-def _not_outdated(versions: DataFrame, versions_dir: str) -> DataFrame:
-    """The versions that are at least as new as any merged before."""
-    spark = versions.sparkSession
-    if not exists(spark, versions_dir):
-        return versions
-    merged = spark.read.schema(versions.select("order_id", *_VERSION).schema).parquet(versions_dir)
-    merged = merged.select(F.col("order_id").alias("merged_id"), F.struct(*_VERSION).alias("merged_version"))
-    is_newer = (F.col("merged_id") == F.col("order_id")) & (F.col("merged_version") > F.struct(*_VERSION))
-    return versions.join(merged, is_newer, "left_anti")
+def _newest_versions(updates: DataFrame, fact_dir: str) -> DataFrame:
+    """Each order's newest version, from the ledger or the updates. `merge_no` is null unless a merge applied it."""
+    known = _ledger(updates.sparkSession, fact_dir, _VERSIONS)
+    return latest_versions(stack([known, updates.select(*TABLE_SCHEMAS[_VERSIONS])]), "merge_no")
+
+
+def _next_merge(spark: SparkSession, fact_dir: str, delivery: str) -> tuple[int, DataFrame]:
+    """The number of a new merge, and the ledger of merges with it."""
+    merges = _ledger(spark, fact_dir, _MERGES)
+    number = merges.count() + 1
+    return number, merges.union(constants(spark, F.lit(number), F.lit(delivery)))
+
+
+def _revise(
+    stored: DataFrame, tables: Tables, orders: DataFrame, fact_dir: str, ledgers: Mapping[str, DataFrame]
+) -> list[str]:
+    """Replace all stored rows of some saved orders, and return the months that lose or gain a row."""
+    ids = orders.select("order_id").distinct()
+    (outdated,) = restrict([stored], ids)
+    touched = outdated.select(PARTITION).union(with_measures(sales(orders)).select(stored_month()))
+    months = sorted(month for (month,) in touched.distinct().collect())
+    kept = spread_join(stored.where(F.col(PARTITION).isin(months)), ids, "order_id", "left_anti")
+    publish(kept.drop(PARTITION).unionByName(fact_of_few(tables, orders)), fact_dir, months, ledgers)
+    return months
 
 
 def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str]:
     """Insert, replace and delete stored rows by `order_id`, and return the months that were rewritten.
 
-    An updated order loses all its stored rows and gets one from its newest version, unless that is canceled
-    or unavailable. Only the months that lose or gain a row are rewritten. The fact remembers which versions
-    it has seen, so updates may come in any order over any number of merges, and a stopped merge is
-    completed by running it again.
+    An order's newest update applies if it is newer than all merged before. The order then loses all its stored rows
+    and gets one from that version, unless it is canceled or unavailable. So an older version never revives, changes
+    or removes an order, however the updates are split, ordered or repeated.
     """
     spark = updates.sparkSession
     stored = open_for_change(spark, fact_dir)
-    versions_dir = f"{fact_dir}/{_MERGED_VERSIONS}"
+    merge_no, merges = _next_merge(spark, fact_dir, _VERSIONS)
     with Workspace(spark, "merge") as workspace:
-        winners = workspace.save(_not_outdated(latest_versions(updates), versions_dir), "winners")
-        winners.select("order_id", *_VERSION).write.mode("append").parquet(versions_dir)
-
-        updated_ids = winners.select("order_id")
-        losing = salted_join(stored, updated_ids, "order_id", "left_semi").select(PARTITION)
-        gaining = with_measures(sales(winners)).select(stored_month())
-        months = sorted(month for (month,) in losing.union(gaining).distinct().collect())
-        if months:
-            kept = salted_join(stored.where(F.col(PARTITION).isin(months)), updated_ids, "order_id", "left_anti")
-            fresh = fact_of_few(tables, winners.select(*ORDER_COLUMNS))
-            replace_months(kept.drop(PARTITION).unionByName(fresh), fact_dir, months)
-    return months
+        versions = workspace.save(_newest_versions(updates, fact_dir).fillna(merge_no, "merge_no"), "versions")
+        applied = workspace.save(versions.where(F.col("merge_no") == merge_no).select(*ORDER_COLUMNS), "orders")
+        ledgers = {_VERSIONS: versions, _MERGES: merges}
+        return _revise(stored, _as_received(tables, fact_dir), applied, fact_dir, ledgers)
+
+
+def merge_late_rows(tables: Tables, source: str, rows: DataFrame, fact_dir: str, delivery: str) -> list[str]:
+    """Revise the orders that a delivery of one of the `LATE_SOURCES` names, and return the months rewritten.
+
+    `tables` are those from which the fact was built. Equal payments or lines are real and all count, so a delivery
+    is recognised by its name and not by its rows: merging the same name again changes nothing.
+    """
+    if source not in LATE_SOURCES:
+        raise ValueError(f"Late rows come from {', '.join(LATE_SOURCES)}, not from {source}.")
+    spark, full_name = rows.sparkSession, f"{source}/{delivery}"
+    stored = open_for_change(spark, fact_dir)
+    if not _ledger(spark, fact_dir, _MERGES).where(F.col("delivery") == full_name).isEmpty():
+        return []
+    merge_no, merges = _next_merge(spark, fact_dir, full_name)
+    with Workspace(spark, "late-rows") as workspace:
+        arrived = workspace.save(rows.select(*TABLE_SCHEMAS[source]), "rows")
+        named = workspace.save(arrived.select("order_id").distinct(), "ids")
+
+        def still_valid(earlier: DataFrame) -> DataFrame:
+            return spread_join(earlier, named, "order_id", "left_anti") if source == "order_items" else earlier
+
+        received = _as_received(tables, fact_dir)
+        revised = replacing(received, **{source: still_valid(received[source]).unionByName(arrived)})
+        ledger = stack([still_valid(_ledger(spark, fact_dir, source)), arrived]).fillna(merge_no, "merge_no")
+        exported, versions = restrict([tables["market_orders"], _ledger(spark, fact_dir, _VERSIONS)], named)
+        orders = workspace.save(current_orders(exported, versions), "orders")
+        return _revise(stored, revised, orders, fact_dir, {source: ledger, _MERGES: merges})
+
+
+def fact_with_origins(spark: SparkSession, fact_dir: str) -> DataFrame:
+    """The stored fact with each order's merged `update_id` and the last `merge_no` that brought it anything."""
+    fact, ledgers = read_fact(spark, fact_dir), (_ledger(spark, fact_dir, name) for name in (_VERSIONS, *LATE_SOURCES))
+    merged = stack(ledgers).dropna(subset="merge_no")
+    origins = merged.groupBy("order_id").agg(*(F.max(name).alias(name) for name in ("update_id", "merge_no")))
+    return spread_join(fact.select(*FACT_COLUMNS), origins, "order_id")
 
 
 def valid_month(month: str) -> str:
@@ -67,12 +145,18 @@ def valid_month(month: str) -> str:
 def reload_month(tables: Tables, updates: DataFrame, fact_dir: str, month: str) -> None:
     """Replace one stored month (yyyy-MM) with the current version of every order bought in it.
 
-    The files of all other months stay as they are, even where they hold an order that was updated.
+    What earlier merges brought counts along with the updates. The files of all other months stay as they are, even
+    where they hold an order that was updated, so a later merge of the same updates still applies them.
     """
     valid_month(month)
     spark = updates.sparkSession
     open_for_change(spark, fact_dir)
-    orders = with_measures(current_orders(tables["market_orders"], updates))
+
+    def bought_then(orders: DataFrame) -> DataFrame:
+        return with_measures(orders).where(stored_month() == month).select(*orders.columns)
+
     with Workspace(spark, "reload") as workspace:
-        bought = workspace.save(orders.where(stored_month() == month).select(*ORDER_COLUMNS), "orders")
-        replace_months(fact_of_few(tables, bought), fact_dir, [month])
+        versions = workspace.save(_newest_versions(updates, fact_dir), "versions")
+        orders = workspace.save(bought_then(current_orders(tables["market_orders"], versions)), "orders")
+        remembered = {_VERSIONS: _newest_versions(bought_then(versions), fact_dir)}
+        publish(fact_of_few(_as_received(tables, fact_dir), orders), fact_dir, [month], remembered)

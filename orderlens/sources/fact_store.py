@@ -4,18 +4,19 @@ One job at a time may write to it.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import SourceError, reading
 from orderlens.functions.times import month_index, month_label
+from orderlens.operators.grouping import constants
 from orderlens.operators.skew import shuffle_partitions
 from orderlens.sources.csv_files import read_csv
-from orderlens.sources.schemas import FACT_SCHEMA, ddl
-from orderlens.storage.files import SUCCESS_MARKER, check_replaceable, list_names, read_record, write_record
-from orderlens.storage.scratch import Workspace
+from orderlens.sources.schemas import FACT_SCHEMA, Schema, ddl
+from orderlens.storage.files import SUCCESS_MARKER, check_replaceable, exists, list_names, read_record, write_record
+from orderlens.storage.scratch import Workspace, save_table
 
 PARTITION = "purchase_month"
 UNKNOWN_MONTH = "unknown"
@@ -23,6 +24,9 @@ UNKNOWN_MONTH = "unknown"
 _PENDING_RECORD = "_pending.json"
 _PARTITIONS_PER_SALT = 8
 
+# The folder of the tables that record what was merged. Spark's readers pass over a name with an underscore.
+_LEDGERS = "_merged"
+
 
 def stored_month() -> Column:
     """The partition of a fact row: its purchase month as yyyy-MM, or `UNKNOWN_MONTH`."""
@@ -55,14 +59,16 @@ def _data_entries(spark: SparkSession, fact_dir: str) -> list[str]:
     data = [name for name in names if not name.startswith(("_", "."))]
     if not data and SUCCESS_MARKER not in names:
         raise SourceError(f"There is no order fact at {fact_dir}. Build it first.")
+    if SUCCESS_MARKER not in names and any(name.startswith(("part-", f"{PARTITION}=")) for name in data):
+        raise SourceError(f"The order fact at {fact_dir} was not written to its end. Build it again.")
     return data
 
 
 def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
     """The fact as stored here or exported as CSV, with whichever columns it has."""
-    data = _data_entries(spark, fact_dir)
     if read_record(spark, f"{fact_dir}/{_PENDING_RECORD}"):
         raise SourceError(f"A change to the order fact at {fact_dir} is unfinished. Run that job again.")
+    data = _data_entries(spark, fact_dir)
     if not data:
         return _read_months(spark, fact_dir).drop(PARTITION)
     with reading(fact_dir):
@@ -71,8 +77,16 @@ def read_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
         return spark.read.parquet(fact_dir).drop(PARTITION)
 
 
+def read_ledger(spark: SparkSession, fact_dir: str, name: str, schema: Schema) -> DataFrame:
+    """A table that `publish` keeps beside the fact; without rows if there is none yet."""
+    folder = f"{fact_dir}/{_LEDGERS}/{name}"
+    if not exists(spark, folder):
+        return constants(spark, *(F.lit(None).cast(kind).alias(column) for column, kind in schema.items())).limit(0)
+    return spark.read.schema(ddl(schema)).parquet(folder)
+
+
 def _finish_pending_change(spark: SparkSession, fact_dir: str) -> None:
-    """Copy staged months into the table if a change is pending. Doing it twice does no harm."""
+    """Copy the staged months and ledgers into the table if a change is pending. Doing it twice does no harm."""
     pending = read_record(spark, f"{fact_dir}/{_PENDING_RECORD}")
     if not pending:
         return
@@ -81,6 +95,8 @@ def _finish_pending_change(spark: SparkSession, fact_dir: str) -> None:
     emptied = {f"{PARTITION}={month}" for month in pending["months"]} - set(list_names(spark, pending["staged"]))
     for partition in sorted(emptied):
         staged.drop(PARTITION).limit(0).write.mode("overwrite").parquet(f"{fact_dir}/{partition}")
+    for name in list_names(spark, f"{pending['staged']}/{_LEDGERS}"):
+        save_table(spark.read.parquet(f"{pending['staged']}/{_LEDGERS}/{name}"), f"{fact_dir}/{_LEDGERS}/{name}")
     write_record(spark, f"{fact_dir}/{_PENDING_RECORD}", None)
 
 
@@ -92,16 +108,18 @@ def open_for_change(spark: SparkSession, fact_dir: str) -> DataFrame:
     return _read_months(spark, fact_dir)
 
 
-def replace_months(rows: DataFrame, fact_dir: str, months: Collection[str]) -> None:
-    """Make the rows the whole content of these months, and leave the files of all other months alone.
+def publish(rows: DataFrame, fact_dir: str, months: Collection[str], ledgers: Mapping[str, DataFrame]) -> None:
+    """Make the rows the whole content of these months and replace these ledgers. Other months keep their files.
 
-    The rows may derive from the table itself. They are staged in full and the change is recorded before
+    Rows and ledgers may derive from the stored ones. All are staged in full and the change is recorded before
     the table is touched, so a stopped job has either changed nothing or is completed by the next
     `open_for_change`.
     """
     spark = rows.sparkSession
     staging = Workspace(spark, "fact-change")
     _by_month(rows).parquet(staging.path)
+    for name, ledger in ledgers.items():
+        staging.save(ledger.hint("rebalance"), f"{_LEDGERS}/{name}")
     write_record(spark, f"{fact_dir}/{_PENDING_RECORD}", {"staged": staging.path, "months": sorted(months)})
     _finish_pending_change(spark, fact_dir)
     staging.discard()

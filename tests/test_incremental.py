@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from orderlens.errors import SourceError
-from orderlens.jobs.incremental import merge_updates, reload_month
+from orderlens.jobs.incremental import fact_with_origins, merge_late_rows, merge_updates, reload_month
 from orderlens.plans.fact import order_fact
 from orderlens.sources import fact_store
 from orderlens.sources.fact_store import read_fact, write_fact
@@ -72,6 +72,10 @@ def stored(spark, fact):
     return read_fact(spark, str(fact)).select("order_id", "Purchase_Month_Num", "order_status", "Total_Revenue")
 
 
+def feed(spark, rows, table="order_updates"):
+    return spark.createDataFrame(arrow_table(TABLE_SCHEMAS[table], rows))
+
+
 def files_of(fact, month):
     return {file: file.stat().st_mtime_ns for file in fact.glob(f"purchase_month={month}/*")}
 
@@ -90,8 +94,7 @@ def test_a_merge_inserts_replaces_moves_and_deletes_and_can_be_repeated(spark, t
 def test_an_older_version_in_a_later_merge_changes_nothing(spark, tables, fact):
     merge_updates(tables, tables["order_updates"], str(fact))
     stragglers = [update(20, 4, "canceled", 2, "shipped"), update(0, 5, "advanced", 3, "created")]
-    late_feed = spark.createDataFrame(arrow_table(TABLE_SCHEMAS["order_updates"], stragglers))
-    assert merge_updates(tables, late_feed, str(fact)) == []
+    assert merge_updates(tables, feed(spark, stragglers), str(fact)) == []
     assert_rows(stored(spark, fact), MERGED)
 
 
@@ -119,6 +122,54 @@ def test_a_stopped_merge_is_completed_by_running_it_again(spark, tables, fact, t
     assert_rows(stored(spark, fact), MERGED)
 
 
+@pytest.mark.parametrize(("recorded", "status", "origin"), [(False, "invoiced", (3, 1)), (True, "delivered", (5, 1))])
+def test_a_stopped_merge_counts_fully_or_not_at_all_for_the_next_feed(spark, tables, fact, recorded, status, origin):
+    write_record = fact_store.write_record
+
+    def stop(*arguments):
+        if recorded:
+            write_record(*arguments)
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fact_store, "write_record", stop)
+        merge_updates(tables, feed(spark, [update(5, 5, "advanced", 3, "delivered")]), str(fact))
+    merge_updates(tables, feed(spark, [update(3, 3, "advanced", 3, "invoiced")]), str(fact))
+    advanced = fact_with_origins(spark, str(fact)).where("order_id = 'advanced'")
+    assert_rows(advanced.select("order_status", "update_id", "merge_no"), [(status, *origin)])
+
+
+def test_a_reload_keeps_what_earlier_merges_brought(spark, tables, fact):
+    merge_updates(tables, tables["order_updates"], str(fact))
+    reload_month(tables, feed(spark, [update(30, 9, "another", 2)]), str(fact), "2018-02")
+    assert_rows(stored(spark, fact), [*MERGED, ("another", 2, "shipped", None)])
+
+
+def test_late_rows_count_once_per_delivery_and_outlast_later_changes(spark, tables, fact):
+    def deliver(source, name, *rows):
+        return merge_late_rows(tables, source, feed(spark, rows, source), str(fact), name)
+
+    payment = {"order_id": "advanced", "payment_value": 2.5}
+    assert deliver("order_payments", "monday", payment, payment, {"order_id": "unknown"}) == ["2018-03"]
+    assert deliver("order_payments", "monday", payment, payment) == []
+    deliver("order_payments", "tuesday", payment)
+    assert_rows(read_fact(spark, str(fact)).select("payment_value").dropna(), [(7.5,), (7.5,)])
+
+    deliver("order_items", "monday", {"order_id": "new", "price": 3.0, "freight_value": 1.0})
+    merge_updates(tables, tables["order_updates"], str(fact))
+    revised = fact_with_origins(spark, str(fact)).where("order_id in ('advanced', 'new', 'unknown')")
+    expected = [("advanced", 7.5, None, 4), ("new", None, 4.0, 4)]
+    assert_rows(revised.select("order_id", "payment_value", "Total_Revenue", "merge_no"), expected)
+
+
+def test_a_half_written_fact_is_neither_read_nor_changed(spark, tables, fact):
+    (fact / "_SUCCESS").unlink()
+    with pytest.raises(SourceError, match="not written to its end"):
+        read_fact(spark, str(fact))
+    with pytest.raises(SourceError, match="not written to its end"):
+        merge_updates(tables, tables["order_updates"], str(fact))
+
+
 def test_a_reload_replaces_one_month_and_leaves_the_files_of_the_others(spark, tables, fact):
     others = {month: files_of(fact, month) for month in ("2018-01", "2018-02", "unknown")}
     as_exported = [*MERGED[:2], ("canceled", 2, "shipped", None), ("dated", None, "shipped", None)]
