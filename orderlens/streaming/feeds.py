@@ -11,9 +11,6 @@ from orderlens.storage.files import is_file
 # Bounds the work that a failure can undo, also when a long backlog is caught up.
 MAX_FILES_PER_BATCH = 1000
 
-# Over how many tasks the copies of one row are spread while they are thinned out.
-COPY_SPREAD = 64
-
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files arriving in a folder, or a single file, as a stream with the table's declared schema."""
@@ -25,13 +22,13 @@ def read_feed(spark: SparkSession, path: str, table: str, max_files_per_batch: i
     return reader.parquet(path)
 
 
-def thin_out_copies(feed: DataFrame, keys: Sequence[str], spread: int = COPY_SPREAD) -> DataFrame:
-    """At least one and at most `spread` rows per key, over the whole life of the stream.
+def thin_out_copies(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least one row per key, and at most one for each task that reads the feed, over the whole life of the stream.
 
     A streaming `dropDuplicates` combines nothing before its shuffle, so a row that is resent without end
     would swamp one task. Salting by the input partition, which a retry repeats, divides those copies.
     """
-    salted = feed.withColumn("_salt", F.spark_partition_id() % spread)
+    salted = feed.withColumn("_salt", F.spark_partition_id())
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt")
 
 

@@ -110,6 +110,7 @@ class MergedTable(LiveTable):
 
     `prepare` turns a batch of the feed into rows of the table, and `merge` reduces such rows to one per key,
     for instance by adding them up or keeping the newest. `merge` must not care how its input was grouped.
+    `present` gives readers their view of the merged rows.
 
     A batch writes only its own merged changes, so its cost follows the batch and not the table. Every
     `snapshot_every` batches it writes the whole table instead, and a reader merges the last snapshot with
@@ -119,14 +120,15 @@ class MergedTable(LiveTable):
 
     merge: Callable[[DataFrame], DataFrame]
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
         parts = self._current_parts()
         if not parts:
-            return self.merge(self.prepare(_no_rows_like(self.feed)))
+            return self.present(self.merge(self.prepare(_no_rows_like(self.feed))))
         rows = self.feed.sparkSession.read.parquet(*parts)
-        return rows if len(parts) == 1 else self.merge(rows)
+        return self.present(rows if len(parts) == 1 else self.merge(rows))
 
     def _writer(self) -> DataStreamWriter:
         return self.feed.writeStream.foreachBatch(self._write_batch)

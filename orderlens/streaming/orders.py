@@ -1,22 +1,24 @@
 """Live tables of the order, update and line feeds."""
 
-from functools import cache
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import named
 from orderlens.functions.exact import money
-from orderlens.functions.measures import total, total_money
+from orderlens.functions.measures import total
 from orderlens.functions.rules import SLOW_SHIP_DAYS, is_removed, line_revenue_cents
 from orderlens.functions.times import month_label
-from orderlens.operators.skew import salted_join
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, distinct_order_fact, purchase_month, with_product
+from orderlens.operators.grouping import known
+from orderlens.operators.joins import stack
+from orderlens.operators.skew import restrict, spread_join
+from orderlens.plans.fact import purchase_month, with_product
 from orderlens.plans.orders import order_kpis, with_measures
 from orderlens.plans.updates import latest_versions
 from orderlens.sources.schemas import CATEGORY
-from orderlens.sources.tables import Tables
-from orderlens.storage.scratch import measured
+from orderlens.sources.tables import Tables, replacing
+from orderlens.storage.scratch import checkpoint
 from orderlens.streaming.feeds import first_arrivals
 from orderlens.streaming.live_tables import AppendedTable, MergedTable
 
@@ -57,29 +59,47 @@ def daily_order_health(orders: DataFrame, folder: str) -> MergedTable:
     return MergedTable(orders, folder, merge=_add_up_days, prepare=_health_flags, snapshot_every=1)
 
 
-def category_revenue(items: DataFrame, tables: Tables, folder: str) -> MergedTable:
-    """Lines and revenue per purchase month and category, with orders and products looked up in `tables`.
+def _add_up_lines(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("n_lines").alias("n_lines"), F.sum("cents").alias("cents"))
 
-    The orders are reduced to their months once per run, not once per batch. The lookups are a batch job on
-    each batch of lines, since the join of a stream could not split a hot order.
-    """
 
-    @cache
-    def order_months() -> DataFrame:
-        orders = distinct_order_fact(tables, ["order_id", *PURCHASE_MONTH_COLUMNS])
-        return measured(orders.select("order_id", purchase_month().alias("month")))
-
-    def credit(batch: DataFrame) -> DataFrame:
-        lines = salted_join(batch, order_months(), "order_id", "inner")
-        products = lines.groupBy("month", "product_id").agg(
-            F.count("*").alias("n_lines"), money(F.sum(line_revenue_cents())).alias("revenue")
-        )
-        credited = with_product(tables, products).withColumn("Period", month_label("month"))
-        return credited.select("Period", CATEGORY, "n_lines", "revenue").dropna(subset=["Period", CATEGORY])
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("Period", CATEGORY).agg(
-            F.sum("n_lines").alias("n_lines"), total_money("revenue").alias("revenue")
-        )
-
-    return MergedTable(items, folder, merge=add_up, prepare=credit, snapshot_every=1)
+def _as_waiting(items: DataFrame) -> DataFrame:
+    lines = items.withColumns({"n_lines": F.lit(1), "cents": line_revenue_cents()})
+    waiting = _add_up_lines(known(lines, "order_id", "product_id"), "order_id", "product_id")
+    return waiting.withColumns(dict.fromkeys(("Period", CATEGORY), F.lit(None).cast("string")))
+
+
+def _credit_waiting(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Move the waiting lines whose order and product are known into the totals, or drop them if they are no sale."""
+    waiting = checkpoint(_add_up_lines(known(rows, "order_id"), "order_id", "product_id"))
+    (orders,) = restrict([tables["market_orders"]], waiting.select("order_id").distinct())
+    (products,) = restrict([tables["products"]], waiting.select("product_id").distinct())
+    sale_month = F.when(~is_removed("order_status"), purchase_month())
+    months = with_measures(orders).groupBy("order_id").agg(F.max(sale_month).alias("month"), F.lit(True).alias("found"))
+    looked_up = checkpoint(with_product(replacing(tables, products=products), spread_join(waiting, months, "order_id")))
+
+    is_sale = F.col("month").isNotNull()
+    still_waiting = looked_up.where(F.col("found").isNull() | (is_sale & F.col(CATEGORY).isNull()))
+    credited = known(looked_up.withColumn("Period", month_label("month")), "Period", CATEGORY)
+    totals = _add_up_lines(stack([known(rows, "Period"), credited]), "Period", CATEGORY)
+    return stack([totals, still_waiting.select(*waiting.columns)])
+
+
+def _revenue_totals(rows: DataFrame) -> DataFrame:
+    return known(rows, "Period").select("Period", CATEGORY, "n_lines", money("cents").alias("revenue"))
+
+
+def category_revenue(items: DataFrame, open_tables: Callable[[], Tables], folder: str) -> MergedTable:
+    """Lines and revenue per purchase month and category, with orders and products looked up in `open_tables()`.
+
+    The tables are opened again for each batch and cut down to its ids before anything is shuffled. A line whose order
+    or product is not there yet waits in the table, unseen by its readers, and is tried again with every later batch.
+    """
+    return MergedTable(
+        items,
+        folder,
+        merge=lambda rows: _credit_waiting(rows, open_tables()),
+        prepare=_as_waiting,
+        present=_revenue_totals,
+        snapshot_every=1,
+    )

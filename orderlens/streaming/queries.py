@@ -4,6 +4,8 @@ A table's files are read as the feed. The live table is kept in a new folder und
 and returned once it has caught up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.tables import ParquetTables, parquet_path
@@ -42,8 +44,8 @@ def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and revenue per purchase month and category."""
-    feed, tables = _feed(spark, data_dir, "order_items"), ParquetTables(spark, data_dir)
-    return orders.category_revenue(feed, tables, new_folder(spark, "category-revenue")).catch_up()
+    feed, open_tables = _feed(spark, data_dir, "order_items"), partial(ParquetTables, spark, data_dir)
+    return orders.category_revenue(feed, open_tables, new_folder(spark, "category-revenue")).catch_up()
 
 
 def stream_satisfaction_mix(spark: SparkSession, data_dir: str) -> DataFrame:

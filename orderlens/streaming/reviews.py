@@ -12,8 +12,8 @@ from orderlens.streaming.live_tables import AppendedTable, MergedTable
 # A review counts as an answer to a purchase for this many days.
 COMPLAINT_DAYS = 60
 
-# Over how many tasks the complaints about one order are spread.
-COMPLAINT_LANES = 8
+# More than any stream has state partitions. Saved state depends on the number, so it never changes.
+_LANES = 2**16
 
 
 def _dated_scores(reviews: DataFrame) -> DataFrame:
@@ -39,25 +39,26 @@ def satisfaction_mix(latest: DataFrame) -> DataFrame:
 
 
 def late_order_complaints(
-    orders: DataFrame, reviews: DataFrame, folder: str, within_days: int = COMPLAINT_DAYS, lanes: int = COMPLAINT_LANES
+    orders: DataFrame, reviews: DataFrame, folder: str, within_days: int = COMPLAINT_DAYS
 ) -> AppendedTable:
     """One alert for each negative review of a late order that was written soon enough after the purchase.
 
-    Either side may come first, and arbitrarily late, so the join has no watermark. Its state stays small
-    because only late orders and negative reviews enter it, narrowed and rid of their copies. Each
-    review waits in one of several `lanes` and each order in all of them, which divides a much-reviewed order.
-    Their number must stay the same for the life of the table.
+    Either side may come first, and arbitrarily late, so the joins have no watermark. Their state stays small
+    because only late orders and negative reviews enter it, narrowed and rid of their copies.
+
+    Each review waits in one of many lanes, and an order is sent to just those lanes in which one of its reviews
+    waits. So the reviews of one order spread over all state partitions of any cluster, and other orders pay nothing.
     """
     late = with_measures(sales(orders)).where(F.col("Is_Late") == 1)
     late = first_arrivals(late.select("order_id", "purchased_at", "Days_Early_Or_Late"), ["order_id"])
-    late = late.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
     created_at = parse_time("review_creation_date").alias("created_at")
     complaints = reviews.where(is_negative("review_score")).select("order_id", "review_id", created_at).dropna()
-    complaints = thin_out_copies(complaints, complaints.columns)
-    complaints = complaints.withColumn("lane", F.pmod(F.hash("review_id", "created_at"), F.lit(lanes)))
+    complaints = complaints.withColumn("lane", F.pmod(F.hash("review_id", "created_at"), F.lit(_LANES)))
+    used_lanes = first_arrivals(complaints.select("order_id", "lane"), ["order_id", "lane"])
+    waiting = thin_out_copies(complaints, complaints.columns)
 
     in_time = elapsed_seconds("purchased_at", "created_at").between(0, within_days * SECONDS_PER_DAY)
-    matches = late.join(complaints, ["order_id", "lane"]).where(in_time)
+    matches = late.join(used_lanes, "order_id").join(waiting, ["order_id", "lane"]).where(in_time)
     alerts = matches.select("order_id", "review_id", "Days_Early_Or_Late").dropDuplicates(["order_id", "review_id"])
     return AppendedTable(alerts, folder)

@@ -13,7 +13,7 @@ from orderlens.sql_equivalents import sql_equivalent
 from orderlens.streaming import orders, reviews
 from orderlens.streaming.feeds import read_feed
 from tests.awkward import awkward_marketplace
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_rows, marketplace, rows_of
 
 ROWS = awkward_marketplace()
 
@@ -54,7 +54,7 @@ def test_batches_restarts_and_a_repeated_batch_do_not_change_the_result(spark, a
     configure({"spark.sql.shuffle.partitions": "2"})
     build, feeds = STREAMS[name]
     inboxes = [Inbox(spark, tmp_path, table) for table in feeds]
-    static = [ParquetTables(spark, awkward_dir)] if build is orders.category_revenue else []
+    static = [lambda: ParquetTables(spark, awkward_dir)] if build is orders.category_revenue else []
     live = build(*(inbox.feed for inbox in inboxes), *static, str(tmp_path / "live"))
     assert live.read().count() == 0
 
@@ -91,6 +91,23 @@ def test_a_merged_table_reads_from_its_last_snapshot_and_ignores_a_half_written_
     assert_matches_sql(live.read(), sql_equivalent("stream_order_state"), awkward_dir)
 
 
+def test_lines_wait_for_an_order_or_a_product_that_comes_later(spark, tmp_path):
+    bought = {"order_purchase_timestamp": "2018-01-05 00:00:00"}
+    rows = {"market_orders": [{"order_id": "old", **bought}], "products": [{"product_id": "old"}]}
+    inbox = Inbox(spark, tmp_path, "order_items")
+    live = orders.category_revenue(inbox.feed, lambda: marketplace(spark, **rows), str(tmp_path / "live"))
+
+    def line(order_id, product_id, price):
+        return {"order_id": order_id, "product_id": product_id, "price": price, "freight_value": 0.0}
+
+    inbox.deliver([line("old", "old", 1), line("new", "old", 2), line("old", "new", 4), line("void", "old", 99)])
+    assert_rows(live.catch_up(), [("2018-01", "uncategorized", 1, 1.0)])
+    rows["market_orders"] += [{"order_id": "new", **bought}, {"order_id": "void", "order_status": "canceled", **bought}]
+    rows["products"] += [{"product_id": "new"}]
+    inbox.deliver([line("new", "new", 8.0)])
+    assert_rows(live.catch_up(), [("2018-01", "uncategorized", 4, 15.0)])
+
+
 def test_a_newer_review_takes_an_order_out_of_its_old_group(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "order_reviews")
     live = reviews.latest_reviews(inbox.feed, str(tmp_path / "live"))
