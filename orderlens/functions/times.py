@@ -1,5 +1,7 @@
 """Wall-clock times and calendar fields. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,17 @@ MONTH_NAMES = "January February March April May June July August September Octob
 DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
 
 
-def parse_time(name: str) -> Column:
+def _parse_layout(name: str, layout: str) -> Column:
+    """Reading the text as UTC keeps a time that the session's zone would skip."""
+    instant = F.try_to_timestamp(F.concat(name, F.lit(" Z")), F.lit(f"{layout} X"))
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
+def parse_time(name: str, further_layouts: Sequence[str] = ()) -> Column:
     """A text column as a time without a zone; null unless it is a real one written yyyy-MM-dd HH:mm:ss.
 
+    `further_layouts` are patterns, such as dd/MM/yyyy HH:mm, that are tried on the rest.
+
     The cast checks digits and calendar, but also takes short fields, fractions, zones and padding. None of
     those leaves the year's dash, the space and the closing seconds all in place. Looking at these three is
     several times faster than a regular expression, which would cost more than all the rest of a scan.
@@ -25,7 +35,8 @@ def parse_time(name: str) -> Column:
         f"substr({raw}, 5, 1) = binary('-') AND substr({raw}, 11, 1) = binary(' ') "
         f"AND string(substr({raw}, 17)) IN ({endings})"
     )
-    return F.when(in_layout, F.col(name).try_cast("timestamp_ntz"))
+    usual = F.when(in_layout, F.col(name).try_cast("timestamp_ntz"))
+    return F.coalesce(usual, *(_parse_layout(name, layout) for layout in further_layouts)) if further_layouts else usual
 
 
 def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -1,14 +1,18 @@
 """The main job: nine CSV exports in, the cleaned and joined order fact out as CSV."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.errors import reading
+from orderlens.functions.columns import named
 from orderlens.parallel import map_concurrently, run_concurrently
-from orderlens.plans.fact import FACT_SOURCES, order_fact, stage_row_counts
-from orderlens.sources.catalog import open_sources, reading, require_columns, with_declared_columns
+from orderlens.plans.fact import FACT_SOURCES, join_stage_counts, source_stage_counts, traced_fact
+from orderlens.sources.catalog import Export, Source, open_sources, require_columns, with_declared_columns
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS
 from orderlens.sources.tables import Tables
@@ -57,72 +61,84 @@ USED_COLUMNS = frozenset((*ESSENTIAL_COLUMNS, *DEPENDENT_COLUMNS))
 
 @dataclass(frozen=True)
 class EtlReport:
-    """What a run read and made: rows and columns per source, rows per stage, and the columns left out."""
+    """What a run read and made.
+
+    That is the rows and columns per source, the rows per stage, the fact's columns that were left out, and for each
+    source and column the values that were there but could not be read and so count as missing.
+    """
 
     source_shapes: dict[str, tuple[int, int]]
     stage_counts: dict[str, int]
     skipped_columns: list[str]
+    unparsable_values: dict[tuple[str, str], int]
 
     def describe(self) -> str:
         """The report as lines of text."""
         lines = [f"{name:<26}{rows:>16,} rows, {width} columns" for name, (rows, width) in self.source_shapes.items()]
+        lines += [f"{name:<26}{n:>16,} unparsable in {column}" for (name, column), n in self.unparsable_values.items()]
         lines += [f"{stage:<26}{rows:>16,} rows" for stage, rows in self.stage_counts.items()]
         return "\n".join(lines)
 
 
-def open_fact_sources(spark: SparkSession, source_dir: str) -> Tables:
-    """The eight sources of the fact, as CSV or Parquet. Fails if one is missing or lacks a column in use."""
-    sources = open_sources(spark, source_dir, FACT_SOURCES)
+class _Loaded(NamedTuple):
+    table: DataFrame
+    n_rows: int
+    n_unparsable: dict[str, int]
+
+
+def open_fact_sources(spark: SparkSession, export: Export | str, names: Sequence[str] = FACT_SOURCES) -> Tables:
+    """The sources of the fact, as CSV or Parquet. Fails if one is missing or lacks a column in use."""
+    sources = open_sources(spark, export, names)
     require_columns(sources, USED_COLUMNS)
     return {name: with_declared_columns(name, table) for name, table in sources.items()}
 
 
-def _unobtainable_columns(sources: Tables) -> list[str]:
-    present = {column for table in sources.values() for column in table.columns}
+def _unobtainable_columns(sources: Sequence[Source]) -> list[str]:
+    present = {column for source in sources for column in source.declared}
     lost = {column for needed in DEPENDENT_COLUMNS.keys() - present for column in DEPENDENT_COLUMNS[needed]}
     return [column for column in FACT_COLUMNS if column in lost]
 
 
-def run_csv_etl(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str,
-    file_names: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
-) -> EtlReport:
-    """Build the order fact from the exports in `source_dir` and replace `output_dir` with it.
+def _load(source: Source, workspace: Workspace) -> _Loaded:
+    """Parse a source once, into a copy of the columns in use and a flag for each value that does not fit."""
+    used = {column: value for column, value in source.columns().items() if column in USED_COLUMNS}
+    flags = {f"unparsable_{column}": source.is_unparsable(column) for column in source.declared}
+    with reading(source.name):
+        copy = workspace.save(source.fields.select(*named(used | flags)), source.name)
+    n_rows, *n_unparsable = copy.agg(F.count("*"), *map(F.count_if, flags)).first()
+    table = with_declared_columns(source.name, copy.drop(*flags))
+    return _Loaded(table, n_rows, dict(zip(source.declared, n_unparsable)))
+
+
+def run_csv_etl(spark: SparkSession, export: Export | str, output_dir: str) -> EtlReport:
+    """Build the order fact from the export and replace `output_dir` with it.
 
     A missing or unreadable source raises `SourceError` before the last output is touched. If a source only
     lacks a column, the fact columns that depend on it are skipped with a warning.
 
-    Parsing text is the costly part, so each export is parsed once into a temporary Parquet copy of the
-    columns in use. The build and its counts then read that, in as many tasks as it deserves.
+    Parsing text is the costly part, so each source is parsed once into a temporary Parquet copy. The joins run once
+    too: their stages are counted by the tasks that write the fact, of which Spark counts each exactly once.
     """
     check_replaceable(spark, output_dir)
-    sources = open_sources(spark, source_dir, file_names=file_names, line_breaks=line_breaks)
-    require_columns(sources, ESSENTIAL_COLUMNS)
+    sources = Export.of(export).open(spark)
+    require_columns({source.name: source.fields for source in sources}, ESSENTIAL_COLUMNS)
     skipped = _unobtainable_columns(sources)
     if skipped:
         logger.warning("The sources lack what these columns need, so they are skipped: %s", ", ".join(skipped))
 
     with Workspace(spark, "etl") as workspace:
-
-        def load(name: str) -> tuple[DataFrame, int]:
-            table = sources[name]
-            with reading(name):
-                if name in FACT_SOURCES:
-                    table = workspace.save(table.select(*(c for c in table.columns if c in USED_COLUMNS)), name)
-                return with_declared_columns(name, table), table.count()
-
-        loaded = dict(zip(sources, map_concurrently(spark, load, sources)))
-        tables = {name: table for name, (table, _) in loaded.items()}
-        _, stages = run_concurrently(
+        loaded = list(zip(sources, map_concurrently(spark, lambda source: _load(source, workspace), sources)))
+        tables, join_stages = {source.name: copy.table for source, copy in loaded}, Observation()
+        fact = traced_fact(tables).observe(join_stages, *named(join_stage_counts()))
+        _, source_stages = run_concurrently(
             spark,
-            lambda: write_csv(order_fact(tables, [name for name in FACT_COLUMNS if name not in skipped]), output_dir),
-            lambda: stage_row_counts(tables).collect(),
+            lambda: write_csv(fact.select(*(name for name in FACT_COLUMNS if name not in skipped)), output_dir),
+            lambda: source_stage_counts(tables).collect(),
         )
-
-    shapes = {name: (n_rows, len(sources[name].columns)) for name, (_, n_rows) in loaded.items()}
-    report = EtlReport(shapes, dict(sorted(stages)), skipped)
     logger.info("Wrote the order fact to %s.", output_dir)
-    return report
+    return EtlReport(
+        {source.name: (copy.n_rows, len(source.fields.columns)) for source, copy in loaded},
+        dict(sorted([*source_stages, *join_stages.get.items()])),
+        skipped,
+        {(source.name, column): n for source, copy in loaded for column, n in copy.n_unparsable.items() if n},
+    )

@@ -1,14 +1,16 @@
 """Checks of the raw exports, which trace the audit's findings back to where they arose."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import named
 from orderlens.functions.exact import cents, money
 from orderlens.functions.measures import total
 from orderlens.operators.joins import stack
 from orderlens.plans.fact import distinct_order_fact
 from orderlens.plans.orders import ORDER_TIMES, with_times
+from orderlens.sources.catalog import Source
 from orderlens.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS
 from orderlens.sources.tables import Tables
 
@@ -29,18 +31,18 @@ LINKS = {
 }
 
 
-def _shape(name: str, table: DataFrame) -> DataFrame:
-    nulls = {column: F.count("*") - F.count(column) for column in table.columns}
-    return (
-        table.agg(F.count("*").alias("n_rows"), *named(nulls))
-        .unpivot("n_rows", list(nulls), "column_name", "n_null")
-        .select(F.lit(name).alias("source"), "column_name", "n_rows", F.lit(len(nulls)).alias("n_columns"), "n_null")
+def _shape(source: Source) -> DataFrame:
+    columns = source.fields.columns
+    nulls = F.array(*(F.count_if(source.given(column).isNull()) for column in columns))
+    counts = source.fields.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(columns), nulls).alias("nulls"))
+    return counts.select("n_rows", F.explode("nulls").alias("column_name", "n_null")).select(
+        F.lit(source.name).alias("source"), "column_name", "n_rows", F.lit(len(columns)).alias("n_columns"), "n_null"
     )
 
 
-def source_catalog(tables: Tables) -> DataFrame:
-    """The rows and columns of each of the nine sources, and the missing values of each column."""
-    return stack(_shape(name, tables[name]) for name in SOURCE_SCHEMAS)
+def source_catalog(sources: Iterable[Source]) -> DataFrame:
+    """The rows and columns of each source, and the missing values of each column, declared or not."""
+    return stack(map(_shape, sources))
 
 
 def _duplicates(name: str, table: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Finding the sources in an export folder and checking them before a job starts."""
+"""Finding the sources in an export folder, giving them their types, and checking them before a job starts."""
 
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.errors import SourceError, reading
+from orderlens.functions.columns import named
+from orderlens.functions.times import parse_time
 from orderlens.parallel import map_concurrently
-from orderlens.sources.csv_files import read_csv
-from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, Schema
+from orderlens.sources.csv_files import read_fields, typed_field
+from orderlens.sources.schemas import SOURCE_SCHEMAS, TABLE_SCHEMAS, TIME_COLUMNS
 from orderlens.sources.tables import Tables
 from orderlens.storage.files import exists
 
@@ -16,43 +19,106 @@ from orderlens.storage.files import exists
 _SUFFIXES = (".parquet", ".csv", ".csv.gz", "")
 
 
-def _find(spark: SparkSession, folder: str, name: str, file_name: str | None) -> str:
-    candidates = [file_name] if file_name else [name + suffix for suffix in _SUFFIXES]
-    for candidate in candidates:
-        if exists(spark, f"{folder}/{candidate}"):
-            return f"{folder}/{candidate}"
-    raise SourceError(f"Source {name} is missing: {folder} holds no {' or '.join(candidates)}.")
+@dataclass(frozen=True)
+class Source:
+    """One table of an export, with all the `fields` that its files have. Those of CSV files are still text."""
 
+    name: str
+    fields: DataFrame
+    is_text: bool
+    time_layouts: Sequence[str] = ()
 
-def _read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.select(*(F.col(name).cast(schema[name]) for name in schema if name in stored.columns))
+    @property
+    def declared(self) -> list[str]:
+        """Those of the table's declared columns that the files have."""
+        return [column for column in TABLE_SCHEMAS[self.name] if column in self.fields.columns]
 
+    def given(self, column: str) -> Column:
+        """A field as it stands in the file; null if it is missing."""
+        return typed_field(column, "string") if self.is_text else F.col(f"`{column}`")
 
-def open_sources(
-    spark: SparkSession,
-    folder: str,
-    names: Sequence[str] = tuple(SOURCE_SCHEMAS),
-    file_names: Mapping[str, str] | None = None,
-    line_breaks: bool = True,
-) -> dict[str, DataFrame]:
-    """Open the named sources, as CSV or Parquet, each with those of its declared columns that it really has.
+    def value(self, column: str) -> Column:
+        """A field in its declared type, a time as a time; null if it is missing or does not fit."""
+        if column not in self.declared:
+            return self.given(column)
+        if column in TIME_COLUMNS:
+            return parse_time(column, self.time_layouts)
+        data_type = TABLE_SCHEMAS[self.name][column]
+        return typed_field(column, data_type) if self.is_text else F.col(column).cast(data_type)
+
+    def is_unparsable(self, column: str) -> Column:
+        """Whether a field is there but does not fit its type."""
+        return self.given(column).isNotNull() & self.value(column).isNull()
+
+    def columns(self) -> dict[str, Column]:
+        """The declared columns as the jobs take them. Times stay text, and a further layout becomes the usual one."""
+
+        def time_text(column: str) -> Column:
+            rewritten = [self.value(column).cast("string")] if self.time_layouts else []
+            return F.coalesce(*rewritten, self.given(column))
+
+        return {column: time_text(column) if column in TIME_COLUMNS else self.value(column) for column in self.declared}
 
-    A source is a file or a folder of parts that bears its name, unless `file_names` gives another.
+    def table(self) -> DataFrame:
+        """The source with its `columns`."""
+        return self.fields.select(*named(self.columns()))
+
+
+@dataclass(frozen=True)
+class Export:
+    """A folder of sources, each a file or a folder of parts in CSV or Parquet.
+
+    A source bears its table's name unless `file_names` gives another. Naming a CSV source in `single_line` promises
+    that no field holds a line break, which saves looking for one. `time_layouts` lists, per source, the patterns
+    that its times may have besides yyyy-MM-dd HH:mm:ss.
     """
 
-    def open_one(name: str) -> DataFrame:
-        path, schema = _find(spark, folder, name, (file_names or {}).get(name)), TABLE_SCHEMAS[name]
+    folder: str
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    single_line: Collection[str] = ()
+    time_layouts: Mapping[str, Sequence[str]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, export: "Export | str") -> "Export":
+        """The export itself, or the one in that folder with the usual names."""
+        return cls(export) if isinstance(export, str) else export
+
+    def path(self, spark: SparkSession, name: str) -> str:
+        """Where a source lies. Raises `SourceError` if it is missing."""
+        candidates = [self.file_names[name]] if name in self.file_names else [name + suffix for suffix in _SUFFIXES]
+        for candidate in candidates:
+            if exists(spark, f"{self.folder}/{candidate}"):
+                return f"{self.folder}/{candidate}"
+        raise SourceError(f"Source {name} is missing: {self.folder} holds no {' or '.join(candidates)}.")
+
+    def open(self, spark: SparkSession, names: Sequence[str] = tuple(SOURCE_SCHEMAS)) -> list[Source]:
+        """The named sources. Raises `SourceError` if one is missing, unreadable or has none of its columns."""
+        return map_concurrently(spark, lambda name: self._open_one(spark, name), names)
+
+    def fingerprint(self, spark: SparkSession, names: Sequence[str]) -> str:
+        """A text that changes when a file of these sources is added, removed, rewritten or read another way."""
+        paths = [self.path(spark, name) for name in names]
+        files = spark.read.option("recursiveFileLookup", True).load(paths, format="binaryFile")
+        (digest,) = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return repr((digest, sorted(self.single_line), [list(self.time_layouts.get(name, ())) for name in names]))
+
+    def _open_one(self, spark: SparkSession, name: str) -> Source:
+        path = self.path(spark, name)
+        is_text = not path.endswith(".parquet")
         with reading(name):
-            if path.endswith(".parquet"):
-                table = _read_parquet(spark, path, schema)
-            else:
-                table = read_csv(spark, path, schema, line_breaks)
-        if not table.columns:
+            fields = read_fields(spark, path, name not in self.single_line) if is_text else spark.read.parquet(path)
+        times = {column: F.col(column).cast("string") for column in fields.columns if column in TIME_COLUMNS}
+        source = Source(name, fields.withColumns(times), is_text, self.time_layouts.get(name, ()))
+        if not source.declared:
             raise SourceError(f"Source {name} cannot be read: {path} has none of its columns.")
-        return table
+        return source
 
-    return dict(zip(names, map_concurrently(spark, open_one, names)))
+
+def open_sources(
+    spark: SparkSession, export: Export | str, names: Sequence[str] = tuple(SOURCE_SCHEMAS)
+) -> dict[str, DataFrame]:
+    """The named sources as tables, each with those of its declared columns that it really has."""
+    return {source.name: source.table() for source in Export.of(export).open(spark, names)}
 
 
 def require_columns(sources: Tables, needed: Collection[str]) -> None:

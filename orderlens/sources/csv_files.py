@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderlens.sources.csv_records import opens_or_closes_field, read_lines, read_records
 from orderlens.sources.schemas import Schema
 from orderlens.storage.files import check_replaceable
 
@@ -25,39 +26,51 @@ _DIALECT = {
 }
 
 
-def _typed(heading: str, data_type: str) -> Column:
+def typed_field(heading: str, data_type: str) -> Column:
     """The field's value; null if it is missing, or is not a finite value of the type."""
     text = F.col(f"`{heading}`")
+    number = text.try_cast("double")
     if data_type == "double":
-        number = text.try_cast("double")
         return F.when(F.abs(number) < float("inf"), number)
     if data_type in ("int", "bigint"):
         # Tools without nullable integers write 3 as 3.0.
-        return F.coalesce(text.try_cast(data_type), text.try_cast("double").try_cast(data_type))
+        return F.coalesce(text.try_cast(data_type), F.when(number == F.rint(number), number).try_cast(data_type))
     return F.when(~text.isin("", *MISSING_WORDS), text).try_cast(data_type)
 
 
-def _read_fields(spark: SparkSession, path: str, line_breaks: bool) -> DataFrame:
-    """All fields as text. The line ending is taken from the header, or Spark would rewrite those inside fields."""
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
+def _parse_records(records: DataFrame, headings: list[str]) -> DataFrame:
+    # The parser would drop a byte order mark at the start of every record, so each gets an empty field in front.
+    schema = ", ".join(f"field_{number} string" for number in range(len(headings) + 1))
+    fields = F.from_csv(F.concat(F.lit(","), "record"), schema, {**_DIALECT, "mode": "FAILFAST", "lineSep": "\n"})
+    # Passing through a generator keeps a record from being parsed anew for each of its fields.
+    return records.select(F.inline(F.array(fields))).drop("field_0").toDF(*headings)
+
+
+def read_fields(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """All fields as text, under the names in the header. A large file is read by many tasks.
+
+    The files are first searched for a field that spans lines, unless `line_breaks` rules that out. Only if there is
+    one do their lines have to be put together again.
+    """
+    lines = read_lines(spark, path)
+    header = lines.first()
+    if header is None:
         return spark.range(0).select()
-    headings = next(csv.reader([first_line.value]))
-    reader = spark.read.schema(StructType([StructField(heading, StringType()) for heading in headings]))
-    if line_breaks:
-        reader = reader.options(multiLine=True, lineSep="\r\n" if first_line.value.endswith("\r") else "\n")
-    return reader.options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
+    schema = StructType([StructField(heading, StringType()) for heading in next(csv.reader([header.value]))])
+    if line_breaks and not lines.where(opens_or_closes_field()).isEmpty():
+        return _parse_records(read_records(lines, header.value), schema.names)
+    return spark.read.schema(schema).options(**_DIALECT, mode="FAILFAST", enforceSchema=False).csv(path)
 
 
 def _inferred_schema(fields: DataFrame) -> Schema:
     """For each column, the narrowest of bigint, double and string that holds all of its values."""
 
     def narrowest(heading: str) -> Column:
-        n_values = F.count(_typed(heading, "string"))
+        n_values = F.count(typed_field(heading, "string"))
         return (
             F.when(n_values == 0, "string")
             .when(F.count(F.col(f"`{heading}`").try_cast("bigint")) == n_values, "bigint")
-            .when(F.count(_typed(heading, "double")) == n_values, "double")
+            .when(F.count(typed_field(heading, "double")) == n_values, "double")
             .otherwise("string")
         )
 
@@ -69,14 +82,11 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, line_
 
     Columns bind by name, so their order and any extra ones do not matter. Text is never trimmed. A record
     with the wrong number of fields, or a part with another header than the first, fails the read. Without a
-    schema, all columns are read and their types inferred in a pass of its own.
-
-    A file whose fields may hold `line_breaks` can only be read from its start, by one task. Export large
-    tables in parts, or turn this off for sources that have none so that Spark can split the file.
+    schema, all columns are read and their types inferred in a pass of its own. For `line_breaks`, see `read_fields`.
     """
-    fields = _read_fields(spark, path, line_breaks)
+    fields = read_fields(spark, path, line_breaks)
     types = schema or _inferred_schema(fields)
-    return fields.select(*(_typed(name, types[name]).alias(name) for name in types if name in fields.columns))
+    return fields.select(*(typed_field(name, types[name]).alias(name) for name in types if name in fields.columns))
 
 
 def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:

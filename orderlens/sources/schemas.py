@@ -82,6 +82,19 @@ TABLE_SCHEMAS: dict[str, Schema] = {
     "order_updates": {"update_id": "bigint", "updated_at": "timestamp_ntz", **_ORDER},
 }
 
+# The text columns that hold a time.
+TIME_COLUMNS = frozenset(
+    (
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+        "order_estimated_delivery_date",
+        "shipping_limit_date",
+        "review_creation_date",
+    )
+)
+
 # The columns that should identify a row of each source.
 SOURCE_KEYS = {
     "market_orders": ("order_id",),

@@ -13,7 +13,7 @@ from orderlens.sources.fact_store import read_fact
 from orderlens.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
 from orderlens.sql_equivalents import sql_equivalent
 from tests.awkward import awkward_marketplace
-from tests.support import assert_matches_sql, rows_of, run_sql, write_marketplace
+from tests.support import assert_matches_sql, rows_of, run_sql, select, write_marketplace
 
 ROWS = awkward_marketplace()
 
@@ -43,9 +43,11 @@ def test_the_job_builds_the_fact_reports_its_counts_and_replaces_its_output(spar
 
     assert_matches_sql(read_fact(spark, str(output)), sql_equivalent("order_fact"), tables_dir)
     assert {part.read_text("utf-8").split("\n")[0] for part in output.glob("part-*")} == {",".join(FACT_COLUMNS)}
-    assert report.source_shapes == {name: (len(ROWS[name]), len(schema)) for name, schema in SOURCE_SCHEMAS.items()}
+    assert report.source_shapes == {name: (len(ROWS[name]), len(SOURCE_SCHEMAS[name]) + 1) for name in SOURCE_SCHEMAS}
     assert list(report.stage_counts.items()) == rows_of(run_sql(sql_equivalent("stage_row_counts"), tables_dir))
     assert report.skipped_columns == []
+    (unreadable,) = select("SELECT count(order_approved_at) - count(approved_at) FROM timed_orders", tables_dir)
+    assert (report.unparsable_values["market_orders", "order_approved_at"],) == unreadable
 
 
 def test_columns_that_the_sources_cannot_give_are_skipped_with_a_warning(spark, tmp_path, caplog):

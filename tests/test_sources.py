@@ -2,15 +2,19 @@
 
 import csv
 import gzip
+from datetime import datetime
 from pathlib import Path
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderlens.errors import SourceError, reading
 from orderlens.jobs.exports import export_csv
-from orderlens.sources.catalog import open_sources
+from orderlens.jobs.typed_load import load_typed
+from orderlens.plans.source_checks import source_catalog
+from orderlens.sources.catalog import Export, open_sources
 from orderlens.sources.csv_files import MISSING_WORDS, read_csv, write_csv
 from tests.awkward import ODD_TEXTS
 from tests.support import assert_rows, frame
@@ -68,7 +72,7 @@ def test_another_tool_reads_what_is_written(spark, tmp_path):
     assert found == dict(enumerate([*TEXTS, ""]))
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, database=None, phases=[Phase.generate])
 @given(st.lists(st.tuples(ANY_TEXT, ANY_TEXT), min_size=60))
 def test_any_text_survives_a_round_trip(spark, tmp_path_factory, rows):
     table, folder = frame(spark, "first string, last string", rows), str(tmp_path_factory.mktemp("csv"))
@@ -77,8 +81,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path_factory, rows):
 
 
 @pytest.mark.parametrize("second_part", ["text,id\nb,2\n", "id,text\n2,b,surplus\n", "id,text\n2\n"])
-def test_a_part_that_does_not_fit_the_header_fails_instead_of_misreading(spark, tmp_path, second_part):
-    csv_file(tmp_path, "id,text\n1,the longer and so the first part\n", "a.csv")
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_a_part_that_does_not_fit_the_header_fails_instead_of_misreading(spark, tmp_path, second_part, gap):
+    csv_file(tmp_path, f'id,text\n1,"the longer{gap}and so the first part"\n', "a.csv")
     csv_file(tmp_path, second_part, "b.csv")
     with pytest.raises(SourceError, match="Source notes cannot be read"), reading("notes"):
         read_csv(spark, str(tmp_path), SCHEMA).collect()
@@ -87,7 +92,7 @@ def test_a_part_that_does_not_fit_the_header_fails_instead_of_misreading(spark,
 def test_sources_are_found_compressed_or_under_another_name(spark, tmp_path):
     (tmp_path / "sellers.csv.gz").write_bytes(gzip.compress(b"seller_zip_code_prefix,seller_id\n01043,s\n"))
     csv_file(tmp_path, "product_id\np\n", "catalogue.txt")
-    sources = open_sources(spark, str(tmp_path), ["sellers", "products"], {"products": "catalogue.txt"})
+    sources = open_sources(spark, Export(str(tmp_path), {"products": "catalogue.txt"}), ["sellers", "products"])
     assert_rows(sources["sellers"], [("s", "01043")])
     assert_rows(sources["products"], [("p",)])
 
@@ -97,3 +102,64 @@ def test_a_source_without_any_of_its_columns_is_unreadable(spark, tmp_path, cont
     csv_file(tmp_path, content, "sellers.csv")
     with pytest.raises(SourceError, match="Source sellers cannot be read"):
         open_sources(spark, str(tmp_path), ["sellers"])
+
+
+@pytest.mark.parametrize("texts", [["plain", 'a "b", c'], [*TEXTS[:-1], "line\n" * 4000]], ids=["one line", "several"])
+def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, configure, texts):
+    configure({"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = list(enumerate([*texts * 5, *texts[:-1] * (8000 // len(texts[:-1]))]))
+    with open(tmp_path / "table.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file).writerows([SCHEMA, *rows])
+    table = read_csv(spark, str(tmp_path / "table.csv"), SCHEMA)
+    assert_rows(table, rows)
+    assert table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(rows) / 4
+
+
+def test_a_stray_quote_is_text_or_an_error_but_never_joins_records(spark, tmp_path):
+    inner = csv_file(tmp_path, 'id,text\n1,5" nail\n2,"a\nb"\n3,6" nail\n', "inner.csv")
+    assert_rows(read_csv(spark, inner, SCHEMA), [(1, '5" nail'), (2, "a\nb"), (3, '6" nail')])
+    trailing = csv_file(tmp_path, 'id,text\n1,5"\n2,6"\n', "trailing.csv")
+    with pytest.raises(SourceError, match="stray quote"), reading("nails"):
+        read_csv(spark, trailing, SCHEMA).collect()
+    assert_rows(read_csv(spark, trailing, SCHEMA, line_breaks=False), [(1, '5"'), (2, '6"')])
+
+
+@pytest.fixture
+def untidy_export(tmp_path):
+    payments = ["order_id,payment_installments,payment_value,a.note", "a,2.0,1.5,x", 'b,3.7,"12,50",', "c,NA,,x"]
+    csv_file(tmp_path, "\n".join(payments), "p")
+    times = ["2017-01-02 03:04:05", "15/10/2017 00:30", "30/02/2017 10:00", "N/A"]
+    csv_file(tmp_path, "\n".join(["review_creation_date", *times]), "order_reviews.csv")
+    return Export(str(tmp_path), {"order_payments": "p"}, time_layouts={"order_reviews": ["dd/MM/yyyy HH:mm"]})
+
+
+def test_the_catalog_gives_the_true_shape_of_a_source(spark, untidy_export):
+    missing = {"order_id": 0, "payment_installments": 1, "payment_value": 1, "a.note": 1}
+    expected = [("order_payments", column, 3, 4, n) for column, n in missing.items()]
+    assert_rows(source_catalog(untidy_export.open(spark, ["order_payments"])), expected)
+
+
+def test_a_typed_load_accounts_for_every_value_that_it_cannot_read(spark, untidy_export, tmp_path):
+    profile = load_typed(spark, untidy_export, str(tmp_path / "typed"), ["order_payments", "order_reviews"])
+    assert_rows(
+        profile,
+        [
+            ("order_payments", "order_id", True, 3, 4, 0, 0),
+            ("order_payments", "payment_installments", True, 3, 4, 1, 1),
+            ("order_payments", "payment_value", True, 3, 4, 1, 1),
+            ("order_payments", "a.note", False, 3, 4, 1, 0),
+            ("order_reviews", "review_creation_date", True, 4, 1, 1, 1),
+        ],
+    )
+    saved = {folder.name: spark.read.parquet(str(folder)) for folder in (tmp_path / "typed").iterdir()}
+    assert_rows(saved["order_payments"], [("a", 2, 1.5, "x"), ("b", None, None, None), ("c", None, None, "x")])
+    assert_rows(saved["order_reviews"].dropna(), [(datetime(2017, 1, 2, 3, 4, 5),), (datetime(2017, 10, 15, 0, 30),)])
+    assert_rows(
+        saved["unparsable_values"].drop("source"),
+        [("payment_installments", "3.7"), ("payment_value", "12,50"), ("review_creation_date", "30/02/2017 10:00")],
+    )
+
+
+def test_the_jobs_get_further_time_layouts_in_the_usual_one(spark, untidy_export):
+    reviews = open_sources(spark, untidy_export, ["order_reviews"])["order_reviews"]
+    assert_rows(reviews, [("2017-01-02 03:04:05",), ("2017-10-15 00:30:00",), ("30/02/2017 10:00",), (None,)])
