@@ -4,3 +4,6 @@ from datetime import date
 
 # Predictive models learn from what was known before this day and are judged on what came after.
 TRAINING_CUTOFF = date(2018, 6, 1)
+
+# MLlib has no way to switch off a limit on iterations or vocabulary other than its largest number.
+NO_LIMIT = 2**31 - 1

@@ -4,8 +4,8 @@ One model answers both. The logarithm of the delivery time is a ridge regression
 basket, plus a pace of the seller's own, plus noise. An order is late when that exceeds the promised time,
 so every past delivery informs the risk, and not only the few that were late.
 
-Training takes a fixed number of passes. The sellers' paces are a table that is joined, since there is no
-limit to their number.
+Every trait that occurs gets a coefficient. Spark solves for them in one pass while they are few and by iteration
+beyond that. The sellers' paces are a table that is joined, since there is no limit to their number.
 """
 
 import math
@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import SECONDS_PER_DAY, elapsed_seconds
-from orderlens.models import TRAINING_CUTOFF
+from orderlens.models import NO_LIMIT, TRAINING_CUTOFF
 from orderlens.operators.grouping import with_blank_row
+from orderlens.operators.skew import spread_join
 from orderlens.parallel import run_concurrently
 from orderlens.plans.fact import distinct_order_fact
-from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import Tables
 from orderlens.storage.files import read_record, write_record
 from orderlens.storage.scratch import save_table
@@ -35,14 +35,13 @@ KNOWN_AT_PURCHASE = (
     "customer_state",
     "seller_state",
     "seller_id",
-    CATEGORY,
+    "original_category",
     "product_weight_g",
     "Total_Items",
 )
 OUTCOMES = ("delivered_at", "Total_Delivery_Days", "Is_Late")
 
-# The regression gives a coefficient to this many of the most frequent traits, which bounds its size.
-MAX_TRAITS = 512
+DELIVERY_SOURCES = ("market_orders", "order_items", "market_customers", "sellers", "products")
 
 # An effect is shrunk as if this many average orders had been seen along with the real ones.
 PRIOR_ORDERS = 5
@@ -69,7 +68,7 @@ def _with_traits(orders: DataFrame) -> DataFrame:
         "from": F.col("seller_state"),
         "lane": F.concat("seller_state", F.lit(">"), "customer_state"),
         "local": F.col("seller_state") == F.col("customer_state"),
-        "category": F.col(CATEGORY),
+        "category": F.col("original_category"),
         "weight": F.floor(F.log2("product_weight_g")),
         "items": F.floor(F.log2("Total_Items")),
         "weekday": F.weekday("purchased_at"),
@@ -97,18 +96,21 @@ def train_delivery_model(histories: DataFrame, model_dir: str, cutoff: date = TR
     """
     spark = histories.sparkSession
     finished = histories.where((F.col("purchased_at") < F.lit(cutoff)) & (F.col("delivered_at") < F.lit(cutoff)))
-    n_orders, late_share = finished.agg(F.count("*"), F.avg("Is_Late")).first()
     log_days = F.coalesce(_log_days_until("delivered_at"), F.lit(math.log1p(PRIOR_DAYS)))
     training = _with_traits(with_blank_row(finished)).withColumn("log_days", log_days)
+    figures = F.count("purchased_at"), F.avg("Is_Late"), F.stddev_pop("log_days")
+    n_orders, late_share, scale = training.agg(*figures).first()
 
     regression = LinearRegression(
         labelCol="log_days",
         predictionCol="route_log_days",
-        solver="normal",
+        maxIter=NO_LIMIT,
+        tol=1e-9,
         standardization=False,
-        regParam=PRIOR_ORDERS / (n_orders + 1),
+        # MLlib divides the penalty by the label's deviation.
+        regParam=PRIOR_ORDERS / (n_orders + 1) * (scale or 1),
     )
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=NO_LIMIT)
     routes = Pipeline(stages=[encoder, regression]).fit(training)
 
     with new_version(spark, model_dir) as folder:
@@ -140,7 +142,7 @@ class DeliveryModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_days` and `late_probability`, never null, from the `KNOWN_AT_PURCHASE` columns alone."""
-        scored = self.routes.transform(_with_traits(orders.join(self.seller_paces, "seller_id", "left")))
+        scored = self.routes.transform(_with_traits(spread_join(orders, self.seller_paces, "seller_id")))
         log_days = F.col("route_log_days") + F.coalesce("pace", F.lit(0.0))
         # Delivery days are counted rounded down, which takes off half a day on average.
         whole_days = F.greatest(F.expm1(log_days) - 0.5, F.lit(0.0))

@@ -25,19 +25,13 @@ SHARE_HALF_LIFE_DAYS = 120
 # Added to both sides of a ratio of counts, so that a handful of orders cannot make it extreme.
 PRIOR_ORDERS = 50
 
-# A day counts for at most this many times the busier of its neighbours. More is a burst of resent rows.
-SPIKE_FACTOR = 4
-
 
 def _daily_orders(fact: DataFrame, first_day: date, last_day: date, age: Column) -> DataFrame:
-    """Each state's orders `n` per day, and as `demand` the same without spikes, for the past days only."""
+    """Each state's orders `n` per day, and the same as `demand` for the past days only."""
     dated = fact.withColumn("day", F.col("purchased_at").cast("date"))
     in_range = dated.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
     daily = by_known(in_range, "customer_state", "day").agg(F.count("*").alias("n"))
-    days = Window.partitionBy("customer_state").orderBy("day")
-    past = F.when(age > 0, F.col("n"))
-    neighbours = F.greatest(F.lag(past).over(days), F.lead(past).over(days), F.lit(1))
-    return daily.withColumn("demand", F.when(age > 0, F.least("n", SPIKE_FACTOR * neighbours)))
+    return daily.withColumn("demand", F.when(age > 0, F.col("n")))
 
 
 def _outlooks(daily: DataFrame, age: Column) -> DataFrame:

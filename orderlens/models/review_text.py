@@ -1,14 +1,14 @@
 """Telling negative, neutral and positive reviews apart by their words alone.
 
-The model is naive Bayes over the commonest words. It is fitted in two passes, has a bounded size however
-many reviews there are, and scores without a shuffle.
+The model is naive Bayes over hashed words, so every word counts however rare it is. It is fitted in two passes, has a
+bounded size however many reviews there are, and scores without a shuffle.
 """
 
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +18,7 @@ from orderlens.models import TRAINING_CUTOFF
 from orderlens.operators.grouping import constants
 from orderlens.storage.versions import latest_version, new_version
 
-VOCABULARY_SIZE = 2**18
+HASH_BUCKETS = 2**18
 
 # A run of letters, accents and digits, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -54,7 +54,9 @@ def train_text_model(comments: DataFrame, model_dir: str, cutoff: date = TRAININ
     training = examples.unionByName(names)
     stages = [
         RegexTokenizer(inputCol="capitals", outputCol="words", pattern=_WORD, gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="buckets", numFeatures=HASH_BUCKETS),
+        # Smoothing the buckets that no training word reaches would drown out the others.
+        VarianceThresholdSelector(featuresCol="buckets", outputCol="features"),
         NaiveBayes(),
     ]
     with new_version(comments.sparkSession, model_dir) as folder:

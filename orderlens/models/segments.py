@@ -1,11 +1,14 @@
 """Clustering the sellers, so that each kind can be managed differently."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import mean
+from orderlens.models import NO_LIMIT
 from orderlens.operators.grouping import by_known
 from orderlens.parallel import map_concurrently
 from orderlens.plans.fact import reads
@@ -13,10 +16,19 @@ from orderlens.storage.scratch import checkpoint
 
 # K-means can settle on a poor division, so it starts several times and the tightest result is kept.
 STARTS = 4
-MAX_ITERATIONS = 200
 
-# A start has settled once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.005
+# A start runs until no centre moves by more than this many standard deviations. If that leaves too few sellers
+# nearest to the mean of their own segment, it runs until none moves at all.
+TOLERANCES = (0.005, 1e-9)
+MIN_SETTLED_SHARE = 0.98
+
+
+def _settled_share(segmented: DataFrame, axes: list[Column]) -> float:
+    """The share of the sellers that lie nearest to the mean of their own segment."""
+    means = segmented.groupBy("segment").agg(F.array(*map(F.avg, axes))).collect()
+    distances = {segment: sum((axis - at) ** 2 for axis, at in zip(axes, point)) for segment, point in means}
+    own = F.coalesce(*(F.when(F.col("segment") == segment, distance) for segment, distance in distances.items()))
+    return segmented.agg(F.avg((own <= F.array_min(F.array(*distances.values()))).cast("int"))).first()[0]
 
 
 @reads("seller_id", "Is_Late", "Total_Delivery_Days", "review_score")
@@ -41,10 +53,14 @@ def seller_segments(fact: DataFrame, k: int = 5) -> DataFrame:
     scaled = [(axis - centre) / deviation for axis, centre, deviation in zip(axes, centres, deviations) if deviation]
     points = sellers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    def fit(seed: int) -> KMeansModel:
+    def fit(tolerance: float, seed: int) -> KMeansModel:
         # The block solver fails where it finds fewer than k distinct centres.
-        kmeans = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="segment")
+        kmeans = KMeans(k=k, seed=seed, maxIter=NO_LIMIT, tol=tolerance, solver="row", predictionCol="segment")
         return kmeans.fit(points)
 
-    best = min(map_concurrently(fact.sparkSession, fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    for tolerance in TOLERANCES:
+        models = map_concurrently(fact.sparkSession, partial(fit, tolerance), range(STARTS))
+        segmented = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+        if _settled_share(segmented, scaled) >= MIN_SETTLED_SHARE:
+            return segmented
+    raise RuntimeError(f"Fewer than {MIN_SETTLED_SHARE:.0%} of the sellers lie nearest to their own segment.")

@@ -80,11 +80,29 @@ def test_nothing_that_happens_after_the_cutoff_informs_a_delivery_prediction(spa
         scored = delivery.DeliveryModel.load(spark, str(folder)).predict(delivery.bought_since(histories))
         return scored.select("order_id", F.round("predicted_days", 6), F.round("late_probability", 6))
 
-    histories = checkpoint(delivery.order_histories(ParquetTables(spark, tiny_dir)))
+    five_tables = {name: ParquetTables(spark, tiny_dir)[name] for name in delivery.DELIVERY_SOURCES}
+    histories = checkpoint(delivery.order_histories(five_tables))
     blinded = histories.withColumns({name: F.when(F.expr(BEFORE_CUTOFF), F.col(name)) for name in delivery.OUTCOMES})
     assert_rows(predictions(blinded, tmp_path / "blinded"), rows_of(predictions(histories, tmp_path / "seeing")))
 
 
+@pytest.mark.parametrize("n_states", [30, 70], ids=["solved directly", "solved by iteration"])
+def test_a_rare_lane_among_very_many_traits_moves_its_prediction(spark, tmp_path, n_states):
+    lanes = spark.range(n_states**2 * 6).where(f"id % {n_states**2} > 0 or id < {n_states**2 * 5}")
+    histories = lanes.selectExpr(
+        f"string(id % {n_states}) as seller_state",
+        f"string(id div {n_states} % {n_states}) as customer_state",
+        "timestamp_ntz '2018-01-01' as purchased_at",
+        "purchased_at + interval 30 days as promised_at",
+        f"purchased_at + make_dt_interval(if(id % {n_states**2} = 0, 100, 5)) as delivered_at",
+        *("'s' as seller_id", "'c' as original_category", "1d as product_weight_g", "1 as Total_Items", "0 as Is_Late"),
+    )
+    delivery.train_delivery_model(histories, str(tmp_path))
+    scored = delivery.DeliveryModel.load(spark, str(tmp_path)).predict(histories.where("seller_state = '0'"))
+    days = {row.customer_state: row.predicted_days for row in scored.collect()}
+    assert days["0"] > 3 * days["1"]
+
+
 def test_review_texts_are_labelled_better_than_by_the_commonest_label(spark, data_dir, sample_dir):
     result = queries.review_text_satisfaction(spark, data_dir)
     commented = """SELECT review_id, order_id, Satisfaction_Label FROM (SELECT DISTINCT * FROM dated_reviews)
@@ -119,6 +137,18 @@ def test_the_text_model_reads_whole_texts_in_any_case_even_if_a_label_was_never_
     assert_rows(review_text.classify_comments(texts, str(tmp_path / "model")), expected)
 
 
+def test_a_word_counts_however_many_commoner_ones_there_are(spark, tmp_path):
+    # The reviews are made up for the test: 300,000 words occur twice, and the only complaint has one word.
+    comments = spark.range(601).selectExpr(
+        "if(id = 600, 'dreadful', array_join(sequence(id div 2 * 1000, id div 2 * 1000 + 999), ' ')) as text",
+        "if(id = 600, 'Negative', 'Positive') as Satisfaction_Label",
+        "timestamp_ntz '2018-01-01' as created_at",
+    )
+    review_text.train_text_model(comments, str(tmp_path))
+    complaint = frame(spark, "text string", [("dreadful " * 10,)])
+    assert review_text.classify_comments(complaint, str(tmp_path)).first().predicted_label == "Negative"
+
+
 def test_the_forecast_covers_every_state_and_day_and_beats_the_historic_mean(spark, data_dir, sample_dir):
     orders = Counter(select("SELECT customer_state, purchased_at::DATE FROM fact", data_dir))
     history = Counter()
@@ -141,12 +171,25 @@ def test_the_forecast_depends_on_the_history_alone(spark, tiny_dir):
     assert_rows(blind.drop("actual_orders"), rows_of(forecast.state_order_forecast(fact).drop("actual_orders")))
 
 
-def test_a_burst_of_resent_rows_hardly_moves_the_forecast(spark):
-    steady = [("XA", datetime(2018, 8, 31) - timedelta(days=age)) for age in range(364)] * 10
-    burst = [("XA", datetime(2018, 8, 20))] * 2000
-    fact = frame(spark, "customer_state string, purchased_at timestamp_ntz", steady + burst)
-    result = forecast.state_order_forecast(fact)
-    assert [row.forecast_orders for row in result.collect()] == pytest.approx([10] * 28, rel=0.15)
+def test_a_weekly_peak_counts_in_full(spark):
+    days = [datetime(2018, 8, 31) - timedelta(days=age) for age in range(364)]
+    orders = [("XA", day) for day in days for _ in range(200 if day.weekday() == 0 else 1)]
+    result = forecast.state_order_forecast(frame(spark, "customer_state string, purchased_at timestamp_ntz", orders))
+    rows = result.collect()
+    assert sum(row.forecast_orders for row in rows) == pytest.approx(4 * 206)
+    assert [row.forecast_orders for row in rows if row.day.weekday() == 0] == pytest.approx([200] * 4, rel=0.05)
+
+
+def test_segments_that_have_not_settled_are_refitted_or_refused(spark, monkeypatch):
+    points = np.random.default_rng(0).integers(0, 1000, (2000, 2)).tolist()
+    rows = [(f"s{number}", 0, days, score) for number, (days, score) in enumerate(points)]
+    fact = frame(spark, "seller_id string, Is_Late int, Total_Delivery_Days bigint, review_score int", rows)
+    monkeypatch.setattr(segments, "STARTS", 1)
+    monkeypatch.setattr(segments, "TOLERANCES", (100.0,))
+    with pytest.raises(RuntimeError, match="98%"):
+        segments.seller_segments(fact, k=40)
+    monkeypatch.setattr(segments, "TOLERANCES", (100.0, 0.005))
+    assert segments.seller_segments(fact, k=40).count() == len(rows)
 
 
 def test_seller_segments_are_stable_and_tight(spark, data_dir, sample_dir):
