@@ -1,71 +1,91 @@
-"""Items that occur together repeatedly, found without listing every pair of every basket."""
+"""Items that occur together repeatedly, found without listing every pair of every basket.
+
+Two items that share two baskets form a cycle of four in the graph of memberships. Such cycles are found from their
+corner with the most memberships (Chiba and Nishizeki, 1985), so a membership costs the smaller of its basket's size
+and its item's popularity. A huge basket of rare items is as cheap as a best seller in small baskets.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import stack
+from orderlens.operators.skew import spread_join
 from orderlens.storage.scratch import checkpoint
 
-# A large basket is matched in slices of about this many items, each of which can go to another task.
+# A large group is matched in slices of about this many members, each of which can go to another task.
 SLICE_SIZE = 256
 
 
-def _without_anchors(members: DataFrame) -> DataFrame:
-    """The memberships that can propose a pair, each with its basket's `size` and its item's `anchor`.
+def _meetings(askers: DataFrame, members: DataFrame, slice_size: int) -> DataFrame:
+    """Each `asker` with each lesser `member` of its `group`. Both sides carry the group's `size`."""
+    n_slices = F.ceil(F.col("size") / slice_size)
+    in_every_slice = askers.select("group", "asker", F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"))
+    in_one_slice = members.select("group", "member", F.pmod(F.xxhash64("member"), n_slices).alias("slice"))
+    return in_every_slice.join(in_one_slice, ["group", "slice"]).where(F.col("asker") > F.col("member"))
+
+
+def _pairs_within(members: DataFrame, slice_size: int) -> DataFrame:
+    return _meetings(members.withColumnRenamed("member", "asker"), members, slice_size)
+
+
+def _with_degrees(members: DataFrame) -> DataFrame:
+    """The memberships that can be in a cycle, with their basket's `size` and their item's `popularity`."""
+    sized = members
+    for key, degree in (("basket", "size"), ("item", "popularity")):
+        degrees = members.groupBy(key).agg(F.count("*").alias(degree)).where(F.col(degree) > 1)
+        sized = spread_join(sized, degrees, key, "inner")
+    return sized
+
+
+def _pairs_in_small_baskets(sized: DataFrame, slice_size: int) -> DataFrame:
+    """A row for each pair in each basket that is no larger than the popularity of one of the two."""
+    ranked = sized.select(F.col("basket").alias("group"), "size", F.struct("popularity", "item").alias("member"))
+    askers = ranked.where(F.col("size") <= F.col("member.popularity")).withColumnRenamed("member", "asker")
+    items = F.col("asker.item"), F.col("member.item")
+    met = _meetings(askers, ranked, slice_size)
+    return met.select(F.least(*items).alias("item_a"), F.greatest(*items).alias("item_b"))
 
-    An item's anchor is the largest basket that holds it. Of two baskets that a pair shares, the smaller is
-    the anchor of neither item, so no repeated pair is missed by leaving every item out of its anchor.
+
+def _pairs_in_two_large_baskets(large: DataFrame, slice_size: int) -> DataFrame:
+    """Every pair that shares two baskets which are larger than the popularity of both, at least once.
+
+    The items are asked which baskets they have in common. Each overlap of two baskets then holds only pairs of the
+    result. Where a basket has so many overlaps that they would list more pairs than it has, it is paired whole.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = lookup(members, sizes, "basket", "inner")
-    anchors = sized.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor"))
-    return lookup(sized, anchors, "item", "inner").where(F.col("basket") != F.col("anchor.basket"))
-
-
-def _candidates(proposing: DataFrame, slice_size: int) -> DataFrame:
-    """The pairs that meet outside their anchors, with the number of baskets in which they do."""
-    slices = F.ceil(F.col("size") / slice_size)
-    in_every_slice = proposing.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-        F.col("item").alias("item_a"),
-        F.col("anchor").alias("anchor_a"),
-    )
-    in_one_slice = proposing.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), slices).alias("slice"),
-        F.col("item").alias("item_b"),
-        F.col("anchor").alias("anchor_b"),
-    )
-    return (
-        in_every_slice.join(in_one_slice, ["basket", "slice"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "anchor_a", "anchor_b")
-        .agg(F.count("*").alias("n_baskets"))
-    )
+    by_item = large.select("item", "popularity", "basket").toDF("group", "size", "member")
+    basket_pairs = _pairs_within(by_item, slice_size).select("member", "asker", "group")
+    common = checkpoint(basket_pairs.toDF("basket", "other", "item"))
+    overlaps = common.groupBy("basket", "other").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    costs = overlaps.groupBy("basket").agg(F.sum(F.col("size") ** 2).alias("cost"))
+    crowded = spread_join(large, costs, "basket", "inner").where(F.col("cost") > F.col("size") ** 2)
+    whole = checkpoint(crowded.select("basket", F.col("basket").alias("other"), "item", "size"))
+    apart = spread_join(overlaps, whole.select("basket").distinct(), "basket", "left_anti")
+    groups = whole.unionByName(spread_join(common, apart, ["basket", "other"], "inner"))
+    members = checkpoint(groups.select(F.struct("basket", "other"), "size", "item").toDF("group", "size", "member"))
+    return _pairs_within(members, slice_size).select(F.col("member").alias("item_a"), F.col("asker").alias("item_b"))
+
+
+def candidate_pairs(members: DataFrame, slice_size: int = SLICE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The pairs that may repeat, with `in_small` for each small basket they share; and the large memberships."""
+    sized = checkpoint(_with_degrees(members))
+    large = sized.where(F.col("size") > F.col("popularity"))
+    in_small = _pairs_in_small_baskets(sized, slice_size).withColumn("in_small", F.lit(True))
+    return stack([in_small, _pairs_in_two_large_baskets(large, slice_size)]), large
 
 
 def repeated_pairs(members: DataFrame, min_baskets: int = 2, slice_size: int = SLICE_SIZE) -> DataFrame:
     """Exactly the pairs `item_a` < `item_b` that share at least `min_baskets` baskets, with `n_baskets`.
 
-    `members` holds distinct rows of `basket` and `item`, and is read several times.
-
-    This is the prefix filter of set-similarity joins. Baskets of every size count, yet the largest basket
-    proposes no pair at all, the second largest only pairs that are in the result, and so on: the work
-    follows the size of the answer and not the square of the largest basket.
+    `members` holds distinct rows of `basket` and `item`, and is read several times. Baskets of every size count.
     """
     if min_baskets < 2:
         raise ValueError("Pairs are only found where they repeat: min_baskets must be at least 2.")
-    candidates = _candidates(checkpoint(_without_anchors(members)), slice_size)
-
-    # The one shared basket that can be uncounted is the smaller anchor, if it holds the other item too.
-    a_has_smaller_anchor = F.col("anchor_a") <= F.col("anchor_b")
-    probes = candidates.withColumns(
-        {
-            "basket": F.least("anchor_a", "anchor_b")["basket"],
-            "item": F.when(a_has_smaller_anchor, F.col("item_b")).otherwise(F.col("item_a")),
-        }
-    )
-    verified = probes.join(members.withColumn("in_anchor", F.lit(1)), ["basket", "item"], "left")
-    n_baskets = F.col("n_baskets") + F.coalesce("in_anchor", F.lit(0))
-    return verified.select("item_a", "item_b", n_baskets.alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)
+    candidates, large = candidate_pairs(members, slice_size)
+    pairs = candidates.groupBy("item_a", "item_b").agg(F.count("in_small").alias("n_small"))
+
+    # An item's large baskets each outnumber it, so they are fewer than the square root of all memberships.
+    large_baskets = large.groupBy("item").agg(F.collect_list("basket"))
+    for side in ("a", "b"):
+        pairs = spread_join(pairs, large_baskets.toDF(f"item_{side}", f"large_{side}"), f"item_{side}")
+    n_baskets = F.col("n_small") + F.coalesce(F.array_size(F.array_intersect("large_a", "large_b")), F.lit(0))
+    return pairs.select("item_a", "item_b", n_baskets.alias("n_baskets")).where(F.col("n_baskets") >= min_baskets)

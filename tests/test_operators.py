@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.clipping import sigma_clip
 from orderlens.operators.components import connected_components
-from orderlens.operators.cooccurrence import repeated_pairs
+from orderlens.operators.cooccurrence import candidate_pairs, repeated_pairs
 from orderlens.operators.grouping import fill_domain, pivot_table
 from orderlens.operators.quantiles import count_above_quantile, histogram, quantile
 from orderlens.operators.ranking import running_sums, top_k, with_range_blocks
@@ -127,6 +127,20 @@ def test_a_basket_of_everything_counts_without_its_billions_of_pairs_being_liste
     assert_rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "n_baskets").count(), [(1, 2, 100_000)])
 
 
+def test_baskets_that_share_at_most_one_item_propose_no_pairs(spark):
+    cells = spark.range(200 * 200).withColumnRenamed("id", "item")
+    rows_and_columns = cells.withColumn("basket", F.explode(F.array(F.floor(cells.item / 200), -1 - cells.item % 200)))
+    candidates, _ = candidate_pairs(rows_and_columns)
+    assert candidates.isEmpty()
+
+
+def test_many_equal_large_baskets_list_each_pair_about_once_per_basket(spark):
+    members = spark.range(20 * 50).selectExpr("id div 50 as basket", "id % 50 as item")
+    candidates, _ = candidate_pairs(members)
+    assert candidates.count() <= 20 * 1225
+    assert_rows(repeated_pairs(members).groupBy("n_baskets").count(), [(20, 1225)])
+
+
 @pytest.mark.parametrize("resolution", [2, 1024])
 def test_sigma_clip_equals_clipping_lists_however_coarse_its_cells(spark, rng, resolution):
     groups = {
