@@ -2,16 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import day_name, is_weekend, month_name
+from orderlens.functions.times import day_name, elapsed_days, is_weekend, month_name
 from orderlens.plans.orders import ORDER_TIMES, with_times
 
 # The days that the calendar and the daily reports cover unless told otherwise.
 FIRST_DAY = date(2016, 9, 1)
 LAST_DAY = date(2018, 10, 31)
 
+# Beyond these, a time is taken for a placeholder.
+_MAX_ORDER_DAYS = 366
+_MAX_MONTHS_FROM_MEDIAN = 240
+
 
 def date_spine(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
     """One row per `day`, both ends included; none if the last day comes before the first."""
@@ -20,10 +24,26 @@ def date_spine(spark: SparkSession, first_day: date = FIRST_DAY, last_day: date
 
 
 def trading_days(orders: DataFrame) -> DataFrame:
-    """One row per `day` of the whole months from the orders' earliest time to their latest, promises included."""
-    span = with_times(orders).agg(
-        F.trunc(F.min(F.least(*ORDER_TIMES)).cast("date"), "month").alias("first_day"),
-        F.last_day(F.max(F.greatest(*ORDER_TIMES)).cast("date")).alias("last_day"),
+    """One row per `day` of the whole months from the orders' first purchase to their last time, promises included.
+
+    Placeholders such as 9999-12-31 or 1970-01-01 do not stretch it: a time counts only within a year after its
+    order's purchase, and a purchase only within twenty years of the median one.
+    """
+    in_time = {time: elapsed_days("purchased_at", time).between(0, _MAX_ORDER_DAYS) for time in ORDER_TIMES}
+    plausible = (F.when(condition, F.col(time)) for time, condition in in_time.items())
+    months = (
+        with_times(orders)
+        .groupBy(F.trunc(F.col("purchased_at").cast("date"), "month").alias("month"))
+        .agg(F.count("purchased_at").alias("n"), F.max(F.greatest(*plausible)).cast("date").alias("latest"))
+    )
+    everything = Window.partitionBy()
+    past_half = 2 * F.sum("n").over(Window.orderBy("month")) >= F.sum("n").over(everything)
+    median = F.min(F.when(F.col("past_half"), F.col("month"))).over(everything)
+    span = (
+        months.withColumn("past_half", past_half)
+        .withColumn("months_off", F.abs(F.months_between("month", median)))
+        .where(F.col("months_off") <= _MAX_MONTHS_FROM_MEDIAN)
+        .agg(F.min("month").alias("first_day"), F.last_day(F.max("latest")).alias("last_day"))
     )
     offsets = F.explode(F.sequence(F.lit(0), F.datediff("last_day", "first_day")))
     return span.withColumn("offset", offsets).select(F.date_add("first_day", "offset").alias("day"))
