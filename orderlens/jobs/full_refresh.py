@@ -2,7 +2,9 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,56 +16,72 @@ from orderlens.jobs.quality_report import run_quality_report
 from orderlens.jobs.reporting import FIGURES_TABLE
 from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
-from orderlens.plans.calendar import date_dimension, date_spine
-from orderlens.plans.fact import order_fact
+from orderlens.plans.audit import Thresholds
+from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_dimension, date_spine
+from orderlens.plans.fact import FACT_SOURCES, order_fact
+from orderlens.sources.catalog import Export
 from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.tables import Tables
 from orderlens.storage.files import is_complete, list_names, read_record, write_record, write_text
-from orderlens.storage.scratch import save_table
+from orderlens.storage.scratch import checkpoint, save_table
 
 logger = logging.getLogger(__name__)
 
 FACT_STEP = "order_fact"
 STEP_NAMES = (FACT_STEP, "quality_report", "insight_report", "date_dimension")
 
+_FIGURE_KEY = ("report", "section", "column_name", "item", "metric")
+
 
 @dataclass(frozen=True)
 class _Step:
-    """`write` fills the step's folder, ending with the table at `table` within it."""
+    """`write` fills the step's folder, ending with the table at `table` within it. `options` are what it is told."""
 
     name: str
     write: Callable[[str], object]
     table: str = ""
     reads_fact: bool = False
+    options: tuple = ()
 
 
 class FullRefresh:
-    """One refresh of `output_dir`, which gets a folder per step. Give each new refresh a new folder."""
-
-    def __init__(self, spark: SparkSession, source_dir: str, output_dir: str) -> None:
-        self._spark, self._source_dir, self._output_dir = spark, source_dir, output_dir
+    """Brings `output_dir`, which gets a folder per step, into line with an export as it is now."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        export: Export | str,
+        output_dir: str,
+        thresholds: Thresholds = Thresholds(),
+        days: tuple[date, date] = (FIRST_DAY, LAST_DAY),
+    ) -> None:
+        """`thresholds` are the audit's, and `days` the first and last of the calendar."""
+        self._spark, self._export, self._output_dir = spark, Export.of(export), output_dir
+        self._fingerprint = self._export.fingerprint(spark, FACT_SOURCES)
         self._sources: Tables = {}
         fact_dir = f"{output_dir}/{FACT_STEP}"
+        audit = partial(run_quality_report, spark, fact_dir, thresholds=thresholds)
         self._steps = (
             _Step(FACT_STEP, lambda to: write_fact(order_fact(self._sources), to)),
-            _Step("quality_report", lambda to: run_quality_report(spark, fact_dir, to), FIGURES_TABLE, reads_fact=True),
-            _Step("insight_report", lambda to: run_insight_report(spark, fact_dir, to), FIGURES_TABLE, reads_fact=True),
-            _Step("date_dimension", lambda to: save_table(date_dimension(date_spine(spark)), to)),
+            _Step("quality_report", audit, FIGURES_TABLE, reads_fact=True, options=astuple(thresholds)),
+            _Step("insight_report", partial(run_insight_report, spark, fact_dir), FIGURES_TABLE, reads_fact=True),
+            _Step("date_dimension", lambda to: save_table(date_dimension(date_spine(spark, *days)), to), options=days),
         )
 
-    def run(self, last_step: str | None = None) -> None:
-        """Do every step that is not finished, up to `last_step` if given. A failure ends the run at once.
+    def run(self, last_step: str | None = None, anew: bool = False) -> None:
+        """Do every step that is not finished, or all if `anew`, up to `last_step`. A failure ends the run at once.
 
-        A step is finished if it was recorded after its output was complete, and that output still is. The
-        sources and their columns are checked before anything is written.
+        A step is finished if it was recorded after its output was complete, that output still is, and neither the
+        export's files nor the step's options have changed since. The sources and their columns are checked before
+        anything is written.
         """
         if last_step not in (None, *STEP_NAMES):
             raise ValueError(f"There is no step {last_step!r}; the steps are {', '.join(STEP_NAMES)}.")
-        if not self._finished_in(self._steps[0]):
-            self._sources = open_fact_sources(self._spark, self._source_dir)
+        if anew or not self._finished_in(self._steps[0]):
+            self._sources = open_fact_sources(self._spark, self._export)
         attempt = self._begin_attempt()
         for step in self._steps:
-            if earlier := self._finished_in(step):
+            if not anew and (earlier := self._finished_in(step)):
                 logger.info("Skipping %s, which attempt %d finished.", step.name, earlier)
             else:
                 logger.info("Running %s in attempt %d.", step.name, attempt)
@@ -71,6 +89,17 @@ class FullRefresh:
             if step.name == last_step:
                 return
 
+    def figures(self) -> DataFrame:
+        """A copy of every figure that the two finished reports hold, which outlasts the next refresh."""
+        reports = (
+            self._spark.read.parquet(self._table_dir(step))
+            .withColumnRenamed("insight", "section")
+            .withColumn("report", F.lit(step.name))
+            for step in self._steps
+            if step.reads_fact
+        )
+        return checkpoint(stack(reports).select(*_FIGURE_KEY, "figure"))
+
     def status(self) -> DataFrame:
         """One row per step: the `attempt` that finished it and the shape of its output; null while unfinished."""
         return stack(self._status_of(number, step) for number, step in enumerate(self._steps, 1))
@@ -90,20 +119,37 @@ class FullRefresh:
         for unfinished in (step, *outdated):
             write_record(self._spark, self._record_path(unfinished), None)
         step.write(f"{self._output_dir}/{step.name}")
-        write_record(self._spark, self._record_path(step), {"attempt": attempt})
+        write_record(self._spark, self._record_path(step), {"attempt": attempt, "inputs": self._inputs(step)})
 
     def _begin_attempt(self) -> int:
         folder = f"{self._output_dir}/_progress/attempts"
         attempt = len(list_names(self._spark, folder)) + 1
-        write_text(self._spark, f"{folder}/{attempt}", self._source_dir)
+        write_text(self._spark, f"{folder}/{attempt}", self._export.folder)
         return attempt
 
     def _finished_in(self, step: _Step) -> int | None:
         record = read_record(self._spark, self._record_path(step))
-        return record["attempt"] if record and is_complete(self._spark, self._table_dir(step)) else None
+        is_current = record and record.get("inputs") == self._inputs(step)
+        return record["attempt"] if is_current and is_complete(self._spark, self._table_dir(step)) else None
+
+    def _inputs(self, step: _Step) -> str:
+        return f"{self._fingerprint} {step.options}"
 
     def _record_path(self, step: _Step) -> str:
         return f"{self._output_dir}/_progress/{step.name}.json"
 
     def _table_dir(self, step: _Step) -> str:
         return f"{self._output_dir}/{step.name}/{step.table}"
+
+
+def figure_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The `figures` of two refreshes side by side, and whether each was `saved_by` the first, the second or both."""
+    both = stack(
+        figures.select(*_FIGURE_KEY, F.col("figure").alias(column), F.lit(run).alias("run"))
+        for figures, column, run in ((old, "old_figure", "first"), (new, "new_figure", "second"))
+    )
+    return both.groupBy(*_FIGURE_KEY).agg(
+        F.max("old_figure").alias("old_figure"),
+        F.max("new_figure").alias("new_figure"),
+        F.when(F.count("*") > 1, "both").otherwise(F.max("run")).alias("saved_by"),
+    )

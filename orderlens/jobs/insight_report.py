@@ -1,6 +1,7 @@
 """The insights job: the standing business questions, answered from the stored order fact."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from orderlens.jobs.reporting import Report, Section, write_report
 from orderlens.plans import insights
 from orderlens.sources.fact_store import read_fact
 from orderlens.sources.schemas import CATEGORY
+from orderlens.storage.scratch import checkpoint
 
 REPORT = Report("Business insights from the order fact", "insight", ("item",))
 
@@ -50,7 +52,14 @@ SECTIONS = (
 def run_insight_report(spark: SparkSession, fact_dir: str, report_dir: str) -> DataFrame:
     """Analyse the stored fact, save the report and return its figures.
 
-    A missing fact is an error. An analysis whose columns are absent is skipped with a notice. Each of the
-    others reads only the two or three columns it needs.
+    A missing or half-written fact is an error. An analysis whose columns are absent is skipped with a notice. The
+    four category rankings share one pass, and each of the others reads only the two or three columns it needs.
     """
-    return write_report(REPORT, SECTIONS, read_fact(spark, fact_dir), report_dir)
+    fact = read_fact(spark, fact_dir)
+    figures = checkpoint(insights.category_figures(fact)) if CATEGORY in fact.columns else None
+
+    def sharing_figures(section: Section) -> Section:
+        ranking = getattr(section.analysis, "of_figures", None)
+        return replace(section, analysis=lambda _: ranking(figures)) if ranking else section
+
+    return write_report(REPORT, list(map(sharing_figures, SECTIONS)), fact, report_dir)

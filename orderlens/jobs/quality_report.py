@@ -1,6 +1,5 @@
 """The audit job: how complete and how plausible is the stored order fact?"""
 
-import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,22 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.jobs.reporting import Report, Section, write_report
 from orderlens.plans import audit
 from orderlens.sources.fact_store import read_fact
-
-logger = logging.getLogger(__name__)
+from orderlens.storage.scratch import checkpoint
 
 REPORT = Report("Data quality of the order fact", "section", ("column_name", "item"))
 
 
-def _sections(available: Sequence[str]) -> list[Section]:
+def _sections(available: Sequence[str], counted: DataFrame, thresholds: audit.Thresholds) -> list[Section]:
     """The two profiles cover those of their columns that are available, and are skipped only if none is."""
     categorical = [name for name in audit.CATEGORICAL_COLUMNS if name in available] or audit.CATEGORICAL_COLUMNS
     numeric = [name for name in audit.NUMERIC_COLUMNS if name in available] or audit.NUMERIC_COLUMNS
     return [
-        Section("anomaly_summary", "Shape, outliers and duplicates", audit.anomaly_summary),
+        Section(
+            "anomaly_summary",
+            "Shape, outliers and duplicates",
+            partial(audit.anomaly_summary, q=thresholds.outlier_quantile, counted=counted),
+            wants=audit.anomaly_summary.columns,
+        ),
         Section(
             "null_profile",
-            f"Nulls per column (flagged above {audit.NULL_FLAG_PCT:g} percent)",
-            audit.null_profile,
+            f"Nulls per column (flagged above {thresholds.null_flag_pct:g} percent)",
+            partial(audit.null_profile, flag_pct=thresholds.null_flag_pct, counted=counted),
             order={"n_null": False, "column_name": True},
             labels={"column_name": "column_name", "item": "severity"},
         ),
@@ -33,6 +36,7 @@ def _sections(available: Sequence[str]) -> list[Section]:
             "Value counts",
             partial(audit.category_profile, columns=categorical),
             needs=categorical,
+            wants=audit.CATEGORICAL_COLUMNS,
             order={"column_name": True, "n": False, "value": True},
             labels={"column_name": "column_name", "item": "value"},
         ),
@@ -41,19 +45,21 @@ def _sections(available: Sequence[str]) -> list[Section]:
             "Numeric summaries",
             partial(audit.numeric_profile, columns=numeric),
             needs=numeric,
+            wants=audit.NUMERIC_COLUMNS,
             order={"column_name": True},
             labels={"column_name": "column_name"},
         ),
     ]
 
 
-def run_quality_report(spark: SparkSession, fact_dir: str, report_dir: str) -> DataFrame:
+def run_quality_report(
+    spark: SparkSession, fact_dir: str, report_dir: str, thresholds: audit.Thresholds = audit.Thresholds()
+) -> DataFrame:
     """Audit the stored fact, save the report and return its figures.
 
-    A missing fact is an error. A check whose column is absent is skipped, and no finding fails the run.
+    A missing or half-written fact is an error. A check whose column is absent is skipped with a notice, and no
+    finding fails the run.
     """
     fact = read_fact(spark, fact_dir)
-    checked = {*audit.anomaly_summary.columns, *audit.category_profile.columns, *audit.numeric_profile.columns}
-    if absent := sorted(checked.difference(fact.columns)):
-        logger.warning("Skipping the checks of columns that the fact lacks: %s", ", ".join(absent))
-    return write_report(REPORT, _sections(fact.columns), fact, report_dir)
+    counted = checkpoint(audit.tallies(fact, thresholds.slow_ship_days))
+    return write_report(REPORT, _sections(fact.columns, counted, thresholds), fact, report_dir)

@@ -1,17 +1,18 @@
 """What the reports share. A report folder holds a table per section, all `figures` in one table, and a summary."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
 from orderlens.parallel import map_concurrently
-from orderlens.storage.files import write_text
+from orderlens.storage.files import write_bytes
 from orderlens.storage.scratch import save_table
 
 logger = logging.getLogger(__name__)
@@ -19,8 +20,8 @@ logger = logging.getLogger(__name__)
 FIGURES_TABLE = "figures"
 SUMMARY_FILE = "summary.txt"
 
-# The summary is for people. A longer section is cut short there, and is whole in its table.
-SUMMARY_ROWS = 200
+# Tables are rendered this many rows at a time, each page under its own headings.
+PAGE_ROWS = 1000
 
 _MAX_DECIMALS = 4
 
@@ -29,15 +30,17 @@ _MAX_DECIMALS = 4
 class Section:
     """One result of a report.
 
-    `analysis` computes it from the fact, and is skipped if the fact lacks one of `needs`. `order` maps the
-    columns by which the summary lists it to whether they ascend. `labels` are SQL expressions that tell its
-    rows apart in the table of figures, which takes every numeric column that is not part of the `key`.
+    `analysis` computes it from the fact, and is skipped if the fact lacks one of `needs`. If the fact lacks one
+    of `wants`, it only leaves out that column's checks. `order` maps the columns by which the summary lists it to
+    whether they ascend. `labels` are SQL expressions that tell its rows apart in the table of figures, which takes
+    every numeric column that is not part of the `key`.
     """
 
     name: str
     title: str
     analysis: Callable[[DataFrame], DataFrame]
     needs: Sequence[str] = ()
+    wants: Sequence[str] = ()
     order: Mapping[str, bool] = field(default_factory=dict)
     labels: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
@@ -71,20 +74,38 @@ def _cells(column: Sequence[object]) -> list[str]:
     return [_cell(value, decimals) for value in column]
 
 
-def render_table(table: DataFrame, max_rows: int = SUMMARY_ROWS) -> str:
-    """The first rows of a table as aligned text. A single row is turned on its side."""
-    rows = table.limit(max_rows + 1).collect()
-    shown = list(zip(*map(_cells, zip(*rows[:max_rows]))))
+def _aligned(lines: Sequence[Sequence[str]], to_the_right: Sequence[bool]) -> str:
+    formats = [f"{'>' if right else '<'}{max(map(len, cells))}" for right, cells in zip(to_the_right, zip(*lines))]
+    return "\n".join("  ".join(map(format, line, formats)).rstrip() for line in lines)
+
+
+def _page(rows: Sequence[Row], schema: StructType) -> str:
+    numeric = [isinstance(column.dataType, NumericType) for column in schema]
+    return _aligned([schema.names, *zip(*map(_cells, zip(*rows)))], numeric)
+
+
+def _all_pages(table: DataFrame, page_rows: int) -> Iterator[str]:
+    rows = table.toLocalIterator()
+    while page := list(islice(rows, page_rows)):
+        yield _page(page, table.schema)
+
+
+def render_pages(table: DataFrame, page_rows: int = PAGE_ROWS, whole: bool = True) -> Iterable[str]:
+    """A table as pages of aligned text, or only its first page. A single row is turned on its side.
+
+    A long table is fetched one partition at a time, as its pages are asked for.
+    """
+    rows = table.limit(page_rows + 1).collect()
+    if len(rows) > page_rows:
+        return _all_pages(table, page_rows) if whole else [_page(rows[:page_rows], table.schema), "(and more rows)"]
     if len(rows) == 1:
-        lines, numeric = list(zip(table.columns, shown[0])), [False, True]
-    else:
-        lines = [table.columns, *shown]
-        numeric = [isinstance(column.dataType, NumericType) for column in table.schema]
-    formats = [f"{'>' if right else '<'}{max(map(len, cells))}" for right, cells in zip(numeric, zip(*lines))]
-    text = ["  ".join(map(format, line, formats)).rstrip() for line in lines]
-    if len(rows) > max_rows:
-        text.append("(and more rows)")
-    return "\n".join(text)
+        return [_aligned([(name, *_cells([value])) for name, value in zip(table.columns, rows[0])], [False, True])]
+    return [_page(rows, table.schema)]
+
+
+def render_table(table: DataFrame, max_rows: int = PAGE_ROWS) -> str:
+    """A preview of a table for the terminal."""
+    return "\n".join(render_pages(table, max_rows, whole=False))
 
 
 def _figures(report: Report, section: Section, table: DataFrame) -> DataFrame:
@@ -110,21 +131,26 @@ def write_report(report: Report, sections: Sequence[Section], fact: DataFrame, r
     """
     spark = fact.sparkSession
 
-    def write_section(section: Section) -> tuple[list[DataFrame], str]:
+    def notice_of(skipped: str, absent: Sequence[str]) -> str:
+        notice = f"Skipped {skipped}: the fact has no {', '.join(absent)}."
+        logger.warning(notice)
+        return notice
+
+    def write_section(section: Section) -> tuple[list[DataFrame], Iterable[str]]:
         table_dir = f"{report_dir}/{section.name}"
-        absent = [column for column in section.needs if column not in fact.columns]
-        if absent:
-            notice = f"Skipped {section.name}: the fact has no {', '.join(absent)}."
-            logger.warning(notice)
+        if absent := [column for column in section.needs if column not in fact.columns]:
+            notice = notice_of(section.name, absent)
             save_table(constants(spark, F.lit(notice).alias("notice")), table_dir)
-            return [], notice
+            return [], [notice]
+        unchecked = [column for column in section.wants if column not in fact.columns]
+        notices = [notice_of(f"a check of {section.name}", [column]) for column in unchecked]
         table = save_table(section.analysis(fact), table_dir)
         listed = table.orderBy(list(section.order), ascending=list(section.order.values())) if section.order else table
-        return [_figures(report, section, table)], render_table(listed)
+        return [_figures(report, section, table)], chain(render_pages(listed), notices)
 
-    all_figures, paragraphs = [_no_figures(spark, report)], [f"{report.title}\n{'=' * len(report.title)}"]
-    for section, (figures, text) in zip(sections, map_concurrently(spark, write_section, sections)):
+    all_figures, parts = [_no_figures(spark, report)], [[report.title, "=" * len(report.title)]]
+    for section, (figures, pages) in zip(sections, map_concurrently(spark, write_section, sections)):
         all_figures += figures
-        paragraphs.append(f"{section.title}\n{'-' * len(section.title)}\n{text}")
-    write_text(spark, f"{report_dir}/{SUMMARY_FILE}", "\n\n".join(paragraphs) + "\n")
+        parts += [["", section.title, "-" * len(section.title)], pages]
+    write_bytes(spark, f"{report_dir}/{SUMMARY_FILE}", (f"{text}\n".encode() for text in chain(*parts)))
     return save_table(stack(all_figures).hint("rebalance"), f"{report_dir}/{FIGURES_TABLE}")

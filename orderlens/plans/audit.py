@@ -4,6 +4,7 @@ Shares here are of all rows. The insights divide by the rows that have a value,
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,32 @@ NUMERIC_COLUMNS = ("Total_Revenue", "Total_Delivery_Days", "Days_To_Ship", "revi
 _BLOCK_CENTS = 10_000
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """From where on the audit flags a share of nulls, an order's revenue and the days to its approval."""
+
+    null_flag_pct: float = NULL_FLAG_PCT
+    outlier_quantile: float = REVENUE_OUTLIER_QUANTILE
+    slow_ship_days: int = SLOW_SHIP_DAYS
+
+
 def _fill_counts(table: DataFrame) -> list[Column]:
     """Aggregates to `n_rows` and to a map `filled` from each column's name to its non-null values."""
     counts = F.array(*map(F.count, table.columns))
     return [F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(table.columns), counts).alias("filled")]
 
 
+def tallies(table: DataFrame, slow_ship_days: int = SLOW_SHIP_DAYS) -> DataFrame:
+    """One row with all that `null_profile` and `anomaly_summary` count row by row, so that they can share a pass."""
+    counts = {}
+    if "Days_To_Ship" in table.columns:
+        counts["n_slow_ship"] = F.count_if(F.col("Days_To_Ship") > slow_ship_days)
+        counts["n_negative_ship"] = F.count_if(F.col("Days_To_Ship") < 0)
+    if "Is_Late" in table.columns:
+        counts["n_late"] = F.count_if(F.col("Is_Late") == 1)
+    return table.agg(*_fill_counts(table), *named(counts))
+
+
 def _null_shares(fill_counts: DataFrame) -> DataFrame:
     """A row for each `column_name`, with its `n_null` and `null_pct`."""
     n_null = F.col("n_rows") - F.col("n_filled")
@@ -43,11 +64,14 @@ def _null_shares(fill_counts: DataFrame) -> DataFrame:
 
 
 @reads(*FACT_COLUMNS)
-def null_profile(table: DataFrame, flag_pct: float = NULL_FLAG_PCT) -> DataFrame:
-    """The nulls of every column. By its rounded share a column is ok at 0, flagged above `flag_pct`, else warn."""
+def null_profile(table: DataFrame, flag_pct: float = NULL_FLAG_PCT, counted: DataFrame | None = None) -> DataFrame:
+    """The nulls of every column. By its rounded share a column is ok at 0, flagged above `flag_pct`, else warn.
+
+    `counted` are the table's `tallies`, if they are at hand.
+    """
     share = F.col("null_pct")
     severity = F.when(share > flag_pct, "flag").when(share > 0, "warn").otherwise("ok")
-    shares = _null_shares(table.agg(*_fill_counts(table)))
+    shares = _null_shares(tallies(table) if counted is None else counted)
     return shares.select("column_name", "n_null", "null_pct", severity.alias("severity"))
 
 
@@ -105,14 +129,16 @@ def revenue_outlier_orders(fact: DataFrame, q: float = REVENUE_OUTLIER_QUANTILE)
 
 @reads("order_id", "Total_Revenue", "Days_To_Ship", "Is_Late")
 def anomaly_summary(
-    fact: DataFrame, q: float = REVENUE_OUTLIER_QUANTILE, slow_ship_days: int = SLOW_SHIP_DAYS
+    fact: DataFrame,
+    q: float = REVENUE_OUTLIER_QUANTILE,
+    slow_ship_days: int = SLOW_SHIP_DAYS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """One row: the table's shape, revenue outliers, slow and impossible approvals, late orders and duplicate ids.
 
-    A check whose column the table lacks is left out.
+    A check whose column the table lacks is left out. `counted` are the table's `tallies`, if they are at hand.
     """
-    counts = {"n_rows": F.count("*")}
-    separate_passes = []
+    passes = [(tallies(fact, slow_ship_days) if counted is None else counted).drop("filled")]
     figures = ["n_rows", F.lit(len(fact.columns)).alias("n_columns")]
 
     def with_share(count: str, share: str) -> list:
@@ -121,19 +147,16 @@ def anomaly_summary(
     if "Total_Revenue" in fact.columns:
         threshold = money(nearest_whole(quantile("cents", q))).alias("revenue_threshold")
         outliers = count_above_quantile(q).alias("n_revenue_outliers")
-        separate_passes.append(_revenue_histogram(fact).agg(threshold, outliers))
+        passes.append(_revenue_histogram(fact).agg(threshold, outliers))
         figures += ["revenue_threshold", *with_share("n_revenue_outliers", "revenue_outlier_pct")]
     if "Days_To_Ship" in fact.columns:
-        counts["n_slow_ship"] = F.count_if(F.col("Days_To_Ship") > slow_ship_days)
-        counts["n_negative_ship"] = F.count_if(F.col("Days_To_Ship") < 0)
         figures += [*with_share("n_slow_ship", "slow_ship_pct"), "n_negative_ship"]
     if "Is_Late" in fact.columns:
-        counts["n_late"] = F.count_if(F.col("Is_Late") == 1)
         figures += with_share("n_late", "late_pct")
     if "order_id" in fact.columns:
-        separate_passes.append(fact.select("order_id").distinct().agg(F.count("*").alias("n_ids")))
+        passes.append(fact.select("order_id").distinct().agg(F.count("*").alias("n_ids")))
         figures.append((F.col("n_rows") - F.col("n_ids")).alias("n_duplicate_ids"))
-    return side_by_side([fact.agg(*named(counts)), *separate_passes]).select(*figures)
+    return side_by_side(passes).select(*figures)
 
 
 @reads("order_id", "Days_To_Ship", "Is_Late")

@@ -4,9 +4,13 @@ Orders whose group is unknown are left out, no minimum group size applies, and a
 name. Whether a figure is rounded before or after ranking decides which rows make a list, so each says which.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import named
 from orderlens.functions.exact import basis_points, cents, money, nearest_whole, percent
 from orderlens.functions.measures import late_pct, mean, on_time_pct, pearson, total_money, whole_mean
 from orderlens.functions.rules import SPEED_BUCKETS, lateness_label
@@ -18,6 +22,37 @@ from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, per_purchase_month, rea
 from orderlens.sources.schemas import CATEGORY
 
 
+def category_figures(fact: DataFrame) -> DataFrame:
+    """One row per category with all that the category rankings need, as far as the fact has their columns."""
+    by_column = {
+        "Is_Late": {
+            "OnTime_Rate": on_time_pct(),
+            "Late_Count": F.sum("Is_Late"),
+            "Total": F.count("Is_Late"),
+            "Late_Rate_Pct": late_pct(digits=2),
+        },
+        "Total_Revenue": {"Total_Revenue": total_money("Total_Revenue")},
+        "Freight_Ratio": {"freight_points": mean(basis_points("Freight_Ratio"))},
+    }
+    figures = (figure for column in fact.columns for figure in named(by_column.get(column, {})))
+    return by_known(fact, CATEGORY).agg(F.count("*").alias("Order_Count"), *figures)
+
+
+def _ranks_categories(column: str) -> Callable:
+    """Turn a ranking of `category_figures` into an analysis of the fact. It stays available as `of_figures`."""
+
+    def as_analysis(ranking: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @reads(CATEGORY, column)
+        @wraps(ranking)
+        def analysis(fact: DataFrame, *args: int, **kwargs: int) -> DataFrame:
+            return ranking(category_figures(fact), *args, **kwargs)
+
+        analysis.of_figures = ranking
+        return analysis
+
+    return as_analysis
+
+
 @reads("customer_state", "review_score")
 def top_states(fact: DataFrame, k: int = 5) -> DataFrame:
     """The customer states with the most orders, and how satisfied they are."""
@@ -33,11 +68,10 @@ def on_time_rate(fact: DataFrame) -> DataFrame:
     return fact.agg(on_time_pct(digits=2).alias("OnTime_Rate"))
 
 
-@reads(CATEGORY, "Is_Late")
-def on_time_by_category(fact: DataFrame, k: int = 5) -> DataFrame:
+@_ranks_categories("Is_Late")
+def on_time_by_category(figures: DataFrame, k: int = 5) -> DataFrame:
     """The categories with the best on-time rate, unrounded."""
-    categories = by_known(fact.dropna(subset="Is_Late"), CATEGORY).agg(on_time_pct().alias("OnTime_Rate"))
-    return top_k(categories, k, F.desc("OnTime_Rate"), CATEGORY)
+    return top_k(figures.where("Total > 0").select(CATEGORY, "OnTime_Rate"), k, F.desc("OnTime_Rate"), CATEGORY)
 
 
 @reads("seller_state", "Days_To_Ship")
@@ -52,19 +86,16 @@ def ship_speed_by_seller_state(fact: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-@reads(CATEGORY, "Total_Revenue")
-def revenue_by_category(fact: DataFrame, k: int = 10) -> DataFrame:
+@_ranks_categories("Total_Revenue")
+def revenue_by_category(figures: DataFrame, k: int = 10) -> DataFrame:
     """The categories with the most revenue, freight included."""
-    categories = by_known(fact, CATEGORY).agg(total_money("Total_Revenue").alias("Total_Revenue"))
-    return top_k(categories, k, F.desc("Total_Revenue"), CATEGORY)
+    return top_k(figures.select(CATEGORY, "Total_Revenue"), k, F.desc("Total_Revenue"), CATEGORY)
 
 
-@reads(CATEGORY, "Is_Late")
-def late_rate_by_category(fact: DataFrame, k: int = 10) -> DataFrame:
+@_ranks_categories("Is_Late")
+def late_rate_by_category(figures: DataFrame, k: int = 10) -> DataFrame:
     """The categories with the highest rounded share of late deliveries."""
-    categories = by_known(fact.dropna(subset="Is_Late"), CATEGORY).agg(
-        F.sum("Is_Late").alias("Late_Count"), F.count("*").alias("Total"), late_pct(digits=2).alias("Late_Rate_Pct")
-    )
+    categories = figures.where("Total > 0").select(CATEGORY, "Late_Count", "Total", "Late_Rate_Pct")
     return top_k(categories, k, F.desc("Late_Rate_Pct"), CATEGORY)
 
 
@@ -102,12 +133,11 @@ def monthly_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-@reads(CATEGORY, "Freight_Ratio")
-def freight_by_category(fact: DataFrame, k: int = 10) -> DataFrame:
+@_ranks_categories("Freight_Ratio")
+def freight_by_category(figures: DataFrame, k: int = 10) -> DataFrame:
     """The categories in which freight is the largest part of an average order, ranked before rounding."""
-    categories = by_known(fact, CATEGORY).agg(mean(basis_points("Freight_Ratio")).alias("points"))
-    ranked = top_k(categories, k, F.desc_nulls_last("points"), CATEGORY)
-    return ranked.select(CATEGORY, (nearest_whole("points") / 100).alias("Freight_Pct"), "rank")
+    ranked = top_k(figures.select(CATEGORY, "freight_points"), k, F.desc_nulls_last("freight_points"), CATEGORY)
+    return ranked.select(CATEGORY, (nearest_whole("freight_points") / 100).alias("Freight_Pct"), "rank")
 
 
 @reads("Delivery_Speed_Bucket")

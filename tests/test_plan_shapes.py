@@ -1,11 +1,16 @@
 """What has to be true of the plans for them to hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from orderlens.cli import named_queries
+from orderlens.jobs.insight_report import run_insight_report
+from orderlens.jobs.quality_report import run_quality_report
 from orderlens.plans import audit, queries
+from orderlens.sources.fact_store import write_fact
+from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import ParquetTables
 
 # HotSpot only ever interprets a longer method, which makes a stage several times slower.
@@ -29,11 +34,45 @@ def columns_read(result):
     return {column.split("#")[0] for scan in scans for column in scan.split(",")}
 
 
+def plans_run_by(spark, action):
+    """The physical plan of everything that an action executes, checkpoints and writes included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def recent():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList(max(history.executionsCount() - 100, 0), 100)
+        return [executions.apply(number) for number in range(executions.size())]
+
+    before = {execution.executionId() for execution in recent()}
+    action()
+    return [execution.physicalPlanDescription() for execution in recent() if execution.executionId() not in before]
+
+
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_needs_python_a_cross_join_or_a_forced_broadcast(spark, empty_dir, configure, name):
+def test_no_analysis_needs_python_a_cross_join_or_a_forced_broadcast(spark, tiny_dir, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(named_queries()[name](spark, empty_dir))
-    assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast", plan)
+    last_step = []
+    earlier_steps = plans_run_by(spark, lambda: last_step.append(plan_of(named_queries()[name](spark, tiny_dir))))
+    assert not re.search("EvalPython|InPandas|InArrow|Cartesian|Broadcast", "".join(earlier_steps + last_step))
+
+
+def test_planning_the_fact_runs_nothing_and_pushes_the_status_filter_to_the_scan(spark, tiny_dir):
+    assert plans_run_by(spark, lambda: queries.order_fact(spark, tiny_dir)) == []
+    assert "PushedFilters: [Or(IsNull(order_status),Not(In(order_status" in plan_of(queries.order_fact(spark, tiny_dir))
+
+
+def test_counting_the_stages_scans_no_source_more_than_twice(spark, tiny_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    scans = Counter(re.findall(r"/(\w+)\.parquet", executed_plan(queries.stage_row_counts(spark, tiny_dir))))
+    assert len(scans) == 8 and max(scans.values()) == 2
+
+
+@pytest.mark.parametrize(("job", "column"), [(run_insight_report, CATEGORY), (run_quality_report, "Is_Late")])
+def test_the_sections_of_a_report_share_their_pass_over_a_column(spark, tiny_dir, tmp_path, job, column):
+    write_fact(queries.order_fact(spark, tiny_dir), str(tmp_path / "fact"))
+    plans = plans_run_by(spark, lambda: job(spark, str(tmp_path / "fact"), str(tmp_path / "report")))
+    scan_of_the_fact = rf"/fact\]\n(?:.+\n)*?ReadSchema: .*\b{column}:"
+    assert sum(bool(re.search(scan_of_the_fact, plan)) for plan in plans) == 1
 
 
 def test_an_analysis_reads_only_the_columns_it_needs(spark, tiny_dir):
