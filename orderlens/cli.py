@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,18 @@ from orderlens.jobs.etl import open_fact_sources, run_csv_etl
 from orderlens.jobs.full_refresh import STEP_NAMES, FullRefresh
 from orderlens.jobs.insight_report import run_insight_report
 from orderlens.jobs.quality_report import run_quality_report
-from orderlens.jobs.reporting import SUMMARY_FILE, render_table
+from orderlens.jobs.reporting import SUMMARY_FILE, render_pages, render_table
+from orderlens.jobs.star_schema import publish_star
+from orderlens.jobs.typed_load import load_typed
 from orderlens.models import TRAINING_CUTOFF, delivery, review_text
 from orderlens.models import queries as model_queries
 from orderlens.plans import queries as plan_queries
+from orderlens.plans.audit import Thresholds
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY
 from orderlens.plans.source_checks import source_catalog
+from orderlens.plans.updates import version_history
 from orderlens.session import create_session
-from orderlens.sources.catalog import open_sources
+from orderlens.sources.catalog import Export, open_sources
 from orderlens.sources.fact_store import read_fact
 from orderlens.sources.tables import ParquetTables, parquet_path
 from orderlens.storage.files import read_text
@@ -57,24 +62,39 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _export(args: Namespace) -> Export:
+    layouts = {}
+    for source, layout in args.time_layout:
+        layouts.setdefault(source, []).append(layout)
+    return Export(args.source_dir, dict(args.file), args.single_line, layouts)
+
+
 def _source(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
-    return open_sources(spark, args.source_dir, [name])[name]
+    return open_sources(spark, _export(args), [name])[name]
+
+
+def _thresholds(args: Namespace) -> Thresholds:
+    return Thresholds(args.null_flag_pct, args.outlier_quantile, args.slow_ship_days)
 
 
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Build the order fact as CSV from the nine CSV exports."""
-    report = run_csv_etl(spark, args.source_dir, args.output_dir, dict(args.file), not args.no_line_breaks)
-    print(report.describe())
+    print(run_csv_etl(spark, _export(args), args.output_dir).describe())
 
 
 def _catalog(spark: SparkSession, args: Namespace) -> None:
     """Show the shape and the missing values of the nine exports."""
-    print(render_table(source_catalog(open_sources(spark, args.source_dir, file_names=dict(args.file)))))
+    print(*render_pages(source_catalog(_export(args).open(spark))), sep="\n")
+
+
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Save the nine exports as typed tables, with every value that could not be read."""
+    print(*render_pages(load_typed(spark, _export(args), args.output_dir).orderBy("source", "column_name")), sep="\n")
 
 
 def _quality_report(spark: SparkSession, args: Namespace) -> None:
     """Audit the stored fact."""
-    run_quality_report(spark, args.fact_dir, args.report_dir)
+    run_quality_report(spark, args.fact_dir, args.report_dir, _thresholds(args))
     print(read_text(spark, f"{args.report_dir}/{SUMMARY_FILE}"))
 
 
@@ -90,9 +110,9 @@ def _calendar(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Store the fact, both reports and the calendar, resuming if an earlier start was stopped."""
-    refresh = FullRefresh(spark, args.source_dir, args.output_dir)
-    refresh.run(args.last_step)
+    """Store the fact, both reports and the calendar, skipping what is already done for the same export."""
+    refresh = FullRefresh(spark, _export(args), args.output_dir, _thresholds(args), (args.first_day, args.last_day))
+    refresh.run(args.last_step, args.anew)
     print(render_table(refresh.status()))
 
 
@@ -114,13 +134,34 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the source folder's order_updates into the stored fact."""
-    tables, updates = open_fact_sources(spark, args.source_dir), _source(spark, args, "order_updates")
+    tables, updates = open_fact_sources(spark, _export(args)), _source(spark, args, "order_updates")
     print("Rewrote months:", ", ".join(incremental.merge_updates(tables, updates, args.fact_dir)) or "none")
 
 
+def _merge_late(spark: SparkSession, args: Namespace) -> None:
+    """Merge a file of late reviews, further payments or corrected lines into the stored fact, once per file name."""
+    folder, _, delivery = args.delivery.rstrip("/").rpartition("/")
+    located = replace(_export(args), folder=folder or ".", file_names={args.source: delivery})
+    tables = open_fact_sources(spark, _export(args))
+    rows = open_fact_sources(spark, located, [args.source])[args.source]
+    months = incremental.merge_late_rows(tables, args.source, rows, args.fact_dir, delivery)
+    print("Rewrote months:", ", ".join(months) or "none")
+
+
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every state that each order has been in, with the period it held."""
+    orders, updates = (_source(spark, args, name) for name in ("market_orders", "order_updates"))
+    save_table(version_history(orders, updates), args.output_dir)
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sales line by line, with calendar, product, seller and customer tables."""
+    publish_star(open_fact_sources(spark, _export(args)), args.output_dir, args.first_day, args.last_day)
+
+
 def _reload_month(spark: SparkSession, args: Namespace) -> None:
     """Replace one month (yyyy-MM) of the stored fact from the updated orders."""
-    tables, updates = open_fact_sources(spark, args.source_dir), _source(spark, args, "order_updates")
+    tables, updates = open_fact_sources(spark, _export(args)), _source(spark, args, "order_updates")
     incremental.reload_month(tables, updates, args.fact_dir, args.month)
 
 
@@ -129,19 +170,23 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     build, feed_names = _LIVE_TABLES[args.table]
     inputs = [read_feed(spark, parquet_path(args.data_dir, name), name) for name in feed_names]
     if build is live_orders.category_revenue:
-        inputs.append(ParquetTables(spark, args.data_dir))
+        inputs.append(lambda: ParquetTables(spark, args.data_dir))
     build(*inputs, args.output_dir).start(args.interval, args.state_partitions).awaitTermination()
 
 
+def _order_histories(spark: SparkSession, args: Namespace) -> DataFrame:
+    return delivery.order_histories(open_fact_sources(spark, _export(args), delivery.DELIVERY_SOURCES))
+
+
 def _train_delivery(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the delivery model, on the orders delivered before the cutoff."""
-    histories = checkpoint(delivery.order_histories(open_fact_sources(spark, args.source_dir)))
+    histories = checkpoint(_order_histories(spark, args))
     delivery.train_delivery_model(histories, args.model_dir, args.cutoff)
 
 
 def _score_delivery(spark: SparkSession, args: Namespace) -> None:
     """Predict delivery days and the risk of lateness for the orders bought since the cutoff."""
-    orders = delivery.bought_since(delivery.order_histories(open_fact_sources(spark, args.source_dir)), args.cutoff)
+    orders = delivery.bought_since(_order_histories(spark, args), args.cutoff)
     save_table(delivery.DeliveryModel.load(spark, args.model_dir).predict(orders), args.output_dir)
 
 
@@ -164,7 +209,16 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output_dir:
         save_table(result, args.output_dir)
     else:
-        print(render_table(result))
+        print(render_table(result, args.rows))
+
+
+def _add_export_options(command: ArgumentParser) -> None:
+    repeatable = {"action": "append", "default": []}
+    command.add_argument("--file", nargs=2, metavar=("SOURCE", "NAME"), help="a source's file name", **repeatable)
+    command.add_argument("--single-line", metavar="SOURCE", help="no field of this source spans lines", **repeatable)
+    command.add_argument(
+        "--time-layout", nargs=2, metavar=("SOURCE", "PATTERN"), help='also read times like "dd/MM/yyyy"', **repeatable
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -176,24 +230,32 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for positional in positionals:
             command.add_argument(positional)
+        if "source_dir" in positionals:
+            _add_export_options(command)
         return command
 
-    etl = add("etl", _etl, "source_dir", "output_dir")
-    etl.add_argument("--no-line-breaks", action="store_true", help="no field spans lines, so files can be split")
-    for command in (etl, add("catalog", _catalog, "source_dir")):
-        command.add_argument(
-            "--file", nargs=2, action="append", default=[], metavar=("SOURCE", "NAME"), help="a source's file name"
-        )
-    add("quality-report", _quality_report, "fact_dir", "report_dir")
+    add("etl", _etl, "source_dir", "output_dir")
+    add("catalog", _catalog, "source_dir")
+    add("load", _load, "source_dir", "output_dir")
+    refresh = add("refresh", _refresh, "source_dir", "output_dir")
+    refresh.add_argument("--last-step", choices=STEP_NAMES)
+    refresh.add_argument("--anew", action="store_true", help="redo the finished steps too")
+    for command in (refresh, add("quality-report", _quality_report, "fact_dir", "report_dir")):
+        command.add_argument("--null-flag-pct", type=float, default=Thresholds.null_flag_pct)
+        command.add_argument("--outlier-quantile", type=float, default=Thresholds.outlier_quantile)
+        command.add_argument("--slow-ship-days", type=int, default=Thresholds.slow_ship_days)
     add("insight-report", _insight_report, "fact_dir", "report_dir")
-    calendar = add("calendar", _calendar, "output_dir")
-    calendar.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY)
-    calendar.add_argument("--last-day", type=date.fromisoformat, default=LAST_DAY)
-    add("refresh", _refresh, "source_dir", "output_dir").add_argument("--last-step", choices=STEP_NAMES)
+    for command in (refresh, add("calendar", _calendar, "output_dir"), add("star", _star, "source_dir", "output_dir")):
+        command.add_argument("--first-day", type=date.fromisoformat, default=FIRST_DAY)
+        command.add_argument("--last-day", type=date.fromisoformat, default=LAST_DAY)
     add("dashboard", _dashboard, "fact_dir", "output_dir")
     add("sample", _sample, "fact_dir", "output_dir")
     add("quarantine", _quarantine, "source_dir", "output_dir")
     add("merge", _merge, "source_dir", "fact_dir")
+    late = add("merge-late", _merge_late, "source_dir", "fact_dir")
+    late.add_argument("source", choices=incremental.LATE_SOURCES)
+    late.add_argument("delivery", help="the file or folder with the late rows")
+    add("history", _history, "source_dir", "output_dir")
     add("reload-month", _reload_month, "source_dir", "fact_dir").add_argument("month", type=incremental.valid_month)
 
     for command in (
@@ -215,6 +277,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--output-dir", help="save the whole result there as Parquet")
+    query.add_argument("--rows", type=int, default=200, help="how many rows to show")
     return parser
 
 

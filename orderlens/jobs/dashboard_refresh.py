@@ -5,20 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.parallel import map_concurrently
 from orderlens.plans import dashboard
 from orderlens.sources.fact_store import read_fact
-from orderlens.storage.scratch import save_table
+from orderlens.storage.scratch import checkpoint, save_table
 
-TABLES = {
-    "cards": dashboard.sliced_cards,
-    "revenue_per_month": dashboard.sliced_revenue_per_month,
-    "orders_per_state": dashboard.sliced_orders_per_state,
-}
+CARDS = "cards"
 
 
 def refresh_dashboard(spark: SparkSession, fact_dir: str, dashboard_dir: str) -> dict[str, DataFrame]:
-    """Replace the cards and the two chart tables from the stored fact, and return them as saved.
+    """Replace the `cards` and the tables of the two charts from the stored fact, and return them as saved.
 
-    All three have a column per slicer, so the dashboard selects from each with the same four values.
+    All three have a column per slicer. The cards cannot be added up, so they also have rows for open slicers.
     """
     fact = read_fact(spark, fact_dir)
-    saved = map_concurrently(spark, lambda name: save_table(TABLES[name](fact), f"{dashboard_dir}/{name}"), TABLES)
-    return dict(zip(TABLES, saved))
+    tables = {CARDS: dashboard.sliced_cards(fact), **dashboard.chart_tables(checkpoint(dashboard.chart_cells(fact)))}
+    saved = map_concurrently(spark, lambda name: save_table(tables[name], f"{dashboard_dir}/{name}"), tables)
+    return dict(zip(tables, saved))

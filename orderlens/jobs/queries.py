@@ -9,16 +9,20 @@ from pyspark.sql import functions as F
 from orderlens.functions.measures import total_money
 from orderlens.functions.times import month_label
 from orderlens.jobs import exports, incremental
-from orderlens.jobs.dashboard_refresh import refresh_dashboard
+from orderlens.jobs.dashboard_refresh import CARDS, refresh_dashboard
 from orderlens.jobs.full_refresh import FACT_STEP, FullRefresh
 from orderlens.jobs.insight_report import run_insight_report
 from orderlens.jobs.quality_report import run_quality_report
+from orderlens.jobs.star_schema import described_sales, publish_star
+from orderlens.operators.joins import stack
 from orderlens.plans.dashboard import sample_extract
 from orderlens.plans.fact import order_fact, purchase_month
 from orderlens.plans.queries import fact_for
+from orderlens.plans.updates import version_history
 from orderlens.sources.fact_store import read_fact, write_fact
+from orderlens.sources.schemas import CATEGORY
 from orderlens.sources.tables import ParquetTables
-from orderlens.storage.scratch import new_folder
+from orderlens.storage.scratch import new_folder, save_table
 
 
 def _store_fact(spark: SparkSession, data_dir: str) -> str:
@@ -39,7 +43,13 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and refresh the dashboard's tables; the cards for every setting of the slicers."""
-    return refresh_dashboard(spark, _store_fact(spark, data_dir), new_folder(spark, "dashboard"))["cards"]
+    return refresh_dashboard(spark, _store_fact(spark, data_dir), new_folder(spark, "dashboard"))[CARDS]
+
+
+def dashboard_chart_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact and refresh the dashboard's tables; the rows behind its two charts."""
+    saved = refresh_dashboard(spark, _store_fact(spark, data_dir), new_folder(spark, "dashboard"))
+    return stack(table.select(F.lit(name).alias("chart"), "*") for name, table in saved.items() if name != CARDS)
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +99,18 @@ def review_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_sample_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a weighted sample of orders that covers every state; the sample as saved."""
     return exports.export_sample(fact_for(sample_extract, spark, data_dir), new_folder(spark, "sample-extract"))
+
+
+def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every state that each order has been in, with the period it held; the history as saved."""
+    tables = ParquetTables(spark, data_dir)
+    return save_table(version_history(tables["market_orders"], tables["order_updates"]), new_folder(spark, "history"))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales with their four dimensions; each saved line with its day, product, seller and buyer."""
+    star = publish_star(ParquetTables(spark, data_dir), new_folder(spark, "star-schema"))
+    return described_sales(star).select(
+        *("order_id", "order_item_id", "price", "freight_value", "Revenue", "Date"),
+        *("product_id", CATEGORY, "seller_id", "seller_state", "customer_id", "customer_unique_id", "customer_state"),
+    )

@@ -1,8 +1,8 @@
 WITH selected AS (
     SELECT * REPLACE (
                if(pattern & 1 = 0, coalesce(Purchase_Year::VARCHAR, '(blank)'), '(all)') AS Purchase_Year,
-               if(pattern & 2 = 0, coalesce(customer_state, '(blank)'), '(all)') AS customer_state,
-               if(pattern & 4 = 0, coalesce(payment_type, '(blank)'), '(all)') AS payment_type,
+               if(pattern & 2 = 0, coalesce(nullif(customer_state, '(all)'), '(blank)'), '(all)') AS customer_state,
+               if(pattern & 4 = 0, coalesce(nullif(payment_type, '(all)'), '(blank)'), '(all)') AS payment_type,
                if(pattern & 8 = 0, coalesce(Delivery_Speed_Bucket, '(blank)'), '(all)') AS Delivery_Speed_Bucket
            )
     FROM (SELECT *, unnest(range(16)) AS pattern FROM fact)

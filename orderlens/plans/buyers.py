@@ -1,13 +1,24 @@
 """How buyers pay and come back. A buyer is a `customer_unique_id`; `customer_id` changes with every order."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.exact import cents, money, percent
-from orderlens.functions.measures import share_where, whole_mean
+from orderlens.functions.measures import share_where, total, whole_mean
 from orderlens.functions.times import month_label, month_of
 from orderlens.operators.grouping import by_known, known
-from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, purchase_month, reads
+from orderlens.operators.quantiles import histogram
+from orderlens.plans.calendar import LAST_DAY
+from orderlens.plans.fact import PURCHASE_MONTH_COLUMNS, distinct_order_fact, purchase_month, reads
+from orderlens.sources.tables import Tables
+from orderlens.storage.scratch import checkpoint
+
+TOP_SCORE = 5
+
+# Ranking sorts at most this many distinct values of a measure in any one task.
+_BLOCK_WIDTH = 10_000
 
 
 @reads("customer_unique_id", *PURCHASE_MONTH_COLUMNS)
@@ -64,3 +75,36 @@ def repeat_rate_by_first_delivery(fact: DataFrame) -> DataFrame:
             share_where(returned).alias("repeat_pct"),
         )
     )
+
+
+def _score(buyers: DataFrame, merit: Column) -> Column:
+    """From 1 to `TOP_SCORE` by the share of buyers with strictly less merit, through the least merit for each score."""
+    worse, everyone = F.col("n_through") - F.col("n"), F.col("n_total")
+    least = (F.min(F.when(TOP_SCORE * worse >= step * everyone, F.col("merit"))) for step in range(1, TOP_SCORE))
+    counts = histogram(buyers.select(merit.alias("merit")), "merit", block_width=_BLOCK_WIDTH)
+    limits = counts.agg(F.array(*least)).scalar()
+    return sum((F.when(merit >= limits[step], 1).otherwise(0) for step in range(TOP_SCORE - 1)), F.lit(1))
+
+
+def buyer_value_scores(tables: Tables, as_of: date = LAST_DAY) -> DataFrame:
+    """How recently, how often and for how much each buyer bought, and in which fifth of all buyers that puts them.
+
+    A repeated order counts once. The scores are exact, and equal values get equal scores.
+    """
+    orders = distinct_order_fact(tables, ["customer_unique_id", "purchased_at", "Total_Revenue"])
+    buyers = checkpoint(
+        by_known(known(orders, "purchased_at"), "customer_unique_id").agg(
+            F.datediff(F.lit(as_of), F.max("purchased_at").cast("date")).alias("recency_days"),
+            F.count("*").alias("n_orders"),
+            total(cents("Total_Revenue")).alias("cents"),
+        )
+    )
+    return buyers.select(
+        "customer_unique_id",
+        "recency_days",
+        "n_orders",
+        money("cents").alias("revenue"),
+        _score(buyers, -F.col("recency_days")).alias("recency_score"),
+        _score(buyers, F.col("n_orders")).alias("frequency_score"),
+        _score(buyers, F.col("cents")).alias("revenue_score"),
+    )

@@ -4,12 +4,12 @@ from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import named
+from orderlens.functions.columns import ColumnOrName, named
 from orderlens.functions.exact import cents, money, percent, ratio
-from orderlens.functions.measures import total
+from orderlens.functions.measures import total, total_money
 from orderlens.functions.times import is_weekend, month_label
 from orderlens.operators.grouping import pivot_table, with_blank_row
 from orderlens.operators.sampling import stratified_sample
@@ -76,50 +76,42 @@ def kpi_summary(fact: DataFrame) -> DataFrame:
     return fact.groupBy(CATEGORY).agg(*named(_card_parts())).agg(*_cards())
 
 
-def _with_slicer_settings(fact: DataFrame, slicers: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """The fact with each slicer's value as text in a new column, and which slicer each new column stands for."""
-    settings = {f"setting_{number}": slicer for number, slicer in enumerate(slicers)}
-    texts = {name: F.coalesce(F.col(slicer).cast("string"), F.lit(BLANK)) for name, slicer in settings.items()}
-    return fact.withColumns(texts), settings
+def _per_setting(fact: DataFrame, slicers: Sequence[str], key: ColumnOrName) -> GroupedData:
+    """The rows grouped by a key and by each slicer's value as text. One that reads like `ALL` counts as `BLANK`."""
+    texts = {name: F.col(name).cast("string") for name in slicers}
+    return fact.groupBy(*(F.when(text != ALL, text).otherwise(BLANK).alias(name) for name, text in texts.items()), key)
 
 
-def _for_every_setting(
-    fact: DataFrame, slicers: Sequence[str], key: str, parts: Sequence[Column], merged: Sequence[Column]
-) -> DataFrame:
-    """Aggregates by `key` for each way of setting some slicers and leaving the others open.
+@reads(*dict.fromkeys((*SLICERS, *_CARD_COLUMNS)))
+def sliced_cards(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """The cards of `kpi_summary` for every way of setting some slicers, and leaving the others open, that has orders.
 
-    The fact is first reduced to `parts` with every slicer set, so it is those few rows and not the orders
-    that are multiplied by the sixteen patterns before they are `merged`.
+    The fact is first reduced with every slicer set, so it is those few rows and not the orders that are multiplied
+    by the sixteen patterns.
     """
-    labelled, settings = _with_slicer_settings(fact, slicers)
-    finest = labelled.groupBy(*settings, key).agg(*parts)
-    patterns = [[*chosen, key] for size in range(len(settings) + 1) for chosen in combinations(settings, size)]
-    sliced = finest.groupingSets(patterns, *settings, key).agg(*merged)
-    return sliced.fillna(ALL, list(settings)).withColumnsRenamed(settings)
+    finest = _per_setting(fact, slicers, CATEGORY).agg(*named(_card_parts()))
+    patterns = [[*chosen, CATEGORY] for size in range(len(slicers) + 1) for chosen in combinations(slicers, size)]
+    per_category = finest.groupingSets(patterns, *slicers, CATEGORY).agg(*_merged_card_parts())
+    return per_category.fillna(ALL, list(slicers)).groupBy(*slicers).agg(*_cards())
 
 
-@reads(*dict.fromkeys((*SLICERS, *_CARD_COLUMNS)))
-def sliced_cards(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """The cards of `kpi_summary` for every setting of the slicers that selects an order."""
-    per_category = _for_every_setting(fact, slicers, CATEGORY, named(_card_parts()), _merged_card_parts())
-    return per_category.groupBy(*slicers).agg(*_cards())
+@reads(*dict.fromkeys((*SLICERS, *PURCHASE_MONTH_COLUMNS, "Total_Revenue")))
+def chart_cells(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
+    """Orders and revenue for each combination of slicer values and `Period`, the purchase month or null."""
+    cells = _per_setting(fact, slicers, purchase_month().alias("month")).agg(
+        F.count("*").alias("Order_Count"), total_money("Total_Revenue").alias("Total_Revenue")
+    )
+    return cells.select(*slicers, month_label("month").alias("Period"), "Order_Count", "Total_Revenue")
 
 
-@reads(*dict.fromkeys((*SLICERS, *PURCHASE_MONTH_COLUMNS, "Total_Revenue")))
-def sliced_revenue_per_month(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """The revenue of each purchase month for every setting of the slicers."""
-    dated = fact.withColumn("month", purchase_month()).dropna(subset="month")
-    parts, merged = [total(cents("Total_Revenue")).alias("cents")], [money(F.sum("cents")).alias("Total_Revenue")]
-    months = _for_every_setting(dated, slicers, "month", parts, merged)
-    return months.select(*slicers, month_label("month").alias("Period"), "Total_Revenue")
-
-
-@reads(*SLICERS)
-def sliced_orders_per_state(fact: DataFrame, slicers: Sequence[str] = SLICERS) -> DataFrame:
-    """The orders of each known customer `State` for every setting of the slicers."""
-    located = fact.withColumn("State", F.col("customer_state")).dropna(subset="State")
-    parts, merged = [F.count("*").alias("orders")], [F.sum("orders").alias("Order_Count")]
-    return _for_every_setting(located, slicers, "State", parts, merged)
+def chart_tables(cells: DataFrame, slicers: Sequence[str] = SLICERS) -> dict[str, DataFrame]:
+    """The two charts' tables, from `chart_cells`. Adding up the rows that pass a selection gives its chart."""
+    all_months = cells.groupBy(*slicers).agg(
+        F.lit(ALL).alias("Period"),
+        F.sum("Order_Count").alias("Order_Count"),
+        total_money("Total_Revenue").alias("Total_Revenue"),
+    )
+    return {"revenue_trend": cells.dropna(subset="Period"), "orders_by_state": all_months}
 
 
 @reads(*PURCHASE_MONTH_COLUMNS, "Total_Revenue")

@@ -341,6 +341,11 @@ def installment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse(buyers.installment_profile, spark, data_dir)
 
 
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer rated from 1 to 5 on how recently, how often and for how much they bought."""
+    return buyers.buyer_value_scores(ParquetTables(spark, data_dir))
+
+
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail percentiles of revenue, delivery days and days to approval."""
     return analyse(estimates.approx_numeric_quantiles, spark, data_dir)

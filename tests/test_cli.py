@@ -46,6 +46,21 @@ def test_storing_updating_and_publishing_the_fact(spark, run, exports, tmp_path)
     assert count(spark, tmp_path / "dashboard" / "cards") > 0 and any((tmp_path / "sample").glob("*.csv"))
 
 
+def test_late_rows_are_merged_once_per_file(spark, run, tiny_dir, tmp_path):
+    run("refresh", tiny_dir, tmp_path, "--last-step", "order_fact", "--slow-ship-days", "9")
+    (order_id,) = spark.read.parquet(str(tmp_path / "order_fact")).select("order_id").first()
+    (tmp_path / "late.csv").write_text(f"order_id,review_score,review_creation_date\n{order_id},1,01/01/2019\n")
+    command = "merge-late", tiny_dir, tmp_path / "order_fact", "order_reviews", tmp_path / "late.csv"
+    assert "none" not in run(*command, "--time-layout", "order_reviews", "dd/MM/yyyy")
+    assert "none" in run(*command)
+
+
+@pytest.mark.parametrize(("command", "table"), [("load", "order_items"), ("history", ""), ("star", "sales")])
+def test_tables_for_other_tools(spark, run, tiny_dir, tmp_path, command, table):
+    run(command, tiny_dir, tmp_path)
+    assert count(spark, tmp_path / table) > 0
+
+
 def test_calendar_and_quarantine(run, exports, tmp_path):
     run("calendar", tmp_path / "dates", "--first-day", "2020-02-28", "--last-day", "2020-03-01")
     (part,) = (tmp_path / "dates").glob("part-*")

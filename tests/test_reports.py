@@ -1,6 +1,7 @@
 """The report, dashboard and refresh jobs: what they save, skip and redo."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,9 @@ from orderlens.jobs.exports import quarantine_orders
 from orderlens.jobs.full_refresh import FullRefresh
 from orderlens.jobs.insight_report import run_insight_report
 from orderlens.jobs.quality_report import run_quality_report
-from orderlens.jobs.reporting import render_table
+from orderlens.jobs.reporting import PAGE_ROWS, render_table
 from orderlens.plans import dashboard, insights
+from orderlens.plans.audit import Thresholds
 from orderlens.plans.fact import order_fact
 from orderlens.sources.csv_files import write_csv
 from orderlens.sources.fact_store import read_fact, write_fact
@@ -52,6 +54,20 @@ def test_the_audit_skips_the_checks_of_absent_columns(spark, fact_dir, tmp_path,
     assert "Total_Revenue" in caplog.text
     summary = (tmp_path / "report" / "summary.txt").read_text("utf-8")
     assert "Skipped numeric_profile" in summary and "credit_card" in summary
+    assert "Skipped a check of category_profile: the fact has no order_status." in summary
+
+
+def test_the_summary_lists_every_value_and_the_audit_takes_its_thresholds(spark, tmp_path):
+    n_rows = 2 * PAGE_ROWS + 1
+    columns = "concat('kind', id, '.') as payment_type", "nullif(id, 0) as Days_To_Ship", "double(id) as Total_Revenue"
+    spark.range(n_rows).selectExpr(*columns).write.parquet(str(tmp_path / "fact"))
+    figures = run_quality_report(spark, str(tmp_path / "fact"), str(tmp_path / "report"), Thresholds(0.01, 0.5, 1990))
+
+    summary = (tmp_path / "report" / "summary.txt").read_text("utf-8")
+    assert all(f"kind{number}." in summary for number in range(n_rows))
+    counts = figures.where("metric in ('n_slow_ship', 'n_revenue_outliers') or item = 'flag' and metric = 'n_null'")
+    expected = [("n_slow_ship", 10.0), ("n_revenue_outliers", 1000.0), ("n_null", 1.0)]
+    assert_rows(counts.select("metric", "figure"), expected)
 
 
 def test_insights_are_saved_in_ranked_order_and_a_later_run_leaves_nothing_stale(spark, fact_dir, tmp_path, caplog):
@@ -84,13 +100,22 @@ def test_the_dashboard_tables_agree_with_slicing_the_fact(spark, fact_dir, tmp_p
     saved = refresh_dashboard(spark, fact_dir, str(tmp_path))
     sliced = dashboard.slice_fact(read_fact(spark, fact_dir), {"Purchase_Year": [2018], "payment_type": ["boleto"]})
     setting = dict(zip(dashboard.SLICERS, (["2018"], ["(all)"], ["boleto"], ["(all)"])))
+    cards = dashboard.slice_fact(saved["cards"], setting).drop(*dashboard.SLICERS)
+    assert_rows(cards, rows_of(dashboard.kpi_summary(sliced)))
+
+    def chart(name, axis, amount):
+        selected = dashboard.slice_fact(saved[name], {"Purchase_Year": ["2018"], "payment_type": ["boleto"]})
+        return selected.where(F.col(axis) != "(blank)").groupBy(axis).sum(amount)
 
-    def selected(name):
-        return dashboard.slice_fact(saved[name], setting).drop(*dashboard.SLICERS)
+    trend, states = dashboard.revenue_trend(sliced), dashboard.orders_by_state(sliced)
+    assert_rows(chart("revenue_trend", "Period", "Total_Revenue"), rows_of(trend.drop("Running_Revenue")))
+    assert_rows(chart("orders_by_state", "customer_state", "Order_Count"), rows_of(states.drop("Share_Pct")))
 
-    assert_rows(selected("cards"), rows_of(dashboard.kpi_summary(sliced)))
-    assert_rows(selected("revenue_per_month"), rows_of(dashboard.revenue_trend(sliced).drop("Running_Revenue")))
-    assert_rows(selected("orders_per_state"), rows_of(dashboard.orders_by_state(sliced).drop("Share_Pct")))
+
+def test_a_slicer_value_that_reads_like_an_open_slicer_counts_as_blank(spark, fact_dir):
+    fact = read_fact(spark, fact_dir).limit(5).withColumn("payment_type", F.lit("(all)"))
+    cards = dashboard.sliced_cards(fact, ["payment_type"])
+    assert_rows(cards.select("payment_type", "Order_Count"), [("(all)", 5), ("(blank)", 5)])
 
 
 def test_every_order_lands_unchanged_in_the_clean_or_the_quarantine_table(spark, awkward_dir, tmp_path):
@@ -106,7 +131,7 @@ class TestFullRefresh:
         """Swaps the two reports, which have their own tests, for quick ones that note when they run."""
         runs = []
 
-        def report(spark, fact_dir, report_dir):
+        def report(spark, fact_dir, report_dir, **_):
             runs.append(Path(report_dir).name)
             read_fact(spark, fact_dir).groupBy().count().write.mode("overwrite").parquet(f"{report_dir}/figures")
 
@@ -144,6 +169,22 @@ class TestFullRefresh:
         refresh.run()
         assert self.attempts(refresh) == [2, 3, 3, 1]
 
+    def test_a_changed_export_or_option_is_never_taken_as_done(self, spark, awkward_dir, tiny_dir, tmp_path):
+        sources, output = shutil.copytree(awkward_dir, tmp_path / "sources"), str(tmp_path / "output")
+        FullRefresh(spark, str(sources), output).run()
+        shutil.copytree(tiny_dir, sources, dirs_exist_ok=True, copy_function=shutil.copyfile)
+        refresh = FullRefresh(spark, str(sources), output)
+        assert self.attempts(refresh) == [None] * 4
+        refresh.run()
+        assert read_fact(spark, f"{output}/order_fact").count() == order_fact(ParquetTables(spark, tiny_dir)).count()
+
+        refresh = FullRefresh(spark, str(sources), output, Thresholds(1), (date(2020, 1, 1), date(2020, 1, 31)))
+        refresh.run()
+        assert self.attempts(refresh) == [2, 3, 2, 3]
+        assert spark.read.parquet(f"{output}/date_dimension").count() == 31
+        refresh.run(last_step="order_fact", anew=True)
+        assert self.attempts(refresh) == [4, None, None, 3]
+
     def test_no_report_runs_if_the_fact_fails(self, spark, tiny_dir, tmp_path, monkeypatch, reports_run):
         def fail(*_):
             raise OSError("no space left")
