@@ -45,7 +45,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each row with its token ids and its place in a sequence. A null or empty text is one token."""
-    return pack_pieces(cut_pieces(docs, Vocabulary.load(), SEQUENCE_END_ID).withColumn("ids_crc32", F.crc32("token_ids")))
+    pieces = cut_pieces(docs, Vocabulary.load(), SEQUENCE_END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
 
 
 STAGES = [

@@ -6,7 +6,6 @@ decreasing supplies the first such incumbent, and another whenever the search ge
 """
 
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 Bin = list[int]
@@ -40,14 +39,13 @@ def fewest_possible_bins(sizes: Sequence[int], capacity: int) -> int:
 
 def _is_dominated(filling: Bin, waste: int, stock: list[int]) -> bool:
     """Whether an item left out could join the filling, or replace a smaller one, or several that are no larger."""
-    used = Counter(filling)
     single_sums, joint_sums = set(), set()
     for size in filling:
         joint_sums |= {total + size for total in single_sums | joint_sums}
         single_sums.add(size)
     swaps = [(size + 1, size + waste) for size in (0, *single_sums)] + [(total, total + waste) for total in joint_sums]
     return any(
-        bisect_right(stock, most) - bisect_left(stock, least) > sum(n for size, n in used.items() if least <= size <= most)
+        bisect_right(stock, most) - bisect_left(stock, least) > sum(least <= size <= most for size in filling)
         for least, most in swaps
     )
 

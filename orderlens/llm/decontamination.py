@@ -62,7 +62,7 @@ class _Item(NamedTuple):
     weights: dict[int, float]
 
     def similarity(self, passage: np.ndarray) -> float:
-        own, other = (Counter(shingles(words, SHINGLE_WORDS).view(np.int64).tolist()) for words in (self.words, passage))
+        own, other = (Counter(shingles(one, SHINGLE_WORDS).view(np.int64).tolist()) for one in (self.words, passage))
         common, either = (
             sum(self.weights.get(shingle, 1.0) * count for shingle, count in counts.items())
             for counts in (own & other, own | other)
@@ -77,7 +77,9 @@ class _Searcher:
         words = Words.of(block["text"].combine_chunks())
         hashes = words.hashes()
         described = zip(block["item_id"].to_pylist(), words.ranges(), block["weights"].to_pylist())
-        self._items = [_Item(item_id, hashes[start:end], dict(weights or ())) for item_id, (start, end), weights in described]
+        self._items = [
+            _Item(item_id, hashes[start:end], dict(weights or ())) for item_id, (start, end), weights in described
+        ]
         self._threshold, self._radius = threshold, radius
 
     @cached_property

@@ -30,7 +30,8 @@ def _lines(text: str) -> Column:
 def _repeated_lines(docs: DataFrame, workspace: Workspace) -> DataFrame:
     """The key, `position` and `chars` of each line that occurs more than once, with its id as `rank`."""
     split = keyed(docs, "text").select(*KEY, F.posexplode(_lines("text")).alias("position", "line"))
-    described = split.select(*KEY, "position", (F.length("line") + 1).alias("chars"), F.unhex(F.md5("line")).alias("md5"))
+    chars, digest = F.length("line") + 1, F.unhex(F.md5("line"))
+    described = split.select(*KEY, "position", chars.alias("chars"), digest.alias("md5"))
     lines = workspace.save(described, "lines")
     repeated = lines.groupBy("md5").count().where(F.col("count") > 1)
     ids = workspace.save(repeated.select("md5", F.monotonically_increasing_id().alias("rank")), "line-ids")

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
 from orderlens.storage.scratch import Workspace
 
 _PAST_THE_END = -1
@@ -54,7 +53,8 @@ class SuffixArray:
             paired = suffixes.withColumn("tail", F.when(F.col("remaining") > span, ahead).otherwise(_PAST_THE_END))
             paired = workspace.save(paired.withColumnRenamed("rank", "head"), f"pairs-{span}")
             ordered = paired.select("head", "tail").distinct().orderBy("head", "tail")
-            doublings.append(workspace.save(ordered.withColumn("rank", F.monotonically_increasing_id()), f"ranks-{span}"))
+            ranked = ordered.withColumn("rank", F.monotonically_increasing_id())
+            doublings.append(workspace.save(ranked, f"ranks-{span}"))
             suffixes = paired.join(doublings[-1], ["head", "tail"]).drop("head", "tail")
         return cls(workspace.save(suffixes, "suffixes"), doublings)
 

@@ -86,6 +86,7 @@ def test_empty_tables(spark):
 
 def test_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [f" {' '.join(words_of(text))} " for (text,) in stored(sample_dir, "benchmark", "text")]
-    texts = {doc_id: f" {' '.join(words_of(text))} " for doc_id, text in stored(sample_dir, "documents", "doc_id", "text")}
+    rows = stored(sample_dir, "documents", "doc_id", "text")
+    texts = {doc_id: f" {' '.join(words_of(text))} " for doc_id, text in rows}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in texts.items()]
     assert_rows(queries.benchmark_decontamination(spark, sample_dir).select("doc_id", "contaminated"), expected)

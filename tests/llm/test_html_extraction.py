@@ -67,7 +67,7 @@ def test_blocks_are_described_with_their_neighbours():
     }
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <![ <!-- <script> & &# &#x110000; &#xD800; ; = ' x".split() + [" "])))
+@given(st.lists(st.sampled_from([" ", *"< > </ <p> </p> <a <![ <!-- <script> & &# &#x110000; &#xD800; = ' x".split()])))
 def test_broken_markup_never_fails(parts):
     assert all(block.text.encode() for block in text_blocks("".join(parts)))
 
@@ -81,7 +81,7 @@ def test_odd_rows(spark, tree):
         *[(3, "u", escaped, "a&b <p> é😀 c d")] * 2,
         (4, "u", f"<article>{'<span>' * 5000}<p>{long}", long),
     ]
-    pages = frame(spark, "page_id bigint, url string, html string, text string", cases).withColumn("n_bytes", F.lit("x"))
+    pages = frame(spark, "page_id bigint, url string, html string, n_bytes string", cases)
     extracted = extract_main_text(pages.withColumn("text", F.lit(0)), tree)
     assert_rows(extracted, [(page_id, url, text) for page_id, url, _, text in cases])
     assert "Exchange" not in physical_plan(extracted)

@@ -48,7 +48,7 @@ def test_base_phrases_match_brute_force_on_odd_rows(spark):
     ]
     found = summarise_findings(scan_licences(documents(spark, rows)))
     assert_rows(found.select(*BASE_COLUMNS), [base_row(*row) for row in rows])
-    assert {row[0:2] for row in found.where("n_base = 0 and doc_id > 9000").select("labels", "score").collect()} == {("", 0)}
+    assert_rows(found.where("doc_id > 9000").select("labels", "score").distinct(), [("", 0.0)])
 
 
 def test_every_template_is_told_from_its_relatives(spark):

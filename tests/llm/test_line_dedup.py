@@ -37,7 +37,8 @@ def test_suffix_array_and_common_prefixes_match_sorted_suffixes(spark, many_part
     sequences = [[0] * 16, *(chance.choices(range(3), (6, 2, 1), k=chance.randint(1, 16)) for _ in range(40))]
     rows = [(n, at, symbol, len(one) - at) for n, one in enumerate(sequences) for at, symbol in enumerate(one)]
     with Workspace(spark, "test") as workspace:
-        array = SuffixArray.build(frame(spark, "n int, position int, rank bigint, remaining int", rows), ["n"], 16, workspace)
+        symbols = frame(spark, "n int, position int, rank bigint, remaining int", rows)
+        array = SuffixArray.build(symbols, ["n"], 16, workspace)
         ranked = sorted({(row.rank, tuple(sequences[row.n][row.position :])) for row in array.suffixes.collect()})
         lcps = sorted(array.with_common_prefix(array.suffixes.select("rank").distinct()).collect())
     suffixes = sorted({tuple(one[at:]) for one in sequences for at in range(len(one))})
@@ -60,7 +61,8 @@ def test_later_copies_match_brute_force(spark, many_partitions, min_chars, min_l
 
 
 def test_odd_rows_and_documents_that_lose_every_line(spark):
-    line, long = prose(1, 12), "\n".join(f"line {number} of a document that is very long indeed" for number in range(20_000))
+    line = prose(1, 12)
+    long = "\n".join(f"line {number} of a document that is very long indeed" for number in range(20_000))
     cases = [
         (1, f"{line}\nfirst\n", f"{line}\nfirst\n"),
         *[(2, f"twice\n{line}", "twice")] * 2,

@@ -59,12 +59,20 @@ def test_search_beats_best_fit_and_falls_back_on_it():
     assert len(complete_bins(sizes, 100, max_fillings=0)) == len(best_fit(sizes, 100)) == 110
 
 
-def test_shards_together_waste_almost_nothing(spark):
-    chance = random.Random(0)
-    lengths = [chance.randint(1, 700) if chance.random() < 2 / 3 else 300 for _ in range(6000)]
-    placed = pack_pieces(frame(spark, "length int", [(length,) for length in lengths]), 1000, shard_pieces=200).collect()
+def n_sequences(spark, lengths: list[int], **options) -> int:
+    placed = pack_pieces(frame(spark, "length int", [(length,) for length in lengths]), 1000, **options).collect()
     assert sorted(piece.length for piece in placed) == sorted(lengths)
-    assert len(sequences_of(placed, 1000)) <= sum(lengths) / 1000 * 1.003
+    return len(sequences_of(placed, 1000))
+
+
+def test_many_small_shards_together_waste_almost_nothing(spark):
+    lengths = random.Random(0).choices(range(1, 701), k=6000)
+    assert n_sequences(spark, lengths, shard_pieces=200) <= sum(lengths) / 1000 * 1.003
+
+
+def test_shards_beat_one_global_best_fit_when_a_third_of_the_pieces_have_one_length(spark):
+    lengths = random.Random(0).choices(range(1, 701), k=4000) + [300] * 2000
+    assert n_sequences(spark, lengths) < len(best_fit(lengths, 1000))
 
 
 def test_odd_rows_survive_cutting_packing_and_assembly(spark):

@@ -63,7 +63,8 @@ def test_files_hold_every_row_in_order_and_the_manifest_describes_them(spark, tm
     parts = sorted(Path(folder).glob("*.orc"))
     written = [(row["doc_id"], row["token_ids"]) for part in parts for row in orc.read_table(part).to_pylist()]
     assert len(parts) > 1
-    assert [doc_id for doc_id, _ in written] == [*sorted(doc_id for doc_id, _ in rows if doc_id is not None), None, None]
+    known_ids = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
+    assert [doc_id for doc_id, _ in written] == [*known_ids, None, None]
     assert sorted(written, key=repr) == sorted(((doc_id, library_ids(text, 1)) for doc_id, text in rows), key=repr)
     starts = accumulate((len(ids) for _, ids in written), initial=0)
     expected = [(doc_id, start, len(ids), checksum(ids)) for (doc_id, ids), start in zip(written, starts)]

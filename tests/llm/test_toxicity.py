@@ -33,7 +33,8 @@ CLEAN = [
 
 
 def scores(spark, texts, lexicon):
-    return [row.score for row in score_toxicity(documents(spark, enumerate(texts)), lexicon).orderBy("doc_id").collect()]
+    scored = score_toxicity(documents(spark, enumerate(texts)), lexicon)
+    return [row.score for row in scored.orderBy("doc_id").collect()]
 
 
 def paths(machine: Transducer, symbols, state=0):
@@ -56,7 +57,7 @@ def test_composition_weighs_like_one_machine_after_the_other(seed):
 
     first, second = (Transducer.from_rule(2, 0, arcs, lambda state: state < 2) for _ in range(2))
     for symbols in product(range(2), repeat=4):
-        chained = [(out, weight * more) for middle, weight in paths(first, symbols) for out, more in paths(second, middle)]
+        chained = [(out, one * two) for middle, one in paths(first, symbols) for out, two in paths(second, middle)]
         expected = [sum(weight for out, weight in chained if out[place] == 1) for place in range(4)]
         assert first.compose(second).weights_of(1, symbols) == pytest.approx(expected)
 

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 
 from orderlens.llm.words import HashIndex, Words, hash_words
 
-TEXTS = st.lists(st.lists(st.sampled_from(["a", "B", "é", " ", "_", "7", "\n", "x" * 8, "y" * 33])).map("".join), min_size=1)
+PARTS = ["a", "B", "é", " ", "_", "7", "\n", "x" * 8, "y" * 33]
+TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1)
 
 
 @given(TEXTS)
