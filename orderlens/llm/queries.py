@@ -17,7 +17,8 @@ from orderlens.llm.packing import cut_pieces, pack_pieces
 from orderlens.llm.substring_dedup import remove_repeated_substrings
 from orderlens.llm.token_files import token_manifest, write_token_files
 from orderlens.llm.tokenizing import Vocabulary
-from orderlens.llm.toxicity import THRESHOLD, Lexicon, score_toxicity, train_lexicon
+from orderlens.llm.toxicity import THRESHOLD, Lexicon, score_toxicity
+from orderlens.llm.toxicity_training import train_lexicon
 from orderlens.storage.scratch import Workspace
 
 # The ids that end a document in a packed sequence and in the token files.

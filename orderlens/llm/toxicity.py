@@ -2,13 +2,10 @@
 
 A lexicon turns words into the grammar's classes and gives each insulting or violent one a weight. The grammar
 multiplies that by what the clause makes of the word. A document's evidence is the sum over its clauses, and its
-score is 1 - exp(-evidence): the chance that at least one of them is meant.
-
-Training keeps the grammar and fits the lexicon. It adds the words and stems, in any language, that toxic documents
-use and clean ones do not, and sets all weights by maximum likelihood. Scoring shuffles nothing.
+score is 1 - exp(-evidence): the chance that at least one of them is meant. Scoring shuffles nothing.
 """
 
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -16,51 +13,50 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import KEY, KEY_SCHEMA, document_id, keyed, whole_text, without
 from orderlens.llm.toxicity_grammar import FUNCTION_WORDS, SEED_WORDS, Tag, clause_grammar
-from orderlens.llm.words import HashIndex, Words, hash_words, sorted_distinct
+from orderlens.llm.words import HashIndex, Words, hash_words
 from orderlens.llm.workers import Columns, map_batches
-from orderlens.storage.scratch import Workspace
 
 THRESHOLD = 0.7
 
-# The lexicon is fitted on at most this many labelled documents, drawn by a hash of their ids.
-MAX_TRAINING_DOCS = 50_000
-
-# A word or stem is considered once this many toxic documents have it, and they are this share of all that do.
-MIN_TOXIC_DOCS = 3
-MIN_TOXIC_SHARE = 0.8
-
-# A stem is the first bytes of a longer word, so that the inflections of an insult share their evidence.
-STEM_BYTES = (4, 5, 6)
-
-# The seed weights count like this many sightings. It also pulls to zero the entries that explain nothing new.
-_PRIOR_STRENGTH = 0.25
-_SETTLED = 1e-3
-_NEGLIGIBLE_WEIGHT = 0.05
+# A stem is a word without a short ending, so that the inflections of an insult share their evidence.
+ENDING_BYTES = (1, 2, 3, 4)
+MIN_STEM_BYTES = 3
 
 _ENDS_CLAUSE = bytes(byte in b".!?;\n" for byte in range(256))
 _MARK_AFTER = {ord(","): Tag.PAUSE, ord('"'): Tag.CLOSE_QUOTE}
+_CONTEXT_BYTES = 5
 _NO_ENTRY = -1
 
 
 class Lexicon(NamedTuple):
-    """Distinct words and stems by their hash, each with its `Tag` and its weight as the head of an attack."""
+    """Distinct words and stems by their hash, each with its `Tag` and its weight as the head of an attack.
+
+    Of the entries that fit a word, the last one counts.
+    """
 
     keys: np.ndarray
     tags: np.ndarray
     weights: np.ndarray
 
 
-class _Clause(NamedTuple):
-    """A matched clause: its text in the batch, its words there, and the grammar's weight for each lexicon entry."""
+class Attack(NamedTuple):
+    """The lexicon entry of an attack's head, the grammar's weight for it, and a hash of the text right around it."""
+
+    entry: int
+    weight: float
+    context: int
+
+
+class Clause(NamedTuple):
+    """A matched clause: the number of its text in the batch, its words there, and its attacks."""
 
     text: int
     first_word: int
     end_word: int
-    exposure: Counter[int]
+    attacks: list[Attack]
 
 
 def seed_lexicon() -> Lexicon:
@@ -70,33 +66,47 @@ def seed_lexicon() -> Lexicon:
     return Lexicon(hash_words(words), np.array(tags), np.array(weights))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.replace_substring_regex(texts, "[“”„«»]", '"'))
-
-
-def _keys(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For whole words and then each size of stem: the positions of the words that have one, and its key."""
+def lexicon_keys(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words and then each size of ending: the positions of the words that have one, and their keys."""
     yield np.arange(len(words.starts)), words.hashes()
-    for size in STEM_BYTES:
-        longer = np.flatnonzero(words.lengths > size)
-        yield longer, ~words.hashes(np.minimum(words.lengths, size))[longer]
-
-
-class _Matcher:
-    """The lexicon and the grammar, applied to batches of texts."""
+    for size in ENDING_BYTES:
+        longer = np.flatnonzero(words.lengths - size >= MIN_STEM_BYTES)
+        yield longer, ~words.hashes(np.maximum(words.lengths - size, 0))[longer]
+
+
+def _attacks(words: Words, entries: np.ndarray, tags: np.ndarray, clause: slice) -> Iterator[Attack]:
+    """Run the grammar over the tags of a clause's words and of the quotes and commas beside them."""
+    symbols, word_at = [], {}
+    for word in zip(*(column[clause].tolist() for column in (entries, tags, words.starts, words.lengths))):
+        _, tag, start, length = word
+        if words.data[start - 1] == ord('"'):
+            symbols.append(Tag.OPEN_QUOTE)
+        word_at[len(symbols)] = word
+        symbols.append(tag)
+        if mark := _MARK_AFTER.get(words.data[start + length]):
+            symbols.append(mark)
+    for place, weight in enumerate(clause_grammar().weights_of(Tag.ATTACK, symbols)):
+        if weight:
+            entry, _, start, length = word_at[place]
+            context = words.data[max(start - _CONTEXT_BYTES, 0) : start + length + _CONTEXT_BYTES]
+            yield Attack(entry, weight, zlib.crc32(context))
+
+
+class Matcher:
+    """A lexicon and the grammar, applied to batches of texts."""
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._index = HashIndex(lexicon.keys)
         self._tags = np.append(lexicon.tags, Tag.OTHER)
         self._weights = lexicon.weights
 
-    def clauses(self, texts: pa.Array) -> Iterator[_Clause]:
+    def clauses(self, texts: pa.Array) -> Iterator[Clause]:
         """The clauses that the grammar accepts, in order."""
-        words = _words(texts)
-        entries = np.full((1 + len(STEM_BYTES), len(words.starts)), _NO_ENTRY, np.int32)
-        for found, (positions, keys) in zip(entries, _keys(words)):
-            found[positions] = self._index.find(keys)
-        tags = self._tags[np.where(entries[0] == _NO_ENTRY, entries.max(axis=0), entries[0])]
+        words = Words.of(pc.replace_substring_regex(texts, "[“”„«»]", '"'))
+        entries = np.full(len(words.starts), _NO_ENTRY, np.int32)
+        for positions, keys in lexicon_keys(words):
+            entries[positions] = np.maximum(entries[positions], self._index.find(keys))
+        tags = self._tags[entries]
 
         # No path accepts a clause without an insulting or violent word, so only those with one are parsed.
         stops = np.flatnonzero(np.frombuffer(words.data.translate(_ENDS_CLAUSE), bool))
@@ -104,111 +114,27 @@ class _Matcher:
         heads = np.flatnonzero((tags == Tag.INSULT) | (tags == Tag.HARM))
         for after in np.unique(np.searchsorted(bounds, heads, "right")):
             first, end = bounds[after - 1], bounds[after]
-            exposure = Counter()
-            for position, weight in self._attacks(words, tags, first, end):
-                exposure.update({entry: weight for entry in entries[:, position].tolist() if entry != _NO_ENTRY})
-            if exposure:
+            if attacks := list(_attacks(words, entries, tags, slice(first, end))):
                 text = words.text_of(first)
-                yield _Clause(text, first - words.bounds[text], end - words.bounds[text], exposure)
-
-    @staticmethod
-    def _attacks(words: Words, tags: np.ndarray, first: int, end: int) -> Iterator[tuple[int, float]]:
-        """The positions of a clause's words that head an attack, with its weight."""
-        symbols, positions = [], {}
-        starts, lengths = words.starts[first:end].tolist(), words.lengths[first:end].tolist()
-        for position, (tag, start, length) in enumerate(zip(tags[first:end].tolist(), starts, lengths), first):
-            if words.data[start - 1] == ord('"'):
-                symbols.append(Tag.OPEN_QUOTE)
-            positions[len(symbols)] = position
-            symbols.append(tag)
-            if mark := _MARK_AFTER.get(words.data[start + length]):
-                symbols.append(mark)
-        weights = clause_grammar().weights_of(Tag.ATTACK, symbols)
-        return ((positions[place], weight) for place, weight in enumerate(weights) if weight)
+                yield Clause(text, first - words.bounds[text], end - words.bounds[text], attacks)
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int, float]]]]:
         """Each text's score, and its matched clauses by first word, end word and evidence."""
         evidence, clauses = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for clause in self.clauses(texts):
-            weight = sum(self._weights[entry] * amount for entry, amount in clause.exposure.items())
+            weight = sum(self._weights[attack.entry] * attack.weight for attack in clause.attacks)
             evidence[clause.text] += weight
             clauses[clause.text].append((clause.first_word, clause.end_word, weight))
         return 1 - np.exp(-evidence), clauses
 
 
-def _count_keys(batch: pa.RecordBatch) -> Columns:
-    """Each word and stem of the batch, with the numbers of toxic documents and of all documents that have it."""
-    words = _words(batch["text"])
-    positions, keys = map(np.concatenate, zip(*_keys(words)))
-    distinct, numbers = np.unique(keys, return_inverse=True)
-    key, text = np.divmod(sorted_distinct(numbers * len(batch) + words.text_of(positions)), len(batch))
-    return distinct.view(np.int64), np.bincount(key, batch["toxic"].to_numpy()[text]), np.bincount(key)
-
-
-def _with_candidates(seeds: Lexicon, sample: DataFrame) -> Lexicon:
-    counts = map_batches(sample, _count_keys, "key long, toxic double, docs long")
-    totals = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    suspects = totals.where((F.col("toxic") >= MIN_TOXIC_DOCS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("docs")))
-    keys = np.setdiff1d(suspects.select("key").toArrow()["key"].to_numpy().view(np.uint64), seeds.keys)
-    added = Lexicon(keys, np.full(len(keys), Tag.INSULT), np.zeros(len(keys)))
-    return Lexicon(*map(np.concatenate, zip(seeds, added)))
-
-
-def _likeliest_weights(prior: np.ndarray, exposures: pa.Table) -> np.ndarray:
-    """Expectation-maximisation: share each toxic document among its entries by their evidence, then re-estimate.
-
-    One more entry, which every document has once, takes the blame that no word does.
-    """
-    toxic, n_docs = exposures["toxic"].to_numpy(), len(exposures)
-    doc = np.append(np.repeat(np.arange(n_docs), pc.list_value_length(exposures["entries"])), np.arange(n_docs))
-    entry = np.append(pc.list_flatten(exposures["entries"]), np.full(n_docs, len(prior)))
-    amount = np.append(pc.list_flatten(exposures["amounts"]), np.ones(n_docs))
-    prior = np.append(prior, 0.0)
-    sightings = np.bincount(entry, amount, len(prior)) + _PRIOR_STRENGTH
-    doc, entry, amount = (column[toxic[doc] == 1] for column in (doc, entry, amount))
-
-    weights, change = np.maximum(prior, 0.1), np.inf
-    while change > _SETTLED:
-        evidence = weights[entry] * amount
-        blame = evidence / -np.expm1(-np.bincount(doc, evidence))[doc]
-        updated = (np.bincount(entry, blame, len(prior)) + _PRIOR_STRENGTH * prior) / sightings
-        weights, change = updated, np.abs(updated - weights).max()
-    return weights[:-1]
-
-
-def train_lexicon(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> Lexicon:
-    """Fit the lexicon to the whole texts of at most `max_docs` documents, whose `labels.toxic` is 1 or 0.
-
-    A label with a null id or value, or without a document, is skipped. An id with several labels is toxic if any
-    says so, and one with several rows counts once. Without labels, the result is the seed lexicon.
-    """
-    known = labels.select(document_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_docs)
-    labelled = docs.select(document_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
-    with Workspace(docs.sparkSession, "toxicity") as workspace:
-        sample = workspace.save(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "sample")
-        lexicon = _with_candidates(seed_lexicon(), sample)
-        matcher = _Matcher(lexicon)
-
-        def expose(batch: pa.RecordBatch) -> Columns:
-            totals = [Counter() for _ in range(len(batch))]
-            for clause in matcher.clauses(batch["text"]):
-                totals[clause.text].update(clause.exposure)
-            return batch["toxic"], [list(total) for total in totals], [list(total.values()) for total in totals]
-
-        exposures = map_batches(sample, expose, "toxic int, entries array<int>, amounts array<double>").toArrow()
-    weights = _likeliest_weights(lexicon.weights, exposures)
-    useful = (weights >= _NEGLIGIBLE_WEIGHT) | (lexicon.tags != Tag.INSULT)
-    return Lexicon(lexicon.keys[useful], lexicon.tags[useful], weights[useful])
-
-
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For every row: `doc_id`, a `score` from 0 to 1, and the matched `clauses`. Only the text decides the score.
 
     A clause has `first_word` (from 0), `end_word` (exclusive) and its `evidence`. Each row is scored whole and alone,
     whether or not its id is null or repeated. A null or empty text scores 0. An empty table gives no rows.
     """
-    matcher = _Matcher(lexicon)
+    matcher = Matcher(lexicon)
     schema = "doc_id long, score double, clauses array<struct<first_word: long, end_word: long, evidence: double>>"
     texts = docs.select(document_id(), whole_text())
     return map_batches(texts, lambda batch: (batch["doc_id"], *matcher.score(batch["text"])), schema)
@@ -216,7 +142,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    matcher = _Matcher(lexicon)
+    matcher = Matcher(lexicon)
 
     def toxic_keys(batch: pa.RecordBatch) -> Columns:
         scores, _ = matcher.score(batch["text"])

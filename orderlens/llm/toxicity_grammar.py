@@ -39,11 +39,14 @@ FUNCTION_WORDS = {
     Tag.PAUSE: "but however although",
 }
 
+# The evidence of a plain insult: enough if it is aimed at someone, or if there are two.
+INSULT_WEIGHT = 1.6
+
 # English words that can be the head of an attack, with the evidence each gives before any training.
 SEED_WORDS = (
     (
         Tag.INSULT,
-        1.6,
+        INSULT_WEIGHT,
         """asshole bastard bitch cretin dimwit disgusting dumbass halfwit idiot idiots imbecile jerk loser losers
         moron morons pathetic scum scumbag stupid worthless""",
     ),

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from orderlens.llm import queries
-from orderlens.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, seed_lexicon, train_lexicon
+from orderlens.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, seed_lexicon
 from orderlens.llm.toxicity_grammar import Tag, clause_grammar
+from orderlens.llm.toxicity_training import train_lexicon
 from orderlens.llm.transducers import Transducer
 from tests.llm.support import documents, ids_and_texts, odd_documents, prose, replace_word, stored
 from tests.support import assert_rows, frame
