@@ -6,8 +6,8 @@ compared with the item by the weighted Jaccard similarity of their five-word shi
 share, such as a set instruction, weighs less.
 
 Window sizes come from a ladder that rises by a quarter, so the work grows only with the logarithm of the range of
-item lengths. An item is indexed by its first, middle and last window. An exact copy is therefore always found, and
-an edited one whenever one of the three stays within the radius.
+item lengths. An item is indexed by its first, middle and last window of the nearest sizes. An exact copy is therefore
+always found, and an edited one whenever one of those windows stays within the radius.
 
 The documents are scanned in place, once for each block of the benchmark. A block has a bounded size.
 """
@@ -36,24 +36,26 @@ RADIUS = 11
 
 # The benchmark reaches the tasks in blocks of this many bytes of text. An item's index entries count as well.
 BLOCK_BYTES = 2**22
-_INDEX_BYTES_PER_ITEM = 200
+_INDEX_BYTES_PER_ITEM = 400
 
 _FEATURE_WORDS = 2
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, doc_id long, item_id long, first_word long, end_word long, similarity double"
 
 
-def _window_width(n_words: int, threshold: float) -> int:
-    """The largest number of word pairs on the ladder that the shortest passage similar to such an item has.
-
-    It is odd, so that no vote is tied.
-    """
-    most = math.ceil(threshold * (n_words - SHINGLE_WORDS + 1)) + SHINGLE_WORDS - _FEATURE_WORDS
+def _ladder_width(n_words: int) -> int:
+    """The largest width on the ladder, in word pairs, that so many words hold. It is odd, so that no vote is tied."""
     width = 3
-    while (wider := max(width + 2, width * 5 // 4 | 1)) <= most:
+    while (wider := max(width + 2, width * 5 // 4 | 1)) <= n_words - _FEATURE_WORDS + 1:
         width = wider
     return width
 
 
+def _window_widths(n_words: int, threshold: float) -> set[int]:
+    """The widths for an item: its own, and that of the shortest whole text that can be similar to it."""
+    fewest_shingles = math.ceil(threshold * (n_words - SHINGLE_WORDS + 1))
+    return {_ladder_width(n_words), _ladder_width(fewest_shingles + SHINGLE_WORDS - 1)}
+
+
 class _Item(NamedTuple):
     """A benchmark item's word hashes, and the weights of those of its shingles that weigh less than 1."""
 
@@ -87,11 +89,11 @@ class _Searcher:
         """For each width, the index of the items' windows, and each window's item and offset in it."""
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for number, item in enumerate(self._items):
-            width = _window_width(len(item.words), self._threshold)
-            (windows,) = window_fingerprints(shingles(item.words, _FEATURE_WORDS), [width])
-            for offset in sorted({0, len(windows) // 2, len(windows) - 1}):
-                fingerprints[width].append(windows[offset])
-                origins[width].append((number, offset))
+            widths = sorted(_window_widths(len(item.words), self._threshold))
+            for width, windows in zip(widths, window_fingerprints(shingles(item.words, _FEATURE_WORDS), widths)):
+                for offset in sorted({0, len(windows) // 2, len(windows) - 1}):
+                    fingerprints[width].append(windows[offset])
+                    origins[width].append((number, offset))
         return {width: (HammingIndex(np.array(fingerprints[width]), self._radius), origins[width]) for width in origins}
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
