@@ -83,7 +83,7 @@ class _Element(NamedTuple):
             names.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", marks))))
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         level = max(self.article_level, *(_ARTICLE_LEVELS.get(name, 0) for name in names))
-        # The header of an article holds its title, and some sites wrap the whole page in a form.
+        # The header of an article holds its title, and some sites wrap the whole page in a form or a layout class.
         page_header = level < 2 and not names.isdisjoint(_HEADER_WORDS)
         form = tag == "form" or (self.form and tag not in ("article", "main"))
         furniture = tag in _FURNITURE_TAGS or page_header or not names.isdisjoint(_FURNITURE_WORDS)
@@ -92,7 +92,7 @@ class _Element(NamedTuple):
             self.unread or hidden or tag in _UNREAD,
             self.link or (tag == "a" and "href" in attributes),
             self.heading or tag in _HEADINGS,
-            self.furniture or furniture,
+            furniture or (self.furniture and tag != "main"),
             form,
             level,
         )

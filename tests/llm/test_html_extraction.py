@@ -28,6 +28,7 @@ PAGES = {
         <div class="post tag-social"><h2>Title</h2><div>{FIRST}</div><div>Yes.</div><div>{SECOND}</div></div>
         <div class="comment-list"><p>{NOISE}</p></div><div class="sidebar">{NOISE}</div>""",
     "page in a form": f"<form>{MENU}<article><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</article></form>",
+    "layout class": f'<div class="sidebar-layout"><main><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}</main>{NOISE}</div>',
     "table": f"""<table><tr><td>{MENU}<td><h1>Title</h1><p>{FIRST}<p>Yes.<p>{SECOND}<tr><td>{MENU}
         <td>Made in 2001</table>""",
 }
