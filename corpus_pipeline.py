@@ -5,6 +5,8 @@ may read `labels` or `benchmark`. All but the last return the columns they were
 empty texts, null ids, repeated rows and empty tables are treated as each operator's docstring says.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from orderlens.llm.corpus import read_table
 from orderlens.llm.decontamination import drop_contaminated
 from orderlens.llm.jaccard_join import drop_near_duplicates
 from orderlens.llm.line_dedup import drop_repeated_lines
-from orderlens.llm.packing import cut_pieces, pack_pieces
+from orderlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from orderlens.llm.queries import SEQUENCE_END_ID, corpus_lexicon
 from orderlens.llm.tokenizing import Vocabulary
 from orderlens.llm.toxicity import drop_toxic
-from orderlens.storage.scratch import Workspace
+from orderlens.session import create_session
+from orderlens.storage.scratch import Workspace, save_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         previous = workspace
     return docs
+
+
+def main() -> None:
+    """Turn a folder's documents into packed training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one Parquet row per sequence")
+    args = parser.parse_args()
+    save_table(assemble_sequences(run(create_session("corpus-pipeline"), args.data_dir)), args.output_dir)
+
+
+if __name__ == "__main__":
+    main()
