@@ -3,7 +3,7 @@
 Each set is embedded as 128 MinHash tokens. A run starts with all sets in one bucket. Every bucket draws a few token
 positions and splits by the tokens there, so two sets stay together along a path as long as they share each token
 drawn on it. A small bucket is compared by brute force. A large one is split again, unless it consists mostly of
-sets that resemble each other, which no token would separate. The runs share their shuffles.
+sets that resemble each other, which splitting would only multiply. The runs share their shuffles.
 """
 
 import math
@@ -29,22 +29,30 @@ MAX_DEPTH = 12
 # A pair at the threshold is expected to stay together in this many of a bucket's children.
 _SURVIVING_CHILDREN = 1.2
 
-_TOKEN_BYTES = 2
-_PERMUTATIONS = (mix(np.arange(N_TOKENS, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
-_ELEMENTS_PER_STEP = 1024
+# A split would leave most of a bucket together once its members' mean similarity is this share of the threshold.
+_DENSE_SHARE = 0.55
+
+_TOKEN_BYTES = 4
+_PERMUTATIONS = (mix(np.arange(N_TOKENS, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
+_ELEMENTS_PER_STEP = 2048
 _DRAWS = 1000
 
 
-def signature(elements: np.ndarray) -> bytes:
-    """The MinHash tokens of a non-empty set of 64-bit hashes."""
-    narrow = elements.astype(np.uint32)[:, None]
-    steps = range(0, len(narrow), _ELEMENTS_PER_STEP)
-    minima = [(narrow[start : start + _ELEMENTS_PER_STEP] * _PERMUTATIONS).min(axis=0) for start in steps]
-    return np.min(minima, axis=0).astype(np.uint16).tobytes()
+def _first_in_each_order(elements: np.ndarray) -> np.ndarray:
+    if len(elements) > _ELEMENTS_PER_STEP:
+        parts = np.array_split(elements, len(elements) // _ELEMENTS_PER_STEP + 1)
+        return _first_in_each_order(np.concatenate(list(map(_first_in_each_order, parts))))
+    return elements[(_PERMUTATIONS * elements.astype(np.uint32)).argmin(axis=1)]
+
+
+def embed(elements: np.ndarray) -> tuple[bytes, bytes]:
+    """For a non-empty set of 64-bit hashes: its `signature` of MinHash tokens, and a `sketch` with a byte of each."""
+    tokens = (_first_in_each_order(elements) >> np.uint64(32)).astype(np.uint32)
+    return tokens.tobytes(), tokens.astype(np.uint8).tobytes()
 
 
-def _tokens(signatures: pa.Array) -> np.ndarray:
-    return np.frombuffer(text_buffer(signatures)[0], np.uint16).reshape(-1, N_TOKENS)
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(text_buffer(sketches)[0], np.uint8).reshape(-1, N_TOKENS)
 
 
 def component_roots(linked: np.ndarray) -> np.ndarray:
@@ -64,7 +72,7 @@ class ChosenPath:
 
     threshold: float = 0.8
     recall: float = 0.995
-    max_bucket_size: int = 128
+    max_bucket_size: int = 512
     seed: int = 0
 
     @property
@@ -97,10 +105,10 @@ class ChosenPath:
         return next(runs for runs in count(1) if likelihood @ (1 - dies**runs) >= self.recall)
 
     def candidate_groups(self, sets: DataFrame, workspace: Workspace) -> DataFrame:
-        """Pairs of `group` and `node`, for sets given by `node` and `signature`. Similar sets share a group."""
-        signatures = sets.select("node", "signature")
+        """Rows of `group` and `node`, in which similar sets meet. A set has a `node`, `signature` and `sketch`."""
+        embedded = sets.select("node", "signature", "sketch")
         run = F.explode(F.sequence(F.lit(1), F.lit(self.n_runs()))).alias("run")
-        unsettled = signatures.select("*", run).withColumn("path", F.xxhash64("run", F.lit(self.seed)))
+        unsettled = embedded.select("*", run).withColumn("path", F.xxhash64("run", F.lit(self.seed)))
         small, dense = [], []
         for depth in range(MAX_DEPTH):
             children = self._split(unsettled)
@@ -111,12 +119,15 @@ class ChosenPath:
             large = members.where(F.col("size") > self.max_bucket_size)
             if large.isEmpty():
                 break
-            settled, unsettled = self._peel(workspace.save(_with_distances(large, signatures), f"large-{depth}"))
-            dense.append(settled)
+            large = workspace.save(large.join(embedded, "node"), f"large-{depth}")
+            dense_paths = workspace.save(self._dense_paths(large), f"dense-{depth}")
+            dense.append(large.join(dense_paths, "path", "left_semi"))
+            unsettled = large.join(dense_paths, "path", "left_anti")
+            embedded = unsettled.select(*embedded.columns).distinct()
         else:
             dense.append(unsettled)
         whole = (members.select(F.col("path").alias("group"), "node") for members in dense)
-        return stack([self._brute_force(stack(small), signatures), *whole])
+        return stack([self._brute_force(stack(small), sets.select("node", "sketch")), *whole])
 
     def _split(self, members: DataFrame) -> DataFrame:
         """Each member of a bucket, in each of the bucket's children."""
@@ -126,28 +137,25 @@ class ChosenPath:
         token = F.substring("signature", position * _TOKEN_BYTES + 1, _TOKEN_BYTES)
         return members.select("*", draw).select(F.xxhash64("path", "draw", token).alias("path"), "node")
 
-    def _peel(self, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Take out of each bucket the sets close to its pivot, if they are the majority.
+    def _dense_paths(self, members: DataFrame) -> DataFrame:
+        """The buckets that are not worth splitting, judged by how their members resemble one of them, the pivot."""
+        pivots = members.where(F.col("node") == F.col("pivot")).select("path", F.col("sketch").alias("pivot_sketch"))
+        both = members.select("path", "sketch", F.length("sketch").alias("n_bytes")).join(pivots, "path")
+        buckets = map_batches(both, _likeness_to_pivot, "path long, likeness double").groupBy("path")
+        return buckets.agg(F.avg("likeness").alias("mean")).where(F.col("mean") >= _DENSE_SHARE * self.threshold)
 
-        Their partners lie within twice that distance. Those are grouped with them, and are split further as well.
-        """
-        is_close = F.col("distance") <= self.max_unequal_tokens
-        density = members.groupBy("path").agg((2 * F.count_if(is_close) > F.count("*")).alias("is_dense"))
-        judged, is_dense = lookup(members, density, "path"), F.col("is_dense")
-        within_reach = F.col("distance") <= 2 * self.max_unequal_tokens
-        return judged.where(is_dense & within_reach), judged.where(~(is_dense & is_close))
-
-    def _brute_force(self, members: DataFrame, signatures: DataFrame) -> DataFrame:
-        """Compare all signatures within each small bucket, and group those that are linked by resemblance."""
+    def _brute_force(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
+        """Compare all sketches within each small bucket, and group those that are linked by resemblance."""
         buckets = members.groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         # Many paths end in the same bucket.
-        once = buckets.groupBy("nodes").agg(F.min("path").alias("path")).select("path", F.explode("nodes").alias("node"))
+        once = buckets.groupBy("nodes").agg(F.min("path").alias("path"))
         gathered = (
-            once.join(signatures, "node")
+            once.select("path", F.explode("nodes").alias("node"))
+            .join(sketches, "node")
             .groupBy("path")
             .agg(
-                F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"),
-                F.sum(F.length("signature")).alias("n_bytes"),
+                F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members"),
+                F.sum(F.length("sketch")).alias("n_bytes"),
             )
         )
         compare = partial(_resembling, max_unequal=self.max_unequal_tokens)
@@ -155,23 +163,15 @@ class ChosenPath:
         return linked.select(F.xxhash64("path", "root").alias("group"), "node")
 
 
-def _with_distances(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Each member's `signature`, and its `distance`: the number of tokens in which it differs from the pivot."""
-
-    def measure(batch: pa.RecordBatch) -> Columns:
-        distances = (_tokens(batch["signature"]) != _tokens(batch["pivot_signature"])).sum(axis=1)
-        return batch["path"], batch["node"], batch["signature"], distances
-
-    pivots = signatures.toDF("pivot", "pivot_signature").join(members.select("pivot").distinct(), "pivot")
-    both = lookup(members, pivots, "pivot").join(signatures, "node").withColumn("n_bytes", F.length("signature"))
-    return map_batches(both, measure, "path long, node long, signature binary, distance int")
+def _likeness_to_pivot(batch: pa.RecordBatch) -> Columns:
+    return batch["path"], (_as_matrix(batch["sketch"]) == _as_matrix(batch["pivot_sketch"])).mean(axis=1)
 
 
 def _resembling(batch: pa.RecordBatch, max_unequal: int) -> Columns:
     members, sizes = pa.RecordBatch.from_struct_array(batch["members"].flatten()), batch["members"].value_lengths()
     roots = []
-    for tokens in np.split(_tokens(members["signature"]), np.cumsum(sizes)[:-1]):
-        linked = (tokens[:, None] != tokens).sum(axis=2, dtype=np.uint8) <= max_unequal
+    for sketches in np.split(_as_matrix(members["sketch"]), np.cumsum(sizes)[:-1]):
+        linked = (sketches[:, None] != sketches).sum(axis=2, dtype=np.uint8) <= max_unequal
         np.fill_diagonal(linked, False)
         roots.append(component_roots(linked))
     root = np.concatenate(roots)

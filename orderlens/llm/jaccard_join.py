@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from orderlens.llm.chosen_path import ChosenPath, component_roots, signature
+from orderlens.llm.chosen_path import ChosenPath, component_roots, embed
 from orderlens.llm.corpus import KEY, KEY_SCHEMA, document_id, fetch, keyed, split_by_mention, whole_row, whole_text
 from orderlens.llm.words import SHINGLE_WORDS, Words, mix, shingles, sorted_distinct
 from orderlens.llm.workers import Columns, as_columns, map_batches
@@ -47,7 +47,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _sketch(batch: pa.RecordBatch) -> Columns:
-    sketches = ((xxh3_128_digest(own), len(own), signature(own)) for own in shingle_sets(batch["text"]))
+    sketches = ((xxh3_128_digest(own), len(own), *embed(own)) for own in shingle_sets(batch["text"]))
     return *batch.drop_columns("text").columns, *as_columns(sketches)
 
 
@@ -145,11 +145,11 @@ def _core_links(placed: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame, search: ChosenPath, block_nodes: int) -> DataFrame:
     """Every row's key with the columns of `near_duplicate_classes`."""
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
-        schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, signature binary"
+        schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, signature binary, sketch binary"
         rows = workspace.save(map_batches(keyed(docs, document_id(), whole_text()), _sketch, schema), "sketches")
-        first = F.min(F.struct(*KEY, "doc_id", "n_shingles", "signature")).alias("first")
+        first = F.min(F.struct(*KEY, "doc_id", "n_shingles", "signature", "sketch")).alias("first")
         merged = rows.groupBy("digest").agg(F.count("*").alias("copies"), first).select("digest", "copies", "first.*")
-        nodes = workspace.save(merged.orderBy("digest").withColumn("node", F.monotonically_increasing_id()), "nodes")
+        nodes = workspace.save(merged.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
         groups = workspace.save(search.candidate_groups(nodes, workspace), "groups")
         labelled = workspace.save(_with_labels(groups, nodes), "labels")

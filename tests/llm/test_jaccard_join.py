@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from orderlens.llm import queries
+from orderlens.llm import jaccard_join, queries
 from orderlens.llm.chosen_path import ChosenPath
 from orderlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, ids_and_texts, odd_documents, prose, replace_word, stored, words_of
@@ -48,6 +48,21 @@ def test_chains_crowds_and_shared_passages(spark, small):
     assert_rows(near_duplicate_classes(documents(spark, rows), **options), brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    tile_links, n_tile_rows = jaccard_join._tile_links, []
+
+    def counting(*arguments):
+        n_tile_rows.append(tile_links(*arguments).count())
+        return tile_links(*arguments)
+
+    monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+    chance, original = random.Random(0), prose(1, 200)
+    rows = enumerate([original] * 1000 + [edited(original, 1, chance) for _ in range(2000)])
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert_rows(classes.groupBy("class_id", "class_size", "n_links").count(), [(0, 3000, 2999, 3000)])
+    assert n_tile_rows == [0]
+
+
 def test_pairs_right_at_the_threshold_are_recalled_and_those_below_it_are_not_linked(spark):
     # One changed word leaves 40 of 50 shingles in common for 49 words, and 39 of 49 for 48.
     originals = [prose(seed, 49 if seed < 1000 else 48) for seed in range(1200)]
