@@ -3,7 +3,7 @@
 One transform of the whole corpus would be one sequential job, so the corpus is divided into many small collections
 such that equal windows always meet:
 
-1. A window's anchor is that stretch of it, of a fixed length, which hashes lowest. Equal windows have equal anchors.
+1. A window's anchor is a long stretch of it that is chosen by its bytes alone, so equal windows have equal anchors.
    Consecutive windows with the same anchor form a fragment, and only the hashes of fragments are shuffled.
 2. A fragment whose anchor occurs once can hold no repeat. Of the others, equal ones are merged and counted.
 3. The fragments of an anchor go to one task. It builds the Burrows-Wheeler transform and common prefixes of a batch
@@ -44,6 +44,9 @@ COLLECTION_BYTES = 2**18
 _WINDOWS_PER_STEP = 2**15
 _MIN_WINDOW_BYTES = 12
 
+# A window is about this many times as long as the part of it outside its anchor.
+_PERIODS = 5
+
 # In a collection, an anchor is written as a byte that UTF-8 never uses and the 16 digits of its hash.
 _ANCHOR_MARK, _ANCHOR_DIGITS = b"\xfe", 16
 
@@ -51,17 +54,23 @@ _FRAGMENT_SCHEMA = f"{KEY_SCHEMA}, copies long, start int, size int, anchor_at i
 
 
 def _anchor_runs(data: bytes, window: int, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Step by step: the windows whose anchor starts elsewhere than the previous window's, and where it starts."""
+    """Step by step: the windows whose anchor starts elsewhere than the previous window's, and where it starts.
+
+    These are mod-minimizers (Groot Koerkamp and Pibiri, WABI 2024). The anchor starts a whole number of periods before
+    the window's lowest-hashing eight bytes, so it mostly serves as many windows as can contain it.
+    """
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    low_half, previous = np.uint64(2**32 - 1), -1
+    period, low_half, previous = slack + 1, np.uint64(2**32 - 1), -1
+    n_choices = (window - 7) // period * period
     for first in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
-        end = min(first + _WINDOWS_PER_STEP, len(data) - window + 1) + slack
-        # A stretch is ranked by its first eight bytes. Its place, in the low half, settles ties.
-        lowest = mix(eight_bytes_at[first:end]) & ~low_half | np.arange(first, end, dtype=np.uint64)
+        places = np.arange(first, min(first + _WINDOWS_PER_STEP, len(data) - window + 1) + n_choices - 1)
+        # The place, in the low half of the hash, settles ties and tells where the lowest was.
+        lowest = mix(eight_bytes_at[first : first + len(places)]) & ~low_half | places.view(np.uint64)
         reach = 1
-        while step := min(reach, slack + 1 - reach):
+        while step := min(reach, n_choices - reach):
             lowest, reach = np.minimum(lowest[:-step], lowest[step:]), reach + step
-        anchors = (lowest & low_half).view(np.int64)
+        lowest_at = (lowest & low_half).view(np.int64)
+        anchors = lowest_at - (lowest_at - places[: len(lowest)]) // period * period
         changes = np.flatnonzero(np.diff(anchors, prepend=previous) != 0)
         previous = anchors[-1]
         yield first + changes, anchors[changes]
@@ -154,7 +163,10 @@ def _repeated_windows(strings: DataFrame, window: int, slack: int, max_group: in
         distinct.where(~is_crowded)
         .withColumn("text", short_text)
         .groupBy("anchor")
-        .agg(F.collect_list(F.struct(*KEY, "copies", "text")).alias("fragments"), F.sum(F.length("text")).alias("n_bytes"))
+        .agg(
+            F.collect_list(F.struct(*KEY, "copies", "text")).alias("fragments"),
+            F.sum(F.length("text")).alias("n_bytes"),
+        )
     )
     depth = slack + len(_ANCHOR_MARK) + _ANCHOR_DIGITS
     find = partial(_find_repeats, depth=depth, folder=full_uri(workspace.spark, f"{workspace.path}/rounds"))
@@ -194,8 +206,10 @@ def remove_repeated_substrings(
     texts = keyed(docs, document_id(), whole_text().cast("binary").alias("text"))
     with Workspace(docs.sparkSession, "substring-dedup") as workspace:
         strings = texts.select(*KEY, F.lit(1).cast("long").alias("copies"), "text")
-        windows = _repeated_windows(strings, window_bytes, window_bytes // 3, max_group_fragments, workspace)
+        slack = (window_bytes - 7) // _PERIODS - 1
+        windows = _repeated_windows(strings, window_bytes, slack, max_group_fragments, workspace)
         ranges = windows.select(*KEY, F.col("first").alias("start"), (F.col("stop") + window_bytes - 1).alias("end"))
         removed = checkpoint(merged_spans(ranges))
     noted = with_notes(texts, removed).select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
-    return map_batches(noted, _cut_out, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
+    schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+    return map_batches(noted, _cut_out, schema)
