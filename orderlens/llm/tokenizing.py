@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderlens.llm.workers import text_buffer
+from orderlens.llm.workers import slices_by_size, text_buffer
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
@@ -26,7 +26,9 @@ ENCODING_BATCH_BYTES = 2**23
 # A worker remembers this many words, those it met first. Others are encoded again when they recur.
 MAX_REMEMBERED_WORDS = 1_000_000
 _MAX_REMEMBERED_BYTES = 40
-_WORDS_PER_CALL = 2048
+
+# The library needs some hundred times the memory of what it is given at once.
+_BYTES_PER_CALL = 2**15
 
 # The steps of a tokenizer in which no token reaches across a space, or from a letter into punctuation.
 _WORDWISE_NORMALIZERS = [
@@ -97,7 +99,7 @@ class _Encoder:
         new_words = words.filter(places < 0)
         places[places < 0] = np.arange(len(new_words)) + len(self._words)
 
-        calls = (new_words[start : start + _WORDS_PER_CALL] for start in range(0, len(new_words), _WORDS_PER_CALL))
+        calls = (new_words[part] for part in slices_by_size(pc.binary_length(new_words), _BYTES_PER_CALL))
         all_ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
         if len(self._words) < MAX_REMEMBERED_WORDS:
             worth_keeping = pc.less_equal(pc.binary_length(new_words), _MAX_REMEMBERED_BYTES)

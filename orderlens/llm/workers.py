@@ -40,12 +40,10 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(full_uri(spark, path))
 
 
-def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The batch cut between rows, wherever their sizes pass another multiple of `batch_bytes`."""
-    sizes = batch["n_bytes"] if "n_bytes" in batch.schema.names else pc.binary_length(batch["text"])
-    steps = np.cumsum(sizes.to_numpy(), dtype=np.int64) // batch_bytes
-    cuts = np.flatnonzero(np.diff(steps)) + 1
-    return (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if start < end)
+def slices_by_size(sizes: pa.Array, step: int) -> Iterator[slice]:
+    """Non-empty slices of a sequence, cut wherever the sizes of its items pass another multiple of `step`."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes.to_numpy(), dtype=np.int64) // step)) + 1
+    return (slice(start, end) for start, end in pairwise([0, *cuts, len(sizes)]) if start < end)
 
 
 def map_batches(
@@ -60,8 +58,9 @@ def map_batches(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch, batch_bytes):
-                if columns := list(step(part)):
+            sizes = batch["n_bytes"] if "n_bytes" in batch.schema.names else pc.binary_length(batch["text"])
+            for part in slices_by_size(sizes, batch_bytes):
+                if columns := list(step(batch[part])):
                     yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
