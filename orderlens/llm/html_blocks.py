@@ -18,12 +18,12 @@ FEATURES = (
     "beside_article",
 )
 
-# Elements that do not end a block, that have no end tag, and whose content is not prose for the reader.
+# Elements that do not end a block, that enclose no text themselves, and whose content is not prose for the reader.
 _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt
     ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -48,6 +48,7 @@ _ARTICLE_LEVELS = {"main": 1, "content": 1, "article": 2, "entry": 2, "post": 2,
 
 # A class such as `has-sidebar` or `tag-social` describes the element without saying what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S*|\b(?:has|no|with)-\S*")
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -156,8 +157,8 @@ class _BlockParser(HTMLParser):
 def text_blocks(html: str) -> list[Block]:
     """The page's non-empty blocks in order, with character references decoded. Broken markup is tolerated."""
     parser = _BlockParser()
-    # Browsers read `<![...>` as a comment, whereas the parser refuses the kinds that it does not know.
-    parser.feed(html.replace("<![", "<! ["))
+    # The parser can refuse `<![...>` and very long numbers, which browsers read as a comment and a wrong character.
+    parser.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     parser.close()
     return parser.blocks
 

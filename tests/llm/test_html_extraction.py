@@ -79,6 +79,7 @@ def test_odd_rows(spark, tree):
         (1, "u", None, ""),
         (2, None, "", ""),
         (None, "u", f"<nav>{MENU}</nav>", ""),
+        (5, "u", f"<head><title>Site</title><article><p>x &#{'9' * 5000};", "x \N{REPLACEMENT CHARACTER}"),
         *[(3, "u", escaped, "a&b <p> é😀 c d")] * 2,
         (4, "u", f"<article>{'<span>' * 5000}<p>{long}", long),
     ]
