@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bloom import MAX_WORDS, BloomFilter
 from orderlens.llm.corpus import document_id, whole_row
-from orderlens.operators.joins import lookup
+from orderlens.operators.skew import spread_join
 from orderlens.storage.scratch import checkpoint
 
 
@@ -43,7 +43,7 @@ def exact_duplicate_groups(docs: DataFrame, max_filter_words: int = MAX_WORDS) -
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = singles.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    everyone = lookup(suspects, groups, "text_sha256").unionByName(alone)
+    everyone = spread_join(suspects, groups, "text_sha256").unionByName(alone)
     return everyone.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
 

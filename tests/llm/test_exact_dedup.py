@@ -57,6 +57,22 @@ def test_nearly_all_single_rows_bypass_the_shuffle(spark):
     assert "hashpartitioning" not in physical_plan(singles)
 
 
+def test_a_text_that_a_third_of_the_rows_share_is_spread_over_the_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        }
+    )
+    numbers = spark.range(0, 90_000, numPartitions=16)
+    docs = numbers.selectExpr("id as doc_id", "string(sign(id % 3) * (id div 3)) as text")
+    tasks = exact_duplicate_groups(docs).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert tasks.agg(F.max("count")).first()[0] < 9_000
+
+
 def test_empty_table(spark):
     assert exact_duplicate_groups(documents(spark, [])).isEmpty()
     assert ids_and_texts(drop_exact_duplicates(documents(spark, []))) == []
