@@ -100,14 +100,16 @@ def _unobtainable_columns(sources: Sequence[Source]) -> list[str]:
 
 
 def _load(source: Source, workspace: Workspace) -> _Loaded:
-    """Parse a source once, into a copy of the columns in use and a flag for each value that does not fit."""
+    """Parse a source into a copy of the columns in use, counting its rows and the values that do not fit."""
     used = {column: value for column, value in source.columns().items() if column in USED_COLUMNS}
-    flags = {f"unparsable_{column}": source.is_unparsable(column) for column in source.declared}
+    counts = {"n_rows": F.count("*"), **{name: F.count_if(source.is_unparsable(name)) for name in source.declared}}
+    counted = Observation()
+    fields = source.fields.observe(counted, *named(counts))
     with reading(source.name):
-        copy = workspace.save(source.fields.select(*named(used | flags)), source.name)
-    n_rows, *n_unparsable = copy.agg(F.count("*"), *map(F.count_if, flags)).first()
-    table = with_declared_columns(source.name, copy.drop(*flags))
-    return _Loaded(table, n_rows, dict(zip(source.declared, n_unparsable)))
+        # A table needs a column even if the fact uses none of the source's.
+        copy = workspace.save(fields.select(F.lit(True).alias("_row"), *named(used)), source.name).drop("_row")
+    n_rows, *n_unparsable = (counted.get[name] for name in counts)
+    return _Loaded(with_declared_columns(source.name, copy), n_rows, dict(zip(source.declared, n_unparsable)))
 
 
 def run_csv_etl(spark: SparkSession, export: Export | str, output_dir: str) -> EtlReport:
