@@ -6,7 +6,7 @@ groups. The exact similarities are then computed in tiles, so that no list of pa
 - Nodes that share groups get the same label, and a label's nodes are cut into blocks of a bounded size.
 - A tile is a pair of blocks. A node is sent to a tile only if it shares a group with that other block's label. Each
   pair of nodes belongs to one tile, so a link counts once however many runs found it.
-- A tile returns a row per node: its number of links there, and one node of its component.
+- A tile returns a row per node: its number of links there, and the first node of its component.
 - Under a crowded label, the nodes within half the allowed distance of the shingles that most of them have are all
   linked, by the triangle inequality. They are counted without being compared.
 """
@@ -72,6 +72,7 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    tile = tile.sort_by("node")
     sets = shingle_sets(tile["text"].combine_chunks())
     overlaps, sizes = _overlaps(sets), np.array([len(own) for own in sets])
     linked = overlaps / (sizes[:, None] + sizes - overlaps) >= threshold
@@ -142,40 +143,49 @@ def _core_links(placed: DataFrame) -> DataFrame:
     return lookup(members, cores, "label").select("node", (F.col("total") - F.col("copies")).alias("n_links"), "root")
 
 
+def _links(docs: DataFrame, nodes: DataFrame, search: ChosenPath, block_nodes: int, workspace: Workspace) -> DataFrame:
+    """Each linked `node` with its `n_links` and the `roots` that its tiles and its core connect it to."""
+    groups = workspace.save(search.candidate_groups(nodes, workspace), "groups")
+    labelled = workspace.save(_with_labels(groups, nodes), "labels")
+    candidates = workspace.save(fetch(labelled, keyed(docs, whole_text())), "candidates")
+    core = _core_nodes(candidates, search.threshold, block_nodes).withColumn("is_core", F.lit(True))
+    sided = checkpoint(labelled.join(core, "node", "left").fillna({"is_core": False}))
+    sides = sided.groupBy("label", "is_core").agg(_n_blocks(block_nodes))
+    placed = workspace.save(lookup(sided, sides, ["label", "is_core"]), "placed")
+    tiled = _tile_links(placed, groups, candidates.select("node", "text"), search.threshold)
+    by_node = tiled.unionByName(_core_links(placed)).groupBy("node")
+    return workspace.save(by_node.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "links")
+
+
+def _with_components(links: DataFrame) -> DataFrame:
+    """A node follows its first root. Most have only one, so few links are left to join the roots themselves."""
+    rooted = links.withColumn("root", F.array_min("roots"))
+    joined = connected_components(rooted.select("root", F.explode("roots").alias("other")), "root", "other")
+    followed = lookup(rooted, joined.select(F.col("node").alias("root"), "component"), "root")
+    return followed.select("node", "n_links", F.coalesce("component", "root").alias("component"))
+
+
 def _classes(docs: DataFrame, search: ChosenPath, block_nodes: int) -> DataFrame:
     """Every row's key with the columns of `near_duplicate_classes`."""
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
         schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, signature binary, sketch binary"
         rows = workspace.save(map_batches(keyed(docs, document_id(), whole_text()), _sketch, schema), "sketches")
-        first = F.min(F.struct(*KEY, "doc_id", "n_shingles", "signature", "sketch")).alias("first")
+        first = F.min(F.struct(*KEY, "n_shingles", "signature", "sketch")).alias("first")
         merged = rows.groupBy("digest").agg(F.count("*").alias("copies"), first).select("digest", "copies", "first.*")
         nodes = workspace.save(merged.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-        groups = workspace.save(search.candidate_groups(nodes, workspace), "groups")
-        labelled = workspace.save(_with_labels(groups, nodes), "labels")
-        candidates = workspace.save(fetch(labelled, keyed(docs, whole_text())), "candidates")
-        core = _core_nodes(candidates, search.threshold, block_nodes).withColumn("is_core", F.lit(True))
-        sided = checkpoint(labelled.join(core, "node", "left").fillna({"is_core": False}))
-        sides = sided.groupBy("label", "is_core").agg(_n_blocks(block_nodes))
-        placed = workspace.save(lookup(sided, sides, ["label", "is_core"]), "placed")
-        tiled = _tile_links(placed, groups, candidates.select("node", "text"), search.threshold)
-        links = workspace.save(tiled.unionByName(_core_links(placed)), "links")
-
-        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        linked = nodes.join(degrees, "node", "left").join(connected_components(links, "node", "root"), "node", "left")
-        linked = linked.select(
+        links = _with_components(_links(docs, nodes, search, block_nodes, workspace))
+        linked = nodes.join(links, "node", "left").select(
             "digest",
-            "copies",
-            F.struct(*KEY, "doc_id").alias("first"),
             F.coalesce("component", "node").alias("component"),
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        linked = workspace.save(linked, "components")
-        classes = linked.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
-        everyone = rows.select(*KEY, "doc_id", "digest").join(lookup(linked, classes, "component"), "digest")
-        kept = (F.struct(*KEY, "doc_id") == F.col("leader")).alias("kept")
-        class_id = F.col("leader.doc_id").alias("class_id")
-        return checkpoint(everyone.select(*KEY, "doc_id", class_id, "class_size", "n_links", kept))
+        everyone = checkpoint(rows.select(*KEY, "doc_id", "digest").join(linked, "digest").drop("digest"))
+
+    identity = F.struct(*KEY, "doc_id")
+    classes = everyone.groupBy("component").agg(F.min(identity).alias("leader"), F.count("*").alias("class_size"))
+    class_id, kept = F.col("leader.doc_id").alias("class_id"), (identity == F.col("leader")).alias("kept")
+    return lookup(everyone, classes, "component").select(*KEY, "doc_id", class_id, "class_size", "n_links", kept)
 
 
 def near_duplicate_classes(
@@ -198,7 +208,7 @@ def drop_near_duplicates(
     docs: DataFrame, search: ChosenPath = ChosenPath(), block_nodes: int = BLOCK_NODES
 ) -> DataFrame:
     """Exactly one row of each class, the one that `near_duplicate_classes` keeps, with all its columns."""
-    in_company = _classes(docs, search, block_nodes).where(F.col("class_size") > 1)
+    in_company = checkpoint(_classes(docs, search, block_nodes).where(F.col("class_size") > 1).select(*KEY, "kept"))
     mentioned, alone = split_by_mention(keyed(docs, whole_row()), in_company)
     leaders = mentioned.dropDuplicates(KEY).join(in_company.where(~F.col("kept")), KEY, "left_anti")
     return alone.union(leaders).select("row.*")
