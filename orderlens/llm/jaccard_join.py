@@ -3,6 +3,7 @@
 Documents with the same set are merged into one node, and the chosen-path search puts nodes that may be similar into
 groups. The exact similarities are then computed in tiles, so that no list of pairs ever exists:
 
+- A node with too many shingles of its own is set aside, so pages that share only a template are never compared.
 - Nodes that share groups get the same label, and a label's nodes are cut into blocks of a bounded size.
 - A tile is a pair of blocks. A node is sent to a tile only if it shares a group with that other block's label. Each
   pair of nodes belongs to one tile, so a link counts once however many runs found it.
@@ -96,14 +97,25 @@ def _with_labels(groups: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _list_shingles(batch: pa.RecordBatch) -> Columns:
-    return batch["label"], batch["size"], batch["node"], [own.view(np.int64) for own in shingle_sets(batch["text"])]
+    return *batch.drop_columns("text").columns, [own.view(np.int64) for own in shingle_sets(batch["text"])]
+
+
+def _hopeless_nodes(candidates: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that can have no link, because too many of their shingles are in no other candidate."""
+    sets = map_batches(candidates.select("node", "text"), _list_shingles, "node long, shingles array<long>")
+    uses = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    owners = uses.groupBy("shingle").agg(F.count("*"), F.max("node"), F.max("size"))
+    owners = owners.toDF("shingle", "n", "node", "size")
+    private = owners.where(F.col("n") == 1).groupBy("node", "size").count()
+    return private.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")
 
 
 def _core_nodes(candidates: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
     """The nodes of crowded labels that lie so near their label's centre that any two of them are similar."""
     labels = candidates.groupBy("label").agg(F.count("*").alias("size"), _n_blocks(block_nodes))
     crowds = lookup(candidates, labels.where(F.col("n_blocks") > _MAX_PLAIN_BLOCKS), "label", "inner")
-    sets = checkpoint(map_batches(crowds, _list_shingles, "label long, size long, node long, shingles array<long>"))
+    texts = crowds.select("label", "size", "node", "text")
+    sets = checkpoint(map_batches(texts, _list_shingles, "label long, size long, node long, shingles array<long>"))
     uses = sets.select("label", "size", F.explode("shingles").alias("shingle")).groupBy("label", "size", "shingle")
     usual = uses.count().where(2 * F.col("count") > F.col("size"))
     centres = usual.groupBy("label").agg(F.collect_list("shingle").alias("centre"))
@@ -149,7 +161,8 @@ def _links(docs: DataFrame, nodes: DataFrame, search: ChosenPath, block_nodes: i
     labelled = workspace.save(_with_labels(groups, nodes), "labels")
     candidates = workspace.save(fetch(labelled, keyed(docs, whole_text())), "candidates")
     core = _core_nodes(candidates, search.threshold, block_nodes).withColumn("is_core", F.lit(True))
-    sided = checkpoint(labelled.join(core, "node", "left").fillna({"is_core": False}))
+    hopeful = labelled.join(_hopeless_nodes(candidates, search.threshold), "node", "left_anti")
+    sided = checkpoint(hopeful.join(core, "node", "left").fillna({"is_core": False}))
     sides = sided.groupBy("label", "is_core").agg(_n_blocks(block_nodes))
     placed = workspace.save(lookup(sided, sides, ["label", "is_core"]), "placed")
     tiled = _tile_links(placed, groups, candidates.select("node", "text"), search.threshold)

@@ -48,19 +48,13 @@ def test_chains_crowds_and_shared_passages(spark, small):
     assert_rows(near_duplicate_classes(documents(spark, rows), **options), brute_force(rows))
 
 
-def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
-    tile_links, n_tile_rows = jaccard_join._tile_links, []
-
-    def counting(*arguments):
-        n_tile_rows.append(tile_links(*arguments).count())
-        return tile_links(*arguments)
-
-    monkeypatch.setattr(jaccard_join, "_tile_links", counting)
+def test_a_tight_crowd_and_pages_of_one_template_are_settled_without_being_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verify_tile", None)
     chance, original = random.Random(0), prose(1, 200)
-    rows = enumerate([original] * 1000 + [edited(original, 1, chance) for _ in range(2000)])
-    classes = near_duplicate_classes(documents(spark, rows))
-    assert_rows(classes.groupBy("class_id", "class_size", "n_links").count(), [(0, 3000, 2999, 3000)])
-    assert n_tile_rows == [0]
+    crowd = [original] * 1000 + [edited(original, 1, chance) for _ in range(2000)]
+    pages = [f"{prose(2, 100)} {prose(10 + seed, 30)}" for seed in range(3000)]
+    classes = near_duplicate_classes(documents(spark, enumerate(crowd + pages)))
+    assert_rows(classes.groupBy("class_size", "n_links").count(), [(3000, 2999, 3000), (1, 0, 3000)])
 
 
 def test_pairs_right_at_the_threshold_are_recalled_and_those_below_it_are_not_linked(spark):
