@@ -13,12 +13,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import mix
 from orderlens.llm.workers import Columns, map_batches, text_buffer
 from orderlens.operators.joins import lookup, stack
+from orderlens.operators.skew import MAX_BROADCAST_KEYS
 from orderlens.storage.scratch import Workspace
 
 N_TOKENS = 128
@@ -112,18 +115,15 @@ class ChosenPath:
         small, dense = [], []
         for depth in range(MAX_DEPTH):
             children = self._split(unsettled)
-            buckets = children.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
-            members = lookup(children, buckets.where(F.col("size") > 1), "path", "inner")
-            members = workspace.save(members, f"buckets-{depth}")
-            small.append(members.where(F.col("size") <= self.max_bucket_size))
-            large = members.where(F.col("size") > self.max_bucket_size)
-            if large.isEmpty():
+            too_large = children.groupBy("path").count().where(F.col("count") > self.max_bucket_size)
+            large_paths = workspace.save(too_large.select("path"), f"paths-{depth}")
+            small.append(lookup(children.select("path", "node"), large_paths, "path", "left_anti"))
+            if large_paths.isEmpty():
                 break
-            large = workspace.save(large.join(embedded, "node"), f"large-{depth}")
+            large = workspace.save(_members(large_paths, children, embedded), f"large-{depth}")
             dense_paths = workspace.save(self._dense_paths(large), f"dense-{depth}")
             dense.append(large.join(dense_paths, "path", "left_semi"))
             unsettled = large.join(dense_paths, "path", "left_anti")
-            embedded = unsettled.select(*embedded.columns).distinct()
         else:
             dense.append(unsettled)
         whole = (members.select(F.col("path").alias("group"), "node") for members in dense)
@@ -135,20 +135,28 @@ class ChosenPath:
         draw = F.explode(F.sequence(F.lit(1), F.floor(chance + self.branching))).alias("draw")
         position = F.pmod(F.xxhash64("path", "draw"), F.lit(N_TOKENS)).cast("int")
         token = F.substring("signature", position * _TOKEN_BYTES + 1, _TOKEN_BYTES)
-        return members.select("*", draw).select(F.xxhash64("path", "draw", token).alias("path"), "node")
+        child = F.xxhash64("path", "draw", token).alias("path")
+        return members.select("*", draw).select(child, "node", "signature", "sketch")
 
     def _dense_paths(self, members: DataFrame) -> DataFrame:
-        """The buckets that are not worth splitting, judged by how their members resemble one of them, the pivot."""
-        pivots = members.where(F.col("node") == F.col("pivot")).select("path", F.col("sketch").alias("pivot_sketch"))
-        both = members.select("path", "sketch", F.length("sketch").alias("n_bytes")).join(pivots, "path")
-        buckets = map_batches(both, _likeness_to_pivot, "path long, likeness double").groupBy("path")
-        return buckets.agg(F.avg("likeness").alias("mean")).where(F.col("mean") >= _DENSE_SHARE * self.threshold)
+        """The buckets that are not worth splitting, judged by the mean similarity of all their pairs.
+
+        Each token gives a sign. The product of two sets' signs averages to their similarity, so the mean over all
+        pairs follows from the squares of the bucket's mean signs, which are summed ahead of the shuffle.
+        """
+        positions = F.sequence(F.lit(1), F.lit(N_TOKENS))
+        signs = F.transform(positions, lambda at: F.when(F.substring("sketch", at, 1) < b"\x80", 1.0).otherwise(-1.0))
+        means = vector_to_array(Summarizer.mean(array_to_vector(signs)))
+        buckets = members.groupBy("path").agg(F.count("*").alias("size"), means.alias("means"))
+        with_self_pairs = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean * mean) / N_TOKENS
+        similarity = (F.col("size") * with_self_pairs - 1) / (F.col("size") - 1)
+        return buckets.where(similarity >= _DENSE_SHARE * self.threshold).select("path")
 
     def _brute_force(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         """Compare all sketches within each small bucket, and group those that are linked by resemblance."""
         buckets = members.groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
         # Many paths end in the same bucket.
-        once = buckets.groupBy("nodes").agg(F.min("path").alias("path"))
+        once = buckets.where(F.size("nodes") > 1).groupBy("nodes").agg(F.min("path").alias("path"))
         gathered = (
             once.select("path", F.explode("nodes").alias("node"))
             .join(sketches, "node")
@@ -163,8 +171,11 @@ class ChosenPath:
         return linked.select(F.xxhash64("path", "root").alias("group"), "node")
 
 
-def _likeness_to_pivot(batch: pa.RecordBatch) -> Columns:
-    return batch["path"], (_as_matrix(batch["sketch"]) == _as_matrix(batch["pivot_sketch"])).mean(axis=1)
+def _members(paths: DataFrame, children: DataFrame, embedded: DataFrame) -> DataFrame:
+    """The children on some stored paths. If those are too many to broadcast, only ids pass through their join."""
+    if paths.count() <= MAX_BROADCAST_KEYS:
+        return children.join(F.broadcast(paths), "path", "left_semi")
+    return lookup(children.select("path", "node"), paths, "path", "left_semi").join(embedded, "node")
 
 
 def _resembling(batch: pa.RecordBatch, max_unequal: int) -> Columns:

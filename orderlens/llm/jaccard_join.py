@@ -110,11 +110,11 @@ def _hopeless_nodes(candidates: DataFrame, threshold: float) -> DataFrame:
     return private.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")
 
 
-def _core_nodes(candidates: DataFrame, threshold: float, block_nodes: int) -> DataFrame:
+def _core_nodes(candidates: DataFrame, threshold: float, block_nodes: int, workspace: Workspace) -> DataFrame:
     """The nodes of crowded labels that lie so near their label's centre that any two of them are similar."""
     labels = candidates.groupBy("label").agg(F.count("*").alias("size"), _n_blocks(block_nodes))
-    crowds = lookup(candidates, labels.where(F.col("n_blocks") > _MAX_PLAIN_BLOCKS), "label", "inner")
-    texts = crowds.select("label", "size", "node", "text")
+    crowded = workspace.save(labels.where(F.col("n_blocks") > _MAX_PLAIN_BLOCKS), "crowded")
+    texts = lookup(candidates, crowded, "label", "inner").select("label", "size", "node", "text")
     sets = checkpoint(map_batches(texts, _list_shingles, "label long, size long, node long, shingles array<long>"))
     uses = sets.select("label", "size", F.explode("shingles").alias("shingle")).groupBy("label", "size", "shingle")
     usual = uses.count().where(2 * F.col("count") > F.col("size"))
@@ -160,11 +160,12 @@ def _links(docs: DataFrame, nodes: DataFrame, search: ChosenPath, block_nodes: i
     groups = workspace.save(search.candidate_groups(nodes, workspace), "groups")
     labelled = workspace.save(_with_labels(groups, nodes), "labels")
     candidates = workspace.save(fetch(labelled, keyed(docs, whole_text())), "candidates")
-    core = _core_nodes(candidates, search.threshold, block_nodes).withColumn("is_core", F.lit(True))
+    core = _core_nodes(candidates, search.threshold, block_nodes, workspace).withColumn("is_core", F.lit(True))
     hopeful = labelled.join(_hopeless_nodes(candidates, search.threshold), "node", "left_anti")
-    sided = checkpoint(hopeful.join(core, "node", "left").fillna({"is_core": False}))
+    sided = workspace.save(hopeful.join(core, "node", "left").fillna({"is_core": False}), "sided")
     sides = sided.groupBy("label", "is_core").agg(_n_blocks(block_nodes))
-    placed = workspace.save(lookup(sided, sides, ["label", "is_core"]), "placed")
+    divided = workspace.save(sides.where(F.col("n_blocks") > 1), "divided")
+    placed = workspace.save(lookup(sided, divided, ["label", "is_core"]).fillna({"n_blocks": 1}), "placed")
     tiled = _tile_links(placed, groups, candidates.select("node", "text"), search.threshold)
     by_node = tiled.unionByName(_core_links(placed)).groupBy("node")
     return workspace.save(by_node.agg(F.sum("n_links").alias("n_links"), F.collect_set("root").alias("roots")), "links")

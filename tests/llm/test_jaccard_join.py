@@ -2,11 +2,13 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
-from orderlens.llm import jaccard_join, queries
-from orderlens.llm.chosen_path import ChosenPath
-from orderlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from orderlens.llm import chosen_path, jaccard_join, queries
+from orderlens.llm.chosen_path import ChosenPath, embed
+from orderlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, shingle_sets
+from orderlens.storage.scratch import Workspace
 from tests.llm.support import documents, ids_and_texts, odd_documents, prose, replace_word, stored, words_of
 from tests.support import assert_rows
 
@@ -66,6 +68,23 @@ def test_pairs_right_at_the_threshold_are_recalled_and_those_below_it_are_not_li
     assert all(row.class_id == row.doc_id - 2000 < 1000 and row.n_links == 1 for row in linked)
 
 
+def test_the_search_finds_the_same_groups_when_its_large_buckets_are_too_many_to_broadcast(spark, monkeypatch):
+    chance = random.Random(0)
+    crowd = [edited(prose(1, 150), 1, chance) for _ in range(60)]
+    sharing = [f"{prose(2, 40)} {prose(100 + seed, 60)}" for seed in range(100)]
+    rows = [(node, *embed(own)) for node, own in enumerate(shingle_sets(pa.array(crowd + sharing)))]
+    sets = spark.createDataFrame(rows, "node long, signature binary, sketch binary")
+
+    def groups():
+        with Workspace(spark, "search") as workspace:
+            return sorted(ChosenPath(max_bucket_size=40).candidate_groups(sets, workspace).collect())
+
+    broadcast = groups()
+    monkeypatch.setattr(chosen_path, "MAX_BROADCAST_KEYS", 0)
+    assert groups() == broadcast
+    assert {row.node for row in broadcast} == set(range(60))
+
+
 def test_a_higher_recall_takes_more_runs():
     assert ChosenPath(recall=0.5).n_runs() < ChosenPath(recall=0.9).n_runs() < ChosenPath(recall=0.999).n_runs()
     with pytest.raises(ValueError):
