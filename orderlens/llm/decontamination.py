@@ -1,9 +1,9 @@
 """Finding the documents that contain an item of an evaluation benchmark, exactly or nearly.
 
 A window of about an item's size slides over every document, word by word. Its SimHash, over pairs of words, is
-looked up in a Hamming index of the items' fingerprints. For each hit, the passage of exactly the item's length is
-compared with the item by the weighted Jaccard similarity of their five-word shingles. A shingle that many items
-share, such as a set instruction, weighs less.
+looked up in a Hamming index of the items' fingerprints. The passages around each hit are compared with the item by
+the weighted Jaccard similarity of their five-word shingles, so a quote may be shorter or longer than its item. A
+shingle that many items share, such as a set instruction, weighs less.
 
 Window sizes come from a ladder that rises by a quarter, so the work grows only with the logarithm of the range of
 item lengths. An item is indexed by its first, middle and last window of the nearest sizes. An exact copy is therefore
@@ -16,6 +16,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.corpus import KEY, KEY_SCHEMA, document_id, keyed, whole_text, with_notes, without
 from orderlens.llm.simhash import HammingIndex, window_fingerprints
-from orderlens.llm.words import SHINGLE_WORDS, Words, shingles, sorted_distinct
+from orderlens.llm.words import SHINGLE_WORDS, Words, shingles, sorted_distinct, true_runs
 from orderlens.llm.workers import Columns, as_columns, map_batches
 from orderlens.operators.joins import lookup, stack
 from orderlens.operators.ranking import running_sums
@@ -50,10 +51,14 @@ def _ladder_width(n_words: int) -> int:
     return width
 
 
+def _fewest_words(n_words: int, threshold: float) -> int:
+    """The length of the shortest passage that holds a `threshold` share of an item's shingles."""
+    return math.ceil(threshold * (n_words - SHINGLE_WORDS + 1)) + SHINGLE_WORDS - 1
+
+
 def _window_widths(n_words: int, threshold: float) -> set[int]:
-    """The widths for an item: its own, and that of the shortest whole text that can be similar to it."""
-    fewest_shingles = math.ceil(threshold * (n_words - SHINGLE_WORDS + 1))
-    return {_ladder_width(n_words), _ladder_width(fewest_shingles + SHINGLE_WORDS - 1)}
+    """The widths for an item: its own, and that of the shortest passage that can be similar to it."""
+    return {_ladder_width(n_words), _ladder_width(_fewest_words(n_words, threshold))}
 
 
 class _Item(NamedTuple):
@@ -71,6 +76,20 @@ class _Item(NamedTuple):
         )
         return common / either
 
+    def passages(self, text: np.ndarray, start: int, threshold: float) -> Iterator[tuple[int, int]]:
+        """The spans of a text's words that are worth comparing if the item seems to begin at `start`.
+
+        One has the item's length. The others reach from one run of shared shingles nearby to another.
+        """
+        n_words = len(self.words)
+        yield max(start, 0), min(start + n_words, len(text))
+        slack = math.ceil(n_words / threshold) - n_words
+        low = max(start - slack, 0)
+        nearby = shingles(text[low : start + n_words + slack], SHINGLE_WORDS)
+        firsts, ends = true_runs(np.isin(nearby, shingles(self.words, SHINGLE_WORDS)))
+        spans, fewest = product(firsts + low, ends + low + SHINGLE_WORDS - 1), _fewest_words(n_words, threshold)
+        yield from ((first, end) for first, end in spans if end - first >= fewest)
+
 
 class _Searcher:
     """One block of the benchmark. Its index is built where it is used."""
@@ -108,12 +127,16 @@ class _Searcher:
     def __call__(self, batch: pa.RecordBatch) -> Columns:
         words = Words.of(batch["text"])
         hashes, best = words.hashes(), {}
-        for text, number, start in sorted(set(self._candidates(words, hashes)), reverse=True):
-            item, (text_start, text_end) = self._items[number], words.bounds[text : text + 2]
-            first, end = max(start, text_start), min(start + len(item.words), text_end)
-            similarity = item.similarity(hashes[first:end])
+        texts = [hashes[start:end] for start, end in words.ranges()]
+        passages = {
+            (text, number, *span)
+            for text, number, start in set(self._candidates(words, hashes))
+            for span in self._items[number].passages(texts[text], start - words.bounds[text], self._threshold)
+        }
+        for text, number, first, end in sorted(passages, reverse=True):
+            similarity = self._items[number].similarity(texts[text][first:end])
             if similarity >= best.get((text, number), [self._threshold])[-1]:
-                best[text, number] = (item.item_id, first - text_start, end - text_start, similarity)
+                best[text, number] = (self._items[number].item_id, first, end, similarity)
         found_in = batch.drop_columns("text").take(pa.array([text for text, _ in best], pa.int64()))
         return [*found_in.columns, *as_columns(best.values())] if best else []
 

@@ -58,6 +58,18 @@ def test_edited_copies_count_down_to_the_threshold(spark):
         assert (leak.item_id, leak.similarity) == (leak.doc_id, (n_shingles - 5) / (n_shingles + 5))
 
 
+def test_quotes_that_are_shorter_or_longer_than_their_item_are_measured_at_their_own_length(spark):
+    words = prose(1, 100).split()
+    inserted = [[*words[:place], prose(2, 8), *words[place:]] for place in (50, 90)]
+    deleted = [words[:place] + words[place + 9 :] for place in (50, 6)]
+    quotes = [words[:85], words[15:], *inserted, *deleted, words[:75]]
+    docs = documents(spark, [(number, embedded(number, " ".join(quote))) for number, quote in enumerate(quotes)])
+    found = flag_contaminated(docs, benchmark(spark, [(7, " ".join(words))])).selectExpr("doc_id", "inline(leaks)")
+    # Where the edit lies near an end, the best passage stops short of it.
+    expected = [(0, 81 / 96, 25, 110), (1, 81 / 96, 25, 110), (2, 92 / 108, 25, 133), (3, 86 / 96, 25, 115)]
+    assert_rows(found.drop("item_id"), [*expected, (4, 83 / 100, 25, 116), (5, 81 / 96, 31, 116)])
+
+
 def test_an_instruction_that_all_items_share_does_not_condemn_a_document(spark):
     instruction = prose(1, 80)
     items = [(number, f"{instruction} {prose(100 + number, 8)}") for number in range(30)]
