@@ -17,9 +17,8 @@ from orderlens.llm.suffix_array import SuffixArray, latest_before
 from orderlens.operators.joins import lookup
 from orderlens.storage.scratch import Workspace, checkpoint
 
-# A run counts from this many characters, each line's break included. So a short line such as `}` or `Yes.` goes
-# only along with its neighbours.
-MIN_RUN_CHARS = 50
+# By default a run counts however short it is, as long as one of its lines is not blank.
+MIN_RUN_CHARS = 0
 MIN_RUN_LINES = 1
 
 
@@ -28,10 +27,10 @@ def _lines(text: str) -> Column:
 
 
 def _repeated_lines(docs: DataFrame, workspace: Workspace) -> DataFrame:
-    """The key, `position` and `chars` of each line that occurs more than once, with its id as `rank`."""
+    """The key, `position`, `chars` and `has_text` of each line that occurs more than once, with its id as `rank`."""
     split = keyed(docs, "text").select(*KEY, F.posexplode(_lines("text")).alias("position", "line"))
-    chars, digest = F.length("line") + 1, F.unhex(F.md5("line"))
-    described = split.select(*KEY, "position", chars.alias("chars"), digest.alias("md5"))
+    chars, has_text, digest = F.length("line") + 1, F.col("line").rlike(r"(?U)\S"), F.unhex(F.md5("line"))
+    described = split.select(*KEY, "position", chars.alias("chars"), has_text.alias("has_text"), digest.alias("md5"))
     lines = workspace.save(described, "lines")
     repeated = lines.groupBy("md5").count().where(F.col("count") > 1)
     ids = workspace.save(repeated.select("md5", F.monotonically_increasing_id().alias("rank")), "line-ids")
@@ -47,14 +46,17 @@ def _with_run_lengths(lines: DataFrame, min_chars: int, min_lines: int) -> DataF
     in_document = Window.partitionBy(*KEY).orderBy("position")
     stretch = Window.partitionBy(*KEY, "stretch")
     within_minimum = stretch.orderBy("first_char").rangeBetween(0, max(min_chars, 1) - 1)
-    counts = (F.sum("chars").over(within_minimum) >= min_chars) & (F.col("remaining") >= min_lines)
+    next_text = F.min(F.when(F.col("has_text"), F.col("position"))).over(stretch.orderBy(F.desc("position")))
+    long_enough = (F.sum("chars").over(within_minimum) >= min_chars) & (F.col("remaining") >= min_lines)
+    shortest = F.greatest(F.count("*").over(within_minimum), F.lit(min_lines), "through_text")
     next_shortest = F.lead("shortest").over(stretch.orderBy("first_char"))
     longest = F.greatest("shortest", F.least("remaining", next_shortest))
     return (
         lines.withColumn("stretch", F.col("position") - F.row_number().over(in_document))
         .withColumn("first_char", F.sum("chars").over(in_document) - F.col("chars"))
         .withColumn("remaining", F.max("position").over(stretch) - F.col("position") + 1)
-        .withColumn("shortest", F.when(counts, F.greatest(F.count("*").over(within_minimum), F.lit(min_lines))))
+        .withColumn("through_text", next_text - F.col("position") + 1)
+        .withColumn("shortest", F.when(long_enough & F.col("through_text").isNotNull(), shortest))
         .withColumn("longest", F.when(F.col("shortest").isNotNull(), longest))
         .select(*KEY, "position", "rank", "remaining", "shortest", "longest")
     )
@@ -104,8 +106,9 @@ def _delete_spans(noted: DataFrame, text: str) -> DataFrame:
 def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int = MIN_RUN_LINES) -> DataFrame:
     """For every row: `doc_id`, the remaining `text`, `n_lines` before, `n_removed`, and the removed runs as `spans`.
 
-    A line goes if it is part of a run of at least `min_lines` lines and `min_chars` characters that also starts
-    earlier: in a document with a smaller id, or higher up in the same one. So the first copy of every line stays.
+    A line goes if it is part of a run that holds a non-blank line and also starts earlier: in a document with a
+    smaller id, or higher up in the same one. So the first copy of every line stays, as do blank lines between new
+    ones. A caller may spare runs of fewer than `min_lines` lines or `min_chars` characters, line breaks included.
     Lines end at line feeds and must be identical. A span has a `start` line, from 0, and an exclusive `end`.
 
     A null or empty text has no lines and stays as it is. Null ids come last, and texts under one id are ordered by

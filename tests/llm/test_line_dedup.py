@@ -12,14 +12,14 @@ from tests.llm.support import documents, ids_and_texts, odd_documents, physical_
 from tests.support import assert_rows, frame
 
 
-def brute_force(rows, min_chars=50, min_lines=1):
+def brute_force(rows, min_chars=0, min_lines=1):
     """Compare the lines from every place with those from every earlier place that starts alike."""
     earlier, results = defaultdict(list), []
     for doc_id, text in sorted(rows):
         lines, removed = text.split("\n") if text else [], set()
         for start, line in enumerate(lines):
             run = max((os.path.commonprefix([lines[start:], other]) for other in earlier[line]), key=len, default=[])
-            if len(run) >= min_lines and sum(len(one) + 1 for one in run) >= min_chars:
+            if len(run) >= min_lines and sum(len(one) + 1 for one in run) >= min_chars and "".join(run).strip():
                 removed.update(range(start, start + len(run)))
             earlier[line].append(lines[start:])
         kept = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -76,6 +76,25 @@ def test_odd_rows_and_documents_that_lose_every_line(spark):
     assert ids_and_texts(drop_repeated_lines(documents(spark, rows))) == sorted(expected, key=repr)
 
 
+def test_a_short_footer_stays_only_in_its_first_document(spark):
+    footer = "Thank you for reading our page"
+    rows = [(doc_id, f"{prose(doc_id, 12)}\n{footer}") for doc_id in range(60)]
+    expected = [rows[0], *((doc_id, prose(doc_id, 12)) for doc_id in range(1, 60))]
+    assert ids_and_texts(drop_repeated_lines(documents(spark, rows))) == sorted(expected, key=repr)
+
+
+def test_blank_lines_go_only_as_part_of_a_repeated_run_with_text(spark):
+    gap = "\n" * 6
+    cases = [
+        (1, f"a{gap}}}{gap}b\n \t\nc", f"a{gap}}}{gap}b\n \t\nc"),
+        (2, f"d{gap}e\n \t\nf", f"d{gap}e\n \t\nf"),
+        (3, f"g{gap}}}{gap}h", "g\nh"),
+        (4, "i\n \t\n}\n\nj", "i\n \t\nj"),
+    ]
+    result = dedup_lines(documents(spark, [(doc_id, text) for doc_id, text, _ in cases]))
+    assert_rows(result.select("doc_id", "text"), [(doc_id, kept) for doc_id, _, kept in cases])
+
+
 def test_empty_table(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
