@@ -6,8 +6,9 @@ the weighted Jaccard similarity of their five-word shingles, so a quote may be s
 shingle that many items share, such as a set instruction, weighs less.
 
 Window sizes come from a ladder that rises by a quarter, so the work grows only with the logarithm of the range of
-item lengths. An item is indexed by its first, middle and last window of the nearest sizes. An exact copy is therefore
-always found, and an edited one whenever one of those windows stays within the radius.
+item lengths. An item is indexed by windows of the nearest size, with and without the words that it shares with other
+items, and by narrower ones of which one lies in every stretch that holds enough of its weight. An exact copy of such a
+stretch is therefore always found, and an edited one whenever one of those windows stays within the radius.
 
 The documents are scanned in place, once for each block of the benchmark. A block has a bounded size.
 """
@@ -39,6 +40,9 @@ RADIUS = 11
 BLOCK_BYTES = 2**22
 _INDEX_BYTES_PER_ITEM = 400
 
+# Sums of weights may be off by this share, which must not rule out a passage right at the threshold.
+_ROUNDING = 1e-9
+
 _FEATURE_WORDS = 2
 _LEAK_SCHEMA = f"{KEY_SCHEMA}, doc_id long, item_id long, first_word long, end_word long, similarity double"
 
@@ -51,14 +55,52 @@ def _ladder_width(n_words: int) -> int:
     return width
 
 
-def _fewest_words(n_words: int, threshold: float) -> int:
-    """The length of the shortest passage that holds a `threshold` share of an item's shingles."""
-    return math.ceil(threshold * (n_words - SHINGLE_WORDS + 1)) + SHINGLE_WORDS - 1
+def _heavy_stretches(weights: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each word from which a stretch holds a `threshold` share of the shingles' weights, and its earliest end."""
+    before = np.cumulative_sum(weights, include_initial=True)
+    ends = np.searchsorted(before, before[:-1] + threshold * before[-1] * (1 - _ROUNDING))
+    firsts = np.flatnonzero(ends < len(before))
+    return firsts, ends[firsts] + SHINGLE_WORDS - 1
+
+
+def _fewest_words(weights: np.ndarray, threshold: float) -> int:
+    """The length below which a passage cannot be similar to an item, even if it holds only the heaviest shingles."""
+    firsts, ends = _heavy_stretches(np.sort(weights), threshold)
+    return int((ends - firsts).min())
+
+
+def _spread_windows(first: int, end: int, width: int) -> set[tuple[int, int]]:
+    """The width and offset of the first, middle and last window in a span of words."""
+    n_windows = end - first - width - _FEATURE_WORDS + 2
+    return {(width, first + step) for step in (0, n_windows // 2, n_windows - 1)}
 
 
-def _window_widths(n_words: int, threshold: float) -> set[int]:
-    """The widths for an item: its own, and that of the shortest passage that can be similar to it."""
-    return {_ladder_width(n_words), _ladder_width(_fewest_words(n_words, threshold))}
+def _stretch_windows(weights: np.ndarray, threshold: float) -> set[tuple[int, int]]:
+    """The width and offset of windows such that every heavy stretch of an item contains one.
+
+    Three are spread over the shortest stretches. A stretch that contains none yet adds its heaviest window, so that
+    an instruction alone does not hit every item.
+    """
+    firsts, ends = _heavy_stretches(weights, threshold)
+    n_words = (ends - firsts).min()
+    shortest, width = np.flatnonzero(ends - firsts == n_words), _ladder_width(n_words)
+    window_words = width + _FEATURE_WORDS - 1
+    word_weights = np.convolve(weights, np.ones(SHINGLE_WORDS))
+    before = np.cumulative_sum(word_weights, include_initial=True)
+    held = (before[window_words:] - before[:-window_words]).astype(np.float32)
+    chosen = np.zeros(len(held), bool)
+    chosen[[offset for _, offset in _spread_windows(firsts[shortest[0]], ends[shortest[-1]], width)]] = True
+    for first, last in zip(firsts.tolist(), (ends - window_words).tolist()):
+        if not chosen[first : last + 1].any():
+            chosen[last - held[first : last + 1][::-1].argmax()] = True
+    return {(width, offset) for offset in np.flatnonzero(chosen).tolist()}
+
+
+def _fingerprints(words: np.ndarray, windows: set[tuple[int, int]]) -> Iterator[tuple[int, int, np.uint64]]:
+    """The width and offset of each of the windows, with its fingerprint."""
+    widths = sorted({width for width, _ in windows})
+    by_width = dict(zip(widths, window_fingerprints(shingles(words, _FEATURE_WORDS), widths)))
+    return ((width, offset, by_width[width][offset]) for width, offset in sorted(windows))
 
 
 class _Item(NamedTuple):
@@ -68,6 +110,23 @@ class _Item(NamedTuple):
     words: np.ndarray
     weights: dict[int, float]
 
+    def shingle_weights(self) -> np.ndarray:
+        own = shingles(self.words, SHINGLE_WORDS).view(np.int64).tolist()
+        return np.array([self.weights.get(shingle, 1.0) for shingle in own])
+
+    def windows(self, threshold: float) -> Iterator[tuple[int, int, np.uint64]]:
+        """The width, first word and fingerprint of each window by which the item is indexed."""
+        weights, n_words = self.shingle_weights(), len(self.words)
+        whole = _spread_windows(0, n_words, _ladder_width(n_words))
+        yield from _fingerprints(self.words, whole | _stretch_windows(weights, threshold))
+
+        # A quote that leaves out an instruction in the middle of the item is no stretch of it.
+        unshared = np.flatnonzero(np.convolve(weights < 1, np.ones(SHINGLE_WORDS)) == 0)
+        if self.weights and len(unshared) >= _fewest_words(weights, threshold):
+            bare = _spread_windows(0, len(unshared), _ladder_width(len(unshared)))
+            for width, offset, fingerprint in _fingerprints(self.words[unshared], bare):
+                yield width, int(unshared[offset]), fingerprint
+
     def similarity(self, passage: np.ndarray) -> float:
         own, other = (Counter(shingles(one, SHINGLE_WORDS).view(np.int64).tolist()) for one in (self.words, passage))
         common, either = (
@@ -87,7 +146,8 @@ class _Item(NamedTuple):
         low = max(start - slack, 0)
         nearby = shingles(text[low : start + n_words + slack], SHINGLE_WORDS)
         firsts, ends = true_runs(np.isin(nearby, shingles(self.words, SHINGLE_WORDS)))
-        spans, fewest = product(firsts + low, ends + low + SHINGLE_WORDS - 1), _fewest_words(n_words, threshold)
+        spans = product(firsts + low, ends + low + SHINGLE_WORDS - 1)
+        fewest = _fewest_words(self.shingle_weights(), threshold)
         yield from ((first, end) for first, end in spans if end - first >= fewest)
 
 
@@ -108,11 +168,9 @@ class _Searcher:
         """For each width, the index of the items' windows, and each window's item and offset in it."""
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for number, item in enumerate(self._items):
-            widths = sorted(_window_widths(len(item.words), self._threshold))
-            for width, windows in zip(widths, window_fingerprints(shingles(item.words, _FEATURE_WORDS), widths)):
-                for offset in sorted({0, len(windows) // 2, len(windows) - 1}):
-                    fingerprints[width].append(windows[offset])
-                    origins[width].append((number, offset))
+            for width, offset, fingerprint in item.windows(self._threshold):
+                fingerprints[width].append(fingerprint)
+                origins[width].append((number, offset))
         return {width: (HammingIndex(np.array(fingerprints[width]), self._radius), origins[width]) for width in origins}
 
     def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:

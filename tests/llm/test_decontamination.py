@@ -77,6 +77,29 @@ def test_an_instruction_that_all_items_share_does_not_condemn_a_document(spark):
     assert_rows(flag_contaminated(docs, benchmark(spark, items)).select("doc_id", "leaks.item_id"), [(1, []), (2, [7])])
 
 
+@pytest.mark.parametrize(
+    ("n_before", "n_shared", "n_after"), [(0, 20, 40), (40, 20, 0), (70, 80, 70)], ids=["before", "after", "within"]
+)
+def test_a_question_is_found_without_the_instruction_that_all_items_share(spark, n_before, n_shared, n_after):
+    instruction, n_words = prose(1, n_shared), n_before + n_after
+    questions = [[f"q{number}w{place}" for place in range(n_words)] for number in range(200)]
+    items = [" ".join([*words[:n_before], instruction, *words[n_before:]]) for words in questions]
+    quotes = [*map(" ".join, questions), instruction, " ".join(questions[0][: n_words * 3 // 4])]
+    docs = documents(spark, [(number, embedded(number, quote)) for number, quote in enumerate(quotes)])
+    found = flag_contaminated(docs, benchmark(spark, enumerate(items))).selectExpr("doc_id", "inline(leaks)")
+    assert_rows(found.drop("similarity"), [(number, number, 25, 25 + n_words) for number in range(200)])
+
+
+def test_a_verbatim_stretch_is_found_exactly_if_it_holds_enough_of_the_weight(spark):
+    items = [[*prose(1, 20).split(), *(f"q{number}w{place}" for place in range(40))] for number in range(200)]
+    weights = [1 / (1 + np.log(200))] * 16 + [1] * 40
+    spans = list(enumerate((first, end) for first in range(56) for end in range(first + 5, 61)))
+    docs = documents(spark, [(n, embedded(n, " ".join(items[n % 200][first:end]))) for n, (first, end) in spans])
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    expected = [(n, bool(sum(weights[first : end - 4]) >= 0.8 * sum(weights))) for n, (first, end) in spans]
+    assert_rows(flagged.select("doc_id", "contaminated"), expected)
+
+
 def test_odd_rows(spark):
     item, other = prose(1, 30), prose(2, 30)
     items = benchmark(spark, [(4, item), (3, item), (None, other), (5, None), (6, ""), (7, "One")])
