@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.grouping import constants
 from orderlens.operators.joins import stack
-from orderlens.operators.skew import restrict, spread_join
+from orderlens.operators.sparse import SparseJoin
 from orderlens.plans.orders import ORDER_COLUMNS, sales, with_measures
 from orderlens.plans.updates import current_orders, fact_of_few, latest_versions
 from orderlens.sources.fact_store import (
@@ -28,7 +28,7 @@ from orderlens.sources.fact_store import (
 )
 from orderlens.sources.schemas import FACT_COLUMNS, TABLE_SCHEMAS
 from orderlens.sources.tables import Tables, replacing
-from orderlens.storage.scratch import Workspace
+from orderlens.storage.scratch import DENSE_CODEC, Workspace
 
 # The sources of which rows can arrive late. Reviews and payments add to an order's; lines replace them all.
 LATE_SOURCES = ("order_reviews", "order_payments", "order_items")
@@ -51,8 +51,8 @@ def _as_received(tables: Tables, fact_dir: str) -> Tables:
     """The loaded tables with the late rows that have been merged."""
     spark = tables["market_orders"].sparkSession
     late = {name: _ledger(spark, fact_dir, name).drop("merge_no") for name in LATE_SOURCES}
-    corrected = late["order_items"].select("order_id").distinct()
-    standing = replacing(tables, order_items=spread_join(tables["order_items"], corrected, "order_id", "left_anti"))
+    corrected = SparseJoin.to_keys(late["order_items"], "order_id")
+    standing = replacing(tables, order_items=corrected.unmatched(tables["order_items"]))
     return replacing(tables, **{name: standing[name].unionByName(rows) for name, rows in late.items()})
 
 
@@ -73,12 +73,11 @@ def _revise(
     stored: DataFrame, tables: Tables, orders: DataFrame, fact_dir: str, ledgers: Mapping[str, DataFrame]
 ) -> list[str]:
     """Replace all stored rows of some saved orders, and return the months that lose or gain a row."""
-    ids = orders.select("order_id").distinct()
-    (outdated,) = restrict([stored], ids)
-    touched = outdated.select(PARTITION).union(with_measures(sales(orders)).select(stored_month()))
+    revised = SparseJoin.to_keys(orders, "order_id")
+    touched = revised.matched(stored).select(PARTITION).union(with_measures(sales(orders)).select(stored_month()))
     months = sorted(month for (month,) in touched.distinct().collect())
-    kept = spread_join(stored.where(F.col(PARTITION).isin(months)), ids, "order_id", "left_anti")
-    publish(kept.drop(PARTITION).unionByName(fact_of_few(tables, orders)), fact_dir, months, ledgers)
+    kept = revised.unmatched(stored.where(F.col(PARTITION).isin(months)))
+    publish(fact_of_few(tables, orders), fact_dir, months, ledgers, kept)
     return months
 
 
@@ -92,7 +91,7 @@ def merge_updates(tables: Tables, updates: DataFrame, fact_dir: str) -> list[str
     spark = updates.sparkSession
     stored = open_for_change(spark, fact_dir)
     merge_no, merges = _next_merge(spark, fact_dir, _VERSIONS)
-    with Workspace(spark, "merge") as workspace:
+    with Workspace(spark, "merge", DENSE_CODEC) as workspace:
         versions = workspace.save(_newest_versions(updates, fact_dir).fillna(merge_no, "merge_no"), "versions")
         applied = workspace.save(versions.where(F.col("merge_no") == merge_no).select(*ORDER_COLUMNS), "orders")
         ledgers = {_VERSIONS: versions, _MERGES: merges}
@@ -112,17 +111,17 @@ def merge_late_rows(tables: Tables, source: str, rows: DataFrame, fact_dir: str,
     if not _ledger(spark, fact_dir, _MERGES).where(F.col("delivery") == full_name).isEmpty():
         return []
     merge_no, merges = _next_merge(spark, fact_dir, full_name)
-    with Workspace(spark, "late-rows") as workspace:
+    with Workspace(spark, "late-rows", DENSE_CODEC) as workspace:
         arrived = workspace.save(rows.select(*TABLE_SCHEMAS[source]), "rows")
-        named = workspace.save(arrived.select("order_id").distinct(), "ids")
+        named = SparseJoin(workspace.save(arrived.select("order_id").distinct(), "ids"), "order_id")
 
         def still_valid(earlier: DataFrame) -> DataFrame:
-            return spread_join(earlier, named, "order_id", "left_anti") if source == "order_items" else earlier
+            return named.unmatched(earlier) if source == "order_items" else earlier
 
         received = _as_received(tables, fact_dir)
         revised = replacing(received, **{source: still_valid(received[source]).unionByName(arrived)})
         ledger = stack([still_valid(_ledger(spark, fact_dir, source)), arrived]).fillna(merge_no, "merge_no")
-        exported, versions = restrict([tables["market_orders"], _ledger(spark, fact_dir, _VERSIONS)], named)
+        exported, versions = map(named.matched, (tables["market_orders"], _ledger(spark, fact_dir, _VERSIONS)))
         orders = workspace.save(current_orders(exported, versions), "orders")
         return _revise(stored, revised, orders, fact_dir, {source: ledger, _MERGES: merges})
 
@@ -132,7 +131,7 @@ def fact_with_origins(spark: SparkSession, fact_dir: str) -> DataFrame:
     fact, ledgers = read_fact(spark, fact_dir), (_ledger(spark, fact_dir, name) for name in (_VERSIONS, *LATE_SOURCES))
     merged = stack(ledgers).dropna(subset="merge_no")
     origins = merged.groupBy("order_id").agg(*(F.max(name).alias(name) for name in ("update_id", "merge_no")))
-    return spread_join(fact.select(*FACT_COLUMNS), origins, "order_id")
+    return SparseJoin(origins, "order_id").extended(fact.select(*FACT_COLUMNS))
 
 
 def valid_month(month: str) -> str:
@@ -155,7 +154,7 @@ def reload_month(tables: Tables, updates: DataFrame, fact_dir: str, month: str)
     def bought_then(orders: DataFrame) -> DataFrame:
         return with_measures(orders).where(stored_month() == month).select(*orders.columns)
 
-    with Workspace(spark, "reload") as workspace:
+    with Workspace(spark, "reload", DENSE_CODEC) as workspace:
         versions = workspace.save(_newest_versions(updates, fact_dir), "versions")
         orders = workspace.save(bought_then(current_orders(tables["market_orders"], versions)), "orders")
         remembered = {_VERSIONS: _newest_versions(bought_then(versions), fact_dir)}

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.errors import SourceError
@@ -12,8 +12,9 @@ from orderlens.operators.skew import spread_join
 from orderlens.parallel import map_concurrently
 from orderlens.plans.calendar import FIRST_DAY, LAST_DAY, date_dimension, date_spine
 from orderlens.plans.fact import product_dimension, sold_lines
+from orderlens.plans.orders import with_times
 from orderlens.sources.tables import Tables
-from orderlens.storage.scratch import save_table
+from orderlens.storage.scratch import DENSE_CODEC, Workspace, save_table
 
 SALES = "sales"
 
@@ -24,19 +25,42 @@ DIMENSIONS = {"date": "Date", "product": "product_id", "seller": "seller_id", "c
 _KEY_MARK, UNKNOWN_KEY = "#", "unknown"
 
 
+def _key(member_id: Column) -> Column:
+    return F.coalesce(F.concat(F.lit(_KEY_MARK), member_id), F.lit(UNKNOWN_KEY))
+
+
 def _with_keys(members: DataFrame, dimension: str) -> DataFrame:
-    key = F.coalesce(F.concat(F.lit(_KEY_MARK), DIMENSIONS[dimension]), F.lit(UNKNOWN_KEY))
+    key = _key(F.col(DIMENSIONS[dimension]))
     return with_blank_row(known(members, DIMENSIONS[dimension])).select(key.alias(f"{dimension}_key"), "*")
 
 
-def _sales(tables: Tables, dimensions: Tables) -> DataFrame:
-    lines = sold_lines(tables, ["purchased_at", "customer_id"])
-    lines = lines.withColumn("Date", F.col("purchased_at").cast("date").cast("string"))
-    for dimension, member_id in DIMENSIONS.items():
-        lines = spread_join(lines, dimensions[dimension].select(member_id, f"{dimension}_key"), member_id)
-    keys = [f"{dimension}_key" for dimension in DIMENSIONS]
+def _with_date(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("Date", F.col("purchased_at").cast("date").cast("string"))
+
+
+def _unlisted_ids(tables: Tables, members: DataFrame, dimension: str) -> DataFrame:
+    """The ids that orders or lines refer to although the dimension has no such member."""
+    member_id, items = DIMENSIONS[dimension], tables["order_items"]
+    referring = items if dimension in ("product", "seller") else _with_date(with_times(tables["market_orders"]))
+    return referring.select(member_id).distinct().join(members, member_id, "left_anti")
+
+
+def _sales(tables: Tables, dimensions: Tables, workspace: Workspace) -> DataFrame:
+    """A key follows from its id unless that is unlisted, so the lines meet only those ids and no whole dimension.
+
+    They are saved first. Spark then knows their size, and shuffles the lines for them only if they are very many.
+    """
+
+    def unlisted(dimension: str) -> DataFrame:
+        return workspace.save(_unlisted_ids(tables, dimensions[dimension], dimension), dimension)
+
+    lines, keys = _with_date(sold_lines(tables, ["purchased_at", "customer_id"])), []
+    for (dimension, member_id), ids in zip(DIMENSIONS.items(), map_concurrently(workspace.spark, unlisted, DIMENSIONS)):
+        mark = f"_unlisted_{dimension}"
+        lines = spread_join(lines, ids.withColumn(mark, F.lit(True)), member_id)
+        keys.append(_key(F.when(F.col(mark).isNull(), F.col(member_id))).alias(f"{dimension}_key"))
     revenue = money(cents("price") + cents("freight_value")).alias("Revenue")
-    return lines.select("order_id", "order_item_id", "price", "freight_value", revenue, *keys).fillna(UNKNOWN_KEY, keys)
+    return lines.select("order_id", "order_item_id", "price", "freight_value", revenue, *keys)
 
 
 def _check_links(star: Tables, dimension: str) -> None:
@@ -60,9 +84,10 @@ def publish_star(tables: Tables, folder: str, first_day: date = FIRST_DAY, last_
         "customer": tables["market_customers"],
     }
     keyed = {name: _with_keys(table, name) for name, table in members.items()}
-    saved = map_concurrently(spark, lambda name: save_table(keyed[name], f"{folder}/{name}"), members)
+    saved = map_concurrently(spark, lambda name: save_table(keyed[name], f"{folder}/{name}", DENSE_CODEC), members)
     star = dict(zip(members, saved))
-    star[SALES] = save_table(_sales(tables, star), f"{folder}/{SALES}")
+    with Workspace(spark, "unlisted-ids") as workspace:
+        star[SALES] = save_table(_sales(tables, star, workspace), f"{folder}/{SALES}", DENSE_CODEC)
     map_concurrently(spark, lambda dimension: _check_links(star, dimension), DIMENSIONS)
     return star
 

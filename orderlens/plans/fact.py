@@ -98,6 +98,9 @@ def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str], d
 
     No join carries a broadcast hint, because every dimension grows with the business. Spark broadcasts the
     ones it measures as small. For the others, the rows of a hot or missing key are spread over many tasks.
+
+    Each such lookup shuffles its rows, so it is done where they are narrowest: the customer's on the orders alone,
+    the product's and seller's on the summaries alone. The two halves meet last, and no join shuffles a whole row.
     """
     wanted = set(columns)
     lookups = {source: key for source, (key, given) in _LOOKUPS.items() if wanted.intersection(given)}
@@ -108,11 +111,15 @@ def describe_orders(tables: Tables, orders: DataFrame, columns: Sequence[str], d
     if distinct:
         own_columns = [name for name in rows.columns if name == "order_id" or name in wanted]
         rows = with_ballast(rows.groupBy(*own_columns).agg(F.count("*").alias("copies")))
+    if "market_customers" in lookups:
+        rows = spread_join(rows, tables["market_customers"], lookups.pop("market_customers"))
     if summaries:
-        rows = spread_join(rows, summarise(tables, summaries), "order_id")
-    for source, key in lookups.items():
-        rows = spread_join(rows, _product_measures(tables[source]) if source == "products" else tables[source], key)
-    return (_translated(tables, rows) if CATEGORY in wanted else rows).select(*columns)
+        summed = summarise(tables, summaries)
+        for source, key in lookups.items():
+            members = _product_measures(tables[source]) if source == "products" else tables[source]
+            summed = spread_join(summed, members, key)
+        rows = spread_join(rows, _translated(tables, summed) if CATEGORY in wanted else summed, "order_id")
+    return rows.select(*columns)
 
 
 def order_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import stack
 from orderlens.operators.ranking import running_sums, with_neighbour, with_range_blocks
-from orderlens.operators.skew import restrict, spread_join
+from orderlens.operators.skew import spread_join
+from orderlens.operators.sparse import SparseJoin
 from orderlens.plans.fact import order_fact
 from orderlens.plans.orders import ORDER_COLUMNS
 from orderlens.sources.tables import Tables, replacing
@@ -35,7 +36,8 @@ def fact_of_few(tables: Tables, orders: DataFrame) -> DataFrame:
     """The fact rows of some stored orders. The large sources are cut down to those before they are reduced."""
     relevant = {}
     for key, names in _PER_ORDER_SOURCES.items():
-        relevant.update(zip(names, restrict([tables[name] for name in names], orders.select(key).distinct())))
+        wanted = SparseJoin.to_keys(orders, key)
+        relevant |= {name: wanted.matched(tables[name]) for name in names}
     return order_fact(replacing(tables, market_orders=orders, **relevant))
 
 
