@@ -11,7 +11,9 @@ from orderlens.plans.fact import order_fact
 from orderlens.sources import fact_store
 from orderlens.sources.fact_store import read_fact, write_fact
 from orderlens.sources.schemas import TABLE_SCHEMAS
-from tests.support import arrow_table, assert_rows, marketplace
+from orderlens.sources.tables import ParquetTables
+from tests.support import arrow_table, assert_rows, marketplace, write_marketplace
+from tests.test_plan_shapes import plans_run_by
 
 
 def order(order_id, month, status="shipped"):
@@ -91,6 +93,18 @@ def test_a_merge_inserts_replaces_moves_and_deletes_and_can_be_repeated(spark, t
     assert january and files_of(fact, "2018-01") == january
 
 
+@pytest.mark.parametrize(("limit", "is_gathered"), [(2**20, True), (100, False)])
+def test_only_a_small_fact_is_shuffled_by_month_and_either_takes_a_merge(
+    spark, tmp_path, monkeypatch, limit, is_gathered
+):
+    monkeypatch.setattr(fact_store, "MAX_GATHERED_BYTES", limit)
+    tables = ParquetTables(spark, write_marketplace(tmp_path / "the export", market_orders=EXPORTED))
+    plans = plans_run_by(spark, lambda: write_fact(order_fact(tables), str(tmp_path / "fact")))
+    assert ("REBALANCE" in "".join(plans)) == is_gathered
+    merge_updates(tables, feed(spark, UPDATES[:-1]), str(tmp_path / "fact"))
+    assert_rows(stored(spark, tmp_path / "fact"), MERGED[:-1])
+
+
 def test_an_older_version_in_a_later_merge_changes_nothing(spark, tables, fact):
     merge_updates(tables, tables["order_updates"], str(fact))
     stragglers = [update(20, 4, "canceled", 2, "shipped"), update(0, 5, "advanced", 3, "created")]
