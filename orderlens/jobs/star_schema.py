@@ -1,6 +1,8 @@
 """Publishing sales line by line with calendar, product, seller and customer tables, for BI tools to join."""
 
+from collections.abc import Mapping
 from datetime import date
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +23,29 @@ SALES = "sales"
 # Each dimension and the column that identifies its members. The sales refer to it by `<dimension>_key`.
 DIMENSIONS = {"date": "Date", "product": "product_id", "seller": "seller_id", "customer": "customer_id"}
 
-# A key is a member's id behind a mark, so it is the same in every export and no id can pass for the unknown member.
-_KEY_MARK, UNKNOWN_KEY = "#", "unknown"
+# Every other key is a hash of a member's id and never negative, so no id can pass for the unknown member.
+UNKNOWN_KEY = -1
 
 
-def _key(member_id: Column) -> Column:
-    return F.coalesce(F.concat(F.lit(_KEY_MARK), member_id), F.lit(UNKNOWN_KEY))
+def _key(member_id: Column, seed: int) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), member_id), 1)
+    return F.when(member_id.isNotNull(), hashed).otherwise(UNKNOWN_KEY)
 
 
-def _with_keys(members: DataFrame, dimension: str) -> DataFrame:
-    key = _key(F.col(DIMENSIONS[dimension]))
+def _free_seed(members: DataFrame, member_id: str) -> int:
+    """The first seed under which no two ids share a key. That is all but always 0, so keys last across exports."""
+
+    def collides(seed: int) -> bool:
+        keyed = members.select(member_id, _key(F.col(member_id), seed).alias("key"))
+        repeated = keyed.groupBy("key").count().where(F.col("count") > 1)
+        shared = keyed.join(repeated, "key", "left_semi").distinct().groupBy("key").count().where(F.col("count") > 1)
+        return not (repeated.isEmpty() or shared.isEmpty())
+
+    return next(seed for seed in count() if not collides(seed))
+
+
+def _with_keys(members: DataFrame, dimension: str, seed: int) -> DataFrame:
+    key = _key(F.col(DIMENSIONS[dimension]), seed)
     return with_blank_row(known(members, DIMENSIONS[dimension])).select(key.alias(f"{dimension}_key"), "*")
 
 
@@ -45,7 +60,7 @@ def _unlisted_ids(tables: Tables, members: DataFrame, dimension: str) -> DataFra
     return referring.select(member_id).distinct().join(members, member_id, "left_anti")
 
 
-def _sales(tables: Tables, dimensions: Tables, workspace: Workspace) -> DataFrame:
+def _sales(tables: Tables, dimensions: Tables, seeds: Mapping[str, int], workspace: Workspace) -> DataFrame:
     """A key follows from its id unless that is unlisted, so the lines meet only those ids and no whole dimension.
 
     They are saved first. Spark then knows their size, and shuffles the lines for them only if they are very many.
@@ -58,7 +73,7 @@ def _sales(tables: Tables, dimensions: Tables, workspace: Workspace) -> DataFram
     for (dimension, member_id), ids in zip(DIMENSIONS.items(), map_concurrently(workspace.spark, unlisted, DIMENSIONS)):
         mark = f"_unlisted_{dimension}"
         lines = spread_join(lines, ids.withColumn(mark, F.lit(True)), member_id)
-        keys.append(_key(F.when(F.col(mark).isNull(), F.col(member_id))).alias(f"{dimension}_key"))
+        keys.append(_key(F.when(F.col(mark).isNull(), F.col(member_id)), seeds[dimension]).alias(f"{dimension}_key"))
     revenue = money(cents("price") + cents("freight_value")).alias("Revenue")
     return lines.select("order_id", "order_item_id", "price", "freight_value", revenue, *keys)
 
@@ -67,7 +82,9 @@ def _check_links(star: Tables, dimension: str) -> None:
     key = f"{dimension}_key"
     found = star[SALES].select(key).distinct().join(star[dimension].groupBy(key).count(), key, "left")
     if broken := found.where(~F.col("count").eqNullSafe(1)).first():
-        raise SourceError(f"Sales with the {dimension} key {broken[key]} find {broken['count'] or 0} members, not one.")
+        (member_id,) = star[dimension].where(F.col(key) == broken[key]).agg(F.max(DIMENSIONS[dimension])).first()
+        link = broken[key] if member_id is None else f"#{member_id}"
+        raise SourceError(f"Sales with the {dimension} key {link} find {broken['count'] or 0} members, not one.")
 
 
 def publish_star(tables: Tables, folder: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> Tables:
@@ -83,11 +100,13 @@ def publish_star(tables: Tables, folder: str, first_day: date = FIRST_DAY, last_
         "seller": tables["sellers"],
         "customer": tables["market_customers"],
     }
-    keyed = {name: _with_keys(table, name) for name, table in members.items()}
+    free_seeds = map_concurrently(spark, lambda name: _free_seed(members[name], DIMENSIONS[name]), members)
+    seeds = dict(zip(members, free_seeds))
+    keyed = {name: _with_keys(table, name, seeds[name]) for name, table in members.items()}
     saved = map_concurrently(spark, lambda name: save_table(keyed[name], f"{folder}/{name}", DENSE_CODEC), members)
     star = dict(zip(members, saved))
     with Workspace(spark, "unlisted-ids") as workspace:
-        star[SALES] = save_table(_sales(tables, star, workspace), f"{folder}/{SALES}", DENSE_CODEC)
+        star[SALES] = save_table(_sales(tables, star, seeds, workspace), f"{folder}/{SALES}", DENSE_CODEC)
     map_concurrently(spark, lambda dimension: _check_links(star, dimension), DIMENSIONS)
     return star
 
