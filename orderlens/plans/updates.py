@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.joins import stack
 from orderlens.operators.ranking import running_sums, with_neighbour, with_range_blocks
-from orderlens.operators.skew import spread_join
 from orderlens.operators.sparse import SparseJoin
 from orderlens.plans.fact import order_fact
 from orderlens.plans.orders import ORDER_COLUMNS
@@ -29,7 +28,7 @@ def latest_versions(updates: DataFrame, *tie_breakers: str) -> DataFrame:
 def current_orders(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every updated order, and the exported rows of all others."""
     versions = latest_versions(updates).select(*ORDER_COLUMNS)
-    return spread_join(orders, versions.select("order_id"), "order_id", "left_anti").unionByName(versions)
+    return SparseJoin.to_keys(updates, "order_id").unmatched(orders).unionByName(versions)
 
 
 def fact_of_few(tables: Tables, orders: DataFrame) -> DataFrame:
