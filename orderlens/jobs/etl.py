@@ -17,7 +17,7 @@ from orderlens.sources.csv_files import write_csv
 from orderlens.sources.schemas import CATEGORY, FACT_COLUMNS
 from orderlens.sources.tables import Tables
 from orderlens.storage.files import check_replaceable
-from orderlens.storage.scratch import Workspace
+from orderlens.storage.scratch import DENSE_CODEC, Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -128,7 +128,7 @@ def run_csv_etl(spark: SparkSession, export: Export | str, output_dir: str) -> E
     if skipped:
         logger.warning("The sources lack what these columns need, so they are skipped: %s", ", ".join(skipped))
 
-    with Workspace(spark, "etl") as workspace:
+    with Workspace(spark, "etl", DENSE_CODEC) as workspace:
         loaded = list(zip(sources, map_concurrently(spark, lambda source: _load(source, workspace), sources)))
         tables, join_stages = {source.name: copy.table for source, copy in loaded}, Observation()
         fact = traced_fact(tables).observe(join_stages, *named(join_stage_counts()))

@@ -89,12 +89,12 @@ def read_csv(spark: SparkSession, path: str, schema: Schema | None = None, line_
     return fields.select(*(typed_field(name, types[name]).alias(name) for name in types if name in fields.columns))
 
 
-def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False) -> None:
+def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = False, codec: str | None = None) -> None:
     """Replace the folder with the rows as CSV parts, each with a header and with nulls as empty fields.
 
-    Spreadsheet programs need the `byte_order_mark` to recognise UTF-8.
+    Spreadsheet programs need the `byte_order_mark` to recognise UTF-8. A `codec`, such as gzip, compresses each part.
     """
     check_replaceable(rows.sparkSession, folder)
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], f"\N{BYTE ORDER MARK}{rows.columns[0]}")
-    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder)
+    rows.write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(folder, compression=codec)

@@ -3,17 +3,19 @@
 import csv
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from orderlens.errors import SourceError
 from orderlens.jobs.etl import DEPENDENT_COLUMNS, ESSENTIAL_COLUMNS, run_csv_etl
-from orderlens.sources.csv_files import MISSING_WORDS
+from orderlens.sources.csv_files import MISSING_WORDS, write_csv
 from orderlens.sources.fact_store import read_fact
 from orderlens.sources.schemas import FACT_COLUMNS, SOURCE_SCHEMAS
 from orderlens.sql_equivalents import sql_equivalent
+from orderlens.storage.scratch import Workspace
 from tests.awkward import awkward_marketplace
-from tests.support import assert_matches_sql, rows_of, run_sql, select, write_marketplace
+from tests.support import assert_matches_sql, marketplace, rows_of, run_sql, select, write_marketplace
 
 ROWS = awkward_marketplace()
 
@@ -50,6 +52,24 @@ def test_the_job_builds_the_fact_reports_its_counts_and_replaces_its_output(spar
     assert (report.unparsable_values["market_orders", "order_approved_at"],) == unreadable
 
 
+def test_a_compressed_export_stays_compressed_while_the_fact_is_built(spark, tmp_path, monkeypatch):
+    customer = {"customer_id": "c", "customer_city": 'Upper "Town",\nnorth'}
+    tables = marketplace(spark, market_orders=[{"order_id": "a", "customer_id": "c"}], market_customers=[customer])
+    for name in SOURCE_SCHEMAS:
+        write_csv(tables[name], str(tmp_path / "exports" / f"{name}.csv"), byte_order_mark=True, codec="gzip")
+    codecs, discard = set(), Workspace.discard
+
+    def inspect(workspace):
+        footers = map(pq.read_metadata, Path(workspace.path).rglob("part-*"))
+        codecs.update(footer.row_group(0).column(0).compression for footer in footers if footer.num_rows)
+        discard(workspace)
+
+    monkeypatch.setattr(Workspace, "discard", inspect)
+    run_csv_etl(spark, str(tmp_path / "exports"), str(tmp_path / "fact"))
+    assert {part.suffix for part in (tmp_path / "exports").rglob("part-*")} == {".gz"} and codecs == {"ZSTD"}
+    assert rows_of(read_fact(spark, str(tmp_path / "fact")).select("customer_city")) == [(customer["customer_city"],)]
+
+
 def test_columns_that_the_sources_cannot_give_are_skipped_with_a_warning(spark, tmp_path, caplog):
     source_dir = write_exports(tmp_path / "exports", without=("customer_city", "product_width_cm"))
     report = run_csv_etl(spark, source_dir, str(tmp_path / "fact"))
