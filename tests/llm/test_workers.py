@@ -6,7 +6,7 @@ from tests.support import assert_rows
 
 
 def test_arrow_shares_the_heap_of_numpy_within_a_step(spark):
-    texts = documents(spark, [(1, "some text")])
+    texts = documents(spark, [(1, "some text")]).select("text")
     pools = map_batches(texts, lambda batch: [[pa.default_memory_pool().backend_name]], "pool string")
     assert_rows(pools, [("system",)])
 
