@@ -44,7 +44,7 @@ def read_records(lines: DataFrame, header: str) -> DataFrame:
         opens_or_closes_field().cast("int").alias("turns"),
         F.lit(1).alias("lines"),
     )
-    counted = running_sums(numbered, ["turns", "lines"], ["place"], "split", ["file"])
+    counted = running_sums(numbered, ["turns", "lines"], ["place"], "split", ["file"], file_splits=True)
     is_data = F.col("lines_through") > 1
     has_header = is_data | (_without_line_end(F.col("value")) == header.removesuffix("\r"))
     data = counted.where(_checked(is_data, has_header, "has another header than the first part."))

@@ -115,6 +115,14 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, tmp_path, configure, text
     assert table.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < len(rows) / 4
 
 
+def test_every_split_of_a_file_with_line_breaks_keeps_a_task_of_its_own(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "800", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    path = csv_file(tmp_path, 'id,text\n1,"a\nb"\n' + "2,plain\n" * 1998)
+    sizes = read_csv(spark, path, SCHEMA).groupBy(F.spark_partition_id()).count()
+    n_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    assert n_rows == 1999 and largest == 100
+
+
 def test_a_stray_quote_is_text_or_an_error_but_never_joins_records(spark, tmp_path):
     inner = csv_file(tmp_path, 'id,text\n1,5" nail\n2,"a\nb"\n3,6" nail\n', "inner.csv")
     assert_rows(read_csv(spark, inner, SCHEMA), [(1, '5" nail'), (2, "a\nb"), (3, '6" nail')])
